@@ -28,7 +28,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str = "casewright", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` beat the cluster's settings, which beat ``DEFAULT_SETTINGS``."""
+    """The running session, or a new one in which ``settings`` beat the cluster's, which beat ``DEFAULT_SETTINGS``."""
+    if running := SparkSession.getActiveSession():
+        return prepare(running)
     chosen = list((settings or {}).items())
     # A SparkConf sees the cluster's settings only once the JVM is up, and the JVM must start with the chosen memory.
     SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))

@@ -11,6 +11,7 @@ import pytest
 from casewright.session import build_session
 from casewright.sources.tables import Tables
 from tests.odd_rows import ODD_ROWS, WITHOUT_COPIES
+from tests.support import arrow_table
 
 TEST_SETTINGS = {
     "spark.master": "local[*]",
@@ -23,6 +24,10 @@ TEST_SETTINGS = {
 }
 
 
+def odd_table(name):
+    return arrow_table(name, ODD_ROWS[name] * (1 if name in WITHOUT_COPIES else 2))
+
+
 @pytest.fixture(scope="session")
 def spark():
     return build_session("casewright tests", TEST_SETTINGS)
@@ -35,13 +40,12 @@ def samples():
 
 
 @pytest.fixture(scope="session")
-def data_dir(samples, tmp_path_factory):
+def data_dir(spark, samples, tmp_path_factory):
     """The sample tables, at the scale that TEST_SCALE names, with the odd rows added."""
     folder = tmp_path_factory.mktemp("tables")
-    for name, odd in ODD_ROWS.items():
+    for name in ODD_ROWS:
         sample = pq.read_table(samples / os.environ.get("TEST_SCALE", "sf0.01") / f"{name}.parquet")
-        added = pa.Table.from_pylist(odd * (1 if name in WITHOUT_COPIES else 2), sample.schema)
-        pq.write_table(pa.concat_tables([sample, added]), folder / f"{name}.parquet")
+        pq.write_table(pa.concat_tables([sample, odd_table(name).cast(sample.schema)]), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -60,12 +64,26 @@ def sql(data_dir):
         yield lambda statement: connection.sql(statement).to_arrow_table()
 
 
+@pytest.fixture(scope="session")
+def odd_frames(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    for name in ODD_ROWS:
+        pq.write_table(odd_table(name), folder / name)
+    return {name: spark.read.parquet(str(folder / name)) for name in ODD_ROWS}
+
+
 @pytest.fixture
 def tables(spark, data_dir, tmp_path):
     """The same tables with an empty store."""
     return Tables(spark, data_dir, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def odd_tables(spark, odd_frames, tmp_path):
+    """The odd rows alone, with an empty store."""
+    return Tables(spark, store=str(tmp_path / "store"), sources=odd_frames)
+
+
 @pytest.fixture
 def output(tmp_path):
     """A folder for reports."""

@@ -173,6 +173,7 @@ LEASE_CALLS = rows_of(
     (minutes(2), "claim", "902", 4, "Bo", "b"),
     (minutes(3), "claim", "903", 4, NBSP, "b"),
     (minutes(3), "submit", None, 4, "ana", None),
+    (minutes(3), "submit", "79", 4, " Bo", None, "Rejected "),
     (minutes(4), "claim_next", None, None, " Cy ", " holder "),
     (minutes(5), "claim_next", None, None, "Di", "holder"),
     (minutes(5), "claim_next", None, None, "Di", " "),

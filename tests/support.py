@@ -4,16 +4,26 @@ import contextlib
 import json
 import math
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from casewright.sources.layouts import LAYOUTS
 
+# Keeps Spark from merging the small slices of a test into one.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def arrow_table(name, rows):
+    """Dicts as an Arrow table with a table's declared columns; those that a dict lacks are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(LAYOUTS[name].schema))
+
 
 def table_frame(spark, name, rows):
-    """Dicts as a frame with a table's declared columns; those that a dict lacks are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(LAYOUTS[name].schema)))
+    """The same as a frame."""
+    return spark.createDataFrame(arrow_table(name, rows))
 
 
 def rows_of(frame):
@@ -21,6 +31,13 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def reported(summary, name):
+    """The rows that a job wrote under that name in its report, as JSON lines or Parquet."""
+    folder = Path(summary["report"], name)
+    lines = [json.loads(line) for file in sorted(folder.glob("part-*.json")) for line in file.read_bytes().splitlines()]
+    return lines + [row for file in folder.glob("part-*.parquet") for row in pq.read_table(file).to_pylist()]
+
+
 @contextlib.contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
