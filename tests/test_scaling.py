@@ -52,6 +52,8 @@ def test_calls_on_one_hot_item_are_replayed_across_slices(spark, tools):
             "called_at": minutes(chance.randrange(3000)),
             "tool": chance.choice(tools),
             "docket_id": "5" if number % 10 else str(number),
+            "review_version": None,
+            "review_decision": "approved",
             "reviewer_name": "name",
             "claim_token": chance.choice("abc"),
         }
