@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from casewright.plans.audit import physical_plan, scale_hazards
+from casewright.plans.audit import scale_hazards
 from casewright.session import build_session
 from casewright.sources.reports import RunReport, Summary
 from casewright.sources.tables import Tables
@@ -49,7 +49,7 @@ def run_query(tables: Tables, output: str, *, name: str, file_format: str = "par
         raise ValueError(f"Unknown query {name!r}. Known are: {', '.join(sorted(known))}.")
     result = known[name](tables.spark, tables.folder)
     if explain:
-        print(physical_plan(result, "formatted"))
+        result.explain("formatted")
         return {"query": name, "scale_hazards": scale_hazards(result)}
     report = RunReport(tables, output, "run-query")
     return report.finish(query=name, tables=tables.folder, rows=report.add_rows(name, result, file_format))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from casewright.operators.frames import stacked
 from casewright.sources.files import CSV_DIALECT, portable_text
@@ -20,19 +21,20 @@ def extract_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv.gz"
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An extract with its declared types. ``BAD_RECORD`` holds the raw text of records that do not fit them.
+def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An extract with its table's declared types. ``BAD_RECORD`` holds the raw text of records that do not fit them.
 
-    A header that does not name the declared columns in order is an error, since values would land in wrong columns.
+    Columns are found by the header, in any order; undeclared ones stay as text. All files of an extract must have
+    the same header, since values would otherwise land in the wrong columns.
     """
+    layout = LAYOUTS[name]
+    declared = {field.name: field.dataType for field in layout.schema}
+    header = spark.read.csv(path, **CSV_DIALECT).columns
+    fields = [StructField(column, declared.get(column.lower(), StringType())) for column in [*header, BAD_RECORD]]
     records = spark.read.csv(
-        extract_path(folder, name),
-        schema=f"{LAYOUTS[name].ddl}, {BAD_RECORD} string",
-        columnNameOfCorruptRecord=BAD_RECORD,
-        enforceSchema=False,
-        **CSV_DIALECT,
+        path, StructType(fields), columnNameOfCorruptRecord=BAD_RECORD, enforceSchema=False, **CSV_DIALECT
     )
-    return portable_text(records)
+    return portable_text(layout.conform(records, path))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

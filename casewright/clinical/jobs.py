@@ -17,15 +17,20 @@ WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 
 
 def ingest_extracts(tables: Tables, output: str, *, extracts: str) -> Summary:
-    """Load the four gzip CSV extracts in a folder into the store as typed tables, setting aside records that don't fit."""
+    """Load the four gzip CSV extracts into the store as typed tables, setting aside records that don't fit.
+
+    Each is ``<table>.csv.gz`` in the folder ``extracts``, unless the tables have a source for it.
+    """
     spark = tables.spark
-    paths = [extract_path(extracts, name) for name in EXTRACTS]
-    if missing := [path for path in paths if not storage.exists(spark, path)]:
+    paths = {name: tables.sources.get(name, extract_path(extracts, name)) for name in EXTRACTS}
+    if missing := [path for path in paths.values() if not storage.exists(spark, path)]:
         raise SourceError(f"Missing extracts: {', '.join(missing)}.")
+    # All headers are checked before any table changes.
+    unchecked = for_each(spark, EXTRACTS, lambda name: read_extract(spark, paths[name], name))
     report = RunReport(tables, output, "ingest-extracts")
 
     def load(name: str) -> int:
-        records = pinned(read_extract(spark, extracts, name))
+        records = pinned(unchecked[name])
         is_bad = F.col(BAD_RECORD).isNotNull()
         tables.stored(name).commit(records.where(~is_bad).drop(BAD_RECORD))
         return report.add_rows(f"rejected_{name}", records.where(is_bad).select(BAD_RECORD))

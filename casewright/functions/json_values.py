@@ -72,7 +72,7 @@ def is_true_at(value: ColumnOrName, path: str) -> Column:
     return F.to_json(value_at(value, path)).eqNullSafe("true")
 
 
-def list_at(value: ColumnOrName, path: Column | str, element_type: str = "variant") -> Column:
+def list_at(value: ColumnOrName, path: str, element_type: str = "variant") -> Column:
     """The members of the list at a path; empty if there is no list."""
     return F.coalesce(F.try_variant_get(value, path, f"array<{element_type}>"), empty_array(element_type))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.text import joined, or_empty
-from casewright.lookups.sentencing import with_opened_section
+from casewright.lookups.sentencing import SECTION_NAMES, with_opened_section
 from casewright.lookups.statutes import statute_matches
 from casewright.manuals.sentencing import GUIDELINE_MENTION
 from casewright.manuals.sentencing_contents import APPENDIX_TITLE
@@ -18,14 +18,11 @@ def cross_reference_closure(sentencing_sections: DataFrame) -> DataFrame:
     """Every section that a reader reaches from each section by following cross-references, with the fewest ``hops``."""
     # The last section's text runs on into the appendix, whose citations are not that section's.
     own_text = F.substring_index(joined("\n", F.col("text"), "\n"), f"\n{APPENDIX_TITLE}\n", 1)
-    mentions = sentencing_sections.select(
-        "edition",
-        F.col("citation").alias("source"),
-        F.explode(F.array_distinct(F.regexp_extract_all(own_text, F.lit(GUIDELINE_MENTION), 0))).alias("mention"),
-    )
-    links = with_opened_section(mentions, sentencing_sections, F.col("mention")).select(
-        "edition", "source", F.col("section.citation").alias("target")
-    )
+    mentions = F.array_distinct(F.regexp_extract_all(own_text, F.lit(GUIDELINE_MENTION), 0))
+    sections = pinned(sentencing_sections.select("edition", "position", *SECTION_NAMES, mentions.alias("mentions")))
+    mentioned = sections.selectExpr("edition", "citation as source", "explode(mentions) as mention")
+    opened = with_opened_section(mentioned, sections, F.col("mention"), ["citation"])
+    links = opened.selectExpr("edition", "source", "section.citation as target")
     return shortest_hops(links, "edition").withColumnsRenamed({"source": "citation", "target": "reached_citation"})
 
 
@@ -39,7 +36,7 @@ def statute_routes(statute_sections: DataFrame, statute_index: DataFrame, senten
     routes = statute_matches(pinned(cited), statute_index).withColumn(
         "guideline", F.explode_outer(F.array_distinct(F.flatten("entries.guideline_sections")))
     )
-    return with_opened_section(routes, sentencing_sections, guideline).select(
+    return with_opened_section(routes, sentencing_sections, guideline, ["section_heading"]).select(
         "edition",
         "position",
         or_empty(guideline).alias("guideline_section"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +14,26 @@ from casewright.manuals.editions import edition_year
 from casewright.operators.frames import with_computed_once
 from casewright.operators.keyed import first_per_key, lookup
 
+# The columns by which a section can be named, and those that opening it gives.
+SECTION_NAMES = ("entry_id", "citation", "section_heading")
+SECTION_FIELDS = (*SECTION_NAMES, "block_count", "text")
 PREVIEW_CHARS = 4_000
 CONTEXT_BEFORE, CONTEXT_AFTER = 80, 260
 
 _CITATION = r"[0-9][A-Za-z][0-9A-Za-z]*\.[0-9A-Za-z]+(?:\([0-9A-Za-z]+\))*+"
 
 
-def with_opened_section(rows: DataFrame, sentencing_sections: DataFrame, name: Column) -> DataFrame:
-    """Add ``section``: the edition's first section with that citation, heading or id, in any spelling; else null."""
-    tokens = F.array_distinct(F.array(*map(lookup_token, ("citation", "section_heading", "entry_id"))))
+def with_opened_section(
+    rows: DataFrame, sentencing_sections: DataFrame, name: Column, fields: Sequence[str] = SECTION_FIELDS
+) -> DataFrame:
+    """Add ``section``: the ``fields`` of the edition's first section with that citation, heading or id; else null.
+
+    Names match in any spelling.
+    """
+    tokens = F.array_distinct(F.array(*map(lookup_token, SECTION_NAMES)))
     named = sentencing_sections.withColumn("token", F.explode(tokens))
     keys = ["edition", "token"]
-    section = F.struct("entry_id", "citation", "section_heading", "block_count", "text").alias("section")
-    sections = first_per_key(named, keys, ["position"]).select(*keys, section)
+    sections = first_per_key(named, keys, ["position"]).select(*keys, F.struct(*fields).alias("section"))
     return lookup(rows.withColumn("token", lookup_token(name)), sections, keys).drop("token")
 
 

@@ -6,21 +6,16 @@ so plans stay short and a lost executor costs one pass at most.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.operators.keyed import lookup
-from casewright.plans.lineage import pinned
+from casewright.plans.lineage import pinned_and_measured
 
 # A pass may extend each path by this many known paths on average; beyond it, passes stop getting longer.
 _MAX_BRANCHING = 32
 
 
-def _pinned_with_count(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    counted = Observation()
-    return pinned(frame.observe(counted, F.count_if(condition).alias("rows"))), counted.get["rows"]
-
-
 def chain_ends(nodes: DataFrame, scope: str) -> DataFrame:
     """For nodes with at most one link each (``node``, ``next``): the ``end`` of each chain and the ``hops`` to it.
 
@@ -34,7 +29,7 @@ def chain_ends(nodes: DataFrame, scope: str) -> DataFrame:
         F.col("next").isNotNull().cast("bigint").alias("hops"),
         F.col("next").isNotNull().alias("moving"),
     )
-    walk, moving = _pinned_with_count(walk, F.col("moving"))
+    walk, moving = pinned_and_measured(walk, F.count_if("moving"))
     while moving:
         onward = walk.select(scope, F.col("node").alias("end"), F.struct("end", "hops", "moving").alias("onward"))
         advanced = lookup(walk.where("moving"), onward, [scope, "end"]).select(
@@ -44,8 +39,8 @@ def chain_ends(nodes: DataFrame, scope: str) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.moving", F.lit(False)).alias("moving"),
         )
-        walk, still_moving = _pinned_with_count(advanced.unionByName(walk.where("not moving")), F.col("moving"))
-        # Every unfinished chain that has an end has a node that arrives in this pass; so if none did, only loops remain.
+        walk, still_moving = pinned_and_measured(advanced.unionByName(walk.where("not moving")), F.count_if("moving"))
+        # Every unfinished chain that has an end has a node that arrives in this pass. If none did, only loops remain.
         moving = still_moving if still_moving < moving else 0
     return walk.select(scope, "node", *(F.when(~F.col("moving"), F.col(name)).alias(name) for name in ("end", "hops")))
 
@@ -61,7 +56,7 @@ def shortest_hops(links: DataFrame, scope: str) -> DataFrame:
     is_proper = F.col("source") != F.col("target")
     hops = F.col("hops")
     paths = links.where(is_proper).select(*pair).distinct().withColumn("hops", F.lit(1))
-    paths, link_count = _pinned_with_count(paths, F.lit(True))
+    paths, link_count = pinned_and_measured(paths, F.count("*"))
     reach = stride = 1
     path_count = added = link_count
     while added:
@@ -71,7 +66,7 @@ def shortest_hops(links: DataFrame, scope: str) -> DataFrame:
         onward = paths.where(hops <= stride).withColumnRenamed("source", "via")
         longer = lookup(frontier, onward, [scope, "via"], "inner").select(*pair, (hops + reach).alias("hops"))
         shortest = paths.unionByName(longer.where(is_proper)).groupBy(*pair).agg(F.min(hops).alias("hops"))
-        paths, added = _pinned_with_count(shortest, hops > reach)
+        paths, added = pinned_and_measured(shortest, F.count_if(hops > reach))
         path_count += added
         reach += stride
     return paths

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.functions import ColumnOrName
+from casewright.plans.lineage import pinned_and_measured
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def top_per_key(
@@ -36,3 +39,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     route = F.hash(F.col(keys[0]).cast("string"))
     return rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The table, computed now, and marked for broadcast only if its rows measure at most ``max_bytes`` as JSON.
+
+    Adaptive execution learns a table's size only after it has shuffled the other side too. Measuring first spares
+    a very large other side that shuffle; a table that turns out large is joined like any other.
+    """
+    table, size = pinned_and_measured(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(table) if (size or 0) <= max_bytes else table

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 from pyspark.sql import DataFrame
 
-# What each hazard looks like in an explained plan.
+# What each hazard looks like in a printed plan.
 HAZARDS = {
     "cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
     "row-at-a-time Python": r"BatchEvalPython",
@@ -16,12 +14,9 @@ HAZARDS = {
 }
 
 
-def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
-    """What ``frame.explain(mode)`` prints."""
-    printed = io.StringIO()
-    with contextlib.redirect_stdout(printed):
-        frame.explain(mode=mode)
-    return printed.getvalue()
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text. ``explain`` can only print it, and capturing that is unsafe while other threads run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def scale_hazards(frame: DataFrame) -> list[str]:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from casewright.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and context.master.split("[")[0] != "local":
+        if folder is None and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="casewright-"))
     return context.getCheckpointDir()
@@ -33,3 +36,9 @@ def pinned(frame: DataFrame) -> DataFrame:
     """The frame, computed now and checkpointed in the shared folder, so that nothing above it runs again."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def pinned_and_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """The ``pinned`` frame and the value of an aggregate over it, both from one pass."""
+    observation = Observation()
+    return pinned(frame.observe(observation, measure.alias("measure"))), observation.get["measure"]

@@ -153,12 +153,21 @@ def replay_calls(tables: Tables, output: str, *, lease_minutes: int = leases.LEA
     return report.finish(**counts_by(outcomes, "outcome", ("applied", "refused", "invalid")))
 
 
-def publish_release(tables: Tables, output: str, *, target: str = "approved_release", dry_run: bool = False) -> Summary:
-    """Replace the store's target table by the approved cases, and audit them. A dry run writes only the audit."""
+def publish_release(
+    tables: Tables, output: str, *, target: str = "approved_release", to_catalog: bool = False, dry_run: bool = False
+) -> Summary:
+    """Replace the target table by the approved cases, and audit them. A dry run writes only the audit.
+
+    The target is a table of the store or, with ``to_catalog``, of the session's catalog.
+    """
     report = RunReport(tables, output, "publish-release")
     decisions, dataset = tables[DECISIONS], tables[DATASET]
     if not dry_run:
-        tables.stored(target).commit(release.approved_release(decisions, dataset))
+        cases = release.approved_release(decisions, dataset)
+        if to_catalog:
+            cases.write.saveAsTable(target, mode="overwrite")
+        else:
+            tables.stored(target).commit(cases)
     audit = pinned(release.release_audit(decisions, dataset))
     totals = audit.selectExpr(
         "count(*) as approved",

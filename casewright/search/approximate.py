@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from casewright.operators.keyed import first_per_key, lookup
 from casewright.operators.numbering import limited
-from casewright.plans.lineage import pinned
-from casewright.search.ranking import DIMENSIONS, usable_vector
+from casewright.plans.lineage import pinned, pinned_and_measured
+from casewright.search.ranking import DIMENSIONS, rank_chunks, usable_vector
 from casewright.search.requests import MAX_HITS
 from casewright.search.tiles import FILTERS, TileSize, cosine_scorer, ranked_hits, tile_counts
 
+SMALL_INDEX_CHUNKS = 20_000
 TARGET_RECALL = 0.97
 CALIBRATION_REQUESTS = 500
+
+_HIT_COLUMNS = ("call_id", "chunk_id", "rank", "score")
 # Centres are sums of whole numbers, which come out the same in any order of addition.
 _FIXED_POINT = 1e6
 
@@ -29,6 +32,10 @@ def _nearest(requests: DataFrame, items: DataFrame, max_k: int) -> DataFrame:
     return ranked_hits(requests, items, tile_counts(requests, items, TileSize()), {"vector": cosine_scorer}, max_k)
 
 
+def _exact_hits(requests: DataFrame, chunks: DataFrame) -> DataFrame:
+    return rank_chunks(requests, chunks, ["vector"]).select(*_HIT_COLUMNS)
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """Chunks with their ``cell``, and the cells' centres, which look like chunks whose id is the cell."""
@@ -82,10 +89,26 @@ class CellIndex:
         visits = pinned(lookup(self._nearest_cells(asking, probes), asking, ["call_id"], "inner"))
         # For the last step, each cell is an index of its own.
         visits, members = (side.withColumn("index_name", F.col("cell")) for side in (visits, self.members))
-        return _nearest(visits, members, max_k).select("call_id", "chunk_id", "rank", "score")
+        return _nearest(visits, members, max_k).select(*_HIT_COLUMNS)
+
+
+def approximate_hits(
+    requests: DataFrame, chunks: DataFrame, recall: float = TARGET_RECALL, exact_up_to: int = SMALL_INDEX_CHUNKS
+) -> DataFrame:
+    """Each request's nearest chunks, through cells in the indexes that have more than ``exact_up_to`` chunks.
+
+    Smaller indexes are compared in full, which costs less than clustering them.
+    """
+    sizes = chunks.groupBy("index_name").count()
+    large, large_count = pinned_and_measured(sizes.where(F.col("count") > exact_up_to), F.count("*"))
+    if not large_count:
+        return _exact_hits(requests, chunks)
 
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [lookup(rows, large, ["index_name"], how) for how in ("left_semi", "left_anti")]
 
-def approximate_hits(requests: DataFrame, chunks: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
-    """Build the cells, find how many must be visited for the wanted recall, and search."""
-    index = CellIndex.build(chunks)
-    return index.search(requests, index.probes_for(requests, recall))
+    large_requests, small_requests = split(requests)
+    large_chunks, small_chunks = split(chunks)
+    index = CellIndex.build(large_chunks)
+    hits = index.search(large_requests, index.probes_for(large_requests, recall))
+    return hits.unionByName(_exact_hits(small_requests, small_chunks))

@@ -63,7 +63,7 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the hits of ``vector_search``, from a fraction of its comparisons."""
+    """Nearly the hits of ``vector_search``, from a fraction of its comparisons in large indexes."""
     calls, chunks = _calls_and_chunks(spark, data_dir)
     return approximate_hits(valid_requests(calls), chunks)
 

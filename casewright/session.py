@@ -4,43 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Settings that Spark reads once, at its start.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Defaults only: whatever the cluster or spark-submit sets takes precedence.
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text compresses well and is costly to parse, so even small shuffle blocks are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Rows hold whole documents; the stock batch of 4,096 of them can outgrow an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+}
+
+# On a cluster, the streams' state is far larger than the executors' memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the stock checkpoint manager starts several shell processes for every file that it renames.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _set_if_missing(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def build_session(app_name: str = "casewright", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one in which ``settings`` beat the cluster's, which beat ``DEFAULT_SETTINGS``."""
-    if running := SparkSession.getActiveSession():
-        return prepare(running)
-    chosen = list((settings or {}).items())
-    # A SparkConf sees the cluster's settings only once the JVM is up, and the JVM must start with the chosen memory.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
-    conf = SparkConf().setAppName(app_name).setAll(chosen)
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return prepare(SparkSession.builder.config(conf=conf).getOrCreate())
+    """The running session or a new one, with the given settings and the library's defaults."""
+    spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_if_missing(spark, DEFAULT_SETTINGS)
+    return prepare(spark)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the one setting that results depend on: JSON may repeat a key, and the last value counts."""
+    """Make any session fit for the jobs.
+
+    Results depend on one setting only: JSON may repeat a key, and the last value counts. The others choose how
+    streams keep their state, unless the session has chosen already.
+    """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _set_if_missing(spark, LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
     return spark

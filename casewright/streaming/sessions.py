@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from casewright.functions.text import trimmed_or_null
 from casewright.operators.frames import stacked
 from casewright.operators.keyed import lookup
+from casewright.plans.lineage import pinned
 from casewright.review.leases import LEASE_MINUTES, LEASE_TOOLS
 from casewright.sources.tables import Tables
 from casewright.sources.versioned import KeyedTable
+from casewright.streaming.call_log import CallLog, earliest_calls
 from casewright.streaming.runner import Pace, run, table_stream
 
+_REVIEWER = ["reviewer_name"]
 _KEY = ["reviewer_name", "session_start"]
+_LOG_COLUMNS = "call_id bigint, called_at timestamp, tool string, reviewer_name string, docket_id string"
 _SESSION_COLUMNS = (
     "reviewer_name string, session_start timestamp, session_end timestamp, call_count bigint, submit_count bigint,"
     " docket_count bigint"
@@ -55,29 +59,27 @@ def sessions_of(calls: DataFrame, idle_minutes: int = LEASE_MINUTES) -> DataFram
 
 def reviewer_sessions(tables: Tables, pace: Pace = Pace(), idle_minutes: int = LEASE_MINUTES) -> DataFrame:
     """Keep ``reviewer_sessions``: one row per session, the open ones included."""
-    log = tables.stored("reviewer_calls")
     path = tables.stored("reviewer_sessions").path
     table = KeyedTable(tables.spark, path, _SESSION_COLUMNS, _KEY)
-
-    def earliest(times: DataFrame) -> DataFrame:
-        return times.groupBy("reviewer_name").agg(F.min("called_at").alias("since"))
+    log = CallLog(tables.spark, tables.stored("reviewer_calls").path, _LOG_COLUMNS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in log.versions():
-            log.commit(batch.dropDuplicates(["call_id"]), batch_id)
         if table.has_batch(batch_id):
             return
-        arrived = log.read(batch.schema, since=batch_id)
-        reopened = table.read().join(earliest(arrived), "reviewer_name")
-        reopened = reopened.where(f"session_end + interval {idle_minutes:d} minutes >= since")
-        redo = earliest(stacked([arrived, reopened.selectExpr("reviewer_name", "session_start as called_at")]))
-        calls = lookup(log.read(batch.schema), redo, ["reviewer_name"], "inner").where("called_at >= since")
-        table.apply(batch_id, sessions_of(calls.dropDuplicates(["call_id"]), idle_minutes), removed_keys=reopened)
+        arrived = pinned(batch.dropDuplicates(["call_id"]))
+        sessions = lookup(table.read(), earliest_calls(arrived, _REVIEWER), _REVIEWER, "inner")
+        reopened = pinned(sessions.where(f"session_end + interval {idle_minutes:d} minutes >= since"))
+        beginnings = stacked([arrived, reopened.selectExpr("reviewer_name", "session_start as called_at")])
+        logged = log.read(earliest_calls(beginnings, _REVIEWER), _REVIEWER, batch_id)
+        calls = stacked([arrived, logged]).dropDuplicates(["call_id"])
+        log.append(arrived, batch_id)
+        table.apply(batch_id, sessions_of(calls, idle_minutes), removed_keys=reopened)
 
     activity = (
         table_stream(tables, "service_calls", pace)
         .where(F.col("tool").isin("claim_next", *LEASE_TOOLS))
-        .select("call_id", "called_at", "tool", *(trimmed_or_null(name).alias(name) for name in ("reviewer_name", "docket_id")))
+        .withColumns({name: trimmed_or_null(name) for name in ("reviewer_name", "docket_id")})
+        .select("call_id", "called_at", "tool", "reviewer_name", "docket_id")
         .dropna(subset="reviewer_name")
     )
     run(activity.writeStream.foreachBatch(apply_batch), path, pace)

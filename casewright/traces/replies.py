@@ -64,8 +64,9 @@ def predicted_level() -> Column:
 
 def evidence() -> Column:
     """The answer's non-blank pieces of evidence."""
-    path = F.when(F.col("experiment") == TOOL_SENTENCING, "$.justifications").otherwise("$.supporting_evidence")
-    return non_blank(list_at("answer", path, "string"))
+    justifications = list_at("answer", "$.justifications", "string")
+    supporting = list_at("answer", "$.supporting_evidence", "string")
+    return non_blank(F.when(F.col("experiment") == TOOL_SENTENCING, justifications).otherwise(supporting))
 
 
 def parsed_replies(traces: DataFrame) -> DataFrame:

@@ -74,3 +74,21 @@ def coding_rag_run(tables):
         case.update(status="ok" if has_text else "error", chunk_ids=[hit["chunk_id"] for hit in hits], predicted_codes=codes)
         case.update(code_scores(codes, case["output_icd_codes"]))
     return cases
+
+
+def check_approximate_hits(rows, exact_hits, tables):
+    """The rows have most of the exact hits, true scores in gapless ranks, and nothing that a filter forbids."""
+    exact = {(hit["call_id"], hit["chunk_id"]) for hit in exact_hits}
+    assert len(exact & {(row["call_id"], row["chunk_id"]) for row in rows}) >= 0.9 * len(exact)
+    calls = {call["call_id"]: call for call in calls_of(tables, "search")}
+    chunks = {chunk["chunk_id"]: chunk for chunk in tables["search_chunks"]}
+    for call_id, hits in grouped(rows, "call_id").items():
+        call = calls[call_id]
+        hits.sort(key=lambda hit: (-round(hit["score"], 9), hit["chunk_id"]))
+        assert [hit["rank"] for hit in hits] == list(range(1, len({hit["chunk_id"] for hit in hits}) + 1))
+        assert len(hits) <= min(max(8 if call["max_rows"] is None else call["max_rows"], 1), 8)
+        for hit in hits:
+            chunk = chunks[hit["chunk_id"]]
+            assert chunk["index_name"] == call["index_name"] and call["source_year"] in (None, chunk["source_year"])
+            assert strip(call["source_type"]).lower() in ("", chunk["source_type"])
+            assert math.isclose(hit["score"], cosine(call["query_vector"], chunk["content_vector"]), abs_tol=1e-9)

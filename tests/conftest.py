@@ -16,6 +16,9 @@ from tests.support import arrow_table
 TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
+    # Tests run many small plans once each, which neither the optimising compiler nor large sort buffers repay.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "OFF",
@@ -29,8 +32,9 @@ def odd_table(name):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return build_session("casewright tests", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    folders = {key: str(tmp_path_factory.mktemp("spark")) for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir")}
+    return build_session("casewright tests", TEST_SETTINGS | folders)
 
 
 @pytest.fixture(scope="session")

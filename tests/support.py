@@ -41,14 +41,17 @@ def reported(summary, name):
 @contextlib.contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _comparable(name, value):

@@ -28,7 +28,7 @@ def test_extracts_load_without_loss_and_bad_records_are_set_aside(spark, tmp_pat
         ingest_extracts(tables, output, extracts=str(tmp_path))
     for name in EXTRACTS:
         with gzip.open(tmp_path / f"{name}.csv.gz", "wt", newline="") as file:
-            writer = csv.DictWriter(file, LAYOUTS[name].schema.names, lineterminator="\n")
+            writer = csv.DictWriter(file, ["remark", *reversed(LAYOUTS[name].schema.names)], lineterminator="\n")
             writer.writeheader()
             writer.writerows([*ODD_ROWS[name], {"subject_id": "no number"}])
     summary = ingest_extracts(tables, output, extracts=str(tmp_path))
@@ -39,6 +39,10 @@ def test_extracts_load_without_loss_and_bad_records_are_set_aside(spark, tmp_pat
     assert_same_rows(rows_of(tables["discharge_notes"].select("text")), [{"text": text or None} for text in texts])
     profile = column_profile({"notes": tables["discharge_notes"]}).where("column_name = 'text'").first()
     assert profile[2:] == (6, 2, 4, sum(map(len, texts)))
+    (tmp_path / "other.csv").write_text("subject_id,gender\n1,F\n")
+    tables.sources["patients"] = str(tmp_path / "other.csv")
+    with pytest.raises(SourceError, match="lacks required columns: anchor_year, anchor_year_group"):
+        ingest_extracts(tables, output, extracts=str(tmp_path))
 
 
 def test_the_cohort_job_honours_write_modes_and_dry_runs(tables, output, sql):

@@ -124,20 +124,7 @@ def test_new_vectors_are_finite_and_depend_on_the_text_alone(rows, data):
 
 @of_query("vector_search_approx")
 def test_approximate_search_finds_most_exact_hits(rows, data, sql):
-    exact = {(hit["call_id"], hit["chunk_id"]) for hit in sql(search_sql.VECTOR_HITS).to_pylist()}
-    assert len(exact & {(row["call_id"], row["chunk_id"]) for row in rows}) >= 0.9 * len(exact)
-    calls = {call["call_id"]: call for call in calls_of(data, "search")}
-    chunks = {chunk["chunk_id"]: chunk for chunk in data["search_chunks"]}
-    for call_id, hits in grouped(rows, "call_id").items():
-        call = calls[call_id]
-        hits.sort(key=lambda hit: (-round(hit["score"], 9), hit["chunk_id"]))
-        assert [hit["rank"] for hit in hits] == list(range(1, len({hit["chunk_id"] for hit in hits}) + 1))
-        assert len(hits) <= min(max(lookups.default(call["max_rows"], 8), 1), 8)
-        for hit in hits:
-            chunk = chunks[hit["chunk_id"]]
-            assert chunk["index_name"] == call["index_name"] and call["source_year"] in (None, chunk["source_year"])
-            assert strip(call["source_type"]).lower() in ("", chunk["source_type"])
-            assert hit["score"] == pytest.approx(search.cosine(call["query_vector"], chunk["content_vector"]))
+    search.check_approximate_hits(rows, sql(search_sql.VECTOR_HITS).to_pylist(), data)
 
 
 @of_query("coding_case_sample")

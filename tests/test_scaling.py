@@ -10,12 +10,12 @@ from casewright.clinical.cases import sample_cases
 from casewright.dockets.bundles import docket_bundles
 from casewright.review.leases import call_outcomes, lease_calls
 from casewright.search import sql as search_sql
-from casewright.search.approximate import CellIndex
+from casewright.search.approximate import CellIndex, approximate_hits
 from casewright.search.ranking import rank_chunks
 from casewright.search.requests import valid_requests
 from casewright.search.tiles import TileSize
 from casewright.sources.logs import logged_calls
-from tests.brute_force import review, texts
+from tests.brute_force import review, search, texts
 from tests.odd_rows import file_rows, minutes
 from tests.support import MANY_SLICES, assert_same_rows, rows_of, settings, table_frame
 
@@ -28,6 +28,12 @@ def test_search_in_many_small_tiles_is_still_exact(tables, sql):
         assert_same_rows([hit for hit in hits if hit["ranker"] == ranker], expected.to_pylist(), expected.column_names)
 
 
+def test_large_indexes_are_searched_through_cells_and_small_ones_in_full(tables, data, sql):
+    requests = valid_requests(logged_calls(tables["service_calls"], "search"))
+    hits = rows_of(approximate_hits(requests, tables["search_chunks"], exact_up_to=100))
+    search.check_approximate_hits(hits, sql(search_sql.VECTOR_HITS).to_pylist(), data)
+
+
 @pytest.mark.parametrize(("clusters", "most_probes"), [(30, 10), (4000, 55)])
 def test_approximate_search_keeps_its_recall_and_skips_what_it_can(spark, clusters, most_probes):
     chance = np.random.default_rng(5)
