@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 
 from casewright.clinical.sql import REQUESTED_CASES, STRICT_COHORT
-from tests.brute_force.basics import calls_of, grouped, reduced
+from tests.brute_force.basics import calls_of, grouped, reduced, strip
 
 
 def words_of(text):
