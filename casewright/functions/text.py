@@ -76,7 +76,7 @@ def tidied(text: ColumnOrName) -> Column:
 
 def straight_quotes(text: ColumnOrName) -> Column:
     """The text with curly quotes replaced by their ASCII forms."""
-    return F.translate(text, "“”‘’", "\"\"''")
+    return F.regexp_replace(F.regexp_replace(text, "[“”]", '"'), "[‘’]", "'")
 
 
 def text_lines(text: ColumnOrName, breaks: str = r"\n") -> Column:

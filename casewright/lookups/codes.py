@@ -11,9 +11,9 @@ from casewright.functions.arrays import empty_array, in_order, page_of
 from casewright.functions.codes import reduced_code
 from casewright.functions.text import empty_as_null, has_text, joined, or_empty, trimmed
 from casewright.lookups.answers import listed_hits, open_status
-from casewright.manuals.code_tree import CHAPTER_DEPTH, SECTION_DEPTH, TOP_CODE_DEPTH, of_enclosing
+from casewright.manuals.code_tree import CHAPTER_DEPTH, SECTION_DEPTH, TOP_CODE_DEPTH
 from casewright.operators.keyed import first_per_key, lookup
-from casewright.operators.outline import with_children
+from casewright.operators.outline import in_force, so_far
 
 STEM_CHARS = 5
 MAX_SUGGESTIONS = 10
@@ -55,52 +55,50 @@ def list_chapters(calls: DataFrame, code_nodes: DataFrame) -> DataFrame:
 
 def open_group(calls: DataFrame, code_nodes: DataFrame) -> DataFrame:
     """Open a chapter (``tool`` open_chapter) into its blocks, or a block (open_block) into its top-level codes."""
-    upper_levels = code_nodes.where(F.col("depth") <= TOP_CODE_DEPTH).withColumn(
-        "chapter_id", of_enclosing("code", CHAPTER_DEPTH)
-    )
-    families = with_children(upper_levels.drop("note_groups", "ancestors"), "edition", F.struct("code", "child_count"))
     keys = ["edition", "kind", "code"]
-    groups = first_per_key(families.where(F.col("depth") <= SECTION_DEPTH), keys, ["position"])
-    kind = F.when(F.col("tool") == "open_chapter", "chapter").otherwise("section")
-    questions = calls.withColumns({"kind": kind, "code": empty_as_null(trimmed("argument"))})
     is_chapter = F.col("kind") == "chapter"
-    return lookup(questions, groups, keys).select(
-        "call_id",
-        open_status(F.col("position"), has_text("argument")),
-        "chapter_id",
+    group = F.struct(
+        F.when(is_chapter, F.col("code")).otherwise(F.get("ancestors", CHAPTER_DEPTH)).alias("chapter_id"),
         "description",
         "notes",
-        F.when(is_chapter, F.col("ranges.id")).otherwise(F.col("children.code")).alias("members"),
+        F.when(is_chapter, F.col("ranges.id")).otherwise(F.col("children.label")).alias("members"),
         F.when(~is_chapter, F.col("children.child_count")).alias("member_child_counts"),
     )
+    groups = code_nodes.where(F.col("depth") <= SECTION_DEPTH).select(*keys, "position", group.alias("group"))
+    kind = F.when(F.col("tool") == "open_chapter", "chapter").otherwise("section")
+    questions = calls.withColumns({"kind": kind, "code": empty_as_null(trimmed("argument"))})
+    opened = lookup(questions, first_per_key(groups, keys, ["position"]), keys)
+    return opened.select("call_id", open_status(F.col("position"), has_text("argument")), "group.*")
 
 
 def _code_stems(code_nodes: DataFrame) -> DataFrame:
     """For each start of a code, of up to ``STEM_CHARS``: the first codes with it, and the ``entries`` it belongs to."""
-    placed = code_nodes.withColumns(
-        {"chapter_notes": of_enclosing("notes", CHAPTER_DEPTH), "section_notes": of_enclosing("notes", SECTION_DEPTH)}
-    ).drop("document_title", "note_groups", "ranges")
-    reduced = F.col("reduced")
+    preceding = so_far("edition", "position")
     entry = F.struct(
-        reduced,
+        reduced_code("code").alias("reduced"),
         "code",
         "description",
         page_of("ancestors", TOP_CODE_DEPTH).alias("ancestor_codes"),
-        F.col("children").alias("child_codes"),
-        "chapter_notes",
-        "section_notes",
+        F.col("children.label").alias("child_codes"),
+        in_force("notes", CHAPTER_DEPTH, preceding, "depth").alias("chapter_notes"),
+        in_force("notes", SECTION_DEPTH, preceding, "depth").alias("section_notes"),
         F.col("notes").alias("entry_notes"),
     )
-    stems = F.array_distinct(F.array(*(F.substring(reduced, 1, length) for length in range(1, STEM_CHARS + 1))))
+    # A code is suggested under each of its starts, but only the longest one carries its bulky entry.
+    longest = F.least(F.length("entry.reduced"), F.lit(STEM_CHARS))
+
+    def offer(length: Column) -> Column:
+        stem = F.left("entry.reduced", length)
+        return F.struct(stem.alias("stem"), F.when(length == longest, F.col("entry")).alias("entry"))
+
     return (
-        with_children(placed, "edition", F.col("code"))
+        code_nodes.withColumn("entry", entry)
         .where(F.col("depth") >= TOP_CODE_DEPTH)
-        .withColumn("reduced", reduced_code("code"))
-        .withColumn("stem", F.explode(stems))
+        .select("edition", "position", "code", F.inline(F.transform(F.sequence(F.lit(1), longest), offer)))
         .groupBy("edition", "stem")
         .agg(
             F.slice(in_order("code", "position"), 1, MAX_SUGGESTIONS).alias("suggestions"),
-            in_order(entry, "position", where=F.col("stem") == F.substring(reduced, 1, STEM_CHARS)).alias("entries"),
+            in_order("entry", "position", where=F.col("entry").isNotNull()).alias("entries"),
         )
     )
 

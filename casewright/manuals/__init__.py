@@ -1,5 +1,5 @@
 """Turning the editions of the coding and sentencing manuals into catalogues and search chunks.
 
-A manual is one value in one row of ``source_files``. Each function here shuffles once, by edition, to drop copies of
-that row, and does the rest of its work in windows and groups that reuse this partitioning.
+A manual is one value in one row of ``source_files``, so no edition can hold more than fits in one task. Copies of that
+row are dropped before and after a shuffle by edition, and the windows and groups that follow reuse this partitioning.
 """

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.functions.arrays import empty_array
 from casewright.functions.chunks import MAX_CHUNK_CHARS
-from casewright.functions.text import joined, or_empty, trimmed
+from casewright.functions.text import joined, or_empty
 from casewright.manuals import xml_trees
 from casewright.manuals.chunking import PATH_SEPARATOR, identified_chunks
 from casewright.manuals.xml_trees import Node, element_text, flattened
-from casewright.operators.outline import in_force, so_far
 
 FILE_NAME = "tabular.xml"
 DEFAULT_TITLE = "Code list"
@@ -32,25 +31,32 @@ NOTE_TAGS = (
 )
 
 _COLUMNS = (
-    "kind: string, code: string, description: string, note_groups: array<struct<tag: string, notes: array<string>>>,"
+    "kind: string, code: string, description: string, chapter: string, section: string,"
+    " note_groups: array<struct<tag: string, notes: array<string>>>,"
     " ranges: array<struct<id: string, first: string, last: string>>"
 )
 
 
-def _describe(element: Element) -> Node:
+def _describe(element: Element, parent: Node) -> Node:
+    kind, description = element.tag, element_text(element.find("desc"))
     groups = [group for group in element if group.tag in NOTE_TAGS]
     return {
-        "code": (element.get("id") or None) if element.tag == "section" else element_text(element.find("name")),
-        "kind": element.tag,
-        "description": element_text(element.find("desc")),
+        "kind": kind,
+        "code": (element.get("id") or None) if kind == "section" else element_text(element.find("name")),
+        "description": description,
+        "chapter": description if kind == "chapter" else parent["chapter"],
+        "section": description if kind == "section" else parent.get("section"),
         "note_groups": [(group.tag, list(filter(None, map(element_text, group.iter("note"))))) for group in groups],
-        "ranges": [ref.attrib for ref in element.findall("sectionIndex/sectionRef")] if element.tag == "chapter" else [],
+        "ranges": [ref.attrib for ref in element.findall("sectionIndex/sectionRef")] if kind == "chapter" else [],
     }
 
 
-def _nodes_of(root: Element) -> Iterator[Node]:
-    chapters = [(chapter, {}) for chapter in root.findall("chapter")]
-    return flattened(chapters, lambda node: node.findall("section" if node.tag == "chapter" else "diag"), _describe)
+def _children_of(element: Element) -> list[Element]:
+    return element.findall("section" if element.tag == "chapter" else "diag")
+
+
+def _nodes_of(root: Element) -> list[Node]:
+    return flattened([(chapter, {}) for chapter in root.findall("chapter")], _children_of, _describe, label="code")
 
 
 def _trees(files: DataFrame) -> DataFrame:
@@ -61,14 +67,19 @@ def code_nodes(files: DataFrame) -> DataFrame:
     """One row per chapter, section and code of every edition, by ``position`` in the file.
 
     ``notes`` lists the node's own notes by kind, ``ancestors`` the codes above it from its chapter down, and
-    ``ranges`` the code ranges that a chapter's section index names.
+    ``ranges`` the code ranges that a chapter's section index names. ``chapter`` and ``section`` describe those that
+    the node lies in.
     """
 
     def labelled(group: Column) -> Column:
         return F.transform(group["notes"], lambda note: joined(group["tag"], ": ", note))
 
-    by_tag = F.transform(F.lit(list(NOTE_TAGS)), lambda tag: F.filter("note_groups", lambda group: group["tag"] == tag))
-    return xml_trees.tree_nodes(_trees(files)).withColumn("notes", F.flatten(F.transform(F.flatten(by_tag), labelled)))
+    def groups_of(tag: Column) -> Column:
+        return F.filter("note_groups", lambda group: group["tag"] == tag)
+
+    by_kind = F.flatten(F.transform(F.lit(list(NOTE_TAGS)), groups_of))
+    notes = F.when(F.size("note_groups") > 0, F.flatten(F.transform(by_kind, labelled))).otherwise(empty_array())
+    return xml_trees.tree_nodes(_trees(files)).withColumn("notes", notes)
 
 
 def code_tree_faults(files: DataFrame) -> DataFrame:
@@ -76,31 +87,26 @@ def code_tree_faults(files: DataFrame) -> DataFrame:
     return xml_trees.tree_faults(_trees(files), FILE_NAME)
 
 
-def of_enclosing(value: str, depth: int) -> Column:
-    """A column of the chapter or section that the row's node is, or lies in."""
-    return in_force(value, depth, so_far("edition", "position"), "depth")
+def _rendering(indent: str) -> Column:
+    """A code's ``caption`` and one line for each of its note groups."""
+
+    def note_line(group: Column) -> Column:
+        return joined(indent, group["tag"], ": ", F.array_join(group["notes"], " | "))
+
+    groups = F.filter("note_groups", lambda group: F.size(group["notes"]) > 0)
+    return F.concat_ws("\n", F.trim("caption"), F.transform(groups, note_line))
 
 
 def code_chunks(nodes: DataFrame, max_chars: int = MAX_CHUNK_CHARS) -> DataFrame:
     """One search chunk per top-level code with all its subcodes, or one per direct subcode if that is too long."""
-    placed = nodes.withColumns(
-        {
-            "document_title": F.coalesce("document_title", F.lit(DEFAULT_TITLE)),
-            "chapter": or_empty(of_enclosing("description", CHAPTER_DEPTH)),
-            "section": or_empty(of_enclosing("description", SECTION_DEPTH)),
-            "caption": joined(or_empty("code"), " ", or_empty("description")),
-        }
+    named = nodes.fillna({"document_title": DEFAULT_TITLE, "chapter": "", "section": ""})
+    named = named.withColumn("caption", joined(or_empty("code"), " ", or_empty("description")))
+    node = F.struct("document_title", "chapter", "section", "code", "caption")
+    context = F.format_string(
+        "Document: %s\nChapter: %s\nSection: %s", "top.document_title", "top.chapter", "top.section"
     )
-
-    def rendering(indent: str) -> Column:
-        groups = F.filter("note_groups", lambda group: F.size(group["notes"]) > 0)
-        notes = F.transform(groups, lambda group: joined(indent, group["tag"], ": ", F.array_join(group["notes"], " | ")))
-        return F.concat_ws("\n", trimmed("caption"), notes)
-
-    context = F.format_string("Document: %s\nChapter: %s\nSection: %s", "document_title", "chapter", "section")
-    header = F.struct(context.alias("whole"), joined(context, "\nParent code: ", F.col("caption")).alias("cut"))
-    node = F.struct("document_title", "chapter", "section", "code", trimmed("caption").alias("caption"))
-    chunks = xml_trees.subtree_chunks(placed, TOP_CODE_DEPTH, node, rendering(""), rendering(" "), header, max_chars)
+    header = F.struct(context.alias("whole"), joined(context, "\nParent code: ", F.col("top.caption")).alias("cut"))
+    chunks = xml_trees.subtree_chunks(named, TOP_CODE_DEPTH, node, _rendering(""), _rendering(" "), header, max_chars)
     is_cut = F.col("child").isNotNull()
     path = ["top.chapter", "top.section", or_empty("top.code"), F.when(is_cut, or_empty("child.code"))]
     described = chunks.select(
@@ -108,7 +114,7 @@ def code_chunks(nodes: DataFrame, max_chars: int = MAX_CHUNK_CHARS) -> DataFrame
         "position",
         "text",
         "top.document_title",
-        F.concat_ws(PATH_SEPARATOR, "top.caption", "child.caption").alias("chunk_title"),
+        F.concat_ws(PATH_SEPARATOR, F.trim("top.caption"), F.trim("child.caption")).alias("chunk_title"),
         F.concat_ws(PATH_SEPARATOR, *path).alias("semantic_path"),
         F.coalesce("child", "top")["code"].alias("code"),
         joined(F.col("edition"), f"/{FILE_NAME}").alias("source_path"),

@@ -26,6 +26,8 @@ MARKER = r"^(?:(?:\d+|[A-Za-z])[.)]|(?:Section|Appendix) [IVXLC]+\.?)$"
 # Where a title has the label that goes into dotted aliases.
 LABELS = (r"^Section\s+([IVXLC]+)\b", r"^Appendix\s+([A-Z])\b", r"^(\d+|[A-Za-z])[.)]")
 
+_TITLE_START = r"^(?:Section|Appendix|(?:\d+|[A-Za-z])[.)])"
+
 
 def _clean_lines() -> Column:
     """A page's lines with straight quotes and without the running footer."""
@@ -116,20 +118,26 @@ def contents_entries(pages: DataFrame) -> DataFrame:
 
 def _possible_headings(pages: DataFrame) -> DataFrame:
     """Every run of a few lines on one page that starts like a title, as ``wording`` and ``location``."""
-    reading_order = Window.partitionBy("edition").orderBy("place")
-    following = [
-        F.when(F.lead("page_number", n).over(reading_order) == F.col("page_number"), F.lead("line", n).over(reading_order))
-        for n in range(1, MAX_HEADING_LINES)
-    ]
-    runs = page_lines(pages, _clean_lines()).withColumns(
-        {"line_number": position_by("place"), "run": F.array_compact(F.array("line", *following))}
-    )
-    wordings = F.transform("run", lambda _, last: _without_trailing(F.array_join(F.slice("run", 1, last + 1), " "), "."))
-    return runs.where(matches("line", r"^(?:Section|Appendix|(?:\d+|[A-Za-z])[.)])")).select(
-        "edition",
-        "page_number",
-        F.struct("line_number", "page_number").alias("location"),
-        F.explode(wordings).alias("wording"),
+
+    def run_from(line: Column, index: Column) -> Column:
+        run = F.slice("lines", index + 1, MAX_HEADING_LINES).alias("run")
+        line_number = (F.col("lines_before") + index + 1).cast("int").alias("line_number")
+        return F.when(matches(line, _TITLE_START), F.struct(line_number, run))
+
+    def wording(_: Column, last: Column) -> Column:
+        return _without_trailing(F.array_join(F.slice("run", 1, last + 1), " "), ".")
+
+    line_count = F.size("lines")
+    return (
+        with_computed_once(pages, lines=_clean_lines())
+        .withColumn("lines_before", F.sum(line_count).over(so_far("edition", "page_number")) - line_count)
+        .select("edition", "page_number", F.inline(F.array_compact(F.transform("lines", run_from))))
+        .select(
+            "edition",
+            "page_number",
+            F.struct("line_number", "page_number").alias("location"),
+            F.explode(F.transform("run", wording)).alias("wording"),
+        )
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import DataFrame
@@ -20,19 +19,24 @@ from casewright.plans.lineage import pinned
 FILE_NAME = "index.xml"
 DEFAULT_TITLE = "Term index"
 
-_FIELD_TAGS = {"title": "title", "code": "code", "see": "see", "see_also": "seeAlso"}
 _COLUMNS = "letter_title: string, title: string, code: string, see: string, see_also: string"
 _NO_SUCH_TERM = -1
 
 
-def _describe(element: Element) -> Node:
-    return {field: element_text(element.find(tag)) for field, tag in _FIELD_TAGS.items()}
+def _describe(term: Element, parent: Node) -> Node:
+    return {
+        "letter_title": parent["letter_title"],
+        "title": element_text(term.find("title")),
+        "code": element_text(term.find("code")),
+        "see": element_text(term.find("see")),
+        "see_also": element_text(term.find("seeAlso")),
+    }
 
 
-def _nodes_of(root: Element) -> Iterator[Node]:
+def _nodes_of(root: Element) -> list[Node]:
     letters = [(letter, {"letter_title": element_text(letter.find("title"))}) for letter in root.findall("letter")]
-    main_terms = [(term, shared) for letter, shared in letters for term in letter.findall("mainTerm")]
-    return flattened(main_terms, lambda term: term.findall("term"), _describe)
+    main_terms = [(term, fields) for letter, fields in letters for term in letter.findall("mainTerm")]
+    return flattened(main_terms, lambda term: term.findall("term"), _describe, label="title")
 
 
 def _trees(files: DataFrame) -> DataFrame:
@@ -56,7 +60,9 @@ def term_chunks(nodes: DataFrame, max_chars: int = MAX_CHUNK_CHARS) -> DataFrame
     named = nodes.fillna({"document_title": DEFAULT_TITLE, "letter_title": "", "title": ""})
     pointers = F.concat_ws(", ", *(joined(f"{name}=", F.col(name)) for name in ("code", "see", "see_also")))
     line = trimmed(F.concat_ws(" ", "title", joined("(", empty_as_null(pointers), ")")))
-    context = F.format_string("Document: %s\nLetter: %s\nMain term: %s", "document_title", "letter_title", "title")
+    context = F.format_string(
+        "Document: %s\nLetter: %s\nMain term: %s", "top.document_title", "top.letter_title", "top.title"
+    )
     header = F.struct(context.alias("whole"), context.alias("cut"))
     node = F.struct("document_title", "letter_title", "title", "code")
     described = xml_trees.subtree_chunks(named, 0, node, line, line, header, max_chars).select(

@@ -1,7 +1,7 @@
 """Flattening XML of unlimited depth, which no Spark schema can describe, into rows, and rendering its subtrees."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from typing import Any
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from casewright.functions.arrays import in_order
+from casewright.functions.arrays import in_order, page_of
 from casewright.functions.text import TIDY_RULES, WHITE_SPACE, tidied
 from casewright.manuals.editions import edition_file
 from casewright.operators.frames import with_computed_once
-from casewright.operators.outline import so_far
 
 _UNTIDY = re.compile("|".join(pattern for pattern, _ in TIDY_RULES))
-_NODE_COLUMNS = "position: int, parent_position: int, depth: int, child_count: int, ancestors: array<string>"
+_NODE_COLUMNS = (
+    "lineage: array<int>, ancestors: array<string>, children: array<struct<label: string, child_count: int>>"
+)
 
 Node = dict[str, Any]
 
@@ -28,7 +29,10 @@ def element_text(element: Element | None) -> str | None:
     """All text inside an element, inline elements included, as one tidy text; None if there is none."""
     if element is None:
         return None
-    text = " ".join(filter(None, (piece.strip(WHITE_SPACE) for piece in element.itertext())))
+    if len(element):
+        text = " ".join(filter(None, (piece.strip(WHITE_SPACE) for piece in element.itertext())))
+    else:
+        text = (element.text or "").strip(WHITE_SPACE)
     if _UNTIDY.search(text):
         for pattern, replacement in TIDY_RULES:
             text = re.sub(pattern, replacement, text)
@@ -36,27 +40,30 @@ def element_text(element: Element | None) -> str | None:
 
 
 def flattened(
-    roots: Iterable[tuple[Element, Node]], children: Callable[[Element], list[Element]], describe: Callable[[Element], Node]
-) -> Iterator[Node]:
-    """The nodes under ``roots`` in document order.
-
-    Each root comes with fields that its whole subtree shares. ``describe`` gives a node's own fields, the first of
-    which labels it in its descendants' ``ancestors``.
+    roots: Iterable[tuple[Element, Node]],
+    children_of: Callable[[Element], list[Element]],
+    describe: Callable[[Element, Node], Node],
+    label: str,
+) -> list[Node]:
+    """The nodes under ``roots`` in document order, each with its place in the tree.
+
+    ``describe`` gives a node's fields from its element and its parent's fields; a root comes with fields that stand
+    in for a parent's. The field ``label`` names a node among the ``ancestors`` and ``children`` of others.
     """
-    waiting = [(element, shared, None, []) for element, shared in roots][::-1]
-    position = 0
+    nodes: list[Node] = []
+    waiting = [(element, {**fields, "lineage": [], "children": []}, []) for element, fields in roots][::-1]
     while waiting:
-        element, shared, parent, ancestors = waiting.pop()
-        position += 1
-        fields, below = describe(element), children(element)
-        place = {"position": position, "parent_position": parent, "depth": len(ancestors), "ancestors": ancestors}
-        yield {**shared, **fields, **place, "child_count": len(below)}
-        path = [*ancestors, next(iter(fields.values()))]
-        waiting.extend((child, shared, position, path) for child in reversed(below))
+        element, parent, ancestors = waiting.pop()
+        node, below = describe(element, parent), children_of(element)
+        nodes.append(node)
+        node.update(lineage=[*parent["lineage"], len(nodes)], ancestors=ancestors, children=[])
+        parent["children"].append((node[label], len(below)))
+        waiting += [(child, node, [*ancestors, node[label]]) for child in reversed(below)]
+    return nodes
 
 
 def parsed_trees(
-    files: DataFrame, name: str, title_path: str, node_columns: str, nodes_of: Callable[[Element], Iterator[Node]]
+    files: DataFrame, name: str, title_path: str, node_columns: str, nodes_of: Callable[[Element], list[Node]]
 ) -> DataFrame:
     """Every edition's XML file of that name as a ``tree``: its ``title`` and ``nodes``, or the ``error`` it gave."""
     tree_type = StructType.fromDDL(f"title string, nodes array<struct<{_NODE_COLUMNS}, {node_columns}>>, error string")
@@ -67,7 +74,7 @@ def parsed_trees(
             root = ElementTree.fromstring(content or "")
         except (ElementTree.ParseError, ValueError) as error:
             return {"error": str(error)}
-        return {"title": element_text(root.find(title_path)), "nodes": list(nodes_of(root))}
+        return {"title": element_text(root.find(title_path)), "nodes": nodes_of(root)}
 
     def parse(contents: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([parse_one(content.as_py())], arrow_type) for content in contents])
@@ -78,8 +85,14 @@ def parsed_trees(
 
 
 def tree_nodes(trees: DataFrame) -> DataFrame:
-    """One row per node of ``parsed_trees``, with its ``document_title``."""
-    return trees.select("edition", F.col("tree.title").alias("document_title"), F.inline("tree.nodes"))
+    """One row per node of ``parsed_trees``. Its ``lineage`` has the positions from its root down to its own."""
+    return trees.selectExpr("edition", "tree.title as document_title", "inline(tree.nodes)").selectExpr(
+        "*",
+        "element_at(lineage, -1) as position",
+        "try_element_at(lineage, -2) as parent_position",
+        "size(lineage) - 1 as depth",
+        "size(children) as child_count",
+    )
 
 
 def tree_faults(trees: DataFrame, name: str) -> DataFrame:
@@ -94,40 +107,33 @@ def subtree_chunks(
 ) -> DataFrame:
     """Render each subtree at ``top_depth`` as one text or, if that is too long, as one text per child.
 
-    A node renders as ``lead`` when it opens a text and as ``follow`` elsewhere. ``header`` is evaluated on the top
-    node: a struct of the header for the ``whole`` subtree and the one for a ``cut`` one. Rows have ``position``,
-    ``text``, and the ``node`` values of the ``top`` node and, only if it was cut, of the ``child``.
+    A node renders as ``lead`` when it opens a text and as ``follow`` elsewhere. Rows have ``position``, ``text``,
+    and the ``node`` values of the ``top`` node and, only if it was cut, of the ``child``. ``header`` is evaluated on
+    ``top``: a struct of the header for the ``whole`` subtree and the one for a ``cut`` one.
     """
-    depth, position = F.col("depth"), F.col("position")
-    preceding = so_far("edition", "position")
-    is_opener = depth <= top_depth + 1
-    opener = F.struct(position, node.alias("node"), lead.alias("lead"), follow.alias("follow"), header.alias("header"))
-    branches = (
-        nodes.where(depth >= top_depth)
-        .withColumn("top", F.max(F.when(depth == top_depth, position)).over(preceding))
-        .withColumn("branch", F.max(F.when(is_opener, position)).over(preceding))
-        .groupBy("edition", "top", "branch")
+    opener = F.struct("position", node.alias("node"), lead.alias("lead"))
+    subtrees = (
+        nodes.where(F.col("depth") >= top_depth)
+        .groupBy("edition", F.col("lineage")[top_depth].alias("start"))
         .agg(
-            F.first(F.when(is_opener, opener), ignorenulls=True).alias("opener"),
-            in_order(follow, position, where=~is_opener).alias("rest"),
+            in_order(opener, "position", where=F.col("depth") <= top_depth + 1).alias("openers"),
+            in_order(follow, "position").alias("lines"),
         )
-        .groupBy("edition", "top")
-        .agg(in_order(F.col("opener").withField("rest", F.col("rest")), "branch").alias("branches"))
-        .select("edition", F.col("branches")[0].alias("root"), F.slice("branches", 2, F.size("branches")).alias("below"))
+        .selectExpr("*", "openers[0].node as top", "slice(openers, 2, size(openers)) as branches")
     )
-    root, below = F.col("root"), F.col("below")
-
-    def rendered(heading: Column, first: Column, rest: Column) -> Column:
-        return tidied(F.concat_ws("\n", heading, F.lit(""), first["lead"], rest))
-
-    def chunk(opening: Column, text: Column, is_child: bool) -> Column:
-        child = F.when(F.lit(is_child), opening["node"])
-        parts = {"position": opening["position"], "text": text, "top": root["node"], "child": child}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
-
-    everything_below = F.transform(below, lambda branch: F.concat_ws("\n", branch["follow"], branch["rest"]))
-    whole = with_computed_once(branches, whole=rendered(root["header"]["whole"], root, everything_below))
-    per_child = F.transform(below, lambda one: chunk(one, rendered(root["header"]["cut"], one, one["rest"]), True))
-    is_cut = (F.length("whole") > max_chars) & (F.size(below) > 0)
-    chunks = F.when(is_cut, per_child).otherwise(F.array(chunk(root, F.col("whole"), False)))
-    return whole.select("edition", F.inline(chunks))
+
+    def chunk(opening: Column, end: Column | None, is_cut: bool) -> Column:
+        # A subtree's nodes have consecutive positions, so it is a run of its top node's lines.
+        position = opening["position"]
+        rest = page_of("lines", position - F.col("start") + 1, None if end is None else end - position - 1)
+        text = tidied(F.concat_ws("\n", header["cut" if is_cut else "whole"], F.lit(""), opening["lead"], rest))
+        child = F.when(F.lit(is_cut), opening["node"])
+        return F.struct(position.alias("position"), text.alias("text"), child.alias("child"))
+
+    def branch_chunk(branch: Column, index: Column) -> Column:
+        return chunk(branch, F.get("branches", index + 1)["position"], is_cut=True)
+
+    rendered = with_computed_once(subtrees, whole=chunk(F.col("openers")[0], None, is_cut=False))
+    is_too_long = (F.length("whole.text") > max_chars) & (F.size("branches") > 0)
+    chunks = F.when(is_too_long, F.transform("branches", branch_chunk)).otherwise(F.array("whole"))
+    return rendered.select("edition", "top", F.inline(chunks))

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.functions import ColumnOrName
+from casewright.operators.numbering import numbered
 from casewright.plans.lineage import pinned_and_measured
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Up to this many rows per key, Spark applies a window's limit before the shuffle as well.
+MAX_WINDOW_LIMIT = 1_000
 
 
 def top_per_key(
@@ -18,11 +21,14 @@ def top_per_key(
 ) -> DataFrame:
     """Each key's first ``limit`` rows in the given order, numbered from 1 in the column ``rank``.
 
-    Spark applies limits up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before the shuffle as well,
-    so a hot key sends only ``limit`` rows from each task. Use ``numbering.numbered`` to rank whole groups.
+    A hot key never meets in one task: up to ``MAX_WINDOW_LIMIT``, every task sends on only its own first rows of
+    the key; beyond that, the key's rows are numbered in slices.
     """
-    ranked = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= limit)
+    if limit <= MAX_WINDOW_LIMIT:
+        ranked = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return ranked.where(F.col(rank) <= limit)
+    ranked = numbered(frame, keys, order, rank)
+    return ranked.where(F.col(rank) <= limit).withColumn(rank, F.col(rank).cast("int"))
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -38,7 +44,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     the same keys does not. The extra, redundant join key gives such a table a shuffle of its own.
     """
     route = F.hash(F.col(keys[0]).cast("string"))
-    return rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    rows, table = (side.withColumn("_route", route) for side in (rows, table))
+    return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -27,7 +27,7 @@ def in_slices(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 def numbered(
     frame: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[ColumnOrName],
     order: Sequence[ColumnOrName],
     position: str = "position",
     total: str | None = None,

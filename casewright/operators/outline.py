@@ -1,7 +1,7 @@
-"""Headings and trees inside one document.
+"""Headings inside one document.
 
 The windows here are partitioned by document. A document arrives as a single value of a single row, so a partition
-never holds more than a task has already held, and all steps share the one shuffle that removed the row's copies.
+never holds more than a task has already held, and consecutive steps share one shuffle.
 """
 
 from __future__ import annotations
@@ -45,18 +45,3 @@ def headed_blocks(lines: DataFrame, document: str) -> DataFrame:
         )
         .withColumnRenamed("block", "place")
     )
-
-
-def with_children(nodes: DataFrame, document: str, child: Column) -> DataFrame:
-    """Add ``children`` to a tree's nodes: the ``child`` value of the nodes directly beneath, by ``position``."""
-    is_own = F.col("family") == F.col("position")
-    return (
-        nodes.withColumn("family", F.explode(F.array("position", "parent_position")))
-        .where(F.col("family").isNotNull())
-        .groupBy(document, "family")
-        .agg(
-            F.first(F.when(is_own, F.struct(*nodes.drop(document).columns)), ignorenulls=True).alias("node"),
-            in_order(child, "position", where=~is_own).alias("children"),
-        )
-        .select(document, "node.*", "children")
-    )

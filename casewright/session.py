@@ -8,25 +8,27 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# Settings that Spark reads once, at its start.
+# Settings of the sessions that the library starts itself.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Defaults only: whatever the cluster or spark-submit sets takes precedence.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# The settings below are defaults only: whatever the cluster, spark-submit or the caller has set takes precedence.
+TUNING_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text compresses well and is costly to parse, so even small shuffle blocks are worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Rows hold whole documents; the stock batch of 4,096 of them can outgrow an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
-# On a cluster, the streams' state is far larger than the executors' memory.
 CLUSTER_SETTINGS = {
+    # A file's size says little about the rows parsed out of it, so tables are broadcast by measured size only.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # The streams' state is far larger than the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -51,16 +53,16 @@ def _set_if_missing(spark: SparkSession, settings: Mapping[str, str]) -> None:
 def build_session(app_name: str = "casewright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one, with the given settings and the library's defaults."""
     spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_if_missing(spark, DEFAULT_SETTINGS)
+    _set_if_missing(spark, {"spark.sql.session.timeZone": "UTC"})
     return prepare(spark)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Make any session fit for the jobs.
 
-    Results depend on one setting only: JSON may repeat a key, and the last value counts. The others choose how
-    streams keep their state, unless the session has chosen already.
+    Results depend on one setting only: JSON may repeat a key, and the last value counts. The others tune joins,
+    scans and stream state, unless the session has chosen already.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    _set_if_missing(spark, LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
+    _set_if_missing(spark, TUNING_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS))
     return spark
