@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from casewright.clinical.cohort import Cohort, CohortRule
 from casewright.clinical.extracts import BAD_RECORD, EXTRACTS, extract_path, read_extract
 from casewright.plans.concurrency import for_each
-from casewright.plans.lineage import pinned
 from casewright.sources import storage
 from casewright.sources.layouts import SourceError
 from casewright.sources.reports import RunReport, Summary
 from casewright.sources.tables import Tables
-
-WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
+from casewright.sources.versioned import VersionedTable
 
 
 def ingest_extracts(tables: Tables, output: str, *, extracts: str) -> Summary:
@@ -30,10 +29,11 @@ def ingest_extracts(tables: Tables, output: str, *, extracts: str) -> Summary:
     report = RunReport(tables, output, "ingest-extracts")
 
     def load(name: str) -> int:
-        records = pinned(unchecked[name])
-        is_bad = F.col(BAD_RECORD).isNotNull()
-        tables.stored(name).commit(records.where(~is_bad).drop(BAD_RECORD))
-        return report.add_rows(f"rejected_{name}", records.where(is_bad).select(BAD_RECORD))
+        records, is_bad, seen = unchecked[name], F.col(BAD_RECORD).isNotNull(), Observation()
+        counted = records.observe(seen, F.count(BAD_RECORD).alias("bad"))
+        tables.stored(name).commit(counted.where(~is_bad).drop(BAD_RECORD))
+        # A clean extract is read only once.
+        return report.add_rows(f"rejected_{name}", records.where(is_bad)) if seen.get["bad"] else 0
 
     return report.finish(extracts=paths, rejected_records=for_each(spark, EXTRACTS, load))
 
@@ -47,18 +47,20 @@ def build_cohort(
     first_year: int = CohortRule.first_year,
     last_year: int = CohortRule.last_year,
 ) -> Summary:
-    """Write the cohort as ``coding_cases.parquet`` in the output folder; a dry run writes only the summary."""
-    if mode not in WRITE_MODES:
-        raise ValueError(f"Unknown write mode {mode!r}; use one of {', '.join(WRITE_MODES)}.")
+    """Write the cohort as the Parquet table ``coding_cases``; a dry run writes only the summary.
+
+    The table goes to the store, where the evaluation jobs find it, or without a store to the output folder.
+    ``mode`` says what to do if it exists: overwrite, append, ignore or errorifexists.
+    """
     cohort = Cohort(tables, CohortRule(first_year, last_year))
     report = RunReport(tables, output, "build-cohort")
     faults = cohort.changes.dropna(subset="fault")
-    dataset_path = None if dry_run else f"{output}/coding_cases.parquet"
+    table = VersionedTable(tables.spark, f"{tables.store or output}/coding_cases")
     if not dry_run:
-        cohort.dataset().write.mode(mode).parquet(dataset_path)
+        table.save(cohort.dataset(), mode)
     return report.finish(
         rule=str(cohort.rule),
-        dataset=dataset_path,
+        dataset=None if dry_run else table.latest_folder(),
         mode=mode,
         faulty_change_lines=faults.count() if dry_run else report.add_rows("faulty_change_lines", faults),
         counts=cohort.funnel().first().asDict(),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewright.clinical.addenda import code_changes
+from casewright.clinical.addenda import code_changes, control_totals
 from casewright.clinical.cases import coding_cases, resolve_requests, sample_cases
 from casewright.clinical.cohort import Cohort
 from casewright.clinical.notes import listed_diagnoses
@@ -27,6 +27,11 @@ def addenda_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_changes(Tables(spark, data_dir)["source_files"])
 
 
+def addenda_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each change log has as many lines of each kind as its footer says."""
+    return control_totals(Tables(spark, data_dir)["source_files"])
+
+
 def coding_case_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard random sample of cohort cases for an evaluation."""
     return sample_cases(coding_cases(Tables(spark, data_dir)).drop("input_text"))

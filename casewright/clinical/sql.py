@@ -2,14 +2,27 @@
 
 from casewright.functions.duckdb_sql import LF, SPACE, trim
 
-ADDENDA_CHANGES = rf"""
+_LOG_LINES = rf"""
 with logs as (
     select distinct file_path[:-13] as edition, content from source_files
     where regexp_full_match(file_path, 'manuals/[^/]+/[0-9]+/addenda\.txt')
 ), lines as (
-    select edition, line_number, regexp_extract({trim("raw")}, '^(Add|Delete|Revise from|Revise to):(.*)', ['verb', 'rest']) as said
+    select edition, line_number, {trim("raw")} as line,
+        regexp_extract(line, '^(Add|Delete|Revise from|Revise to):(.*)', ['verb', 'rest']) as said
     from logs, unnest(string_split(content, {LF})) with ordinality as numbered(raw, line_number)
-), changes as (
+)"""
+
+ADDENDA_CONTROL_TOTALS = f"""
+{_LOG_LINES}
+select edition, total, (count(*) filter (said.verb = verb))::int as counted,
+    try_cast(first(split_part(line, ' ', 1) order by line_number) filter (line ~ ('[0-9]+ ' || total)) as int) as stated,
+    case when stated is null then 'unstated' when stated = counted then 'agrees' else 'differs' end as status
+from lines, (values ('additions', 'Add'), ('deletions', 'Delete'), ('revisions', 'Revise to')) as totals(total, verb)
+group by edition, total
+"""
+
+ADDENDA_CHANGES = rf"""
+{_LOG_LINES}, changes as (
     select edition, line_number, replace(lower(said.verb), ' ', '_') as kind,
         upper(replace(nullif(string_split_regex({trim("said.rest")}, '{SPACE}')[1], ''), '.', '')) as code
     from lines where said.verb <> ''

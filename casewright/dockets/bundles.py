@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from casewright.dockets.files import file_name, listed_exports, with_export_contents
 from casewright.functions.arrays import empty_array, in_order
 from casewright.functions.text import empty_as_null, trimmed
-from casewright.operators.numbering import numbered
+from casewright.operators.keyed import top_per_key
+from casewright.plans.lineage import pinned
 
 SUMMARY_BUDGET = 20_000
 
@@ -47,6 +48,31 @@ def _clipped_blocks(blocks: DataFrame, budget: int) -> DataFrame:
     )
 
 
+def _documents(files: DataFrame, dockets: Sequence[str], max_chars: int | None) -> DataFrame:
+    """Each readable document once, with the ``name``, ``source`` and ``text`` that its block shows."""
+    readable = with_export_contents(listed_exports(files, dockets)).where("readable")
+    return readable.select(
+        "docket_id",
+        "file_path",
+        F.coalesce(empty_as_null("source_file_name"), file_name()).alias("name"),
+        F.coalesce(empty_as_null("source_pdf_path"), F.lit("unknown")).alias("source"),
+        F.col("text") if max_chars is None else F.substring("text", 1, max_chars).alias("text"),
+    ).dropDuplicates(["file_path"])
+
+
+def _within_budget(blocks: Column, budget: int) -> Column:
+    """The blocks that are taken, in order, while budget remains; the last ones may be cut."""
+
+    def take(summary: Column, block: Column) -> Column:
+        taken = _cut(block, summary["room"])
+        room = summary["room"] - F.length(taken) - len(_SEPARATOR)
+        longer = F.struct(room.alias("room"), F.array_append(summary["blocks"], taken).alias("blocks"))
+        return F.when(summary["room"] > 0, longer).otherwise(summary)
+
+    nothing = F.struct(F.lit(budget).alias("room"), empty_array().alias("blocks"))
+    return F.aggregate(blocks, nothing, take)["blocks"]
+
+
 def docket_bundles(
     files: DataFrame,
     budget: int = SUMMARY_BUDGET,
@@ -57,36 +83,20 @@ def docket_bundles(
 ) -> DataFrame:
     """Each docket's readable documents in path order as one ``case_summary`` of at most ``budget`` characters.
 
-    Documents are numbered in slices, and only as many as could fit if all were empty go any further; so a docket
-    with millions of files costs one task no more than a small one.
+    All documents are counted, but only as many as would fit if all were empty are brought together; so a docket
+    with millions of files costs one task little more than a small one.
     """
     if any(limit is not None and limit < 1 for limit in (budget, max_documents, max_document_chars)):
         raise ValueError("The budget and the caps must be at least 1.")
-    documents = with_export_contents(listed_exports(files, dockets)).where("readable").select(
-        "docket_id",
-        "file_path",
-        F.coalesce(empty_as_null("source_file_name"), file_name()).alias("name"),
-        F.coalesce(empty_as_null("source_pdf_path"), F.lit("unknown")).alias("source"),
-        F.col("text") if max_document_chars is None else F.substring("text", 1, max_document_chars).alias("text"),
-    )
+    documents = pinned(_documents(files, dockets, max_document_chars))
     may_fit = budget // _SHORTEST_BLOCK + 1
-    blocks = (
-        numbered(documents.dropDuplicates(["file_path"]), ["docket_id"], ["file_path"], total="document_count")
-        .where(F.col("position") <= min(may_fit, max_documents or may_fit))
-        .withColumn("block", trimmed(F.format_string(_BLOCK, "position", "name", "source", "text")))
-    )
-
-    def take(summary: Column, block: Column) -> Column:
-        taken = _cut(block, summary["room"])
-        room = summary["room"] - F.length(taken) - len(_SEPARATOR)
-        longer = F.struct(room.alias("room"), F.array_append(summary["blocks"], taken).alias("blocks"))
-        return F.when(summary["room"] > 0, longer).otherwise(summary)
-
-    nothing = F.struct(F.lit(budget).alias("room"), empty_array().alias("blocks"))
+    leading = top_per_key(documents, ["docket_id"], ["file_path"], min(may_fit, max_documents or may_fit), "position")
+    blocks = leading.withColumn("block", trimmed(F.format_string(_BLOCK, "position", "name", "source", "text")))
     return (
         _clipped_blocks(blocks, budget)
-        .groupBy("docket_id", "document_count")
-        .agg(F.aggregate(in_order("block", "position"), nothing, take)["blocks"].alias("taken"))
+        .groupBy("docket_id")
+        .agg(_within_budget(in_order("block", "position"), budget).alias("taken"))
+        .join(documents.groupBy("docket_id").agg(F.count("*").alias("document_count")), "docket_id")
         .select(
             "docket_id",
             "document_count",

@@ -9,6 +9,7 @@ from casewright.functions.json_values import text_at
 from casewright.functions.text import label, or_empty, trimmed
 from casewright.operators.frames import stacked
 from casewright.operators.merge import update_rows
+from casewright.plans.lineage import pinned
 from casewright.review.store import KEY, keyed
 
 
@@ -33,7 +34,7 @@ def merge_cases(dataset: DataFrame, screened: DataFrame, run_at: str) -> DataFra
 
     Updated rows keep their approval and the time at which they were first generated.
     """
-    stored, cases = keyed(dataset), keyed(_case_rows(screened, run_at))
+    stored, cases = keyed(dataset), pinned(keyed(_case_rows(screened, run_at)))
     updated = update_rows(stored, cases, KEY, only_if_null=["generated_at_utc"])
     inserted = cases.join(stored.select(*KEY).distinct(), KEY, "left_anti")
     action = F.expr("case when matched then 'updated' when not matched then 'kept' else 'inserted' end as action")

@@ -158,16 +158,14 @@ def publish_release(
 ) -> Summary:
     """Replace the target table by the approved cases, and audit them. A dry run writes only the audit.
 
-    The target is a table of the store or, with ``to_catalog``, of the session's catalog.
+    The target is a table of the store. With ``to_catalog``, the session's catalog offers it under the same name.
     """
     report = RunReport(tables, output, "publish-release")
     decisions, dataset = tables[DECISIONS], tables[DATASET]
     if not dry_run:
-        cases = release.approved_release(decisions, dataset)
+        tables.stored(target).commit(release.approved_release(decisions, dataset))
         if to_catalog:
-            cases.write.saveAsTable(target, mode="overwrite")
-        else:
-            tables.stored(target).commit(cases)
+            tables.stored(target).expose(target)
     audit = pinned(release.release_audit(decisions, dataset))
     totals = audit.selectExpr(
         "count(*) as approved",

@@ -19,6 +19,8 @@ from casewright.operators.frames import empty_frame, stacked
 from casewright.operators.keyed import first_per_key
 from casewright.sources import storage
 
+WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
+
 _MARKER = "_COMMITTED"
 
 
@@ -43,10 +45,32 @@ class VersionedTable:
             frame.write.parquet(f"{folder}/{name}")
         storage.create_text(self.spark, f"{folder}/{_MARKER}", "")
 
+    def save(self, rows: DataFrame, mode: str) -> None:
+        """Write the rows in one of Spark's ``WRITE_MODES``. Overwriting publishes a new version and deletes nothing."""
+        if mode not in WRITE_MODES:
+            raise ValueError(f"Unknown write mode {mode!r}; use one of {', '.join(WRITE_MODES)}.")
+        current = self.latest_folder()
+        if current is None or mode == "overwrite":
+            self.commit(rows)
+        elif mode == "append":
+            rows.write.parquet(current, mode="append")
+        elif mode == "errorifexists":
+            raise ValueError(f"The table {self.path} exists already. Write in mode overwrite, append or ignore.")
+
+    def latest_folder(self) -> str | None:
+        """The plain Parquet folder with the rows of the newest version, or None if the table does not exist."""
+        folders = list(self.versions().values())
+        return f"{folders[-1]}/rows" if folders else None
+
     def latest(self) -> DataFrame | None:
         """The rows of the newest version, or None if the table does not exist."""
-        folders = list(self.versions().values())
-        return self.spark.read.parquet(f"{folders[-1]}/rows") if folders else None
+        folder = self.latest_folder()
+        return self.spark.read.parquet(folder) if folder else None
+
+    def expose(self, name: str) -> None:
+        """Point a view of the session's catalog at the newest version, for readers who know only SQL."""
+        folder = self.latest_folder().replace("`", "``")
+        self.spark.sql(f"create or replace view {name} as select * from parquet.`{folder}`")
 
     def read(self, schema: StructType, part: str = "rows", since: int = 0) -> DataFrame:
         """One part of all versions from ``since`` on, as far as they have it."""

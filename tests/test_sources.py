@@ -60,6 +60,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert list(table.versions()) == [1, 2] and table.latest().count() == 3
 
 
+def test_write_modes_behave_like_sparks_but_delete_nothing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    for mode, size, expected in (("ignore", 1, 1), ("ignore", 2, 1), ("append", 3, 4)):
+        table.save(spark.range(size), mode)
+        assert table.latest().count() == expected
+    for mode, message in (("errorifexists", "exists already"), ("replace", "Unknown write mode")):
+        with pytest.raises(ValueError, match=message):
+            table.save(spark.range(9), mode)
+    table.expose("saved")
+    table.save(spark.range(5), "overwrite")
+    assert (spark.table("saved").count(), table.latest().count()) == (4, 5)
+    table.expose("saved")
+    assert spark.table("saved").count() == 5
+
+
 def test_a_keyed_table_applies_each_batch_once_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), "id bigint, batch int", ["id"], compact_every=2)
     expected = {}
