@@ -5,24 +5,26 @@ Agent runs also leave their conversations in the layout of ``agent_traces``, for
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from casewright.baselines import coding, review, sentencing, stand_ins, trained
-from casewright.baselines.agent_loop import AGENTIC_STEPS, MODEL_BATCH_SIZE, TOOL_STEPS
-from casewright.baselines.resources import Retriever
-from casewright.clinical.cases import SAMPLE_SEED, coding_cases, sample_cases
+from casewright.baselines import coding, review, sentencing, stand_ins, sweep, trained
+from casewright.baselines.agent_loop import AGENTIC_STEPS, MODEL_BATCH_SIZE, Agent
+from casewright.baselines.single_pass import PREDICTION_ATTEMPTS
+from casewright.clinical.cases import SAMPLE_SEED, chosen_cases, coding_cases
 from casewright.dockets.bundles import SUMMARY_BUDGET, docket_bundles
-from casewright.evaluation import sentencing_cases
-from casewright.evaluation.jobs import CODE_SCORERS, LEVEL_SCORERS, report_scores
+from casewright.evaluation import comparison, sentencing_cases
+from casewright.evaluation.jobs import CODE_SCORERS, LEVEL_SCORERS, report_ranking, report_scores
 from casewright.operators.numbering import limited
 from casewright.operators.plugins import Plugin
 from casewright.plans.lineage import pinned
 from casewright.review.generation import GUIDELINE_YEAR
 from casewright.review.jobs import generate_artifacts
 from casewright.review.store import ARTIFACTS, CURRENT_VERSION, version
+from casewright.search.ranking import DIMENSIONS
 from casewright.search.requests import CODING_SOURCES, LEGAL_SOURCES, MAX_HITS
+from casewright.search.retriever import Retriever
 from casewright.sources.layouts import LAYOUTS
 from casewright.sources.logs import logged_calls
 from casewright.sources.reports import RunReport, Summary
@@ -36,61 +38,146 @@ def _save_traces(report: RunReport, traces: DataFrame) -> str:
 
 def _report_agent(report: RunReport, scored: DataFrame, scorers: Sequence[str]) -> Summary:
     traces = _save_traces(report, scored)
-    return report_scores(report, pinned(scored.drop("messages_json")), "trace_id", scorers, traces=traces)
+    return report_scores(report, pinned(scored.drop("messages_json", "spans")), "trace_id", scorers, traces=traces)
 
 
-def run_coding_rag(tables: Tables, output: str, *, predictor: Plugin = stand_ins.retrieved_codes, k: int = MAX_HITS) -> Summary:
-    """Code every requested case in one pass, from the chunks retrieved in the index that its call names."""
-    report = RunReport(tables, output, "run-coding-rag")
-    calls = logged_calls(tables["service_calls"], "code_case")
-    scored = coding.run_rag(calls, coding_cases(tables), tables["search_chunks"], predictor, k)
+def run_coding_rag(
+    tables: Tables,
+    output: str,
+    *,
+    predictor: Plugin = stand_ins.retrieved_codes,
+    k: int = MAX_HITS,
+    attempts: int = PREDICTION_ATTEMPTS,
+    dimensions: int = DIMENSIONS,
+    cases: Sequence[str] = (),
+    sample: int | None = None,
+    seed: int = SAMPLE_SEED,
+    key_order: bool = False,
+    index_name: str | None = None,
+    embedder: Plugin | None = None,
+) -> Summary:
+    """Code cases in one pass, from the ``k`` chunks retrieved for each note.
+
+    By default these are the cases of the logged calls, which name an index and bring a vector of ``dimensions``.
+    Given ``cases`` (hadm_id:subject_id:note_id) or a ``sample`` size, notes are embedded and search ``index_name``.
+    """
+    report, cohort = RunReport(tables, output, "run-coding-rag"), coding_cases(tables)
+    chunks = tables["search_chunks"]
+    if cases or sample is not None:
+        chosen = chosen_cases(cohort, cases, sample, None if key_order else seed)
+        retriever = Retriever(chunks, CODING_SOURCES, index_name, embedder)
+        scored = coding.code_cases(chosen, retriever, predictor, k=k, attempts=attempts)
+    else:
+        calls = logged_calls(tables["service_calls"], "code_case")
+        scored = coding.code_requested_cases(
+            calls, cohort, chunks, predictor, k=k, attempts=attempts, dimensions=dimensions
+        )
     return report_scores(report, pinned(scored), "call_id", CODE_SCORERS, k=k)
 
 
+def _coding_agent(
+    tables: Tables,
+    browse: bool,
+    model: Plugin | None,
+    max_steps: int | None,
+    index_name: str | None,
+    embedder: Plugin | None,
+    edition: str | None,
+) -> Agent:
+    if browse:
+        return coding.browsing_agent(tables["source_files"], model or stand_ins.browsing_coder, max_steps, edition)
+    retriever = Retriever(tables["search_chunks"], CODING_SOURCES, index_name, embedder)
+    return coding.searching_agent(retriever, model or stand_ins.searching_coder, max_steps)
+
+
 def run_coding_agent(
     tables: Tables,
     output: str,
     *,
     browse: bool = False,
     model: Plugin | None = None,
+    variants: Mapping[str, str] | None = None,
     max_steps: int | None = None,
     index_name: str | None = None,
     embedder: Plugin | None = None,
     edition: str | None = None,
+    cases: Sequence[str] = (),
     sample: int | None = None,
     seed: int = SAMPLE_SEED,
     key_order: bool = False,
 ) -> Summary:
-    """Have an agent code the cohort, or a sample of it, by searching an index or by browsing an edition's manuals."""
+    """Have an agent code cases, by searching an index or, with ``browse``, by browsing an edition's manuals.
+
+    It takes the named ``cases`` (hadm_id:subject_id:note_id), else a ``sample``, else the whole cohort; and it takes
+    them once for each of the prompt ``variants``, which are names with advice that follows the instructions.
+    """
     report = RunReport(tables, output, "run-coding-agent")
-    cases = coding_cases(tables)
-    cases = coding.agent_cases(cases if sample is None else sample_cases(cases, sample, None if key_order else seed))
-    if browse:
-        model, files = model or stand_ins.browsing_coder, tables["source_files"]
-        scored = coding.run_browsing_agent(cases, files, model, report.run_id, max_steps or TOOL_STEPS, edition)
-    else:
-        retriever = Retriever(tables["search_chunks"], CODING_SOURCES, index_name, embedder)
-        model = model or stand_ins.searching_coder
-        scored = coding.run_searching_agent(cases, retriever, model, report.run_id, max_steps or AGENTIC_STEPS)
+    chosen = coding.agent_cases(chosen_cases(coding_cases(tables), cases, sample, None if key_order else seed))
+    agent = _coding_agent(tables, browse, model, max_steps, index_name, embedder, edition)
+    scored = coding.scored_traces(agent, sweep.with_variants(chosen, variants) if variants else chosen, report.run_id)
     return _report_agent(report, scored, CODE_SCORERS)
 
 
+def sweep_prompts(
+    tables: Tables,
+    output: str,
+    *,
+    variants: Mapping[str, str],
+    screening_cases: int = comparison.SCREENING_CASES,
+    finalists: int = comparison.FINALISTS,
+    browse: bool = False,
+    model: Plugin | None = None,
+    max_steps: int | None = None,
+    index_name: str | None = None,
+    embedder: Plugin | None = None,
+    edition: str | None = None,
+    sample: int | None = None,
+    seed: int = SAMPLE_SEED,
+) -> Summary:
+    """Screen prompt variants of a coding agent on a few cases, then run the finalists on all and name the best.
+
+    The ranking is saved after each stage. The other options are those of ``run-coding-agent``.
+    """
+    report = RunReport(tables, output, "sweep-prompts")
+    stages = {"screening_cases": screening_cases, "finalists": finalists}
+    scored = sweep.sweep_traces(
+        _coding_agent(tables, browse, model, max_steps, index_name, embedder, edition),
+        coding.agent_cases(chosen_cases(coding_cases(tables), size=sample, seed=seed)),
+        variants,
+        report.run_id,
+        on_screened=lambda ranking: report_ranking(report, ranking, "screening"),
+        **stages,
+    )
+    ranking = pinned(comparison.variant_ranking(scored, **stages))
+    report_ranking(report, ranking, "final")
+    best = ranking.where("finalist").orderBy("final_rank").first()
+    return report.finish(best_variant=best.prompt_variant if best else None, traces=_save_traces(report, scored))
+
+
 def run_sentencing_rag(
     tables: Tables,
     output: str,
     *,
     predictor: Plugin = stand_ins.retrieved_level,
     k: int = MAX_HITS,
+    attempts: int = PREDICTION_ATTEMPTS,
     index_name: str | None = None,
     embedder: Plugin | None = None,
     year: int | None = None,
     limit: int | None = None,
 ) -> Summary:
-    """Predict the level of the strict and the released cases in one pass, from chunks of each case's year."""
+    """Predict each case's level in one pass, from chunks of the case's year.
+
+    The cases are those of the table ``sentencing_cases``, in either layout, or else the strict and the released ones.
+    """
     report = RunReport(tables, output, "run-sentencing-rag")
-    cases = limited(sentencing_cases.all_cases(tables, year), [*sentencing_cases.evaluation_order(), "shape"], limit)
+    if "sentencing_cases" in tables:
+        cases = sentencing_cases.uniform_cases(tables["sentencing_cases"], tables.or_empty("docket_lookups"), year)
+    else:
+        cases = sentencing_cases.all_cases(tables, year)
+    cases = limited(cases, [*sentencing_cases.evaluation_order(), "shape"], limit)
     retriever = Retriever(tables["search_chunks"], LEGAL_SOURCES, index_name, embedder)
-    scored = pinned(sentencing.run_rag(cases, retriever, predictor, k))
+    scored = pinned(sentencing.sentence_cases(cases, retriever, predictor, k=k, attempts=attempts))
     return report_scores(report, scored, "case_id", LEVEL_SCORERS, k=k, index_name=retriever.index_name)
 
 
@@ -113,13 +200,12 @@ def run_sentencing_agent(
     cases = sentencing_cases.review_cases(tables, review_version)
     cases = sentencing.agent_cases(sentencing_cases.chosen_cases(cases, dockets, limit, supported_years_only))
     if browse:
-        model, files = model or stand_ins.browsing_sentencer, tables["source_files"]
-        scored = sentencing.run_browsing_agent(cases, files, model, report.run_id, max_steps or TOOL_STEPS)
+        model = model or stand_ins.browsing_sentencer
+        agent = sentencing.browsing_agent(tables["source_files"], cases, model, max_steps)
     else:
         retriever = Retriever(tables["search_chunks"], LEGAL_SOURCES, index_name, embedder)
-        model = model or stand_ins.searching_sentencer
-        scored = sentencing.run_searching_agent(cases, retriever, model, report.run_id, max_steps or AGENTIC_STEPS)
-    return _report_agent(report, scored, LEVEL_SCORERS)
+        agent = sentencing.searching_agent(retriever, model or stand_ins.searching_sentencer, max_steps)
+    return _report_agent(report, sentencing.scored_traces(agent, cases, report.run_id), LEVEL_SCORERS)
 
 
 def run_review_agent(
@@ -142,7 +228,7 @@ def run_review_agent(
         stored = tables.or_empty(ARTIFACTS).where(version() == review_version).select("docket_id").distinct()
         bundles = bundles.join(stored, "docket_id", "left_anti")
     pace = {"guideline_year": guideline_year, "max_steps": max_steps, "batch_size": batch_size}
-    traces = _save_traces(report, review.run_review_agent(bundles, files, model, report.run_id, **pace))
+    traces = _save_traces(report, review.review_dockets(bundles, files, model, report.run_id, **pace))
     with_traces = Tables(tables.spark, tables.folder, tables.store, {**tables.sources, "agent_traces": traces})
     generated = generate_artifacts(
         with_traces, report.folder, review_version=review_version, guideline_year=guideline_year, dockets=dockets, overwrite=overwrite

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.baselines import coding, review, sentencing, stand_ins, trained
-from casewright.baselines.agent_loop import AGENTIC_STEPS, TOOL_STEPS
-from casewright.baselines.resources import Retriever
+from casewright.baselines.agent_loop import Agent
 from casewright.clinical.cases import coding_cases
 from casewright.dockets.bundles import docket_bundles
 from casewright.evaluation.sentencing_cases import all_cases, review_cases
@@ -18,6 +17,7 @@ from casewright.plans.concurrency import for_each
 from casewright.review import generation
 from casewright.review.screening import screened
 from casewright.search.requests import CODING_SOURCES, LEGAL_SOURCES
+from casewright.search.retriever import Retriever
 from casewright.sources.logs import logged_calls
 from casewright.sources.tables import Tables
 
@@ -25,27 +25,28 @@ RUN_ID = "stand-in"
 _CONVERSATION = ("experiment", "state", "status", "error", "steps", "tool_call_count")
 
 
-def _side_by_side(spark: SparkSession, **runs: Callable[[], DataFrame]) -> DataFrame:
-    return stacked(for_each(spark, list(runs), lambda name: runs[name]()).values())
+def _side_by_side(run: Callable[[Agent, DataFrame, str], DataFrame], cases: DataFrame, *agents: Agent) -> DataFrame:
+    """The scored traces of several agents, which work through the same cases at the same time."""
+    by_name = {agent.experiment: agent for agent in agents}
+    return stacked(for_each(cases.sparkSession, list(by_name), lambda name: run(by_name[name], cases, RUN_ID)).values())
 
 
 def coding_rag_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-pass coding baseline on the requested cases. ``jobs.run_coding_rag`` writes rows and summary."""
     tables = Tables(spark, data_dir)
     calls = logged_calls(tables["service_calls"], "code_case")
-    scored = coding.run_rag(calls, coding_cases(tables), tables["search_chunks"], stand_ins.retrieved_codes)
+    scored = coding.code_requested_cases(calls, coding_cases(tables), tables["search_chunks"], stand_ins.retrieved_codes)
     return scored.select("call_id", "hadm_id", "status", "chunk_ids", "predicted_codes", "precision", "recall", "primary_correct")
 
 
 def coding_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searching and the browsing coding agent on every cohort case, with their scores."""
+    """Both coding agents on every cohort case, with their scores. ``jobs.run_coding_agent`` runs one with any model."""
     tables = Tables(spark, data_dir)
-    cases, files = coding.agent_cases(coding_cases(tables)), tables["source_files"]
-    retriever = Retriever(tables["search_chunks"], CODING_SOURCES)
     scored = _side_by_side(
-        spark,
-        searching=lambda: coding.run_searching_agent(cases, retriever, stand_ins.searching_coder, RUN_ID, AGENTIC_STEPS),
-        browsing=lambda: coding.run_browsing_agent(cases, files, stand_ins.browsing_coder, RUN_ID, TOOL_STEPS),
+        coding.scored_traces,
+        coding.agent_cases(coding_cases(tables)),
+        coding.searching_agent(Retriever(tables["search_chunks"], CODING_SOURCES), stand_ins.searching_coder),
+        coding.browsing_agent(tables["source_files"], stand_ins.browsing_coder),
     )
     scores = ("precision", "recall", "f1", "exact_match", "primary_correct")
     return scored.select("hadm_id", *_CONVERSATION, "predicted_codes", *scores)
@@ -54,18 +55,19 @@ def coding_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencing_rag_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-pass sentencing baseline on the strict and the released cases, with its scores."""
     tables = Tables(spark, data_dir)
-    return sentencing.run_rag(all_cases(tables), Retriever(tables["search_chunks"], LEGAL_SOURCES), stand_ins.retrieved_level)
+    retriever = Retriever(tables["search_chunks"], LEGAL_SOURCES)
+    return sentencing.sentence_cases(all_cases(tables), retriever, stand_ins.retrieved_level)
 
 
 def sentencing_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searching and the browsing sentencing agent on every case of the review dataset, with their scores."""
+    """Both sentencing agents on every review case, scored. ``jobs.run_sentencing_agent`` runs one with any model."""
     tables = Tables(spark, data_dir)
-    cases, files = sentencing.agent_cases(review_cases(tables)), tables["source_files"]
-    retriever = Retriever(tables["search_chunks"], LEGAL_SOURCES)
+    cases = sentencing.agent_cases(review_cases(tables))
     scored = _side_by_side(
-        spark,
-        searching=lambda: sentencing.run_searching_agent(cases, retriever, stand_ins.searching_sentencer, RUN_ID, AGENTIC_STEPS),
-        browsing=lambda: sentencing.run_browsing_agent(cases, files, stand_ins.browsing_sentencer, RUN_ID, TOOL_STEPS),
+        sentencing.scored_traces,
+        cases,
+        sentencing.searching_agent(Retriever(tables["search_chunks"], LEGAL_SOURCES), stand_ins.searching_sentencer),
+        sentencing.browsing_agent(tables["source_files"], cases, stand_ins.browsing_sentencer),
     )
     return scored.select("docket_id", "case_year", *_CONVERSATION, "expected_level", "predicted_level", "exact_match")
 
@@ -73,7 +75,7 @@ def sentencing_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artifact that the review agent writes for every docket, with its screening verdict and what it took."""
     files = Tables(spark, data_dir)["source_files"]
-    traces = review.run_review_agent(docket_bundles(files), files, stand_ins.reviewing_agent, RUN_ID)
+    traces = review.review_dockets(docket_bundles(files), files, stand_ins.reviewing_agent, RUN_ID)
     effort = traces.groupBy("docket_id").agg(
         F.count("*").alias("attempts"), F.sum("tool_call_count").alias("tool_call_count"), F.max("error").alias("error")
     )

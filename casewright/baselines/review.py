@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.baselines.agent_loop import AGENTIC_STEPS, MODEL_BATCH_SIZE, as_traces, run_agent
-from casewright.baselines.resources import manual_tools, nearest_edition
+from casewright.baselines.agent_loop import AGENTIC_STEPS, MODEL_BATCH_SIZE, Agent, as_traces
+from casewright.baselines.resources import files_of_edition, manual_tools, nearest_edition
 from casewright.operators.frames import stacked
 from casewright.operators.plugins import Plugin
 from casewright.plans.lineage import pinned
@@ -32,7 +32,19 @@ INSTRUCTIONS = {
 }
 
 
-def run_review_agent(
+def _run_stage(agent: Agent, dockets: DataFrame, inputs: Column, run_id: str) -> DataFrame:
+    """The traces of one stage with their ``answer``. Each further attempt takes only the dockets that have none."""
+    attempts, pending = [], dockets
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        traces = with_answer(as_traces(agent.converse(pending, inputs), agent.experiment, run_id, attempt))
+        attempts.append(traces)
+        pending = traces.where("answer is null").select(*dockets.columns)
+        if pending.isEmpty():
+            break
+    return stacked(attempts)
+
+
+def review_dockets(
     bundles: DataFrame,
     files: DataFrame,
     model: Plugin,
@@ -48,24 +60,14 @@ def run_review_agent(
     ``MAX_ATTEMPTS`` times in all. Only dockets with an analysis go on to the second stage.
     """
     edition = nearest_edition(files, r"sentencing\.[^/]+", guideline_year)
-    dockets = pinned(bundles.selectExpr("docket_id as case_id", "docket_id", "case_summary"))
-    dockets = dockets.withColumn("edition", F.lit(edition).cast("string"))
-    tools = manual_tools(files, dockets, ["cite"])
-
-    def run_stage(stage: str, pending: DataFrame, inputs: Column) -> DataFrame:
-        attempts = []
-        for attempt in range(1, MAX_ATTEMPTS + 1):
-            conversations = run_agent(
-                pending, INSTRUCTIONS[stage], inputs, model, tools, max_steps=max_steps, batch_size=batch_size, attempts=1
-            )
-            attempts.append(with_answer(as_traces(conversations, stage, run_id, attempt)))
-            pending = attempts[-1].where("answer is null").select(*pending.columns)
-            if pending.isEmpty():
-                break
-        return stacked(attempts)
-
-    first = run_stage("review_stage1", dockets, F.struct("docket_id", "case_summary"))
+    tools = manual_tools(files_of_edition(files, edition), ["cite"])
+    analyst, extractor = (
+        Agent(stage, instructions, model, tools, max_steps, batch_size, attempts=1, edition=edition)
+        for stage, instructions in INSTRUCTIONS.items()
+    )
+    dockets = bundles.selectExpr("docket_id as case_id", "docket_id", "case_summary")
+    first = _run_stage(analyst, dockets, F.struct("docket_id", "case_summary"), run_id)
     analysis = compacted(F.col("braced"))["compact_json"].alias("analysis")
     analysed = first.where("answer is not null").select(*dockets.columns, analysis).fillna({"analysis": "{}"})
-    second = run_stage("review_stage2", analysed, F.struct("docket_id", "case_summary", "analysis"))
+    second = _run_stage(extractor, analysed, F.struct("docket_id", "case_summary", "analysis"), run_id)
     return stacked([first, second]).drop("case_summary", "analysis", "answer", "braced", "reply_status")

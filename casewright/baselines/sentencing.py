@@ -5,63 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.baselines.agent_loop import MODEL_BATCH_SIZE, Tool, as_traces, run_agent
-from casewright.baselines.coding import PREDICTION_ATTEMPTS
-from casewright.baselines.resources import Retriever, manual_tools
+from casewright.baselines.agent_loop import AGENTIC_STEPS, TOOL_STEPS, Agent, as_traces
+from casewright.baselines.resources import files_for_cases, manual_tools
+from casewright.baselines.single_pass import PREDICTION_ATTEMPTS, with_prediction
 from casewright.evaluation.case_sources import FLAG
 from casewright.evaluation.sentencing import with_level_scores
-from casewright.functions.arrays import in_order
 from casewright.functions.text import trimmed_or_null
 from casewright.lookups.tools import LEGAL_TOOLS
-from casewright.operators.plugins import Plugin, with_plugin_result
-from casewright.plans.concurrency import spread
+from casewright.operators.plugins import Plugin
 from casewright.plans.lineage import pinned
-from casewright.search.ranking import context_text
-from casewright.search.requests import MAX_HITS
-from casewright.traces.replies import TOOL_SENTENCING, is_answered, predicted_level, with_answer
+from casewright.search.requests import MAX_HITS, text_requests
+from casewright.search.retriever import Retriever
+from casewright.traces.replies import TOOL_SENTENCING, predicted_level, prediction_status, with_answer
 
 _TASK = "Work out the total offense level for these case facts under the sentencing guidelines of the case's year."
-INSTRUCTIONS = {
-    "sentencing_agentic": (
-        f"{_TASK} Search the manuals as often as you need. Reply with one JSON object:"
-        ' {"predicted_offense_level_total": "...", "supporting_evidence": [...]}.'
-    ),
-    TOOL_SENTENCING: (
-        f"{_TASK} Go from the statute of conviction to its guideline section and read it. Reply with one JSON object:"
-        ' {"offense_level": <integer>, "justifications": [...]}.'
-    ),
-}
+SEARCHING_INSTRUCTIONS = (
+    f"{_TASK} Search the manuals as often as you need. Reply with one JSON object:"
+    ' {"predicted_offense_level_total": "...", "supporting_evidence": [...]}.'
+)
+BROWSING_INSTRUCTIONS = (
+    f"{_TASK} Go from the statute of conviction to its guideline section and read it. Reply with one JSON object:"
+    ' {"offense_level": <integer>, "justifications": [...]}.'
+)
 
 
-def run_rag(cases: DataFrame, retriever: Retriever, predictor: Plugin, k: int = MAX_HITS) -> DataFrame:
+def sentence_cases(
+    cases: DataFrame, retriever: Retriever, predictor: Plugin, *, k: int = MAX_HITS, attempts: int = PREDICTION_ATTEMPTS
+) -> DataFrame:
     """Predict and score the level of all ``uniform_cases`` from the ``k`` best chunks of their year, or of any year.
 
     The predictor maps cases, each a ``case_summary`` and ``case_year`` with its ``hits`` and their formatted
     ``context``, to levels as text. A case for which it keeps failing has the ``status`` error.
     """
     cases = pinned(cases.withColumn("call_id", F.concat_ws(":", "shape", "docket_id", "case_year")))
-    requests = cases.where("case_summary != ''").selectExpr(
-        "call_id", "case_summary as query", f"{k:d} as k", "string(null) as source_type", "case_year as source_year"
-    )
-    retrieved = (
-        retriever.hits(requests, k)
-        .groupBy("call_id")
-        .agg(in_order(F.struct("chunk_id", "citation", "text"), "rank").alias("hits"), context_text().alias("context"))
-    )
-    question = F.expr("struct(case_summary, case_year, coalesce(hits, array()) as hits, coalesce(context, '') as context)")
-    predicted = with_plugin_result(
-        spread(cases.join(retrieved, "call_id", "left"), "call_id"),
-        predictor,
-        question,
-        "string",
-        batch_size=MODEL_BATCH_SIZE,
-        attempts=PREDICTION_ATTEMPTS,
-    ).select(
+    asking = cases.select("call_id", "case_summary", "case_year")
+    hits = retriever.hits(text_requests(asking, "case_summary", k, F.col("case_year")), k)
+    fields = {"case_fields": ["case_summary", "case_year"], "hit_fields": ["chunk_id", "citation", "text"]}
+    predicted = with_prediction(cases, hits, predictor, "string", attempts=attempts, **fields).select(
         F.col("call_id").alias("case_id"),
-        *("shape", "docket_id", "case_year"),
-        F.expr("if(error is null, 'ok', 'error') as status"),
+        "shape",
+        "docket_id",
+        "case_year",
+        "status",
         "error",
-        F.expr("coalesce(hits.chunk_id, array()) as chunk_ids"),
+        F.col("hits.chunk_id").alias("chunk_ids"),
         "expected_level",
         trimmed_or_null("result").alias("predicted_level"),
     )
@@ -73,19 +60,21 @@ def agent_cases(cases: DataFrame) -> DataFrame:
     return pinned(cases.selectExpr("*", "docket_id as case_id", "case_year as source_year"))
 
 
-def _run(cases: DataFrame, experiment: str, run_id: str, model: Plugin, tools: dict[str, Tool], max_steps: int) -> DataFrame:
-    inputs = F.expr(f"struct(input_case_facts_text as case_facts, case_year, {FLAG})")
-    conversations = run_agent(cases, INSTRUCTIONS[experiment], inputs, model, tools, max_steps=max_steps)
-    answered = {"status": F.when(is_answered(), "ok").otherwise("error"), "predicted_level": predicted_level()}
-    traces = with_answer(as_traces(conversations, experiment, run_id)).withColumns(answered)
-    return with_level_scores(traces.drop("input_case_facts_text", "answer", "braced"))
+def searching_agent(retriever: Retriever, model: Plugin, max_steps: int | None = None) -> Agent:
+    """The agent whose one tool is ``search``."""
+    tools = {"search": retriever.search}
+    return Agent("sentencing_agentic", SEARCHING_INSTRUCTIONS, model, tools, max_steps or AGENTIC_STEPS)
 
 
-def run_searching_agent(cases: DataFrame, retriever: Retriever, model: Plugin, run_id: str, max_steps: int) -> DataFrame:
-    """Scored traces of an agent whose one tool is ``search``, for the ``agent_cases``."""
-    return _run(cases, "sentencing_agentic", run_id, model, {"search": retriever.search}, max_steps)
+def browsing_agent(files: DataFrame, cases: DataFrame, model: Plugin, max_steps: int | None = None) -> Agent:
+    """The agent with the lookups on the edition of each case's year."""
+    tools = manual_tools(files_for_cases(files, cases), LEGAL_TOOLS)
+    return Agent(TOOL_SENTENCING, BROWSING_INSTRUCTIONS, model, tools, max_steps or TOOL_STEPS)
 
 
-def run_browsing_agent(cases: DataFrame, files: DataFrame, model: Plugin, run_id: str, max_steps: int) -> DataFrame:
-    """Scored traces of an agent with the lookups on the edition of each case's year."""
-    return _run(cases, TOOL_SENTENCING, run_id, model, manual_tools(files, cases, LEGAL_TOOLS), max_steps)
+def scored_traces(agent: Agent, cases: DataFrame, run_id: str) -> DataFrame:
+    """The agent's conversation about each of the ``agent_cases``, with its level and its scores."""
+    conversations = agent.converse(cases, F.expr(f"struct(input_case_facts_text as case_facts, case_year, {FLAG})"))
+    traces = with_answer(as_traces(conversations, agent.experiment, run_id))
+    predicted = traces.withColumns({"status": prediction_status(), "predicted_level": predicted_level()})
+    return with_level_scores(predicted.drop("input_case_facts_text", "answer", "braced"))

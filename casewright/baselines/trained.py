@@ -16,13 +16,16 @@ from casewright.evaluation.coding import expected_codes, mean, with_code_scores
 from casewright.functions.arrays import in_order, let
 from casewright.functions.text import has_text, terms
 from casewright.operators.frames import stacked
-from casewright.operators.keyed import lookup, top_per_key
+from casewright.operators.keyed import broadcast_if_small, lookup, top_per_key
 from casewright.plans.lineage import pinned
 from casewright.review.release import is_usable, preferred_rows
 
 MAX_PREDICTED_CODES = 40
-MIN_PHRASE_CASES = 2
+# A rule's phrase must come with its code in this share of its cases, counting a few imaginary ones without it.
 MIN_CONFIDENCE = 0.6
+IMAGINARY_CASES = 1.5
+# A rule must also explain this share of its code's cases.
+MIN_COVERAGE = 0.25
 
 LOWEST_LEVEL, HIGHEST_LEVEL = 1, 43
 LEVEL_FEATURES = 300
@@ -51,26 +54,38 @@ def commonest_codes(cases: DataFrame, count: int) -> list[str]:
     return [row.code for row in codes.groupBy("code").count().orderBy(F.desc("count"), "code").take(count)]
 
 
+def _with_case_counts(train: DataFrame, listed: str, item: str) -> DataFrame:
+    """One row per case and ``item`` of its list, with ``<item>_cases``; items too rare for any rule are left out."""
+    items = train.select("hadm_id", F.explode(listed).alias(item))
+    count = F.col(f"{item}_cases")
+    counts = items.groupBy(item).agg(F.count("*").alias(f"{item}_cases"))
+    return lookup(items, counts.where(count / (count + IMAGINARY_CASES) >= MIN_CONFIDENCE), [item], "inner")
+
+
 def learn_code_rules(cases: DataFrame) -> DataFrame:
-    """Association rules from a ``phrase`` to a ``code``, for the phrases that mostly come with that code.
+    """Association rules from a ``phrase`` to a ``code``, with their ``confidence``.
 
-    Rules are ranked by the smoothed share of the phrase's training cases that have the code.
+    A rule can reach both ``MIN_CONFIDENCE`` and ``MIN_COVERAGE`` only if its phrase and its code are about equally
+    frequent. Only such pairs are counted, which loses no rule: the size filter of Bayardo, Ma and Srikant (2007).
     """
-    seen = cases.where("split = 'train'").select(F.explode("phrases").alias("phrase"), "expected_codes")
-    support = seen.groupBy("phrase").agg(F.count("*").alias("cases")).where(F.col("cases") >= MIN_PHRASE_CASES)
+    train = cases.where("split = 'train'")
+    phrase_cases, code_cases, together = F.col("phrase_cases"), F.col("code_cases"), F.col("together")
     return (
-        lookup(seen, support, ["phrase"], "inner")
-        .select("phrase", "cases", F.explode("expected_codes").alias("code"))
-        .groupBy("phrase", "cases", "code")
-        .agg((F.count("*") / (F.col("cases") + 1.5)).alias("confidence"))
+        _with_case_counts(train, "phrases", "phrase")
+        .join(_with_case_counts(train, "expected_codes", "code"), "hadm_id")
+        .where((code_cases >= MIN_CONFIDENCE * phrase_cases) & (phrase_cases >= MIN_COVERAGE * code_cases))
+        .groupBy("phrase", "code", phrase_cases, code_cases)
+        .agg(F.count("*").alias("together"))
+        .where(together >= MIN_COVERAGE * code_cases)
+        .select("phrase", "code", (together / (phrase_cases + IMAGINARY_CASES)).alias("confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .drop("cases")
     )
 
 
 def predict_codes(cases: DataFrame) -> DataFrame:
     """Add ``predicted_codes`` to ``note_cases``: those that a rule fires for, surest first, or else the commonest."""
-    fired = lookup(cases.select("hadm_id", F.explode("phrases").alias("phrase")), learn_code_rules(cases), ["phrase"], "inner")
+    rules = broadcast_if_small(learn_code_rules(cases))
+    fired = lookup(cases.select("hadm_id", F.explode("phrases").alias("phrase")), rules, ["phrase"], "inner")
     scores = fired.groupBy("hadm_id", "code").agg(F.max("confidence").alias("confidence"))
     best = top_per_key(scores, ["hadm_id"], [F.desc("confidence"), "code"], MAX_PREDICTED_CODES)
     predictions = best.groupBy("hadm_id").agg(in_order("code", "rank").alias("predicted_codes"))

@@ -24,22 +24,20 @@ from casewright.sources.tables import Tables
 DOMAINS = ("clinical", "manuals", "lookups", "search", "dockets", "review", "evaluation", "baselines", "traces", "streaming")
 
 
-def _functions(module_name: str, first_parameter: str) -> dict[str, Callable]:
-    """The public functions of every domain's ``jobs`` or ``queries`` module, by name."""
-    found = {}
-    for domain in DOMAINS:
-        if importlib.util.find_spec(f"casewright.{domain}.{module_name}"):
-            module = importlib.import_module(f"casewright.{domain}.{module_name}")
-            for name, function in vars(module).items():
-                is_own = inspect.isfunction(function) and function.__module__ == module.__name__
-                if is_own and not name.startswith("_") and next(iter(inspect.signature(function).parameters)) == first_parameter:
-                    found[name] = function
-    return found
+def _functions(module_name: str) -> dict[str, Callable]:
+    """The public functions that the domains define in their modules of that name, ``jobs`` or ``queries``."""
+    paths = [f"casewright.{domain}.{module_name}" for domain in DOMAINS]
+    return {
+        name: function
+        for path in filter(importlib.util.find_spec, paths)
+        for name, function in vars(importlib.import_module(path)).items()
+        if inspect.isfunction(function) and function.__module__ == path and not name.startswith("_")
+    }
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query: a function of a session and a folder of tables."""
-    return _functions("queries", "spark")
+    return _functions("queries")
 
 
 def run_query(tables: Tables, output: str, *, name: str, file_format: str = "parquet", explain: bool = False) -> Summary:
@@ -57,7 +55,21 @@ def run_query(tables: Tables, output: str, *, name: str, file_format: str = "par
 
 def jobs() -> dict[str, Callable[..., Summary]]:
     """Every job by its subcommand: a function of the tables, an output folder and keyword options."""
-    return {name.replace("_", "-"): job for name, job in {**_functions("jobs", "tables"), "run_query": run_query}.items()}
+    functions = _functions("jobs") | {"run_query": run_query}
+    return {name.replace("_", "-"): job for name, job in functions.items()}
+
+
+class _Assignments(argparse.Action):
+    """Gathers values of the form NAME=VALUE into a dict, over all uses of an option."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        assignments = dict(getattr(namespace, self.dest, None) or {})
+        for text in values:
+            name, equals, value = text.partition("=")
+            if not equals:
+                parser.error(f"{option_string} takes {self.metavar}, not {text!r}")
+            assignments[name] = value
+        setattr(namespace, self.dest, assignments)
 
 
 def _option(hint: Any) -> dict[str, Any]:
@@ -70,14 +82,32 @@ def _option(hint: Any) -> dict[str, Any]:
         return {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
     if typing.get_origin(hint) is collections.abc.Sequence:
         return {"type": typing.get_args(hint)[0], "nargs": "+"}
+    if typing.get_origin(hint) is collections.abc.Mapping:
+        return {"action": _Assignments, "nargs": "+", "metavar": "NAME=VALUE"}
     return {"type": hint}
 
 
-def _source(text: str) -> tuple[str, str]:
-    name, equals, location = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form TABLE=LOCATION")
-    return name, location
+def _add_locations(command: argparse.ArgumentParser) -> None:
+    locations = command.add_argument_group("locations")
+    locations.add_argument("--tables", metavar="FOLDER", help="folder with the input tables as <name>.parquet")
+    locations.add_argument(
+        "--source", action=_Assignments, nargs="+", metavar="TABLE=LOCATION", help="a table's file or catalog name"
+    )
+    locations.add_argument("--store", metavar="FOLDER", help="folder for the tables that jobs change")
+    locations.add_argument("--output", metavar="FOLDER", required=True, help="folder for this run's report")
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., Summary]) -> None:
+    hints = typing.get_type_hints(job)
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                required=parameter.default is parameter.empty,
+                default=argparse.SUPPRESS,
+                help=f"default: {parameter.default}" if type(parameter.default) in (int, float, str) else None,
+                **_option(hints[name]),
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -85,20 +115,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casewright", description=sys.modules[__package__].__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--tables", metavar="FOLDER", help="folder with the input tables as <name>.parquet")
-        command.add_argument(
-            "--source", type=_source, action="append", default=[], metavar="TABLE=LOCATION", help="a file or catalog table"
-        )
-        command.add_argument("--store", metavar="FOLDER", help="folder for the tables that jobs change")
-        command.add_argument("--output", metavar="FOLDER", required=True, help="folder for this run's report")
-        hints = typing.get_type_hints(job)
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                flag, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
-                command.add_argument(flag, required=is_required, default=argparse.SUPPRESS, **_option(hints[parameter.name]))
+        _add_locations(command)
+        _add_options(command, job)
     return parser
 
 
@@ -107,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     job, folder, store, sources = (options.pop(name) for name in ("job", "tables", "store", "source"))
     try:
-        summary = job(Tables(build_session(f"casewright {job.__name__}"), folder, store, dict(sources)), **options)
+        summary = job(Tables(build_session(f"casewright {job.__name__}"), folder, store, sources), **options)
     except ValueError as error:
         print(f"casewright: {error}", file=sys.stderr)
         return 2

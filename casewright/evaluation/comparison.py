@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casewright.evaluation import coding, sentencing
 from casewright.evaluation.sentencing_cases import labelled_cases, strict_cases
-from casewright.operators.frames import stacked
+from casewright.operators.frames import column_or_null, stacked
 from casewright.operators.keyed import lookup, top_per_key
 from casewright.sources.tables import Tables
 from casewright.traces.replies import TOOL_SENTENCING
@@ -22,6 +22,12 @@ SCREENING_CASES = 3
 FINALISTS = 2
 
 
+def scored_sentencing_runs(traces: DataFrame, tables: Tables) -> DataFrame:
+    """The traces of all three sentencing baselines, each scored against the cases that it is run on."""
+    retrieval = sentencing.scored_retrieval_runs(traces, strict_cases(tables))
+    return stacked([retrieval, sentencing.scored_tool_runs(traces, labelled_cases(tables["review_dataset"]))])
+
+
 def baseline_results(tables: Tables, domains: Sequence[str] = tuple(EXPERIMENTS)) -> DataFrame:
     """The headline figures of each experiment, over all its runs but without sweeps. Errors count as misses."""
     traces = tables["agent_traces"].where("prompt_variant is null")
@@ -29,12 +35,11 @@ def baseline_results(tables: Tables, domains: Sequence[str] = tuple(EXPERIMENTS)
     if "coding" in domains:
         scored.append(coding.scored_predictions(traces, coding.expected_codes(tables["diagnoses"])))
     if "sentencing" in domains:
-        scored.append(sentencing.scored_retrieval_runs(traces, strict_cases(tables)))
-        scored.append(sentencing.scored_tool_runs(traces, labelled_cases(tables["review_dataset"])))
+        scored.append(scored_sentencing_runs(traces, tables))
     rows = stacked(scored)
 
     def average(score: str) -> Column:
-        return F.avg((F.col(score) if score in rows.columns else F.lit(None)).cast("double"))
+        return F.avg(column_or_null(rows, score, "double"))
 
     return rows.groupBy("experiment").agg(
         F.count_distinct("run_id").alias("run_count"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from casewright.clinical.cases import usable_cases
 from casewright.evaluation import coding, comparison, sentencing, sentencing_cases
-from casewright.evaluation.case_sources import of_origin
 from casewright.evaluation.comparison import EXPERIMENTS
 from casewright.operators.keyed import first_per_key
 from casewright.plans.lineage import pinned
@@ -45,6 +44,13 @@ def report_scores(report: RunReport, scored: DataFrame, key: str, scorers: Seque
     )
 
 
+def report_ranking(report: RunReport, ranking: DataFrame, stage: str) -> int:
+    """Write one stage, screening or final, of a ``variant_ranking``, and return its number of variants."""
+    rank = {"screening": "stage1_rank", "final": "final_rank"}[stage]
+    rows = ranking.select("run_id", "prompt_variant", "finalist", rank, f"{stage}.*")
+    return report.add_rows(f"{stage}_ranking", rows)
+
+
 def _report_unscored(report: RunReport, traces: DataFrame, scored: DataFrame) -> int:
     named = traces.select("trace_id", "experiment", "hadm_id", "docket_id").distinct()
     return report.add_rows("traces_without_case", named.join(scored, "trace_id", "left_anti"))
@@ -70,12 +76,15 @@ def evaluate_sentencing(
 ) -> Summary:
     """Score the retrieval baselines against the table ``sentencing_cases``, in either layout, or the strict cases."""
     traces = _traces_of(tables, experiments, sentencing.RETRIEVAL_EXPERIMENTS)
-    lookups = tables["docket_lookups"]
-    table = tables["sentencing_cases"] if "sentencing_cases" in tables else of_origin(lookups, "strict")
+    if "sentencing_cases" in tables:
+        cases = sentencing_cases.uniform_cases(tables["sentencing_cases"], tables.or_empty("docket_lookups"), year)
+    else:
+        cases = sentencing_cases.strict_cases(tables, year)
     report = RunReport(tables, output, "evaluate-sentencing")
-    scored = pinned(sentencing.scored_retrieval_runs(traces, sentencing_cases.uniform_cases(table, lookups, year)))
+    scored = pinned(sentencing.scored_retrieval_runs(traces, cases))
+    runs = report.add_rows("run_summaries", sentencing.run_summaries(scored))
     unscored = _report_unscored(report, traces, scored)
-    return report_scores(report, scored, "trace_id", LEVEL_SCORERS, traces_without_case=unscored)
+    return report_scores(report, scored, "trace_id", LEVEL_SCORERS, runs=runs, traces_without_case=unscored)
 
 
 def evaluate_review_dataset(
@@ -128,6 +137,5 @@ def rank_prompt_variants(
     traces = tables["agent_traces"].dropna(subset="prompt_variant")
     scored = coding.scored_predictions(traces, coding.expected_codes(tables["diagnoses"]))
     ranking = pinned(comparison.variant_ranking(scored, screening_cases, finalists))
-    variant = ("run_id", "prompt_variant", "finalist")
-    report.add_rows("screening_ranking", ranking.select(*variant, "stage1_rank", "screening.*"))
-    return report.finish(variants=report.add_rows("final_ranking", ranking.select(*variant, "final_rank", "final.*")))
+    report_ranking(report, ranking, "screening")
+    return report.finish(variants=report_ranking(report, ranking, "final"))

@@ -85,6 +85,12 @@ def review_dataset_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentencing_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean scores of each run of the three sentencing baselines."""
+    tables = Tables(spark, data_dir)
+    return sentencing.run_summaries(comparison.scored_sentencing_runs(tables["agent_traces"], tables))
+
+
 def baseline_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six baselines side by side. ``jobs.compare_baselines`` writes a summary of each."""
     return comparison.baseline_results(Tables(spark, data_dir))

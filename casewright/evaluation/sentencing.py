@@ -9,7 +9,7 @@ from casewright.evaluation.sentencing_cases import evaluation_order
 from casewright.functions.text import trimmed
 from casewright.operators.keyed import first_per_key, lookup
 from casewright.sources.logs import distinct_traces
-from casewright.traces.replies import TOOL_SENTENCING, is_answered, predicted_level, with_answer
+from casewright.traces.replies import TOOL_SENTENCING, predicted_level, prediction_status, with_answer
 
 RETRIEVAL_EXPERIMENTS = ("sentencing_rag", "sentencing_agentic")
 
@@ -19,7 +19,7 @@ def level_predictions(traces: DataFrame, *experiments: str) -> DataFrame:
     predictions = with_answer(traces.where(F.col("experiment").isin(*experiments))).select(
         *("trace_id", "experiment", "run_id", "prompt_variant"),
         trimmed("docket_id").alias("docket_id"),
-        F.when(is_answered(), "ok").otherwise("error").alias("status"),
+        prediction_status().alias("status"),
         predicted_level().alias("predicted_level"),
     )
     return distinct_traces(predictions)
@@ -45,3 +45,15 @@ def scored_tool_runs(traces: DataFrame, cases: DataFrame) -> DataFrame:
     """The traces of the tool-using baseline, scored against their docket's case in the review dataset."""
     labels = cases.drop("input_case_facts_text")
     return with_level_scores(lookup(level_predictions(traces, TOOL_SENTENCING), labels, ["docket_id"], "inner"))
+
+
+def run_summaries(scored: DataFrame) -> DataFrame:
+    """Each run's share of exact levels, with failures as misses, and how far off its numeric levels were."""
+    distance = "abs(try_cast(predicted_level as decimal(18, 2)) - try_cast(expected_level as decimal(18, 2)))"
+    return scored.groupBy("experiment", "run_id").agg(
+        F.count("*").alias("row_count"),
+        F.expr("count_if(status = 'error') as error_count"),
+        F.expr("avg(int(non_empty)) as non_empty_rate"),
+        F.expr("avg(int(exact_match)) as exact_match_rate"),
+        F.expr(f"avg(double({distance})) as mean_level_error"),
+    )

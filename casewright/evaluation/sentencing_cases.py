@@ -37,7 +37,8 @@ def _strict_cases(table: DataFrame) -> DataFrame:
 
 
 def _release_cases(table: DataFrame, lookups: DataFrame) -> DataFrame:
-    released = table.selectExpr("string(docket_id) as docket_id", "input", "output").dropna()
+    rows = table.selectExpr("string(docket_id) as docket_id", "input", "output").dropna()
+    released = first_per_key(rows, ["docket_id"], ["output", "input"])
     return lookup(released, mapped_years(lookups), ["docket_id"]).select(
         F.lit("release").alias("shape"),
         "docket_id",

@@ -174,6 +174,17 @@ select trace_id, run_id, docket_id, case_year, year_status, acceptance_of_respon
 from {_PREDICTIONS} join ({REVIEW_CASES}) using (docket_id) where experiment = 'sentencing_tools'
 """
 
+SENTENCING_RUN_SUMMARIES = f"""
+select experiment, run_id, count(*) as row_count, count(*) filter (status = 'error') as error_count,
+    count(predicted_level) / count(*) as non_empty_rate, avg(exact_match::int) as exact_match_rate,
+    avg(abs(try_cast(predicted_level as decimal(18, 2))::double - try_cast(expected_level as decimal(18, 2))))
+        as mean_level_error
+from (
+    from ({RETRIEVAL_LEVEL_SCORES})
+    union all by name select *, 'sentencing_tools' as experiment from ({TOOL_LEVEL_SCORES})
+) group by experiment, run_id
+"""
+
 BASELINE_RESULTS = f"""
 with scores as (
     select trace_id, status, exact_match, "precision", recall, primary_correct from ({CODING_SCORES})

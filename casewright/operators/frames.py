@@ -20,6 +20,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def column_or_null(frame: DataFrame, name: str, data_type: str) -> Column:
+    """A column as the given type, or a null of that type if the frame does not have it."""
+    return (F.col(name) if name in frame.columns else F.lit(None)).cast(data_type)
+
+
 def with_computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed JSON, so that each is evaluated once per row.
 

@@ -14,7 +14,8 @@ from casewright.plans.lineage import pinned
 from casewright.search.embedding import EMBEDDING_BATCH_SIZE, HashingEmbedder, with_embedding
 from casewright.search.index import balanced_selection, chunk_stats, fresh_chunks, merge_embedded
 from casewright.search.ranking import DIMENSIONS, hit_previews, hybrid_hits, request_contexts
-from casewright.search.requests import CODING_SOURCES, LEGAL_SOURCES, search_requests
+from casewright.search.requests import CODING_SOURCES, LEGAL_SOURCES, SOURCE_TYPES, search_requests, text_requests
+from casewright.search.retriever import Retriever
 from casewright.sources.layouts import SourceError
 from casewright.sources.logs import logged_calls
 from casewright.sources.reports import RunReport, Summary, counts_by
@@ -100,3 +101,23 @@ def answer_searches(tables: Tables, output: str, *, dimensions: int = DIMENSIONS
         hits=report.add_rows("hits", hit_previews(hits), "parquet"),
         invalid_calls=report.add_rows("invalid_calls", requests.dropna(subset="fault").select("call_id", "fault")),
     )
+
+
+def search_index(
+    tables: Tables,
+    output: str,
+    *,
+    queries: Sequence[str],
+    index_name: str | None = None,
+    k: int = 5,
+    year: int | None = None,
+    embedder: Plugin | None = None,
+) -> Summary:
+    """Try a few queries on an index, by default the largest, and show each one's ``k`` best hits in the summary."""
+    retriever = Retriever(tables["search_chunks"], SOURCE_TYPES, index_name, embedder)
+    asked = tables.spark.createDataFrame(list(enumerate(queries)), "call_id int, text string")
+    hits = retriever.hits(text_requests(asked, "text", k, F.lit(year)), k)
+    results = [{"query": query, "hits": []} for query in queries]
+    for hit in hit_previews(hits).orderBy("rank").take(k * len(queries)):
+        results[hit.call_id]["hits"].append(hit.asDict())
+    return RunReport(tables, output, "search-index").finish(index_name=retriever.index_name, results=results)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from casewright.dockets.files import EXPORT_ENDING, TEXT_ROOT, docket_files, with_export_contents
 from casewright.sources.tables import Tables
-from casewright.streaming.runner import Pace, run, table_stream
+from casewright.streaming.runner import Pace, once_each, run, table_stream
 
 
 def ingested_documents(tables: Tables, pace: Pace = Pace()) -> DataFrame:
@@ -25,5 +25,6 @@ def ingested_documents(tables: Tables, pace: Pace = Pace()) -> DataFrame:
         "if(docket_id is not null and readable, text, null) as text",
     )
     path = tables.stored("ingested_documents").path
-    run(documents.dropDuplicates(["file_path"]).writeStream.partitionBy("status").option("path", path), path, pace)
+    distinct = once_each(documents, "file_path", "modified_at", pace)
+    run(distinct.writeStream.partitionBy("status").option("path", path), path, pace)
     return tables.spark.read.schema(documents.schema).parquet(path).select(*documents.columns)

@@ -17,10 +17,19 @@ STREAMS = {
 
 
 def run_stream(
-    tables: Tables, output: str, *, name: str, interval: str | None = None, max_files: int | None = None
+    tables: Tables,
+    output: str,
+    *,
+    name: str,
+    interval: str | None = None,
+    max_files: int | None = None,
+    max_lateness: str | None = None,
 ) -> Summary:
-    """Bring a streamed table in the store up to date; with an interval such as "1 minute", keep doing so."""
+    """Bring a streamed table in the store up to date; with an interval such as "1 minute", keep doing so.
+
+    ``max_files`` bounds a micro-batch. ``max_lateness``, such as "7 days", bounds the state; later rows are dropped.
+    """
     if name not in STREAMS:
         raise ValueError(f"Unknown stream {name!r}. Known are: {', '.join(STREAMS)}.")
-    table = STREAMS[name](tables, Pace(interval, max_files=max_files))
+    table = STREAMS[name](tables, Pace(interval, max_files=max_files, max_lateness=max_lateness))
     return RunReport(tables, output, "run-stream").finish(table=tables.stored(name).path, rows=table.count())

@@ -1,7 +1,7 @@
 """Live views of the trace log.
 
-These are streaming aggregations in update mode. They set no watermark, because a trace counts however late it is;
-their state is one entry per trace id and one per group.
+These are streaming aggregations in update mode. Their state is one entry per trace id and one per group; a watermark
+bounds it only if ``Pace.max_lateness`` is set, because otherwise a trace counts however late it is.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.evaluation.coding import expected_codes, scored_predictions
+from casewright.evaluation.coding import code_predictions, expected_codes, scored_against
 from casewright.plans.lineage import pinned
 from casewright.review.generation import artifact_fields, stage_answers, with_assembled_artifact
-from casewright.sources.logs import distinct_traces
 from casewright.sources.tables import Tables
-from casewright.streaming.runner import Pace, table_stream, upserted_table
+from casewright.streaming.runner import Pace, once_each, table_stream, upserted_table
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 15
 
@@ -39,7 +38,7 @@ def run_throughput(tables: Tables, pace: Pace = Pace()) -> DataFrame:
         "trace_id", "experiment", "request_time", "state", "execution_duration_ms"
     )
     windows = (
-        distinct_traces(traces)
+        once_each(traces, "trace_id", "request_time", pace)
         .groupBy(F.window("request_time", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes"), "experiment")
         .agg(
             F.count("*").alias("trace_count"),
@@ -60,8 +59,9 @@ def run_throughput(tables: Tables, pace: Pace = Pace()) -> DataFrame:
 def live_scores(tables: Tables, pace: Pace = Pace()) -> DataFrame:
     """Keep ``live_scores``: each coding run's mean scores so far, against the diagnoses as they were at the start."""
     traces = table_stream(tables, "agent_traces", pace).dropna(subset="run_id")
+    predictions = once_each(code_predictions(traces), "trace_id", "request_time", pace)
     runs = (
-        scored_predictions(traces, pinned(expected_codes(tables["diagnoses"])))
+        scored_against(predictions, pinned(expected_codes(tables["diagnoses"])))
         .groupBy("run_id", "experiment")
         .agg(
             F.count("*").alias("row_count"),

@@ -38,9 +38,9 @@ def with_answer(traces: DataFrame) -> DataFrame:
     return with_computed_once(braced, answer=answer).withColumn("reply_status", status)
 
 
-def is_answered() -> Column:
-    """Whether a row of ``with_answer`` counts as a prediction rather than an error."""
-    return F.col("reply_status").isin("parsed", "budget_exhausted")
+def prediction_status() -> Column:
+    """Whether a row of ``with_answer`` counts as a prediction (ok) or as an error."""
+    return F.when(F.col("reply_status").isin("parsed", "budget_exhausted"), "ok").otherwise("error")
 
 
 def predicted_codes() -> Column:

@@ -7,14 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from casewright.cli import main
+from casewright.cli import build_parser, main
 from casewright.clinical import sql as clinical_sql
 from casewright.clinical.extracts import EXTRACTS, column_profile
 from casewright.clinical.jobs import build_cohort, ingest_extracts
 from casewright.dockets.jobs import bundle_dockets, export_filings, list_documents, recognise_scans, scan_files
 from casewright.lookups.jobs import answer_lookups
 from casewright.manuals.jobs import build_catalogues
-from casewright.search.jobs import answer_searches, build_index, reembed_chunks
+from casewright.search.jobs import answer_searches, build_index, reembed_chunks, search_index
 from casewright.sources.layouts import LAYOUTS, SourceError
 from casewright.sources.tables import Tables
 from tests.brute_force import manuals
@@ -46,16 +46,17 @@ def test_extracts_load_without_loss_and_bad_records_are_set_aside(spark, tmp_pat
 
 
 def test_the_cohort_job_honours_write_modes_and_dry_runs(tables, output, sql):
-    dataset = Path(output, "coding_cases.parquet")
     summary = build_cohort(tables, output, dry_run=True)
     assert [path.name for path in Path(output).rglob("[!.]*.*")] == ["summary.json"]
+    assert "coding_cases" not in tables
     assert json.loads(Path(summary["report"], "summary.json").read_text()) == summary
     assert [summary["counts"]] == sql(clinical_sql.COHORT_FUNNEL).to_pylist() and "2017-2019" in summary["rule"]
-    assert {row["fault"] for row in reported(build_cohort(tables, output), "faulty_change_lines")} == {"no_code", "mismatch", "unclosed"}
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    faults = reported(build_cohort(tables, output), "faulty_change_lines")
+    assert {row["fault"] for row in faults} == {"no_code", "mismatch", "unclosed"}
+    with pytest.raises(ValueError, match="exists already"):
         build_cohort(tables, output)
-    build_cohort(tables, output, mode="append")
-    assert tables.spark.read.parquet(str(dataset)).count() == 2 * summary["counts"]["final_rows"]
+    appended = build_cohort(tables, output, mode="append")
+    assert tables.spark.read.parquet(appended["dataset"]).count() == 2 * summary["counts"]["final_rows"]
 
 
 def test_lookups_are_answered_from_stored_catalogues(odd_tables, output):
@@ -134,6 +135,24 @@ def test_a_reembedded_index_can_be_searched(odd_tables, output):
     assert sum(row["hit_count"] for row in reported(summary, "contexts")) == summary["hits"] > 0
 
 
+def test_an_index_can_be_tried_with_plain_queries(spark, output):
+    texts = [("bank robbery", 2019), ("bank robbery", 2020), ("bank fraud", 2019), ("arson", 2019)]
+    chunk = {"index_name": "small", "source_type": "ussg", "source_path": "p"}
+    chunks = [chunk | {"chunk_id": f"{text} {year}", "text": text, "source_year": year} for text, year in texts]
+    tables = Tables(spark, sources={"search_chunks": table_frame(spark, "search_chunks", chunks)})
+    found, blank = search_index(tables, output, queries=["Bank robbery", " "], k=2, year=2019)["results"]
+    assert [hit["chunk_id"] for hit in found["hits"]] == ["bank robbery 2019", "bank fraud 2019"]
+    assert blank["hits"] == []
+
+
+def test_options_are_read_by_their_types():
+    line = "sweep-prompts --output o --source a=b --source c=d --variants x=1=2 y= --finalists 3 --browse"
+    options = vars(build_parser().parse_args(line.split()))
+    assert options["source"] == {"a": "b", "c": "d"}
+    assert (options["variants"], options["finalists"], options["browse"]) == ({"x": "1=2", "y": ""}, 3, True)
+    assert "seed" not in options
+
+
 def test_the_command_line_runs_jobs_and_explains_errors(spark, data_dir, output, capsys):
     common = ["--tables", data_dir, "--output", output]
     assert main(["run-query", "--name", "manual_editions", "--file-format", "json", *common]) == 0

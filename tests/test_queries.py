@@ -25,6 +25,7 @@ QUERIES = queries()
 
 SQL = {
     "addenda_changes": clinical_sql.ADDENDA_CHANGES,
+    "addenda_control_totals": clinical_sql.ADDENDA_CONTROL_TOTALS,
     "strict_cohort_build": clinical_sql.STRICT_COHORT,
     "strict_cohort_summary": clinical_sql.COHORT_FUNNEL,
     "requested_cases": clinical_sql.REQUESTED_CASES,
@@ -52,6 +53,7 @@ SQL = {
     "review_eval_cases": evaluation_sql.REVIEW_CASES,
     "sentencing_evaluation": evaluation_sql.RETRIEVAL_LEVEL_SCORES,
     "review_dataset_evaluation": evaluation_sql.TOOL_LEVEL_SCORES,
+    "sentencing_evaluation_summary": evaluation_sql.SENTENCING_RUN_SUMMARIES,
     "baseline_results_table": evaluation_sql.BASELINE_RESULTS,
     "reply_parsing": traces_sql.PARSED_REPLIES,
     "trace_spans": traces_sql.TRACE_SPANS,

@@ -13,7 +13,7 @@ from casewright.search import sql as search_sql
 from casewright.search.approximate import CellIndex, approximate_hits
 from casewright.search.ranking import rank_chunks
 from casewright.search.requests import valid_requests
-from casewright.search.tiles import TileSize
+from casewright.search.tiles import TileSize, tiled
 from casewright.sources.logs import logged_calls
 from tests.brute_force import review, search, texts
 from tests.odd_rows import file_rows, minutes
@@ -28,6 +28,19 @@ def test_search_in_many_small_tiles_is_still_exact(tables, sql):
         assert_same_rows([hit for hit in hits if hit["ranker"] == ranker], expected.to_pylist(), expected.column_names)
 
 
+def test_a_filtered_request_visits_only_the_shards_of_its_year(spark):
+    chunks = spark.range(1000).selectExpr(
+        "string(id) as chunk_id", "'hot' as index_name", "'ussg' as source_type", "int(2000 + id % 10) as source_year"
+    )
+    requests = spark.createDataFrame(
+        [(1, "hot", None, 2003), (2, "hot", "ussg", None), (3, "hot", "index", 2003)],
+        "call_id int, index_name string, source_type string, source_year int",
+    )
+    placed_requests, placed_chunks = tiled(requests, chunks, TileSize(requests=10, chunks=50))
+    assert dict(placed_requests.groupBy("call_id").count().collect()) == {1: 2, 2: 20}
+    assert max(size for _, size in placed_chunks.groupBy("shard").count().collect()) < 75
+
+
 def test_large_indexes_are_searched_through_cells_and_small_ones_in_full(tables, data, sql):
     requests = valid_requests(logged_calls(tables["service_calls"], "search"))
     hits = rows_of(approximate_hits(requests, tables["search_chunks"], exact_up_to=100))
