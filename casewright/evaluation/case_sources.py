@@ -7,7 +7,7 @@ joined, and where they disagree the conflict is named rather than settled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.arrays import empty_array
@@ -17,6 +17,9 @@ from casewright.operators.keyed import first_per_key, lookup
 
 FLAG = "acceptance_of_responsibility"
 
+# Aggregate: the smallest memo with its flag, true before false; nulls come last in both.
+_FIRST_MEMO = "min_by(struct(memo, flag), struct(memo is null, memo, flag is null, not flag))"
+
 
 def with_docket(rows: DataFrame) -> DataFrame:
     """The rows that name a docket, with that id trimmed."""
@@ -52,24 +55,43 @@ def case_source(lookups: DataFrame) -> DataFrame:
     )
 
 
-def _dated_dockets(dockets: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add each docket's ``year_status`` and ``case_year``, and the memo and flag of a matched one as ``chosen``."""
-    memo, flag = F.col("government_sm_doc_id"), F.col(FLAG)
-    strict = case_source(lookups).groupBy("docket_id").agg(
-        F.expr("(min(case_year) = max(case_year)) is true as matched"),
-        F.min("case_year").alias("strict_year"),
-        F.min_by(F.struct(memo, flag), F.struct(memo.isNull(), memo, flag.isNull(), ~flag)).alias("chosen"),
-    )
-    mapped = of_origin(lookups, "year_map").groupBy("docket_id").agg(F.max("case_year").alias("mapped_year"))
+def _evidence_by_year(lookups: DataFrame) -> DataFrame:
+    """What all three sources say about each docket and year, from one pass over them.
+
+    ``memo`` and ``flag`` are the first strict row's, as ``case_source`` gives them. The classifications' votes are
+    reduced to the ``lowest`` and the ``highest``, which differ exactly if there is a conflict.
+    """
     return (
-        dockets.join(strict, "docket_id", "left")
-        .join(mapped, "docket_id", "left")
+        with_docket(lookups)
+        .selectExpr("docket_id", "case_year", "origin", "government_sm_doc_id as memo", f"{FLAG} as flag")
+        .groupBy("docket_id", "case_year")
+        .agg(
+            F.expr(f"{_FIRST_MEMO} filter (where origin = 'strict') as own"),
+            F.expr("bool_or(origin = 'year_map') as is_mapped"),
+            F.expr("min(flag) filter (where origin = 'acceptance') as lowest"),
+            F.expr("max(flag) filter (where origin = 'acceptance') as highest"),
+        )
         .selectExpr(
-            *dockets.columns,
-            """case when matched then 'matched' when not matched then 'ambiguous'
-                    when mapped_year is not null then 'mapped' else 'missing' end as year_status""",
-            "case when matched then strict_year when matched is null then mapped_year end as case_year",
-            "if(matched, chosen, null) as chosen",
+            "*",
+            "own is not null as is_strict",
+            "own.memo",
+            "coalesce(if(case_year is not null, highest, null), own.flag) as flag",
+        )
+    )
+
+
+def _evidence(lookups: DataFrame) -> DataFrame:
+    """Each docket's ``strict`` and ``mapped`` year with the votes of that year, its ``first`` memo, and all votes."""
+    year = "struct(case_year, lowest, highest)"
+    return (
+        _evidence_by_year(lookups)
+        .groupBy("docket_id")
+        .agg(
+            F.expr("count(case_year) filter (where is_strict) as strict_years"),
+            F.expr(f"max({year}) filter (where is_strict) as strict"),
+            F.expr(f"max({year}) filter (where is_mapped and case_year is not null) as mapped"),
+            F.expr(f"{_FIRST_MEMO} filter (where is_strict) as first"),
+            F.expr("struct(min(lowest) as lowest, max(highest) as highest) as of_docket"),
         )
     )
 
@@ -79,30 +101,26 @@ def with_resolved_year(dockets: DataFrame, lookups: DataFrame) -> DataFrame:
 
     The flag comes from the case source, else from the classifications of the case's year, else from all of them.
     """
-    flags = of_origin(lookups, "acceptance").dropna(subset=FLAG)
-    of_year = flags.groupBy("docket_id", "case_year").agg(F.collect_set(FLAG).alias("of_year"))
-    of_docket = flags.groupBy("docket_id").agg(F.collect_set(FLAG).alias("of_docket"))
-
-    def verdict(votes: str, agreed: str, conflict: str) -> Column:
-        return F.when(F.array_size(votes) == 1, agreed).when(F.array_size(votes) > 1, conflict)
-
-    own_flag, votes = F.col(f"chosen.{FLAG}"), F.coalesce("of_year", "of_docket")
-    status = F.coalesce(
-        F.when(own_flag.isNotNull(), "case_source"),
-        verdict("of_year", "acceptance_table_exact_year", "acceptance_table_exact_year_conflict"),
-        verdict("of_docket", "acceptance_table_unique_docket", "acceptance_table_conflict"),
-        F.lit("missing"),
+    dated = dockets.join(_evidence(lookups), "docket_id", "left").selectExpr(
+        *dockets.columns,
+        """case when strict_years = 1 then 'matched' when strict is not null then 'ambiguous'
+                when mapped is not null then 'mapped' else 'missing' end as year_status""",
+        "case when strict_years = 1 then strict when strict is null then mapped end as of_year",
+        "if(strict_years = 1, first, null) as first",
+        "of_docket",
     )
-    return (
-        _dated_dockets(dockets, lookups)
-        .join(of_docket, "docket_id", "left")
-        .join(of_year, ["docket_id", "case_year"], "left")
-        .select(
-            *dockets.columns,
-            "year_status",
-            "case_year",
-            "chosen.government_sm_doc_id",
-            status.alias("acceptance_status"),
-            F.coalesce(own_flag, F.when(F.array_size(votes) == 1, votes[0])).alias(FLAG),
-        )
+    return dated.selectExpr(
+        *dockets.columns,
+        "year_status",
+        "of_year.case_year",
+        "first.memo as government_sm_doc_id",
+        """case when first.flag is not null then 'case_source'
+                when of_year.lowest = of_year.highest then 'acceptance_table_exact_year'
+                when of_year.lowest != of_year.highest then 'acceptance_table_exact_year_conflict'
+                when of_docket.lowest = of_docket.highest then 'acceptance_table_unique_docket'
+                when of_docket.lowest != of_docket.highest then 'acceptance_table_conflict'
+                else 'missing' end as acceptance_status""",
+        f"""case when first.flag is not null then first.flag
+                 when of_year.lowest = of_year.highest then of_year.lowest
+                 when of_docket.lowest = of_docket.highest then of_docket.lowest end as {FLAG}""",
     )

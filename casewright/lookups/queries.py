@@ -84,6 +84,4 @@ def guideline_reference_closure(spark: SparkSession, data_dir: str) -> DataFrame
 def statute_guideline_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statute section linked to its guideline sections, or the point at which that fails."""
     catalogues = Catalogues(Tables(spark, data_dir)["source_files"])
-    return routes.statute_routes(
-        catalogues["statute_sections"], catalogues["statute_index"], catalogues["sentencing_sections"]
-    )
+    return routes.statute_routes(*catalogues.all_of("statute_sections", "statute_index", "sentencing_sections"))

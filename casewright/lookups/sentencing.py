@@ -13,6 +13,7 @@ from casewright.lookups.answers import listed_hits, open_status, with_prefix_mat
 from casewright.manuals.editions import edition_year
 from casewright.operators.frames import with_computed_once
 from casewright.operators.keyed import first_per_key, lookup
+from casewright.plans.lineage import pinned
 
 # The columns by which a section can be named, and those that opening it gives.
 SECTION_NAMES = ("entry_id", "citation", "section_heading")
@@ -67,8 +68,9 @@ def open_subheading(calls: DataFrame, sentencing_contents: DataFrame, sentencing
         {"token": lookup_token(_subheading_id()), "prefix": lookup_token("section_prefix")}
     )
     sections = sentencing_sections.withColumn("wording", lookup_token("citation"))
-    subheadings = with_prefix_matches(first_per_key(named, keys, ["position"]), sections, ["edition"], F.col("citation"))
-    opened = subheadings.withColumn("citations", F.coalesce("matches", empty_array()))
+    subheadings = pinned(first_per_key(named, keys, ["position"]))
+    matched = with_prefix_matches(subheadings, sections, ["edition"], F.col("citation"))
+    opened = matched.withColumn("citations", F.coalesce("matches", empty_array()))
     return lookup(calls.withColumn("token", lookup_token("argument")), opened, keys).select(
         "call_id",
         open_status(F.col("section_prefix")),

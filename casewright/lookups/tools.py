@@ -39,4 +39,4 @@ CALL_COLUMNS = ("call_id", "tool", "edition", "argument", "start_index", "max_ro
 def answer(tool: str, calls: DataFrame, catalogues: Catalogues) -> DataFrame:
     """The answers of one tool to distinct calls."""
     respond, consulted = TOOLS[tool]
-    return respond(calls.select(*CALL_COLUMNS), *(catalogues[name] for name in consulted))
+    return respond(calls.select(*CALL_COLUMNS), *catalogues.all_of(*consulted))

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from casewright.manuals import code_tree, coding_contents, coding_guidelines, pages, sentencing
-from casewright.manuals import sentencing_contents, statutes, term_index
+from casewright.manuals import (
+    code_tree,
+    coding_contents,
+    coding_guidelines,
+    pages,
+    sentencing,
+    sentencing_contents,
+    statutes,
+    term_index,
+)
 from casewright.operators.frames import stacked
 from casewright.plans.lineage import pinned
 from casewright.sources.tables import Tables
@@ -20,7 +29,7 @@ RECIPES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "term_nodes": (term_index.term_nodes, ("files",)),
     "coding_sections": (coding_guidelines.guideline_sections, ("coding_pages",)),
     "coding_contents": (coding_contents.contents_entries, ("coding_pages",)),
-    "coding_slices": (coding_contents.contents_slices, ("coding_contents", "coding_pages")),
+    "coding_slices": (coding_contents.contents_slices, ("coding_pages",)),
     "sentencing_sections": (sentencing.guideline_catalogue, ("sentencing_pages",)),
     "sentencing_contents": (sentencing_contents.contents_tree, ("sentencing_pages",)),
     "statute_index": (sentencing_contents.statute_index, ("sentencing_pages",)),
@@ -43,15 +52,26 @@ class Catalogues:
         self._saved = saved
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._ready:
-            if self._saved is not None and name in self._saved:
-                self._ready[name] = self._saved[name]
-            else:
-                self._ready[name] = pinned(self._plan(name)) if self._reuse else self._plan(name)
+        if not self._has(name):
+            self._ready[name] = pinned(self._plan(name)) if self._reuse else self._plan(name)
         return self._ready[name]
 
+    def all_of(self, *names: str) -> list[DataFrame]:
+        """Several catalogues. An ingredient that two of them share is parsed once and checkpointed."""
+        uses = Counter(part for name in names if not self._has(name) for part in RECIPES[name][1])
+        for part, count in uses.items():
+            if count > 1 and not self._has(part):
+                self._ready[part] = pinned(self._plan(part))
+        return [self[name] for name in names]
+
+    def _has(self, name: str) -> bool:
+        """Whether the catalogue is at hand or saved, and so need not be built."""
+        if name not in self._ready and self._saved is not None and name in self._saved:
+            self._ready[name] = self._saved[name]
+        return name in self._ready
+
     def _plan(self, name: str) -> DataFrame:
-        if name in self._ready:
+        if self._has(name):
             return self._ready[name]
         build, ingredients = RECIPES[name]
         return build(*map(self._plan, ingredients))

@@ -15,6 +15,7 @@ from casewright.manuals.editions import edition_year, position_by
 from casewright.manuals.pages import heading_level, page_lines
 from casewright.operators.frames import stacked, with_computed_once
 from casewright.operators.outline import in_force, so_far
+from casewright.plans.lineage import pinned
 
 FIRST_CONTENTS_PAGE, LAST_CONTENTS_PAGE = 2, 7
 MAX_HEADING_LINES = 4
@@ -29,11 +30,15 @@ LABELS = (r"^Section\s+([IVXLC]+)\b", r"^Appendix\s+([A-Z])\b", r"^(\d+|[A-Za-z]
 _TITLE_START = r"^(?:Section|Appendix|(?:\d+|[A-Za-z])[.)])"
 
 
-def _clean_lines() -> Column:
-    """A page's lines with straight quotes and without the running footer."""
-    year_footer = joined("FY ", edition_year())
-    lines = text_lines(straight_quotes("text"))
-    return F.filter(lines, lambda line: ~line.eqNullSafe(year_footer) & ~matches(line, r"^Page \d+ of \d+$"))
+def _clean_pages(pages: DataFrame) -> DataFrame:
+    """Each page's ``lines``, with straight quotes and without the running footer."""
+
+    def is_footer(line: Column) -> Column:
+        return line.eqNullSafe(F.col("year_footer")) | matches(line, r"^Page \d+ of \d+$")
+
+    dated = with_computed_once(pages, year_footer=joined("FY ", edition_year()))
+    lines = F.filter(text_lines(straight_quotes("text")), lambda line: ~is_footer(line))
+    return with_computed_once(dated, lines=lines).select("edition", "page_number", "lines")
 
 
 def _without_trailing(text: Column, characters: str) -> Column:
@@ -45,7 +50,7 @@ def _line_groups(pages: DataFrame) -> DataFrame:
     contents = pages.where(F.col("page_number").between(FIRST_CONTENTS_PAGE, LAST_CONTENTS_PAGE))
     closes = F.col("closes")
     return (
-        page_lines(contents, _clean_lines())
+        page_lines(contents, F.col("lines"))
         .withColumn("closes", matches("line", r"^\d+$"))
         .withColumn("group", F.count_if(closes).over(so_far("edition", "place", include_current=False)))
         .groupBy("edition", "group")
@@ -85,8 +90,8 @@ def _queue_moves(groups: DataFrame) -> DataFrame:
     return split.groupBy("edition").agg(in_order(move, "group").alias("moves"))
 
 
-def contents_entries(pages: DataFrame) -> DataFrame:
-    """One row per contents entry, in order, with its ``title``, ``level`` from 1 to 6 and ``target_page``."""
+def _entries(clean_pages: DataFrame) -> DataFrame:
+    """The contents entries, found by playing all groups' moves against the queue."""
 
     def apply_move(state: Column, move: Column) -> Column:
         queue = F.concat(move["to_front"], page_of(state["queue"], move["removes"]), move["to_back"])
@@ -94,7 +99,7 @@ def contents_entries(pages: DataFrame) -> DataFrame:
 
     start = F.struct(empty_array().alias("queue"), empty_array().alias("heads"))
     groups = (
-        _queue_moves(_line_groups(pages))
+        _queue_moves(_line_groups(clean_pages))
         .withColumn("heads", F.aggregate("moves", start, apply_move)["heads"])
         .select("edition", F.posexplode(F.arrays_zip("moves", "heads")).alias("place", "group"))
         .select("edition", "place", "group.moves.*", F.col("group.heads").alias("queue_head"))
@@ -116,6 +121,11 @@ def contents_entries(pages: DataFrame) -> DataFrame:
     )
 
 
+def contents_entries(pages: DataFrame) -> DataFrame:
+    """One row per contents entry, in order, with its ``title``, ``level`` from 1 to 6 and ``target_page``."""
+    return _entries(_clean_pages(pages))
+
+
 def _possible_headings(pages: DataFrame) -> DataFrame:
     """Every run of a few lines on one page that starts like a title, as ``wording`` and ``location``."""
 
@@ -129,8 +139,7 @@ def _possible_headings(pages: DataFrame) -> DataFrame:
 
     line_count = F.size("lines")
     return (
-        with_computed_once(pages, lines=_clean_lines())
-        .withColumn("lines_before", F.sum(line_count).over(so_far("edition", "page_number")) - line_count)
+        pages.withColumn("lines_before", F.sum(line_count).over(so_far("edition", "page_number")) - line_count)
         .select("edition", "page_number", F.inline(F.array_compact(F.transform("lines", run_from))))
         .select(
             "edition",
@@ -166,12 +175,14 @@ def _located(entries: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def contents_slices(entries: DataFrame, pages: DataFrame) -> DataFrame:
-    """The entries with their dotted ``alias``, such as I.B.1.A, and their ``text`` and pages in the body.
+def contents_slices(pages: DataFrame) -> DataFrame:
+    """The ``contents_entries`` with their dotted ``alias``, such as I.B.1.A, and their ``text`` and pages in the body.
 
     An entry's text runs to where the next entry of its level or above is found, or else to the manual's end.
     Entries whose title is not in the body have no text.
     """
+    pages = pinned(_clean_pages(pages))
+    entries = _entries(pages)
     levels = range(1, len(LEVELS) + 1)
     label = F.upper(F.coalesce(*(extracted("title", pattern) for pattern in LABELS)))
     preceding = so_far("edition", "position")
@@ -184,7 +195,7 @@ def contents_slices(entries: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumn("boundary", F.element_at(F.array(*next_at), F.col("level"))["location"])
     )
     bodies = pages.groupBy("edition").agg(
-        F.flatten(in_order(_clean_lines(), "page_number")).alias("lines"), F.max("page_number").alias("last_page")
+        F.flatten(in_order("lines", "page_number")).alias("lines"), F.max("page_number").alias("last_page")
     )
     start = F.col("location.line_number")
     end = F.coalesce("boundary.line_number", F.size("lines") + 1)

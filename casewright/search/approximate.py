@@ -17,7 +17,7 @@ from casewright.operators.numbering import limited
 from casewright.plans.lineage import pinned, pinned_and_measured
 from casewright.search.ranking import DIMENSIONS, rank_chunks, usable_vector
 from casewright.search.requests import MAX_HITS
-from casewright.search.tiles import FILTERS, cosine_scorer, ranked_hits
+from casewright.search.tiles import FILTERS, cosine_scorer, ranked_hits, tile_layouts
 
 SMALL_INDEX_CHUNKS = 20_000
 TARGET_RECALL = 0.97
@@ -29,7 +29,7 @@ _FIXED_POINT = 1e6
 
 
 def _nearest(requests: DataFrame, items: DataFrame, max_k: int) -> DataFrame:
-    return ranked_hits(requests, items, {"vector": cosine_scorer}, max_k)
+    return ranked_hits(requests, items, tile_layouts(requests, items), {"vector": cosine_scorer}, max_k)
 
 
 def _exact_hits(requests: DataFrame, chunks: DataFrame) -> DataFrame:

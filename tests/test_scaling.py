@@ -13,7 +13,7 @@ from casewright.search import sql as search_sql
 from casewright.search.approximate import CellIndex, approximate_hits
 from casewright.search.ranking import rank_chunks
 from casewright.search.requests import valid_requests
-from casewright.search.tiles import TileSize, tiled
+from casewright.search.tiles import TileSize, tile_layouts, tiled
 from casewright.sources.logs import logged_calls
 from tests.brute_force import review, search, texts
 from tests.odd_rows import file_rows, minutes
@@ -36,7 +36,8 @@ def test_a_filtered_request_visits_only_the_shards_of_its_year(spark):
         [(1, "hot", None, 2003), (2, "hot", "ussg", None), (3, "hot", "index", 2003)],
         "call_id int, index_name string, source_type string, source_year int",
     )
-    placed_requests, placed_chunks = tiled(requests, chunks, TileSize(requests=10, chunks=50))
+    layouts = tile_layouts(requests, chunks, TileSize(requests=10, chunks=50))
+    placed_requests, placed_chunks = tiled(requests, chunks, layouts)
     assert dict(placed_requests.groupBy("call_id").count().collect()) == {1: 2, 2: 20}
     assert max(size for _, size in placed_chunks.groupBy("shard").count().collect()) < 75
 
