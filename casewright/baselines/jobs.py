@@ -231,7 +231,12 @@ def run_review_agent(
     traces = _save_traces(report, review.review_dockets(bundles, files, model, report.run_id, **pace))
     with_traces = Tables(tables.spark, tables.folder, tables.store, {**tables.sources, "agent_traces": traces})
     generated = generate_artifacts(
-        with_traces, report.folder, review_version=review_version, guideline_year=guideline_year, dockets=dockets, overwrite=overwrite
+        with_traces,
+        report.folder,
+        review_version=review_version,
+        guideline_year=guideline_year,
+        dockets=dockets,
+        overwrite=overwrite,
     )
     return report.finish(traces=traces, generation=generated)
 
@@ -250,4 +255,6 @@ def train_code_model(tables: Tables, output: str) -> Summary:
 def train_level_model(tables: Tables, output: str) -> Summary:
     """Learn offense levels from facts, and report test error and exact matches beside a constant prediction."""
     predicted = pinned(trained.predict_levels(trained.level_cases(tables["review_dataset"])))
-    return _report_model(RunReport(tables, output, "train-level-model"), predicted, trained.level_model_scores(predicted))
+    return _report_model(
+        RunReport(tables, output, "train-level-model"), predicted, trained.level_model_scores(predicted)
+    )

@@ -35,8 +35,12 @@ def coding_rag_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-pass coding baseline on the requested cases. ``jobs.run_coding_rag`` writes rows and summary."""
     tables = Tables(spark, data_dir)
     calls = logged_calls(tables["service_calls"], "code_case")
-    scored = coding.code_requested_cases(calls, coding_cases(tables), tables["search_chunks"], stand_ins.retrieved_codes)
-    return scored.select("call_id", "hadm_id", "status", "chunk_ids", "predicted_codes", "precision", "recall", "primary_correct")
+    scored = coding.code_requested_cases(
+        calls, coding_cases(tables), tables["search_chunks"], stand_ins.retrieved_codes
+    )
+    return scored.select(
+        "call_id", "hadm_id", "status", "chunk_ids", "predicted_codes", "precision", "recall", "primary_correct"
+    )
 
 
 def coding_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from casewright.baselines.agent_loop import AGENTIC_STEPS, MODEL_BATCH_SIZE, Age
 from casewright.baselines.resources import files_of_edition, manual_tools, nearest_edition
 from casewright.operators.frames import stacked
 from casewright.operators.plugins import Plugin
-from casewright.plans.lineage import pinned
 from casewright.review.artifacts import ALLOWED_LABELS, compacted
 from casewright.review.generation import GUIDELINE_YEAR
 from casewright.traces.replies import with_answer

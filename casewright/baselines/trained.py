@@ -95,16 +95,18 @@ def predict_codes(cases: DataFrame) -> DataFrame:
 
 
 def code_model_scores(predicted: DataFrame) -> DataFrame:
-    """Mean precision, recall and F1 on the test cases, for the ``model`` and for always naming the two commonest codes."""
+    """Mean precision, recall and F1 on the test cases, for the ``model`` and for the two commonest codes."""
     test = predicted.where("split = 'test'")
     constant = test.withColumn("predicted_codes", F.lit(commonest_codes(predicted, 2)).cast("array<string>"))
-    both = stacked(rows.withColumn("predictor", F.lit(name)) for name, rows in {"model": test, "constant": constant}.items())
+    both = stacked(
+        rows.withColumn("predictor", F.lit(name)) for name, rows in {"model": test, "constant": constant}.items()
+    )
     means = (mean(score).alias(score) for score in ("precision", "recall", "f1"))
     return with_code_scores(both).groupBy("predictor").agg(F.count("*").alias("test_cases"), *means)
 
 
 def level_cases(dataset: DataFrame) -> DataFrame:
-    """Each docket's preferred usable row, pinned: its ``split``, the ``words`` of its facts and its ``expected_level``."""
+    """Each docket's preferred usable row, pinned: its ``split``, its facts' ``words`` and its ``expected_level``."""
     cases = preferred_rows(dataset.where(has_text("docket_id") & is_usable())).select(
         "docket_id",
         F.expr("if(right(docket_id, 1) in ('0', '5'), 'test', 'train') as split"),
@@ -137,7 +139,9 @@ def predict_levels(cases: DataFrame) -> DataFrame:
     vocabulary = _telling_words(train, size, mean_level) if size else []
     if vocabulary:
         features = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-        lasso = LinearRegression(labelCol="expected_level", regParam=LEVEL_PENALTY, elasticNetParam=1.0, solver="normal")
+        lasso = LinearRegression(
+            labelCol="expected_level", regParam=LEVEL_PENALTY, elasticNetParam=1.0, solver="normal"
+        )
         estimated = lasso.fit(features.transform(train)).transform(features.transform(cases))
     else:
         estimated = cases.withColumn("prediction", F.lit(mean_level or LOWEST_LEVEL))

@@ -21,7 +21,9 @@ from casewright.session import build_session
 from casewright.sources.reports import RunReport, Summary
 from casewright.sources.tables import Tables
 
-DOMAINS = ("clinical", "manuals", "lookups", "search", "dockets", "review", "evaluation", "baselines", "traces", "streaming")
+DOMAINS = (
+    "clinical", "manuals", "lookups", "search", "dockets", "review", "evaluation", "baselines", "traces", "streaming"
+)
 
 
 def _functions(module_name: str) -> dict[str, Callable]:
@@ -40,7 +42,9 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     return _functions("queries")
 
 
-def run_query(tables: Tables, output: str, *, name: str, file_format: str = "parquet", explain: bool = False) -> Summary:
+def run_query(
+    tables: Tables, output: str, *, name: str, file_format: str = "parquet", explain: bool = False
+) -> Summary:
     """Write the result of a query over the tables folder; with explain, print its plan instead."""
     known = queries()
     if name not in known:

@@ -15,7 +15,8 @@ with logs as (
 ADDENDA_CONTROL_TOTALS = f"""
 {_LOG_LINES}
 select edition, total, (count(*) filter (said.verb = verb))::int as counted,
-    try_cast(first(split_part(line, ' ', 1) order by line_number) filter (line ~ ('[0-9]+ ' || total)) as int) as stated,
+    try_cast(first(split_part(line, ' ', 1) order by line_number) filter (line ~ ('[0-9]+ ' || total)) as int)
+        as stated,
     case when stated is null then 'unstated' when stated = counted then 'agrees' else 'differs' end as status
 from lines, (values ('additions', 'Add'), ('deletions', 'Delete'), ('revisions', 'Revise to')) as totals(total, verb)
 group by edition, total
@@ -32,7 +33,8 @@ ADDENDA_CHANGES = rf"""
     from changes where kind like 'revise%' and code is not null
     window log as (partition by edition order by line_number)
 )
-select edition, try_cast(split_part(edition, '/', 3) as int) as source_year, line_number::int as line_number, kind, code,
+select edition, try_cast(split_part(edition, '/', 3) as int) as source_year, line_number::int as line_number, kind,
+    code,
     case when code is null then 'no_code'
          when kind = 'revise_to' and kind_before = 'revise_from' and code_before <> code then 'mismatch'
          when kind = 'revise_from' and is_last then 'unclosed' end as fault
@@ -81,7 +83,8 @@ from in_range join stable using (hadm_id) left join notes using (hadm_id)
 
 REQUESTED_CASES = f"""
 with calls as (
-    select distinct call_id, called_at, regexp_extract(argument, '(?s)^([^:]*):([^:]*):(.*)', ['stay', 'patient', 'note']) as part
+    select distinct call_id, called_at,
+        regexp_extract(argument, '(?s)^([^:]*):([^:]*):(.*)', ['stay', 'patient', 'note']) as part
     from service_calls where tool = 'code_case'
 ), named as (
     select call_id, called_at,
@@ -91,7 +94,8 @@ with calls as (
     from calls where hadm_id is not null and subject_id is not null and note_id <> ''
 ), resolved as (
     select named.*, input_text,
-        case when row_number() over (partition by hadm_id, subject_id, note_id order by called_at, call_id) > 1 then 'repeated'
+        case when row_number() over (partition by hadm_id, subject_id, note_id order by called_at, call_id) > 1
+            then 'repeated'
              when input_text is null then 'missing' else 'found' end as outcome
     from named left join ({STRICT_COHORT}) using (hadm_id, subject_id, note_id)
 )

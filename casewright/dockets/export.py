@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.dockets.files import EXPORT_ENDING, PDF_ENDING, PDF_ROOT, TEXT_ROOT, docket_files
@@ -77,6 +77,10 @@ def plan_exports(
 
 def export_files(plan: DataFrame) -> DataFrame:
     """``file_path`` and JSON ``content`` of the exports that the plan calls for."""
+
+    def page(text: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("page_number"), text.alias("text"))
+
     export = F.struct(
         "docket_id",
         "source_pdf_path",
@@ -84,7 +88,7 @@ def export_files(plan: DataFrame) -> DataFrame:
         "page_count",
         "content_length",
         full_text("pages").alias("full_text"),
-        F.transform("pages", lambda text, at: F.struct((at + 1).alias("page_number"), text.alias("text"))).alias("pages"),
+        F.transform("pages", page).alias("pages"),
     )
     due = plan.where("status = 'exported'")
     return due.select(F.col("output_json_path").alias("file_path"), F.to_json(export).alias("content"))

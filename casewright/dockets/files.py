@@ -1,4 +1,4 @@
-"""The files of the dockets. Filings lie under ``<pdf root>/<docket>/``, their exports under ``<text root>/<docket>/``."""
+"""The dockets' files: filings under ``<pdf root>/<docket>/``, and their exports under ``<text root>/<docket>/``."""
 
 from __future__ import annotations
 

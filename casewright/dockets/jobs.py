@@ -91,7 +91,9 @@ def bundle_dockets(
     """Write each docket's case summary, and report the exports that could not be read."""
     report = RunReport(tables, output, "bundle-dockets")
     files = tables["source_files"]
-    bundles = docket_bundles(files, budget, dockets=dockets, max_documents=max_documents, max_document_chars=max_document_chars)
+    bundles = docket_bundles(
+        files, budget, dockets=dockets, max_documents=max_documents, max_document_chars=max_document_chars
+    )
     return report.finish(
         dockets=report.add_rows("bundles", bundles, "parquet"),
         unreadable_exports=report.add_rows("unreadable_exports", unreadable_exports(files, dockets)),

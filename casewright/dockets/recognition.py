@@ -18,7 +18,9 @@ def text_layer_recogniser(files: list[dict[str, Any]]) -> list[list[str] | Excep
     A recogniser gets each file's ``file_path`` and ``content`` and gives its pages. One that calls an OCR service
     would send it the path.
     """
-    return [OSError("the file is unreadable") if file["content"] is None else file["content"].split("\f") for file in files]
+    return [
+        OSError("the file is unreadable") if file["content"] is None else file["content"].split("\f") for file in files
+    ]
 
 
 def clean_pages(pages: Column) -> Column:
@@ -34,7 +36,9 @@ def full_text(pages: str) -> Column:
 def with_recognised_pages(scans: DataFrame, recogniser: Plugin, batch_size: int = 8, attempts: int = 2) -> DataFrame:
     """Replace each file's ``content`` by its clean ``pages``, or by the ``error`` that the recogniser gave."""
     file = F.struct("file_path", "content")
-    read = with_plugin_result(scans, recogniser, file, "array<string>", batch_size=batch_size, attempts=attempts, check=list)
+    read = with_plugin_result(
+        scans, recogniser, file, "array<string>", batch_size=batch_size, attempts=attempts, check=list
+    )
     return read.withColumn("pages", clean_pages(F.col("result"))).drop("content", "result")
 
 
@@ -44,7 +48,7 @@ def recognise_all(files: DataFrame, recogniser: Plugin = text_layer_recogniser)
     read = with_recognised_pages(scans.dropDuplicates(["file_path"]), recogniser)
     return read.withColumn("content_length", F.length(full_text("pages"))).selectExpr(
         "file_path",
-        "case when error is not null then 'failed' when content_length = 0 then 'blank' else 'recognised' end as status",
+        "if(error is not null, 'failed', if(content_length = 0, 'blank', 'recognised')) as status",
         "error",
         "attempts",
         "array_size(pages) as page_count",

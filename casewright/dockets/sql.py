@@ -26,7 +26,8 @@ select source_pdf_path, docket_id, output_json_path, status,
     case when docket_id is null then 'bad_docket' when status = 'failed' then 'unreadable' end as error_type,
     case status when 'exported' then len(string_split(content, chr(12)))::int
                 when 'skipped_existing' then {integer("export", "$.page_count")} end as page_count,
-    case status when 'exported' then coalesce(length(array_to_string([line for line in lines if line <> ''], {LF})), 0)::int
+    case status when 'exported'
+        then coalesce(length(array_to_string([line for line in lines if line <> ''], {LF})), 0)::int
                 when 'skipped_existing' then {integer("export", "$.content_length")} end as content_length
 from judged
 """

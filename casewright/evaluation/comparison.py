@@ -63,7 +63,8 @@ def _measures(where: str) -> Column:
 
 def _rank_by(measures: str) -> Column:
     f1, recall, seconds = (F.round(f"{measures}.mean_{score}", 9) for score in ("f1", "recall", "seconds"))
-    return F.row_number().over(Window.partitionBy("run_id").orderBy(f1.desc(), recall.desc(), seconds, "prompt_variant"))
+    best_first = Window.partitionBy("run_id").orderBy(f1.desc(), recall.desc(), seconds, "prompt_variant")
+    return F.row_number().over(best_first)
 
 
 def variant_ranking(scored: DataFrame, screening_cases: int = SCREENING_CASES, finalists: int = FINALISTS) -> DataFrame:

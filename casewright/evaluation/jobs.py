@@ -72,7 +72,11 @@ def evaluate_coding(tables: Tables, output: str, *, experiments: Sequence[str] =
 
 
 def evaluate_sentencing(
-    tables: Tables, output: str, *, experiments: Sequence[str] = sentencing.RETRIEVAL_EXPERIMENTS, year: int | None = None
+    tables: Tables,
+    output: str,
+    *,
+    experiments: Sequence[str] = sentencing.RETRIEVAL_EXPERIMENTS,
+    year: int | None = None,
 ) -> Summary:
     """Score the retrieval baselines against the table ``sentencing_cases``, in either layout, or the strict cases."""
     traces = _traces_of(tables, experiments, sentencing.RETRIEVAL_EXPERIMENTS)
@@ -114,7 +118,7 @@ def evaluate_review_dataset(
 def compare_baselines(
     tables: Tables, output: str, *, experiments: Sequence[str] = (), skip_domains: Sequence[str] = ()
 ) -> Summary:
-    """Evaluate the named experiments, by default all six, and write a summary of each. Skipped domains need no tables."""
+    """Evaluate the named experiments, by default all six, and summarise each. Skipped domains need no tables."""
     known = [name for names in EXPERIMENTS.values() for name in names]
     wanted = _checked(experiments, known, "experiments") or known
     skipped = _checked(skip_domains, list(EXPERIMENTS), "domains")
@@ -130,7 +134,11 @@ def compare_baselines(
 
 
 def rank_prompt_variants(
-    tables: Tables, output: str, *, screening_cases: int = comparison.SCREENING_CASES, finalists: int = comparison.FINALISTS
+    tables: Tables,
+    output: str,
+    *,
+    screening_cases: int = comparison.SCREENING_CASES,
+    finalists: int = comparison.FINALISTS,
 ) -> Summary:
     """Rank the prompt variants of every sweep, and save the ranking of each of the two stages."""
     report = RunReport(tables, output, "rank-prompt-variants")

@@ -18,8 +18,19 @@ def _scored_coding(spark: SparkSession, data_dir: str, where: str = "true") -> D
 def coding_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of every recorded coding prediction. ``jobs.evaluate_coding`` writes them."""
     return _scored_coding(spark, data_dir).select(
-        *("trace_id", "experiment", "run_id", "hadm_id", "status", "true_positive_count", "precision", "recall", "f1"),
-        *("exact_match", "primary_correct", "missed_codes", "unexpected_codes"),
+        "trace_id",
+        "experiment",
+        "run_id",
+        "hadm_id",
+        "status",
+        "true_positive_count",
+        "precision",
+        "recall",
+        "f1",
+        "exact_match",
+        "primary_correct",
+        "missed_codes",
+        "unexpected_codes",
     )
 
 
@@ -36,7 +47,8 @@ def code_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_code_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each predicted code exists in the code lists, and is as specific as they allow."""
     tables = Tables(spark, data_dir)
-    return coding.code_validity(tables["agent_traces"], code_nodes(of_years(tables["source_files"], [coding.CODE_LIST_YEAR])))
+    files = of_years(tables["source_files"], [coding.CODE_LIST_YEAR])
+    return coding.code_validity(tables["agent_traces"], code_nodes(files))
 
 
 def prompt_variant_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +83,17 @@ def sentencing_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the two retrieval baselines on the strict cases. ``jobs.evaluate_sentencing`` writes them."""
     tables = Tables(spark, data_dir)
     return sentencing.scored_retrieval_runs(tables["agent_traces"], sentencing_cases.strict_cases(tables)).select(
-        *("trace_id", "experiment", "run_id", "docket_id", "case_year", "status", "expected_level", "predicted_level"),
-        *("non_empty", "evaluated", "exact_match"),
+        "trace_id",
+        "experiment",
+        "run_id",
+        "docket_id",
+        "case_year",
+        "status",
+        "expected_level",
+        "predicted_level",
+        "non_empty",
+        "evaluated",
+        "exact_match",
     )
 
 
@@ -81,7 +102,10 @@ def review_dataset_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return sentencing.scored_tool_runs(tables["agent_traces"], sentencing_cases.review_cases(tables)).select(
         *("trace_id", "run_id", "docket_id", "case_year", "year_status", case_sources.FLAG, "supported_year"),
-        *("status", "expected_level", "predicted_level", "exact_match"),
+        "status",
+        "expected_level",
+        "predicted_level",
+        "exact_match",
     )
 
 

@@ -17,7 +17,10 @@ RETRIEVAL_EXPERIMENTS = ("sentencing_rag", "sentencing_agentic")
 def level_predictions(traces: DataFrame, *experiments: str) -> DataFrame:
     """The distinct traces of the experiments with their ``status`` (ok or error) and ``predicted_level``."""
     predictions = with_answer(traces.where(F.col("experiment").isin(*experiments))).select(
-        *("trace_id", "experiment", "run_id", "prompt_variant"),
+        "trace_id",
+        "experiment",
+        "run_id",
+        "prompt_variant",
         trimmed("docket_id").alias("docket_id"),
         prediction_status().alias("status"),
         predicted_level().alias("predicted_level"),

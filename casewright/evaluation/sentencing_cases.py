@@ -55,7 +55,8 @@ def uniform_cases(table: DataFrame, lookups: DataFrame, year: int | None = None)
     Released cases get their year from the year map. Given a ``year``, cases of other or unknown years are dropped.
     """
     present = {name.lower() for name in table.columns}
-    lacks_strict, lacks_release = ([name for name in names if name not in present] for names in (STRICT_COLUMNS, RELEASE_COLUMNS))
+    lacks_strict = [name for name in STRICT_COLUMNS if name not in present]
+    lacks_release = [name for name in RELEASE_COLUMNS if name not in present]
     if lacks_strict and lacks_release:
         raise SourceError(
             f"The case table fits neither layout: as strict cases it lacks {', '.join(lacks_strict)};"
@@ -140,7 +141,7 @@ def chosen_cases(
 
 
 def evaluation_records(cases: DataFrame) -> DataFrame:
-    """``review_cases`` as what a model is given (``inputs``) and, apart from it, what it should say (``expectations``)."""
+    """``review_cases`` as what a model is given (``inputs``), kept apart from what it should say (``expectations``)."""
     return cases.select(
         "docket_id",
         F.struct("input_case_facts_text", "case_year", "edition", "prompt_context").alias("inputs"),

@@ -7,7 +7,8 @@ from casewright.traces.sql import PARSED_REPLIES, TRACES
 
 
 def _with_docket(table: str, condition: str = "true") -> str:
-    return f"(select * replace ({trim('docket_id')} as docket_id) from {table} where {filled('docket_id')} and {condition})"
+    wanted = f"{filled('docket_id')} and {condition}"
+    return f"(select * replace ({trim('docket_id')} as docket_id) from {table} where {wanted})"
 
 
 _STRICT, _ACCEPTANCE, _YEAR_MAP = (
@@ -23,7 +24,8 @@ _PREDICTIONS = f"""(
 CODING_SCORES = f"""
 with labels as (
     select hadm_id, list(code order by seq_num nulls first, code) as expected
-    from (select *, {reduce_code("icd_code")} as code from diagnoses) where icd_version = 10 and code <> '' group by hadm_id
+    from (select *, {reduce_code("icd_code")} as code from diagnoses) where icd_version = 10 and code <> ''
+    group by hadm_id
 )
 select trace_id, experiment, run_id, hadm_id, status,
     len(list_intersect(predicted_codes, expected))::int as true_positive_count,
@@ -33,12 +35,14 @@ select trace_id, experiment, run_id, hadm_id, status,
     "precision" = 1 and recall = 1 as exact_match,
     coalesce(predicted_codes[1] = expected[1], false) as primary_correct,
     list_sort(list_distinct([code for code in expected if not list_contains(predicted_codes, code)])) as missed_codes,
-    list_sort(list_distinct([code for code in predicted_codes if not list_contains(expected, code)])) as unexpected_codes
+    list_sort(list_distinct([code for code in predicted_codes if not list_contains(expected, code)]))
+        as unexpected_codes
 from {_PREDICTIONS} join labels using (hadm_id) where starts_with(experiment, 'coding_')
 """
 
 CODING_RUN_SUMMARIES = f"""
-select experiment, run_id, count(*) as row_count, count(*) filter (ok) as ok_count, count(*) filter (not ok) as error_count,
+select experiment, run_id, count(*) as row_count, count(*) filter (ok) as ok_count,
+    count(*) filter (not ok) as error_count,
     coalesce(avg("precision") filter (ok), 0) as ok_precision, coalesce(avg(recall) filter (ok), 0) as ok_recall,
     coalesce(avg(exact_match::int) filter (ok), 0) as ok_exact_rate,
     coalesce(avg(primary_correct::int) filter (ok), 0) as ok_primary_accuracy,
@@ -66,11 +70,13 @@ def _variant_measures(rows: str) -> str:
     return f"""count(*) filter ({rows}) as case_count,
         coalesce(avg(f1) filter (({rows}) and status = 'ok'), 0) as mean_f1,
         coalesce(avg(recall) filter (({rows}) and status = 'ok'), 0) as mean_recall,
-        coalesce(avg(coalesce(execution_duration_ms, 0) / 1000) filter (({rows}) and status = 'ok'), 0) as mean_seconds"""
+        coalesce(avg(coalesce(execution_duration_ms, 0) / 1000) filter (({rows}) and status = 'ok'), 0)
+            as mean_seconds"""
 
 
 _VARIANT_RANK = """row_number() over (
-    partition by run_id order by round(mean_f1, 9) desc, round(mean_recall, 9) desc, round(mean_seconds, 9), prompt_variant
+    partition by run_id order by round(mean_f1, 9) desc, round(mean_recall, 9) desc, round(mean_seconds, 9),
+    prompt_variant
 )::int"""
 
 VARIANT_RANKING = f"""
@@ -82,7 +88,8 @@ with swept as (
     select run_id, prompt_variant, {_VARIANT_RANK} as stage1_rank
     from (select run_id, prompt_variant, {_variant_measures("screens")} from swept group by all)
 ), measured as (
-    select run_id, prompt_variant, stage1_rank, stage1_rank <= 2 as finalist, {_variant_measures("screens or stage1_rank <= 2")}
+    select run_id, prompt_variant, stage1_rank, stage1_rank <= 2 as finalist,
+        {_variant_measures("screens or stage1_rank <= 2")}
     from swept join screened using (run_id, prompt_variant) group by all
 )
 select *, {_VARIANT_RANK} as final_rank from measured
@@ -90,9 +97,11 @@ select *, {_VARIANT_RANK} as final_rank from measured
 
 SENTENCING_CASES = f"""
 with years as (
-    select * from {_YEAR_MAP} qualify row_number() over (partition by docket_id order by case_year desc, lookup_status desc) = 1
+    select * from {_YEAR_MAP} qualify row_number() over (partition by docket_id
+        order by case_year desc, lookup_status desc) = 1
 ), cases as (
-    select 'strict' as shape, docket_id, case_year, null as year_status, case_facts_summary as facts, offense_level_total as level
+    select 'strict' as shape, docket_id, case_year, null as year_status, case_facts_summary as facts,
+        offense_level_total as level
     from {_STRICT} where facts is not null and level is not null
     qualify row_number() over (partition by docket_id, case_year order by government_sm_doc_id, facts, level) = 1
     union all
@@ -106,14 +115,16 @@ from cases
 
 CASE_SOURCE = rf"""
 with classified as (
-    select docket_id, case_year, acceptance_of_responsibility as flag, lookup_status as classification_status from {_ACCEPTANCE}
+    select docket_id, case_year, acceptance_of_responsibility as flag, lookup_status as classification_status
+    from {_ACCEPTANCE}
     qualify row_number() over (partition by docket_id, case_year order by flag desc, lookup_status) = 1
 ), cases as (
     select *, coalesce({json_of("charges_or_offense_json", "ARRAY")} ->> '$[*]',
         string_split_regex(charges_or_offense_json, '[\n,;|]'), []) as pieces
     from {_STRICT}
 )
-select docket_id, case_year, government_sm_doc_id, coalesce(flag, acceptance_of_responsibility) as acceptance_of_responsibility,
+select docket_id, case_year, government_sm_doc_id,
+    coalesce(flag, acceptance_of_responsibility) as acceptance_of_responsibility,
     classification_status, [{trim("piece")} for piece in pieces if {filled("piece")}] as charges
 from cases left join classified using (docket_id, case_year)
 """
@@ -136,13 +147,16 @@ with sourced as (
 ), voted as (
     select dated.*, list(distinct flag) filter (flag is not null and voted_year = case_year) as of_year,
         list(distinct flag) filter (flag is not null) as of_docket
-    from dated left join (select docket_id, case_year as voted_year, acceptance_of_responsibility as flag from {_ACCEPTANCE})
+    from dated left join (select docket_id, case_year as voted_year, acceptance_of_responsibility as flag
+        from {_ACCEPTANCE})
     using (docket_id) group by all
 )
 select docket_id, year_status, case_year, government_sm_doc_id,
     case when own_flag is not null then 'case_source'
-         when len(of_year) = 1 then 'acceptance_table_exact_year' when len(of_year) = 2 then 'acceptance_table_exact_year_conflict'
-         when len(of_docket) = 1 then 'acceptance_table_unique_docket' when len(of_docket) = 2 then 'acceptance_table_conflict'
+         when len(of_year) = 1 then 'acceptance_table_exact_year'
+         when len(of_year) = 2 then 'acceptance_table_exact_year_conflict'
+         when len(of_docket) = 1 then 'acceptance_table_unique_docket'
+         when len(of_docket) = 2 then 'acceptance_table_conflict'
          else 'missing' end as acceptance_status,
     case acceptance_status when 'case_source' then own_flag when 'acceptance_table_exact_year' then of_year[1]
          when 'acceptance_table_unique_docket' then of_docket[1] end as acceptance_of_responsibility
@@ -152,7 +166,8 @@ from voted
 REVIEW_CASES = f"""
 select docket_id, input_case_facts_text, ground_truth_offense_level::varchar as expected_level, case_year, year_status,
     acceptance_of_responsibility,
-    coalesce(case_year in (select source_year from ({MANUAL_EDITIONS}) where has_sentencing_export), false) as supported_year,
+    coalesce(case_year in (select source_year from ({MANUAL_EDITIONS}) where has_sentencing_export), false)
+        as supported_year,
     coalesce('{{"acceptance_of_responsibility":' || acceptance_of_responsibility || '}}', '') as prompt_context
 from {_with_docket("review_dataset", "review_version = 4")} join ({RESOLVED_YEARS}) using (docket_id)
 where input_case_facts_text is not null and ground_truth_offense_level is not null qualify {IS_PREFERRED_ROW}
@@ -160,7 +175,8 @@ where input_case_facts_text is not null and ground_truth_offense_level is not nu
 
 RETRIEVAL_LEVEL_SCORES = f"""
 with cases as (
-    select * from ({SENTENCING_CASES}) where shape = 'strict' qualify position = min(position) over (partition by docket_id)
+    select * from ({SENTENCING_CASES}) where shape = 'strict'
+    qualify position = min(position) over (partition by docket_id)
 )
 select trace_id, experiment, run_id, docket_id, case_year, status, expected_level, predicted_level,
     predicted_level is not null as non_empty, expected_level <> '' as evaluated,
@@ -191,7 +207,8 @@ with scores as (
     union all by name select trace_id, status, exact_match from ({RETRIEVAL_LEVEL_SCORES})
     union all by name select trace_id, status, exact_match from ({TOOL_LEVEL_SCORES})
 )
-select experiment, count(distinct run_id) as run_count, count(*) as row_count, count(*) filter (status = 'error') as error_count,
+select experiment, count(distinct run_id) as run_count, count(*) as row_count,
+    count(*) filter (status = 'error') as error_count,
     avg(exact_match::int) as exact_match_rate, avg("precision") as mean_precision, avg(recall) as mean_recall,
     avg(primary_correct::int) as primary_accuracy
 from scores join {TRACES} using (trace_id) where prompt_variant is null group by experiment

@@ -24,9 +24,13 @@ def listed_hits(answered: DataFrame, hits: Column, is_valid: Column | None = Non
     Given ``is_valid``, rows also have a ``status``: ``ok``, ``empty`` or ``invalid``.
     """
     valid = F.lit(True) if is_valid is None else is_valid
-    rows = answered.select("call_id", valid.alias("valid"), F.posexplode_outer(F.when(valid, hits)).alias("index", "entry"))
+    rows = answered.select(
+        "call_id", valid.alias("valid"), F.posexplode_outer(F.when(valid, hits)).alias("index", "entry")
+    )
     status = F.when(F.col("index").isNotNull(), "ok").when(F.col("valid"), "empty").otherwise("invalid")
-    listed = rows.select("call_id", F.coalesce(F.col("index") + 1, F.lit(0)).alias("hit"), status.alias("status"), "entry.*")
+    listed = rows.select(
+        "call_id", F.coalesce(F.col("index") + 1, F.lit(0)).alias("hit"), status.alias("status"), "entry.*"
+    )
     return listed.drop("status") if is_valid is None else listed
 
 

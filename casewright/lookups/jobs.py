@@ -18,5 +18,7 @@ def answer_lookups(tables: Tables, output: str, *, tools: Sequence[str] = tuple(
     report = RunReport(tables, output, "answer-lookups")
     catalogues = Catalogues(tables["source_files"], reuse=True, saved=tables)
     calls = tables["service_calls"]
-    rows = {tool: report.add_rows(tool, answer(tool, logged_calls(calls, tool), catalogues), "parquet") for tool in tools}
+    rows = {
+        tool: report.add_rows(tool, answer(tool, logged_calls(calls, tool), catalogues), "parquet") for tool in tools
+    }
     return report.finish(answer_rows=rows)

@@ -31,7 +31,7 @@ def statute_routes(statute_sections: DataFrame, statute_index: DataFrame, senten
 
     The ``status`` is ``linked``, or tells where the way ends: ``no_entry`` in the index or ``no_section`` to open.
     """
-    cited = statute_sections.dropna(subset="citation").select("edition", "position", F.col("citation").alias("argument"))
+    cited = statute_sections.dropna(subset="citation").selectExpr("edition", "position", "citation as argument")
     guideline, heading = F.col("guideline"), F.col("section.section_heading")
     routes = statute_matches(pinned(cited), statute_index).withColumn(
         "guideline", F.explode_outer(F.array_distinct(F.flatten("entries.guideline_sections")))

@@ -96,7 +96,8 @@ def cite(calls: DataFrame, sentencing_sections: DataFrame) -> DataFrame:
     opened = with_computed_once(with_opened_section(questions, sentencing_sections, whole), found_at=first_found)
     found_at = F.col("found_at")
     start = F.greatest(found_at - CONTEXT_BEFORE, F.lit(1))
-    context = F.coalesce(trimmed(F.substr(text, start, found_at + CONTEXT_AFTER - start)), text.substr(1, CONTEXT_AFTER))
+    excerpt = trimmed(F.substr(text, start, found_at + CONTEXT_AFTER - start))
+    context = F.coalesce(excerpt, text.substr(1, CONTEXT_AFTER))
     return opened.select(
         "call_id",
         F.when(requested.isNull(), "unsupported_query").otherwise(open_status(text)).alias("status"),

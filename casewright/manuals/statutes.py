@@ -38,6 +38,7 @@ def statute_outline(files: DataFrame) -> DataFrame:
     cleaned = with_computed_once(decoded, heading=tidied(F.col("plain")[0]), text=tidied(F.col("plain")[1]))
     preceding = so_far("edition", "place")
     stated_title = F.last(F.when(F.col("class") == _TITLE_CLASS, F.col("heading")), ignorenulls=True).over(preceding)
+    default_title = joined("Title 18 United States Code (", edition_year(), ")")
     citation = joined("18 U.S.C. § ", trimmed_or_null(F.regexp_extract("heading", r"§([^.\]]*)", 1)))
     return (
         cleaned.select(
@@ -46,7 +47,7 @@ def statute_outline(files: DataFrame) -> DataFrame:
             "place",
             (level == SECTION).alias("is_section"),
             ((level == CHAPTER) | (F.col("text") != "")).alias("is_listed"),
-            F.coalesce(stated_title, joined("Title 18 United States Code (", edition_year(), ")")).alias("document_title"),
+            F.coalesce(stated_title, default_title).alias("document_title"),
             in_force("heading", PART, preceding).alias("part_heading"),
             in_force("heading", CHAPTER, preceding).alias("chapter_heading"),
             F.col("heading").alias("section_heading"),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from casewright.operators.frames import stacked
 from casewright.operators.keyed import lookup
 
+MERGE_ACTIONS = ("inserted", "updated", "kept")
+
 
 def update_rows(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], only_if_null: Sequence[str] = ()

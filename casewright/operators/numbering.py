@@ -51,7 +51,9 @@ def numbered(
     )
 
 
-def first_numbered(frame: DataFrame, order: Sequence[ColumnOrName], limit: int, position: str = "position") -> DataFrame:
+def first_numbered(
+    frame: DataFrame, order: Sequence[ColumnOrName], limit: int, position: str = "position"
+) -> DataFrame:
     """The first ``limit`` rows of the whole frame in the given order, numbered from 1.
 
     Up to ``SMALL_LIMIT`` rows, every task keeps its own best and one task merges them. Larger limits are met by

@@ -59,7 +59,9 @@ def violations(latest: DataFrame) -> DataFrame:
     }
 
     def offenders(name: str) -> Column:
-        return F.size(F.filter(labelled[name], lambda one: ~or_empty(text_at(one, f"$.{name}")).isin(*ALLOWED_LABELS[name])))
+        return F.size(
+            F.filter(labelled[name], lambda one: ~or_empty(text_at(one, f"$.{name}")).isin(*ALLOWED_LABELS[name]))
+        )
 
     counts = {name: offenders(name) for name in labelled}
     counts["final_total_offense_level"] = (~type_at("artifact", LEVEL).isin("BIGINT", "VOID")).cast("int")
@@ -84,7 +86,10 @@ def calculation_steps(latest: DataFrame) -> DataFrame:
     artifact = Window.partitionBy(*_IDENTITY)
     level = F.expr("sum(if(included, coalesce(proposed_adjustment, 0), 0))")
     return steps.withColumns(
-        {"running_level": level.over(artifact.orderBy("step_number")), "adds_up": level.over(artifact) == F.col("stated")}
+        {
+            "running_level": level.over(artifact.orderBy("step_number")),
+            "adds_up": level.over(artifact) == F.col("stated"),
+        }
     ).drop("stated")
 
 

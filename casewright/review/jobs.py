@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.times import now_text
+from casewright.operators.merge import MERGE_ACTIONS
 from casewright.plans.concurrency import for_each
 from casewright.plans.lineage import pinned
 from casewright.review import generation, leases, queue, release, released_files
@@ -58,12 +59,21 @@ def generate_artifacts(
     overwrite: bool = False,
     run_at: str | None = None,
 ) -> Summary:
-    """Store an artifact, and its dataset row if eligible, for every docket that lacks one and has both stages' answers."""
-    choice = {"review_version": checked_version(review_version), "dockets": dockets, "limit": limit, "overwrite": overwrite}
+    """Store an artifact, and its dataset row if eligible, for each docket that has none but both stages' answers."""
+    checked_version(review_version)
     report = RunReport(tables, output, "generate-artifacts")
     for_each(tables.spark, REVIEW_TABLES, lambda name: migrate_table(tables, name))
-    inputs = (tables["source_files"], tables["agent_traces"], tables[ARTIFACTS])
-    results = pinned(generation.generate(*inputs, guideline_year=guideline_year, **choice))
+    planned = generation.generate(
+        tables["source_files"],
+        tables["agent_traces"],
+        tables[ARTIFACTS],
+        review_version=review_version,
+        guideline_year=guideline_year,
+        dockets=dockets,
+        limit=limit,
+        overwrite=overwrite,
+    )
+    results = pinned(planned)
     outcomes = counts_by(results, "outcome", generation.OUTCOMES)
     if outcomes["generated"]:
         _store_artifacts(tables, results.where("outcome = 'generated'"), report.run_id, run_at or now_text())
@@ -79,7 +89,9 @@ def refresh_case_facts(
 ) -> Summary:
     """Give a version's artifacts the case facts of newer second-stage answers; dockets without one stay as stored."""
     report = RunReport(tables, output, "refresh-case-facts")
-    results = pinned(generation.refresh_facts(tables[ARTIFACTS], tables["agent_traces"], checked_version(review_version)))
+    results = pinned(
+        generation.refresh_facts(tables[ARTIFACTS], tables["agent_traces"], checked_version(review_version))
+    )
     _store_artifacts(tables, results.where("outcome = 'refreshed'"), report.run_id, run_at or now_text())
     return report.finish(**counts_by(results, "outcome", generation.REFRESH_OUTCOMES))
 
@@ -89,13 +101,18 @@ def upsert_dataset(tables: Tables, output: str, *, run_at: str | None = None) ->
     cases = screened(latest_artifacts(tables[ARTIFACTS]))
     merged = pinned(merge_cases(tables.or_empty(DATASET), cases, run_at or now_text()))
     tables.stored(DATASET).commit(merged.drop("action"))
-    return RunReport(tables, output, "upsert-dataset").finish(**counts_by(merged, "action", ("inserted", "updated", "kept")))
+    return RunReport(tables, output, "upsert-dataset").finish(**counts_by(merged, "action", MERGE_ACTIONS))
 
 
 def sync_decisions(
-    tables: Tables, output: str, *, review_version: int = CURRENT_VERSION, dry_run: bool = False, run_at: str | None = None
+    tables: Tables,
+    output: str,
+    *,
+    review_version: int = CURRENT_VERSION,
+    dry_run: bool = False,
+    run_at: str | None = None,
 ) -> Summary:
-    """Set the dataset's approval columns from a version's completed decisions. A dry run counts them and writes nothing."""
+    """Set the dataset's approval columns from a version's completed decisions. A dry run only counts them."""
     verdicts = completed_verdicts(tables[DECISIONS], review_version, run_at or now_text())
     facts = {"review_version": review_version, "decisions_replayed": verdicts.count(), "dry_run": dry_run}
     if dry_run:
@@ -104,7 +121,9 @@ def sync_decisions(
     return RunReport(tables, output, "sync-decisions").finish(**facts)
 
 
-def copy_approvals(tables: Tables, output: str, *, from_version: int, to_version: int, run_at: str | None = None) -> Summary:
+def copy_approvals(
+    tables: Tables, output: str, *, from_version: int, to_version: int, run_at: str | None = None
+) -> Summary:
     """Carry one version's approvals over to another, in the decisions and in the dataset."""
     copies = pinned(copied_approvals(tables[DECISIONS], tables[DATASET], from_version, to_version))
     _store_verdicts(tables, copies.withColumn("decided_at", F.lit(run_at or now_text())))
@@ -174,11 +193,13 @@ def publish_release(
         "coalesce(sum(duplicate_rows), 0) as duplicate_rows",
     ).first()
     missing = audit.where("status != 'released'").select("docket_id").orderBy("docket_id")
-    return report.finish(target=target, dry_run=dry_run, **totals.asDict(), missing=report.add_rows("missing_dockets", missing))
+    return report.finish(
+        target=target, dry_run=dry_run, **totals.asDict(), missing=report.add_rows("missing_dockets", missing)
+    )
 
 
 def load_releases(tables: Tables, output: str) -> Summary:
-    """Read the published release files into views and Parquet copies of them, and report batches that cannot be used."""
+    """Read the published release files into views and Parquet copies of them, and report unusable batches."""
     report, files = RunReport(tables, output, "load-releases"), tables["source_files"]
     views = released_files.register_release_views(files)
     return report.finish(

@@ -66,8 +66,12 @@ def review_dataset_upsert(spark: SparkSession, data_dir: str, run_at: str = AS_O
     return merged.select(
         "docket_id",
         version().alias("review_version"),
-        *("action", "generated_at_utc", "updated_at_utc"),
-        *("input_case_facts_text", "input_case_fact_count", "ground_truth_offense_level"),
+        "action",
+        "generated_at_utc",
+        "updated_at_utc",
+        "input_case_facts_text",
+        "input_case_fact_count",
+        "ground_truth_offense_level",
         *_APPROVAL,
     )
 
@@ -81,14 +85,21 @@ def review_decisions_sync(spark: SparkSession, data_dir: str, run_at: str = AS_O
 
 
 def review_approvals_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version's decisions after copying the previous one's approvals. ``jobs.copy_approvals`` stores them."""
+    """The current decisions after copying the previous version's approvals. ``jobs.copy_approvals`` stores them."""
     tables = Tables(spark, data_dir)
     decisions = tables[DECISIONS]
     copies = copied_approvals(decisions, tables[DATASET], CURRENT_VERSION - 1, CURRENT_VERSION)
     current = decisions.where(version() == CURRENT_VERSION)
     return upserted(current.withColumn("copied", F.lit(False)), copies.withColumn("copied", F.lit(True))).select(
-        *("docket_id", "copied", "reviewer_name", "claim_status", "claim_token", "review_decision"),
-        *("updated_at_utc", "review_notes", "verification_json"),
+        "docket_id",
+        "copied",
+        "reviewer_name",
+        "claim_status",
+        "claim_token",
+        "review_decision",
+        "updated_at_utc",
+        "review_notes",
+        "verification_json",
     )
 
 

@@ -47,9 +47,12 @@ def assign_claims(calls: DataFrame, queue: DataFrame, now: str, lease_minutes: i
     A token with a live claim keeps it. The other tokens are numbered in the order of their first calls, the free
     dockets in a shuffled order, and equal numbers are matched; so no docket can go to two reviewers.
     """
-    callers = calls.where(is_identified()).withColumns({name: trimmed(name) for name in ("claim_token", "reviewer_name")})
+    callers = calls.where(is_identified()).withColumns(
+        {name: trimmed(name) for name in ("claim_token", "reviewer_name")}
+    )
     tokens = first_per_key(callers, ["claim_token"], ["called_at", "call_id"])
-    is_live = iso_timestamp("claimed_at_utc") >= iso_timestamp(F.lit(now)) - F.expr(f"interval {lease_minutes:d} minutes")
+    oldest_live_claim = iso_timestamp(F.lit(now)) - F.expr(f"interval {lease_minutes:d} minutes")
+    is_live = iso_timestamp("claimed_at_utc") >= oldest_live_claim
     is_held = F.coalesce(F.expr("claim_status = 'claimed' and reviewer_name != ''") & is_live, F.lit(False))
     held = queue.where(is_held).groupBy("claim_token").agg(F.min("docket_id").alias("docket_id"))
     free = queue.where(~is_held & ~F.col("claim_status").eqNullSafe("completed")).select("docket_id").distinct()
@@ -59,7 +62,10 @@ def assign_claims(calls: DataFrame, queue: DataFrame, now: str, lease_minutes: i
         .selectExpr(
             "if(docket_id is null, 'waiting', 'kept') as line",
             "unix_micros(called_at) as turn",
-            *("call_id", "claim_token", "reviewer_name", "docket_id"),
+            "call_id",
+            "claim_token",
+            "reviewer_name",
+            "docket_id",
         ),
         free.selectExpr("'free' as line", "xxhash64(docket_id) as turn", "docket_id"),
     ]

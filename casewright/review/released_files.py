@@ -32,7 +32,8 @@ def _json_records(text: Column) -> Column:
 
     def as_records(objects: Column) -> Column:
         def under(header: Column) -> Column:
-            return F.concat(F.array(header), F.transform(objects, lambda one: F.transform(header, lambda key: one[key])))
+            records = F.transform(objects, lambda one: F.transform(header, lambda key: one[key]))
+            return F.concat(F.array(header), records)
 
         return let(F.array_distinct(F.flatten(F.transform(objects, lambda one: F.map_keys(one)))), under)
 
@@ -67,7 +68,9 @@ def _place(names: tuple[str, ...]) -> Column:
 def _fields(files: DataFrame, role: str, **more_columns: tuple[str, ...]) -> DataFrame:
     """The records of a role's files with one text column per known field, and ``<field>_place`` beside it."""
     columns = COLUMN_NAMES[role] | more_columns
-    places = with_computed_once(_batch_files(files, role), **{f"{name}_place": _place(columns[name]) for name in columns})
+    places = with_computed_once(
+        _batch_files(files, role), **{f"{name}_place": _place(columns[name]) for name in columns}
+    )
     records = places.withColumn("record", F.explode("records"))
     return records.withColumns({name: F.try_element_at("record", f"{name}_place") for name in columns})
 
@@ -78,7 +81,9 @@ def _integer(name: str, integer_type: str) -> Column:
 
 def released_cases(files: DataFrame) -> DataFrame:
     """``input`` and ``output`` of each batch and docket."""
-    rows = _fields(files, "release").select("batch", _integer("docket_id", "bigint"), "input", _integer("output", "int"))
+    rows = _fields(files, "release").select(
+        "batch", _integer("docket_id", "bigint"), "input", _integer("output", "int")
+    )
     return first_per_key(rows.dropna(), ["batch", "docket_id"], ["output", "input"])
 
 
@@ -111,11 +116,13 @@ def review_view(cases: DataFrame, years: DataFrame) -> DataFrame:
 
 def batch_faults(files: DataFrame) -> DataFrame:
     """What keeps a batch out of the view: its ``file`` (release or year_map) and the ``fault`` with it."""
-    batches = files.where("file_path like 'releases/%/%'").selectExpr("split_part(file_path, '/', 2) as batch").distinct()
+    batches = (
+        files.where("file_path like 'releases/%/%'").selectExpr("split_part(file_path, '/', 2) as batch").distinct()
+    )
 
     def faults(role: str) -> DataFrame:
         absent = [F.when(_place(names).isNull(), f"no_column_{name}") for name, names in COLUMN_NAMES[role].items()]
-        found = F.when(F.col("header").isNull(), F.lit(["no_readable_file"])).otherwise(F.array_compact(F.array(*absent)))
+        found = F.nvl2("header", F.array_compact(F.array(*absent)), F.lit(["no_readable_file"]))
         checked = batches.join(_batch_files(files, role), "batch", "left")
         return checked.select("batch", F.lit(role).alias("file"), F.explode(found).alias("fault"))
 

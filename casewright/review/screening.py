@@ -40,7 +40,7 @@ def _with_clean_facts(artifacts: DataFrame) -> DataFrame:
         return (lowered != "") & ~lowered.rlike(revealing) & (F.array_position("lowered", lowered) == index + 1)
 
     stated = F.transform(list_at("artifact", FACTS), lambda fact: collapsed(text_at(fact, "$.fact")))
-    listed = artifacts.withColumn("stated", stated).withColumn("lowered", F.expr("transform(stated, fact -> lower(fact))"))
+    listed = artifacts.withColumn("stated", stated).selectExpr("*", "transform(stated, one -> lower(one)) as lowered")
     return with_computed_once(listed, facts=F.filter("stated", is_clean)).drop("stated", "lowered")
 
 
@@ -59,7 +59,11 @@ def screened(artifacts: DataFrame) -> DataFrame:
         .when(F.size("facts") == 0, "no_facts")
         .otherwise("eligible")
     )
-    case = {"offense_level": level, "fact_count": F.size("facts"), "facts_text": joined("- ", F.array_join("facts", "\n- "))}
+    case = {
+        "offense_level": level,
+        "fact_count": F.size("facts"),
+        "facts_text": joined("- ", F.array_join("facts", "\n- ")),
+    }
     return with_computed_once(_with_clean_facts(artifacts), verdict=verdict).withColumns(
         {name: F.when(F.col("verdict") == "eligible", value) for name, value in case.items()}
     )

@@ -10,7 +10,8 @@ _APPROVED_DOCKETS = f"""(
 _USABLE = f"{filled('input_case_facts_text')} and ground_truth_offense_level is not null"
 
 IS_PREFERRED_ROW = """row_number() over (
-    partition by docket_id order by review_version desc, reviewed_at_utc desc, updated_at_utc desc, generated_at_utc desc,
+    partition by docket_id order by review_version desc, reviewed_at_utc desc, updated_at_utc desc,
+    generated_at_utc desc,
         source_run_id desc, input_case_facts_text desc, ground_truth_offense_level desc
 ) = 1"""
 
@@ -29,7 +30,8 @@ SYNCED_DECISIONS = f"""
 with verdicts as (
     select docket_id, {trim("review_decision")} as verdict, '2025-03-01T00:00:00+00:00' as run_at,
         {trim("coalesce(nullif(reviewer_name, ''), 'anonymous_reviewer')")} as reviewer
-    from review_decisions where review_version = 4 and {_COMPLETED} and {filled("review_decision")} and {filled("docket_id")}
+    from review_decisions where review_version = 4 and {_COMPLETED} and {filled("review_decision")}
+        and {filled("docket_id")}
 )
 select docket_id, verdict is not null as synced, coalesce(lower(verdict) = 'approved', approved) as approved,
     coalesce(verdict, review_decision) as review_decision, coalesce(reviewer, approved_by) as approved_by,

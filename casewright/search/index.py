@@ -65,7 +65,9 @@ def balanced_selection(
 ) -> DataFrame:
     """Each index's first chunks for a trial: capped per source (``source_rank``), then overall (``position``)."""
     if per_source is not None:
-        chunks = top_per_key(chunks, ["index_name", "source_type"], ["source_path", "chunk_id"], per_source, "source_rank")
+        chunks = top_per_key(
+            chunks, ["index_name", "source_type"], ["source_path", "chunk_id"], per_source, "source_rank"
+        )
     if per_index is not None:
         chunks = top_per_key(chunks, ["index_name"], upload_order(), per_index, "position")
     return chunks

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casewright.functions.chunks import MAX_CHUNK_CHARS
 from casewright.manuals.editions import of_years
+from casewright.operators.merge import MERGE_ACTIONS
 from casewright.operators.plugins import Plugin
 from casewright.plans.lineage import pinned
 from casewright.search.embedding import EMBEDDING_BATCH_SIZE, HashingEmbedder, with_embedding
@@ -30,7 +31,7 @@ def _upload(tables: Tables, report: RunReport, stored: DataFrame, embedded: Data
     merged = merge_embedded(stored, embedded)
     tables.stored("search_chunks").commit(merged.drop("action"))
     failed = embedded.dropna(subset="embedding_error").select("chunk_id", "embedding_error")
-    return {**counts_by(merged, "action", ("inserted", "updated", "kept")), "failed": report.add_rows("failed", failed)}
+    return {**counts_by(merged, "action", MERGE_ACTIONS), "failed": report.add_rows("failed", failed)}
 
 
 def build_index(

@@ -6,7 +6,8 @@ _SOURCES = "['guidelines', 'tabular', 'index', 'ussg', 'usc_title18']"
 
 BALANCED_SELECTION = f"""
 with per_source as (
-    select *, row_number() over (partition by index_name, source_type order by source_path, chunk_id)::int as source_rank
+    select *, row_number() over (partition by index_name, source_type order by source_path, chunk_id)::int
+        as source_rank
     from search_chunks qualify source_rank <= 50
 )
 select chunk_id, index_name, source_type, source_rank, row_number() over (
@@ -22,7 +23,8 @@ with grouped as (
     union all select index_name, text, 'year', source_year::varchar from search_chunks where source_year is not null
 )
 select index_name, level, group_value, count(*) as chunk_count,
-    sum(greatest(ceil(length(text) / 4), 1))::bigint as estimated_tokens, estimated_tokens * 0.13e0 / 1e6 as estimated_cost
+    sum(greatest(ceil(length(text) / 4), 1))::bigint as estimated_tokens,
+    estimated_tokens * 0.13e0 / 1e6 as estimated_cost
 from grouped group by index_name, level, group_value
 """
 
@@ -30,11 +32,13 @@ _REQUESTS = f"""(
     select call_id, index_name, argument, query_vector, source_year as wanted_year,
         nullif({label("source_type")}, '') as wanted_type, greatest(least(coalesce(max_rows, 8), 8), 1) as k,
         case when not {filled("argument")} then 'blank_query'
-             when wanted_type is not null and not list_contains({_SOURCES}, wanted_type) then 'unknown_source_type' end as fault
+             when wanted_type is not null and not list_contains({_SOURCES}, wanted_type) then 'unknown_source_type' end
+                 as fault
     from service_calls where tool = 'search' qualify row_number() over (partition by call_id) = 1
 )"""
 
-_PASSES = "fault is null and (wanted_type is null or wanted_type = source_type) and (wanted_year is null or wanted_year = source_year)"
+_PASSES = """fault is null and (wanted_type is null or wanted_type = source_type)
+    and (wanted_year is null or wanted_year = source_year)"""
 _RANK = "row_number() over (partition by call_id order by round(score, 9) desc, chunk_id)::int as rank"
 
 
@@ -65,7 +69,8 @@ with chunks as (
 ), scored as (
     select call_id, k, chunk_id,
         sum(ln(1 + (size - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * relative_length))) as score
-    from (select *, unnest(list_distinct({_terms("argument")})) as term from {_REQUESTS}) join postings using (index_name, term)
+    from (select *, unnest(list_distinct({_terms("argument")})) as term from {_REQUESTS})
+    join postings using (index_name, term)
     where {_PASSES} group by all
 )
 select call_id, {_RANK}, chunk_id, score from scored qualify rank <= k
@@ -75,7 +80,8 @@ VECTOR_HITS = f"""
 with scored as (
     select call_id, k, chunk_id, {_dot("query_vector", "content_vector")} / sqrt(asked * offered) as score
     from (select *, {_dot("query_vector", "query_vector")} as asked from {_REQUESTS} where {_usable("query_vector")})
-    join (select *, {_dot("content_vector", "content_vector")} as offered from search_chunks where {_usable("content_vector")})
+    join (select *, {_dot("content_vector", "content_vector")} as offered from search_chunks
+        where {_usable("content_vector")})
     using (index_name)
     where {_PASSES}
 )
@@ -97,7 +103,8 @@ RETRIEVAL_CONTEXTS = f"""
 with blocks as (
     select call_id, rank, concat('[', rank, '] ', concat_ws(' | ',
         'source=' || nullif(source_type, ''), 'year=' || source_year, printf('score=%.6f', score),
-        'document=' || nullif(document_title, ''), 'chunk=' || nullif(chunk_title, ''), 'citation=' || nullif(citation, ''),
+        'document=' || nullif(document_title, ''), 'chunk=' || nullif(chunk_title, ''),
+        'citation=' || nullif(citation, ''),
         'path=' || nullif(semantic_path, ''), 'code=' || nullif(code, '')), {LF}, text) as block
     from (select call_id, rank, chunk_id, score from ({HYBRID_HITS})) join search_chunks using (chunk_id)
 )

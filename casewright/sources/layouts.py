@@ -45,7 +45,9 @@ class Layout:
             return frame
         require_columns(frame, self.required, source)
         present = {name.lower(): F.col(f"`{name.replace('`', '``')}`") for name in frame.columns}
-        columns = [present.pop(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in declared]
+        columns = [
+            present.pop(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in declared
+        ]
         return frame.select(*columns, *present.values())
 
 

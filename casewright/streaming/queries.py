@@ -24,8 +24,13 @@ def stream_docket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_artifact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each docket's newest complete artifact."""
     return traces.live_artifacts(_with_new_store(spark, data_dir)).select(
-        *("docket_id", "stage1_trace_id", "stage2_trace_id", "updated_at"),
-        *("docket_support_status", "final_total_offense_level", "case_facts_count"),
+        "docket_id",
+        "stage1_trace_id",
+        "stage2_trace_id",
+        "updated_at",
+        "docket_support_status",
+        "final_total_offense_level",
+        "case_facts_count",
     )
 
 

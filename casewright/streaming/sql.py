@@ -38,7 +38,8 @@ where analysis.experiment = 'review_stage1' and facts.experiment = 'review_stage
 
 RUN_THROUGHPUT = f"""
 select time_bucket(interval 15 minutes, {_utc("request_time")}) - to_minutes(15 * earlier) as window_start, experiment,
-    count(*) as trace_count, count(*) filter (state = 'OK') as ok_count, count(*) filter (state <> 'OK') as failed_count,
+    count(*) as trace_count, count(*) filter (state = 'OK') as ok_count,
+    count(*) filter (state <> 'OK') as failed_count,
     count(*) / 60 as traces_per_minute, avg(execution_duration_ms) / 1000 as mean_seconds
 from {TRACES}, unnest([0, 1, 2, 3]) as slides(earlier) group by all
 """
@@ -49,7 +50,8 @@ with calls as (
         nullif({trim("docket_id")}, '') as docket_id
     from service_calls where tool in ('claim', 'claim_next', 'release', 'submit') and {filled("reviewer_name")}
 ), gaps as (
-    select *, moment - lag(moment) over (partition by reviewer_name order by moment) > interval 45 minutes as opens from calls
+    select *, moment - lag(moment) over (partition by reviewer_name order by moment) > interval 45 minutes as opens
+    from calls
 ), sessions as (
     select *, count(*) filter (opens) over (partition by reviewer_name order by moment) as session from gaps
 )

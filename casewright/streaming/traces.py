@@ -47,7 +47,9 @@ def run_throughput(tables: Tables, pace: Pace = Pace()) -> DataFrame:
         )
         .selectExpr(
             "window.start as window_start",
-            *("experiment", "trace_count", "ok_count"),
+            "experiment",
+            "trace_count",
+            "ok_count",
             "trace_count - ok_count as failed_count",
             f"trace_count / {WINDOW_MINUTES} as traces_per_minute",
             "mean_seconds",

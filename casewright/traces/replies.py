@@ -48,7 +48,9 @@ def predicted_codes() -> Column:
     path = "$.predicted_icd_codes"
     written = string_at("answer", path)
     listed = F.try_variant_get("answer", path, "array<string>")
-    return reduced_codes(F.coalesce(listed, json_list(written, "string"), F.split(written, r"[,;|\r\n]"), empty_array()))
+    return reduced_codes(
+        F.coalesce(listed, json_list(written, "string"), F.split(written, r"[,;|\r\n]"), empty_array())
+    )
 
 
 def predicted_level() -> Column:

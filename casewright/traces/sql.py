@@ -30,7 +30,8 @@ from raw
 
 _LISTED_SPANS = f"""(
     select trace_id, experiment, execution_duration_ms, listed_at, span,
-        row_number() over (partition by trace_id order by span.start_time_unix_nano nulls first, listed_at)::int as span_order,
+        row_number() over (partition by trace_id order by span.start_time_unix_nano nulls first, listed_at)::int
+            as span_order,
         coalesce(nullif(trim(span.span_type, '"'), ''), 'UNKNOWN') as span_type
     from {TRACES}, unnest(spans) with ordinality as listed(span, listed_at)
 )"""
@@ -82,7 +83,8 @@ with spans as ({TRACE_SPANS}), measured as (
     union all
     select *, 'completion_tokens', completion_tokens, 3 from spans where span_type = 'CHAT_MODEL'
 )
-select trace_id, measure, row_number() over (partition by trace_id, measure order by amount desc, span_order)::int as rank,
+select trace_id, measure, row_number() over (partition by trace_id, measure order by amount desc, span_order)::int
+    as rank,
     span_order, name, span_type, amount
 from measured where amount is not null qualify rank <= wanted
 """
@@ -95,7 +97,8 @@ with calls as (
 )
 select trace_id, span_order, choice ->> 'finish_reason' as finish_reason, len(tools)::int as tool_call_count,
     [name for name in [tool ->> '$.function.name' for tool in tools] if name is not null] as tool_names,
-    coalesce(list_sum([length(concat(tool ->> '$.function.name', tool ->> '$.function.arguments')) for tool in tools]), 0)::int
+    coalesce(list_sum([length(concat(tool ->> '$.function.name', tool ->> '$.function.arguments')) for tool in tools]),
+        0)::int
         as tool_argument_chars,
     length(content)::int as content_chars, content <> '' as has_text, left(content, 1000) as content_preview
 from calls
@@ -118,11 +121,13 @@ from {TRACES}, unnest(assessments) with ordinality as listed(given, place)
 AGENT_MESSAGES = f"""
 with listed as (
     select trace_id, place, said, len({members("said", "$.tool_calls")})::int as tool_call_count,
-        [if(json_type(part) = 'VARCHAR', part ->> '$', part ->> 'text') for part in {members("said", "$.content")}] as parts
+        [if(json_type(part) = 'VARCHAR', part ->> '$', part ->> 'text') for part in {members("said", "$.content")}]
+            as parts
     from {TRACES}, unnest({json_of("messages_json", "ARRAY")} -> '$[*]') with ordinality as each(said, place)
 )
 select trace_id, place::int as position,
-    coalesce(nullif(said ->> 'type', ''), nullif(said ->> 'role', ''), 'message') as message_type, said ->> 'name' as name,
+    coalesce(nullif(said ->> 'type', ''), nullif(said ->> 'role', ''), 'message') as message_type,
+    said ->> 'name' as name,
     coalesce(if(json_type(said, '$.content') = 'ARRAY',
                 array_to_string([part for part in parts if part <> ''], {LF}), said ->> 'content'), '') as content,
     tool_call_count, (sum(tool_call_count) over (partition by trace_id))::bigint as trace_tool_calls

@@ -10,7 +10,10 @@ def answered(tables, tools, catalogue, answer):
     """One row per call; ``answer`` gives its fields, or None if nothing is found."""
     by_edition = grouped(catalogue, "edition")
     replies = [(call, answer(call, by_edition[call["edition"]])) for call in calls_of(tables, *tools.split())]
-    return [{"status": "ok" if reply else "not_found", **(reply or {}), "call_id": call["call_id"]} for call, reply in replies]
+    return [
+        {"status": "ok" if reply else "not_found", **(reply or {}), "call_id": call["call_id"]}
+        for call, reply in replies
+    ]
 
 
 def listed(tables, tool, catalogue, answer):
@@ -46,7 +49,11 @@ def term_subtree_open(tables):
         letter, bar, title = (call["argument"] or "").partition("|")
         if not bar:
             return {"status": "invalid"}
-        term = first(node for node in nodes if (node["depth"], node["letter"], node["title"]) == (0, letter.strip().upper(), title))
+        term = first(
+            node
+            for node in nodes
+            if (node["depth"], node["letter"], node["title"]) == (0, letter.strip().upper(), title)
+        )
         if not term:
             return None
         matches = [node for node in manuals.subtree(term)[1:] if node["code"] or node["see"] or node["see_also"]][:80]
@@ -72,10 +79,15 @@ def code_chapter_browse(tables):
         for chapter in [node for node in nodes if node["kind"] == "chapter"]:
             refs = section_refs(chapter)
             spans = [(reduced(ref.get("first"))[:1], reduced(ref.get("last"))[:1]) for ref in refs]
-            if wanted in ("", (chapter["code"] or "").upper()) or any("" < low <= wanted[0] <= high for low, high in spans):
+            if (
+                wanted in ("", (chapter["code"] or "").upper())
+                or any("" < low <= wanted[0] <= high for low, high in spans)
+            ):
                 ends = [refs[0].get("first"), refs[-1].get("last")] if refs else [None]
                 code_range = "-".join(ends) if all(ends) else None
-                hits.append({**chapter, "chapter_id": chapter["code"], "section_count": len(refs), "code_range": code_range})
+                hits.append(
+                    {**chapter, "chapter_id": chapter["code"], "section_count": len(refs), "code_range": code_range}
+                )
         return hits
 
     return listed(tables, "list_chapters", manuals.code_tree_nodes(tables), answer)
@@ -93,7 +105,11 @@ def code_group_open(tables):
         if kind == "chapter":
             return {**row, "members": [ref.get("id") for ref in section_refs(group)]}
         codes = group["children"]
-        return {**row, "members": [one["code"] for one in codes], "member_child_counts": [one["child_count"] for one in codes]}
+        return {
+            **row,
+            "members": [one["code"] for one in codes],
+            "member_child_counts": [one["child_count"] for one in codes],
+        }
 
     return answered(tables, "open_chapter open_block", manuals.code_tree_nodes(tables), answer)
 
@@ -105,12 +121,25 @@ def code_entry_open(tables):
             return {"status": "invalid"}
         entry = first(node for node in codes if node["reduced"] == wanted)
         if not entry:
-            return {"status": "not_found", "suggestions": [one["code"] for one in codes if one["reduced"].startswith(wanted[:5])][:10]}
+            return {
+                "status": "not_found",
+                "suggestions": [one["code"] for one in codes if one["reduced"].startswith(wanted[:5])][:10],
+            }
         chapter, section, *above, _ = manuals.lineage(entry)
-        relatives = {"ancestor_codes": [one["code"] for one in above], "child_codes": [one["code"] for one in entry["children"]]}
-        return {**entry, **relatives, "chapter_notes": chapter["notes"], "section_notes": section["notes"], "entry_notes": entry["notes"]}
+        relatives = {
+            "ancestor_codes": [one["code"] for one in above], "child_codes": [one["code"] for one in entry["children"]]
+        }
+        return {
+            **entry,
+            **relatives,
+            "chapter_notes": chapter["notes"],
+            "section_notes": section["notes"],
+            "entry_notes": entry["notes"],
+        }
 
-    codes = [{**node, "reduced": reduced(node["code"])} for node in manuals.code_tree_nodes(tables) if node["kind"] == "diag"]
+    codes = [
+        {**node, "reduced": reduced(node["code"])} for node in manuals.code_tree_nodes(tables) if node["kind"] == "diag"
+    ]
     return answered(tables, "open_code", codes, answer)
 
 
@@ -127,7 +156,10 @@ def coding_guideline_open(tables):
     def answer(call, entries):
         name = strip(call["argument"])
         alias = name.upper().replace(" ", "").rstrip(".")
-        entry = first([one for one in entries if one["section_id"] == name] + [one for one in entries if "" != alias == one["alias"]])
+        entry = first(
+            [one for one in entries if one["section_id"] == name]
+            + [one for one in entries if "" != alias == one["alias"]]
+        )
         return entry and {**entry, "status": "ok" if "text" in entry else "unlocated"}
 
     return answered(tables, "open_guideline", manuals.coding_guideline_slices(tables), answer)
@@ -139,18 +171,30 @@ def statute_open(tables):
         for row in manuals.statute_chapters(tables)
     ]
     sections = [{**row, "id": row["entry_id"], "status": "section"} for row in manuals.statute_sections(tables)]
-    return answered(tables, "open_statute", chapters + sections, lambda call, rows: first(r for r in rows if r["id"] == call["argument"]))
+    return answered(
+        tables,
+        "open_statute",
+        chapters + sections,
+        lambda call, rows: first(r for r in rows if r["id"] == call["argument"]),
+    )
 
 
 def statute_entries(citation, entries):
     citation = citation or ""
     formal = re.search(r"(?i)(\d+)\s*u\.?s\.?c\.?\s*§*\s*(\d+[a-z]*)", citation)
-    spellings = [citation, re.sub(r"\(.*?\)", "", citation), *([f"{formal[1]}usc{formal[2]}", formal[2]] if formal else [])]
+    spellings = [
+        citation, re.sub(r"\(.*?\)", "", citation), *([f"{formal[1]}usc{formal[2]}", formal[2]] if formal else [])
+    ]
     variants = list(filter(None, map(token, spellings)))
-    tiers = {"exact": "{}", "parent": r"{}(\D.*)?"} | ({} if re.search(r"(?i)§|u\.?s\.?c", citation) else {"contains": ".*{}.*"})
+    tiers = (
+        {"exact": "{}", "parent": r"{}(\D.*)?"}
+        | ({} if re.search(r"(?i)§|u\.?s\.?c", citation) else {"contains": ".*{}.*"})
+    )
     for tier, shape in (tiers if variants else {"all": ".*"}).items():
         for variant in variants or [""]:
-            if hits := [entry for entry in entries if re.fullmatch(shape.format(variant), token(entry["statute_citation"]))]:
+            if hits := [
+                entry for entry in entries if re.fullmatch(shape.format(variant), token(entry["statute_citation"]))
+            ]:
                 return [{**hit, "tier": tier} for hit in hits]
     return []
 
@@ -163,11 +207,15 @@ def statute_guideline_lookup(tables):
 
 
 def opened(name, sections):
-    return first(row for row in sections if token(name) in map(token, (row["citation"], row["section_heading"], row["entry_id"])))
+    return first(
+        row for row in sections if token(name) in map(token, (row["citation"], row["section_heading"], row["entry_id"]))
+    )
 
 
 def sentencing_section_open(tables):
-    return answered(tables, "open_section", manuals.sentencing_sections(tables), lambda call, rows: opened(call["argument"], rows))
+    return answered(
+        tables, "open_section", manuals.sentencing_sections(tables), lambda call, rows: opened(call["argument"], rows)
+    )
 
 
 def sentencing_subheading_open(tables):
@@ -177,7 +225,9 @@ def sentencing_subheading_open(tables):
         for entry in [entry for entry in entries if "section_prefix" in entry]:
             prefix = token(entry["section_prefix"])
             if token(call["argument"]) == f"ussgsubheading{manuals.year_of(entry['edition'])}{prefix}":
-                citations = [row["citation"] for row in sections[entry["edition"]] if token(row["citation"]).startswith(prefix)]
+                citations = [
+                    row["citation"] for row in sections[entry["edition"]] if token(row["citation"]).startswith(prefix)
+                ]
                 return {**entry, "citations": citations, "section_count": len(citations)}
         return None
 
@@ -195,7 +245,9 @@ def citation_lookup(tables):
             return {**row, "status": "not_found"}
         text = section["text"]
         if full != whole:
-            at = first(filter(None, (re.search(re.escape(one), text, re.I) for one in (f"§{full}", full, f"§{whole}", whole))))
+            at = first(
+                filter(None, (re.search(re.escape(one), text, re.I) for one in (f"§{full}", full, f"§{whole}", whole)))
+            )
             row["subsection_context"] = text[max(at.start() - 80, 0) : at.start() + 260].strip() if at else text[:260]
         return {**row, "title": section["section_heading"], "text_length": len(text), "preview": text[:4000]}
 
@@ -213,7 +265,9 @@ def guideline_reference_closure(tables):
             seen, frontier, hops = {start}, {start}, 0
             while frontier := {target for source in frontier for target in links[source]} - seen:
                 seen, hops = seen | frontier, hops + 1
-                rows += [{"edition": edition, "citation": start, "reached_citation": end, "hops": hops} for end in frontier]
+                rows += [
+                    {"edition": edition, "citation": start, "reached_citation": end, "hops": hops} for end in frontier
+                ]
     return rows
 
 

@@ -108,7 +108,16 @@ def coding_guideline_sections(tables):
                 path, text = " > ".join(filter(None, headings)), "\n".join(line for _, line in body)
                 named = dict(zip(("top_heading", "chapter_heading", "subsection_heading"), headings))
                 span = {"page_start": page, "page_end": body[-1][0]}
-                sections.append({**named, **span, "semantic_path": path, "section_id": slug(path), "text": text, "preview": text[:300]})
+                sections.append(
+                    {
+                        **named,
+                        **span,
+                        "semantic_path": path,
+                        "section_id": slug(path),
+                        "text": text,
+                        "preview": text[:300],
+                    }
+                )
         rows += numbered(edition, sections)
     return rows
 
@@ -163,7 +172,9 @@ def coding_guideline_toc(tables):
             elif group:
                 title, group = title_of_group(group, queue), []
                 section_id = f"guidelines|{int(line)}|{slug(title)}"
-                entries.append({"title": title, "level": level_of(title), "target_page": int(line), "section_id": section_id})
+                entries.append(
+                    {"title": title, "level": level_of(title), "target_page": int(line), "section_id": section_id}
+                )
         rows += numbered(edition, [entry for entry in entries if entry["level"]])
     return rows
 
@@ -201,7 +212,9 @@ def sentencing_manual_chunks(tables):
         year = year_of(edition)
         blocks = blocks_of(paged_lines(pages, lambda line: line != str(year)), level_of, 4)
         for position, (headings, _, body) in enumerate([block for block in blocks if block[0][2] and block[2]], 1):
-            named = [f"{name}: {line}" for name, line in zip(("Chapter", "Part", "Section", "Subsection"), headings) if line]
+            named = [
+                f"{name}: {line}" for name, line in zip(("Chapter", "Part", "Section", "Subsection"), headings) if line
+            ]
             text = "\n".join([f"Document: USSG Guidelines Manual ({year})", *named, "", *(line for _, line in body)])
             path = " > ".join(filter(None, headings))
             row = {"edition": edition, "position": position, "semantic_path": path, "source_year": year}
@@ -213,7 +226,10 @@ def sentencing_manual_chunks(tables):
 def sentencing_sections(tables):
     rows = []
     level_of = by_patterns(
-        r"(CHAPTER|Chapter)\s+[A-Z0-9]", r"(PART|Part)\s+[A-Z0-9]+\s*[-—]", rf"(?>{CITATION})\s*($|[A-Z\[])", f"(?i)({COMMENTARY})$"
+        r"(CHAPTER|Chapter)\s+[A-Z0-9]",
+        r"(PART|Part)\s+[A-Z0-9]+\s*[-—]",
+        rf"(?>{CITATION})\s*($|[A-Z\[])",
+        f"(?i)({COMMENTARY})$",
     )
     for edition, pages in books(tables, "sentencing"):
         furniture = re.compile(rf"\d+|[=|*]|Guidelines Manual \(November 1, {year_of(edition)}\)").fullmatch
@@ -231,12 +247,16 @@ def sentencing_sections(tables):
                 citation, body = cited.rstrip("."), body[len(wrapped) :]
                 heading = f"{citation}. {title}" if title else citation
             if section and body:
-                described = {"citation": citation, "chapter_heading": chapter, "part_heading": part, "section_heading": heading}
+                described = {
+                    "citation": citation, "chapter_heading": chapter, "part_heading": part, "section_heading": heading
+                }
                 text = "\n".join(filter(None, [subsection, *(line for _, line in body)]))
                 sections.setdefault(citation, {**described, "blocks": []})["blocks"].append(text)
         for row in numbered(edition, sections.values()):
             entry_id = f"ussg|{year_of(edition)}|{slug(row['citation'])}"
-            rows.append({**row, "entry_id": entry_id, "block_count": len(row["blocks"]), "text": "\n\n".join(row["blocks"])})
+            rows.append(
+                {**row, "entry_id": entry_id, "block_count": len(row["blocks"]), "text": "\n\n".join(row["blocks"])}
+            )
     return rows
 
 
@@ -262,7 +282,9 @@ def sentencing_toc(tables):
                 position += 1
                 row = {"edition": edition, "position": position, "kind": ("chapter", "part", "subheading")[level - 1]}
                 row["label"] = re.findall(r"[^\W_]+", line)[level < 3].upper()
-                row["heading"], row["chapter_title"] = (line, wording(lines[at + 1 :])) if level == 1 else (wording(lines[at:]), None)
+                row["heading"], row["chapter_title"] = (
+                    (line, wording(lines[at + 1 :])) if level == 1 else (wording(lines[at:]), None)
+                )
                 path = path[: level - 1] + [row]
                 row["parent_position"] = path[-2]["position"] if level > 1 else None
                 row.update(zip(("chapter_heading", "part_heading"), (entry["heading"] for entry in path)))
@@ -295,7 +317,9 @@ def statute_guideline_index(tables):
 
 def plain(markup):
     markup = re.sub("(?s)<!--.*?-->", " ", markup)
-    markup = re.sub("<[^>]+>", lambda tag: "\n" if re.match(r"(?i)</?(br|p|div|tr|li|h[1-6])\b", tag[0]) else " ", markup)
+    markup = re.sub(
+        "<[^>]+>", lambda tag: "\n" if re.match(r"(?i)</?(br|p|div|tr|li|h[1-6])\b", tag[0]) else " ", markup
+    )
     return tidy(html.unescape(markup))
 
 
@@ -318,14 +342,23 @@ def statute_divisions(tables):
             if kind == "chapter-head":
                 divisions.append(state)
             elif kind == "section-head" and body:
-                citation = "18 U.S.C. § " + re.split(r"[.\]]", heading.partition("§")[2])[0].strip() if "§" in heading else None
+                citation = (
+                    "18 U.S.C. § " + re.split(r"[.\]]", heading.partition("§")[2])[0].strip()
+                    if "§" in heading
+                    else None
+                )
                 entry_id = f"title18-section|{year_of(edition)}|{citation or slug(heading)}"
-                divisions.append(state | {"section_heading": heading, "text": body, "citation": citation, "entry_id": entry_id})
+                divisions.append(
+                    state | {"section_heading": heading, "text": body, "citation": citation, "entry_id": entry_id}
+                )
         yield edition, divisions
 
 
 def statute_sections(tables):
-    sections = [numbered(edition, [one for one in divisions if "text" in one]) for edition, divisions in statute_divisions(tables)]
+    sections = [
+        numbered(edition, [one for one in divisions if "text" in one])
+        for edition, divisions in statute_divisions(tables)
+    ]
     return sum(sections, [])
 
 
@@ -344,7 +377,9 @@ def statute_chapters(tables):
 
 def statute_chunks(tables):
     rows = []
-    names = {"Document": "document_title", "Part": "part_heading", "Chapter": "chapter_heading", "Section": "section_heading"}
+    names = {
+        "Document": "document_title", "Part": "part_heading", "Chapter": "chapter_heading", "Section": "section_heading"
+    }
     for row in statute_sections(tables):
         headings = {name: row[column] for name, column in names.items() if row.get(column)}
         text = "".join(f"{name}: {heading}\n" for name, heading in headings.items()) + "\n" + row["text"]
@@ -371,7 +406,9 @@ def grow(rows, edition, element, parent, child_tag, describe):
     node = {"edition": edition, "position": len(rows) + 1, "parent": parent, "element": element, **describe(element)}
     node["parent_position"], node["depth"] = (parent["position"], parent["depth"] + 1) if parent else (None, 0)
     rows.append(node)
-    node["children"] = [grow(rows, edition, child, node, child_tag, describe) for child in element.findall(child_tag(element))]
+    node["children"] = [
+        grow(rows, edition, child, node, child_tag, describe) for child in element.findall(child_tag(element))
+    ]
     node["child_count"] = len(node["children"])
     return node
 
@@ -385,7 +422,9 @@ def subtree(node):
 
 
 def note_groups(element):
-    groups = [(group.tag, list(filter(None, map(text_of, group.iter("note"))))) for group in element if group.tag in NOTE_TAGS]
+    groups = [
+        (group.tag, list(filter(None, map(text_of, group.iter("note"))))) for group in element if group.tag in NOTE_TAGS
+    ]
     return [(tag, notes) for tag, notes in groups if notes]
 
 
@@ -405,7 +444,14 @@ def code_tree_nodes(tables):
 
         rows = []
         for chapter in root.findall("chapter"):
-            grow(rows, edition, chapter, None, lambda element: "section" if element.tag == "chapter" else "diag", describe)
+            grow(
+                rows,
+                edition,
+                chapter,
+                None,
+                lambda element: "section" if element.tag == "chapter" else "diag",
+                describe,
+            )
         nodes += rows
     return nodes
 
@@ -418,7 +464,9 @@ def code_tree_chunks(tables):
         lines = []
         for node in subtree(own):
             lines.append(caption(node).strip())
-            lines += [f"{' ' * (node is not own)}{tag}: {' | '.join(notes)}" for tag, notes in note_groups(node["element"])]
+            lines += [
+                f"{' ' * (node is not own)}{tag}: {' | '.join(notes)}" for tag, notes in note_groups(node["element"])
+            ]
         return tidy(header + "\n\n" + "\n".join(lines))
 
     rows = []
@@ -429,7 +477,9 @@ def code_tree_chunks(tables):
             header, owners = f"{header}\nParent code: {caption(top)}", top["children"]
         for own in owners:
             path = " > ".join([chapter, section, *(node["code"] or "" for node in lineage(own)[2:])])
-            rows.append(chunk(f"tabular|{top['edition']}/tabular.xml|{path}", rendered(header, own), **own, semantic_path=path))
+            rows.append(
+                chunk(f"tabular|{top['edition']}/tabular.xml|{path}", rendered(header, own), **own, semantic_path=path)
+            )
     return rows
 
 
@@ -441,7 +491,9 @@ def term_index_nodes(tables):
 
             def describe(element, written=text_of(letter, "title"), title=text_of(root, "title")):
                 tags = {"title": "title", "code": "code", "see": "see", "see_also": "seeAlso"}
-                shared = {"document": title or "Term index", "written_letter": written, "letter": written and written.upper()}
+                shared = {
+                    "document": title or "Term index", "written_letter": written, "letter": written and written.upper()
+                }
                 return shared | {name: text_of(element, tag) for name, tag in tags.items()}
 
             for term in letter.findall("mainTerm"):
@@ -459,7 +511,8 @@ def term_index_chunks(tables):
 
     rows = []
     for main in [node for node in term_index_nodes(tables) if node["depth"] == 0]:
-        header = f"Document: {main['document']}\nLetter: {main['written_letter'] or ''}\nMain term: {main['title'] or ''}\n\n"
+        letter, title = main["written_letter"] or "", main["title"] or ""
+        header = f"Document: {main['document']}\nLetter: {letter}\nMain term: {title}\n\n"
         texts = [(own, tidy(header + "\n".join(map(line, subtree(own))))) for own in [main, *main["children"]]]
         for own, text in texts[1:] if len(texts[0][1]) > LIMIT and main["children"] else texts[:1]:
             path = " > ".join([main["written_letter"] or "", *(node["title"] or "" for node in lineage(own))])
@@ -479,7 +532,12 @@ def term_reference_chains(tables):
                 term = named.get(term["see"].split(",")[0].strip().lower())
             row = {**start, "status": "dangling" if not term else "loop" if term["see"] else "resolved"}
             if row["status"] == "resolved":
-                row.update(hops=len(passed), target_position=term["position"], target_title=term["title"], target_code=term["code"])
+                row.update(
+                    hops=len(passed),
+                    target_position=term["position"],
+                    target_title=term["title"],
+                    target_code=term["code"],
+                )
             rows.append(row)
     return rows
 
@@ -495,14 +553,24 @@ def manual_source_faults(tables):
                 found[source[1]] = None if usable[edition, source[1]] else "no_usable_source"
             elif name in ("tabular.xml", "index.xml") and edition not in dict(roots_of(tables, name)):
                 found[name] = "malformed_xml"
-        faults += [{"edition": edition, "path": f"{edition}/{name}", "fault": fault} for name, fault in found.items() if fault]
+        faults += [
+            {"edition": edition, "path": f"{edition}/{name}", "fault": fault} for name, fault in found.items() if fault
+        ]
     return faults
 
 
 def merged_index(tables, fresh, source_types):
-    index = {row["chunk_id"]: {**row, "action": "kept"} for row in tables["search_chunks"] if row["source_type"] in source_types}
+    index = {
+        row["chunk_id"]: {**row, "action": "kept"}
+        for row in tables["search_chunks"]
+        if row["source_type"] in source_types
+    }
     latest = {row["chunk_id"]: row for row in sorted(fresh, key=lambda row: row["position"])}
-    return list((index | {key: {**row, "action": "updated" if key in index else "inserted"} for key, row in latest.items()}).values())
+    return list(
+        (
+            index | {key: {**row, "action": "updated" if key in index else "inserted"} for key, row in latest.items()}
+        ).values()
+    )
 
 
 def coding_index_build(tables):

@@ -26,7 +26,10 @@ def picked(tables):
     """The identity and parsed artifact of the last updated row of each docket and version."""
     rows = sorted(tables["review_artifacts"], key=lambda row: nulls_lose(row["updated_at_utc"], row["artifact_json"]))
     artifacts = {key_of(row): json_of(row["artifact_json"]) for row in rows}
-    return [({"docket_id": docket, "review_version": version}, artifact) for (docket, version), artifact in artifacts.items()]
+    return [
+        ({"docket_id": docket, "review_version": version}, artifact)
+        for (docket, version), artifact in artifacts.items()
+    ]
 
 
 def members(value, name):
@@ -47,7 +50,9 @@ def screen(artifact):
         fact = " ".join((member.get("fact") or "").split())
         if fact and not any(phrase in fact.lower() for phrase in REVEALING_PHRASES):
             facts.setdefault(fact.lower(), f"- {fact}")
-    counted = [step for step in members(artifact, "offense_level_steps") if step.get("included_in_total_offense_level") is True]
+    counted = [
+        step for step in members(artifact, "offense_level_steps") if step.get("included_in_total_offense_level") is True
+    ]
     objections = {
         "unsupported": strip(artifact.get("docket_support_status")).lower() != "supported",
         "weak_step": "weak" in [strip(step.get("support_strength")).lower() for step in counted],
@@ -56,7 +61,12 @@ def screen(artifact):
     }
     if verdict := first(name for name, applies in objections.items() if applies):
         return {"verdict": verdict}
-    return {"verdict": "eligible", "offense_level": level_of(artifact), "fact_count": len(facts), "facts_text": "\n".join(facts.values())}
+    return {
+        "verdict": "eligible",
+        "offense_level": level_of(artifact),
+        "fact_count": len(facts),
+        "facts_text": "\n".join(facts.values()),
+    }
 
 
 def case_fact_screening(tables):
@@ -69,13 +79,19 @@ def artifact_validation(tables):
         counts = {"json": 1}
         if artifact is not None:
             steps = members(artifact, "offense_level_steps")
-            rated = members(artifact, "case_facts") + steps + [one for step in steps for one in members(step, "sentencing_evidence")]
+            rated = (
+                members(artifact, "case_facts")
+                + steps
+                + [one for step in steps for one in members(step, "sentencing_evidence")]
+            )
             holders = {"document_role": members(artifact, "selected_documents"), "support_strength": rated}
             counts = {
                 name: sum(holder.get(name) not in allowed for holder in holders.get(name, [artifact]))
                 for name, allowed in ALLOWED_LABELS.items()
             }
-            counts["final_total_offense_level"] = int(type(artifact.get("final_total_offense_level")) not in (int, type(None)))
+            counts["final_total_offense_level"] = int(
+                type(artifact.get("final_total_offense_level")) not in (int, type(None))
+            )
         rows += [{**identity, "rule": rule, "violations": count} for rule, count in counts.items() if count]
     return rows
 
@@ -88,7 +104,15 @@ def offense_level_steps(tables):
             included = step.get("included_in_total_offense_level") is True
             level += (step.get("proposed_adjustment") or 0) * included
             evidence = len(members(step, "sentencing_evidence"))
-            steps.append({**step, "step_number": number, "included": included, "running_level": level, "evidence_count": evidence})
+            steps.append(
+                {
+                    **step,
+                    "step_number": number,
+                    "included": included,
+                    "running_level": level,
+                    "evidence_count": evidence,
+                }
+            )
         stated = level_of(artifact or {})
         rows += [{**step, **identity, "adds_up": None if stated is None else stated == level} for step in steps]
     return rows
@@ -114,7 +138,12 @@ def artifact_compaction(tables):
         if artifact is not None:
             kept = compact(artifact)
             chars = sum(len(scalar) for scalar in scalars(kept) if isinstance(scalar, str))
-            row.update(compact_json=kept or None, values_before=len(scalars(artifact)), values_after=len(scalars(kept)), text_chars=chars)
+            row.update(
+                compact_json=kept or None,
+                values_before=len(scalars(artifact)),
+                values_after=len(scalars(kept)),
+                text_chars=chars,
+            )
         rows.append(row)
     return rows
 
@@ -126,28 +155,46 @@ def answer_of(trace):
 
 def stage_answers(tables, stage):
     traces = sorted(tables["agent_traces"], key=lambda trace: (trace["request_time"], trace["trace_id"]))
-    usable = [trace for trace in traces if trace["experiment"] == stage and trace["attempt"] <= 3 and answer_of(trace) is not None]
+    usable = [
+        trace
+        for trace in traces
+        if trace["experiment"] == stage and trace["attempt"] <= 3 and answer_of(trace) is not None
+    ]
     return {strip(trace["docket_id"]): answer_of(trace) for trace in usable if strip(trace["docket_id"])}
 
 
 def listed_documents(tables):
     listed = re.compile(r"cases/text/[0-9]+/([^/]+/)?[^/]*\.docintel\.json").fullmatch
     files = sorted(contents_of(tables).items())
-    return [{"docket_id": path.split("/")[2], "path": path, "export": json_of(content)} for path, content in files if listed(path)]
+    return [
+        {"docket_id": path.split("/")[2], "path": path, "export": json_of(content)}
+        for path, content in files
+        if listed(path)
+    ]
 
 
 def review_artifact_generation(tables):
     analyses, facts = stage_answers(tables, "review_stage1"), stage_answers(tables, "review_stage2")
     stored, rows = set(map(key_of, tables["review_artifacts"])), []
-    lists = {"selected_document_count": "selected_documents", "offense_level_step_count": "offense_level_steps", "case_facts_count": "case_facts"}
+    lists = {
+        "selected_document_count": "selected_documents",
+        "offense_level_step_count": "offense_level_steps",
+        "case_facts_count": "case_facts",
+    }
     for docket in grouped(listed_documents(tables), "docket_id"):
-        stops = {"skipped_existing": (docket, 4) in stored, "stage1_failed": docket not in analyses, "stage2_failed": docket not in facts}
+        stops = {
+            "skipped_existing": (docket, 4) in stored,
+            "stage1_failed": docket not in analyses,
+            "stage2_failed": docket not in facts,
+        }
         row = {"docket_id": docket, "outcome": first(name for name, applies in stops.items() if applies) or "generated"}
         if row["outcome"] == "generated":
             artifact = analyses[docket] | {"case_facts": facts[docket].get("case_facts")}
             row |= {name: artifact.get(name) or "" for name in ("docket_support_status", "queue_label")}
             row |= {column: len(members(artifact, name)) for column, name in lists.items()}
-            row |= {"final_total_offense_level": level_of(artifact), "in_dataset": screen(artifact)["verdict"] == "eligible"}
+            row |= {
+                "final_total_offense_level": level_of(artifact), "in_dataset": screen(artifact)["verdict"] == "eligible"
+            }
         rows.append(row)
     return rows
 
@@ -166,7 +213,11 @@ def review_case_facts_refresh(tables):
 
 
 def review_dataset_upsert(tables):
-    renamed = {"input_case_facts_text": "facts_text", "input_case_fact_count": "fact_count", "ground_truth_offense_level": "offense_level"}
+    renamed = {
+        "input_case_facts_text": "facts_text",
+        "input_case_fact_count": "fact_count",
+        "ground_truth_offense_level": "offense_level",
+    }
     cases = {
         key_of(row): {**row, "updated_at_utc": RUN_AT, **{column: row[name] for column, name in renamed.items()}}
         for row in case_fact_screening(tables)
@@ -176,12 +227,22 @@ def review_dataset_upsert(tables):
     for row in [row for row in rows if key_of(row) in cases]:
         generated = RUN_AT if row["generated_at_utc"] is None else row["generated_at_utc"]
         row.update(cases[key_of(row)], action="updated", generated_at_utc=generated)
-    return rows + [cases[key] | {"action": "inserted", "generated_at_utc": RUN_AT} for key in cases.keys() - set(map(key_of, rows))]
+    return (
+        rows
+        + [
+            cases[key] | {"action": "inserted", "generated_at_utc": RUN_AT}
+            for key in cases.keys() - set(map(key_of, rows))
+        ]
+    )
 
 
 def review_approvals_copy(tables):
-    rows = {row["docket_id"]: {**row, "copied": False} for row in tables["review_decisions"] if row["review_version"] == 4}
-    targets = {row["docket_id"] for row in tables["review_dataset"] if row["review_version"] == 4 and strip(row["docket_id"])}
+    rows = {
+        row["docket_id"]: {**row, "copied": False} for row in tables["review_decisions"] if row["review_version"] == 4
+    }
+    targets = {
+        row["docket_id"] for row in tables["review_dataset"] if row["review_version"] == 4 and strip(row["docket_id"])
+    }
     for row in tables["review_decisions"]:
         state = (row["review_version"], strip(row["claim_status"]).lower(), strip(row["review_decision"]).lower())
         if state == (3, "completed", "approved") and row["docket_id"] in targets:
@@ -189,7 +250,12 @@ def review_approvals_copy(tables):
             checks = {"copied_from_raw": raw} if json_of(raw) is None else json_of(raw)
             rows[row["docket_id"]] = {
                 **{name: row[name] or "" for name in ("docket_id", "updated_at_utc", "review_notes")},
-                **{"copied": True, "claim_status": "completed", "claim_token": "copied_approval", "review_decision": "approved"},
+                **{
+                    "copied": True,
+                    "claim_status": "completed",
+                    "claim_token": "copied_approval",
+                    "review_decision": "approved",
+                },
                 "reviewer_name": row["reviewer_name"] or "anonymous_reviewer",
                 "verification_json": checks | {"copied_from_review_version": 3, "review_version": 4},
             }
@@ -202,11 +268,16 @@ def replayed(calls, decisions):
     for call in sorted(calls, key=lambda call: (call["called_at"], call["call_id"])):
         call = call | {name: strip(call[name]) for name in ("docket_id", "reviewer_name", "claim_token")}
         tool, row = call["tool"], store.get(key_of(call), {})
-        needed = {"claim": ("reviewer_name", "claim_token"), "release": ("claim_token",), "submit": ("reviewer_name",)}[tool]
+        needed = {
+            "claim": ("reviewer_name", "claim_token"), "release": ("claim_token",), "submit": ("reviewer_name",)
+        }[tool]
         since = instant(row.get("claimed_at_utc"))
         rival = row.get("claim_status") == "claimed" and row["claim_token"] != call["claim_token"]
         locked = rival and since and call["called_at"] - since <= LEASE
-        refusals = {"claim": row.get("claim_status") == "completed" or (locked and row["reviewer_name"]), "release": not row or locked}
+        refusals = {
+            "claim": row.get("claim_status") == "completed" or (locked and row["reviewer_name"]),
+            "release": not row or locked,
+        }
         outcome = "refused" if refusals.get(tool) else "applied"
         call["outcome"] = outcome if all(call[name] for name in ("docket_id", *needed)) else "invalid"
         if call["outcome"] == "applied":
@@ -226,7 +297,9 @@ def stream_review_leases(tables):
         outcomes = Counter(call["outcome"] for call in history)
         if last := first(call for call in reversed(history) if call["outcome"] == "applied"):
             row = {"docket_id": last["docket_id"], "review_version": version, "updated_at": last["called_at"]}
-            row["claim_status"] = "expired" if last["tool"] == "claim" and now - last["called_at"] > LEASE else last["claim_status"]
+            row["claim_status"] = (
+                "expired" if last["tool"] == "claim" and now - last["called_at"] > LEASE else last["claim_status"]
+            )
             row["reviewer_name"] = None if last["tool"] == "release" else last["reviewer_name"]
             row["review_decision"] = strip(last["review_decision"]) if last["tool"] == "submit" else None
             rows.append(row | {"applied_calls": outcomes["applied"], "refused_calls": outcomes["refused"]})
@@ -260,11 +333,15 @@ def release_review_view(tables):
             if (year := number(field(record, "sentencing_year", "guideline_year", "year"))) is not None:
                 years.setdefault(number(field(record, "docket_id")), []).append((year, status))
         for record in records_of(path, files[path]):
-            case = number(field(record, "output", "ground_truth_offense_level")), field(record, "input", "input_case_facts_text")
+            case = number(field(record, "output", "ground_truth_offense_level")), field(
+                record, "input", "input_case_facts_text"
+            )
             if None not in case:
                 cases.setdefault(number(field(record, "docket_id")), []).append(case)
         for docket in (cases.keys() & years.keys()) - {None}:
-            row = {"batch": path.split("/")[1], "docket_id": docket, "queue_label": "approved_release", "review_version": 4}
+            row = {
+                "batch": path.split("/")[1], "docket_id": docket, "queue_label": "approved_release", "review_version": 4
+            }
             row["guideline_year"], row["year_lookup_status"] = max(years[docket], key=lambda pair: nulls_lose(*pair))
             row["ground_truth_offense_level"], row["input_case_facts_text"] = min(cases[docket])
             rows.append(row | {"input_case_fact_count": len(lines_of(row["input_case_facts_text"]))})

@@ -19,7 +19,11 @@ def cosine(left, right):
     def is_usable(vector):
         return vector and len(vector) == 32 and None not in vector and all(map(math.isfinite, vector)) and any(vector)
 
-    return math.sumprod(left, right) / math.hypot(*left) / math.hypot(*right) if is_usable(left) and is_usable(right) else None
+    return (
+        math.sumprod(left, right) / math.hypot(*left) / math.hypot(*right)
+        if is_usable(left) and is_usable(right)
+        else None
+    )
 
 
 def best(scores, k=8):
@@ -71,7 +75,9 @@ def coding_rag_run(tables):
         call, has_text = calls[case["call_id"]], bool(case["input_text"].strip())
         hits = indexes.get(call["index_name"], Index([])).hybrid(case["input_text"], call["query_vector"]) * has_text
         codes = list(dict.fromkeys(filter(None, (reduced(hit["code"]) for hit in hits))))
-        case.update(status="ok" if has_text else "error", chunk_ids=[hit["chunk_id"] for hit in hits], predicted_codes=codes)
+        case.update(
+            status="ok" if has_text else "error", chunk_ids=[hit["chunk_id"] for hit in hits], predicted_codes=codes
+        )
         case.update(code_scores(codes, case["output_icd_codes"]))
     return cases
 
@@ -89,6 +95,7 @@ def check_approximate_hits(rows, exact_hits, tables):
         assert len(hits) <= min(max(8 if call["max_rows"] is None else call["max_rows"], 1), 8)
         for hit in hits:
             chunk = chunks[hit["chunk_id"]]
-            assert chunk["index_name"] == call["index_name"] and call["source_year"] in (None, chunk["source_year"])
+            assert chunk["index_name"] == call["index_name"]
+            assert call["source_year"] in (None, chunk["source_year"])
             assert strip(call["source_type"]).lower() in ("", chunk["source_type"])
             assert math.isclose(hit["score"], cosine(call["query_vector"], chunk["content_vector"]), abs_tol=1e-9)

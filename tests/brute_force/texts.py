@@ -15,8 +15,10 @@ def docket_bundles(tables, budget=20_000):
         taken, room = [], budget
         while room > 0 and len(taken) < len(documents):
             export, path = (documents[len(taken)][name] for name in ("export", "path"))
-            name, source = export.get("source_file_name") or path.split("/")[-1], export.get("source_pdf_path") or "unknown"
-            block = f"Document {len(taken) + 1}: {name}\nSource PDF: {source}\nFull text:\n{strip(export.get('full_text'))}"
+            name = export.get("source_file_name") or path.split("/")[-1]
+            source = export.get("source_pdf_path") or "unknown"
+            text = strip(export.get("full_text"))
+            block = f"Document {len(taken) + 1}: {name}\nSource PDF: {source}\nFull text:\n{text}"
             taken.append(block[:room].rstrip())
             room -= len(taken[-1]) + 2
         counts = {"document_count": len(documents), "included_count": len(taken)}

@@ -33,7 +33,9 @@ def odd_table(name):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folders = {key: str(tmp_path_factory.mktemp("spark")) for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir")}
+    folders = {
+        key: str(tmp_path_factory.mktemp("spark")) for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir")
+    }
     return build_session("casewright tests", TEST_SETTINGS | folders)
 
 

@@ -21,7 +21,9 @@ def rows_of(columns, *values):
 
 
 def file_rows(contents):
-    return [{"file_path": path, "modified_at": START, "size_bytes": 1, "content": text} for path, text in contents.items()]
+    return [
+        {"file_path": path, "modified_at": START, "size_bytes": 1, "content": text} for path, text in contents.items()
+    ]
 
 
 def vector(*leading):
@@ -36,7 +38,8 @@ TABULAR = f"""<tabular>
 <diag><name>A01</name><desc>Long</desc><includes><note>own note</note></includes>
 <diag><name>A01.1</name><desc>{"wide " * 2500}</desc><codeFirst><note>a</note><note>b</note></codeFirst>
 <diag><name>A01.1234</name><codeAlso><note>deep</note></codeAlso></diag></diag><diag><desc>Nameless</desc></diag></diag>
-<diag><name>a0.1</name><desc>Repeated code</desc></diag><diag><name>B02</name><desc>{"leaf " * 2500}</desc></diag></section>
+<diag><name>a0.1</name><desc>Repeated code</desc></diag>
+<diag><name>B02</name><desc>{"leaf " * 2500}</desc></diag></section>
 <section id="A-C"/></chapter><chapter/></tabular>"""
 
 
@@ -54,7 +57,9 @@ INDEX = "".join(
         main_term("Tail", "Ring 1"),
         *(main_term(f"Ring {n}", f"Ring {(n + 1) % 3}") for n in range(3)),
         main_term("Lost", "Nowhere", "<term><see>Lost</see><term><title>𐐀 <nemod>(x)</nemod></title></term></term>"),
-        main_term("A|B", more="<code>Q1</code>" + f"<term><title>{'long ' * 40}</title><seeAlso>Lost</seeAlso></term>" * 80),
+        main_term(
+            "A|B", more="<code>Q1</code>" + f"<term><title>{'long ' * 40}</title><seeAlso>Lost</seeAlso></term>" * 80
+        ),
         "</letter><letter><title>S</title>",
         main_term("Same", more="<code>A01.1</code>"),
         "</letter></index>",
@@ -70,7 +75,8 @@ CODING_PAGES = [
     None,
     " ",
     "C. Back\nSection I. The rules\nA. Late marker.\n1. Chapter 1: First\na. Queued one\nfirst body\nFY 2018",
-    f"second{NBSP}\n2. Chapter 2: Drops the head\ndropped\n1) Twice\na) Twice\nb. Empty\nb. Empty\n{'long line ' * 1300}",
+    f"second{NBSP}\n2. Chapter 2: Drops the head\ndropped\n1) Twice\na) Twice\nb. Empty\nb. Empty\n"
+    f"{'long line ' * 1300}",
     "Appendix I.\nWrapped\nover\nlines..\nthe end",
     "",
 ]
@@ -80,13 +86,16 @@ SENTENCING_PAGES = [
     "TABLE OF CONTENTS\nPart Z - Before any chapter 1\nChapter two\nCivil\nwrongs .. 4\nxii\n7. Outside a part\n"
     "Part A — People 5\n1.\nHarm to\n|6\nignored\n10. Tenth ... 7",
     "carried over\nCHAPTER IV\nRoman\nPART B-Other\n2. No prefix",
-    "Ch. 2\nCommentary\nCHAPTER TWO - CONDUCT\nPART A - PEOPLE\n§2A1.1. First\nwrapped title\n(a) İİ see §2a1.1(B)(1) and 2A1.2\n"
+    "Ch. 2\nCommentary\nCHAPTER TWO - CONDUCT\nPART A - PEOPLE\n§2A1.1. First\nwrapped title\n"
+    "(a) İİ see §2a1.1(B)(1) and 2A1.2\n"
     "12\n=\n§2A1.2(b) is only mentioned\nPart 7 of a sentence\nGuidelines Manual (November 1, 2019)",
-    "*\n§2A1.1\nruns on &amp;amp; on &sect 9Z9.9\nAPPLICATION NOTES\n(1) note\n§ 2A1.2 [Deleted]\n(b) to 2A10.1\n§2A1.3.\nBackground",
+    "*\n§2A1.1\nruns on &amp;amp; on &sect 9Z9.9\nAPPLICATION NOTES\n(1) note\n§ 2A1.2 [Deleted]\n"
+    "(b) to 2A10.1\n§2A1.3.\nBackground",
     "§2A10.1\nBackground\nback to 2A1.1\n§2A10.1.\n(c) untitled 2A1.1\n§2A1.1. Again\n(d) merged\n2019",
     "".join(f"§3A1.{n}. Step\n(a) next is 3A1.{n + 1}\n" for n in range(1, 12)),
     "APPENDIX A\nsee also the INDEX TO GUIDELINES MANUAL",
-    "18 U.S.C. § 111\nno citation\n2A1.1, 2A1.2, 2A1.1\n3A1.1\n18 U.S.C. § 111(a)\n9Z9.9\n18 U.S.C. § 1111\n18 U.S.C. §§ 111b\n"
+    "18 U.S.C. § 111\nno citation\n2A1.1, 2A1.2, 2A1.1\n3A1.1\n18 U.S.C. § 111(a)\n9Z9.9\n"
+    "18 U.S.C. § 1111\n18 U.S.C. §§ 111b\n"
     "2A10.1\n18 U.S.C. § 5\nAPPENDIX A\n2A1.1\n18 U.S.C. § 111(a)\n9Z9.9\n18 U.S.C. § 6",
     "2A1.1\n18 U.S.C. § 222(c)\n3A1.2\n7 U.S.C. § 2220\n3A1.3",
     "18 U.S.C. § 7\n2A1.1\nINDEX TO GUIDELINES MANUAL",
@@ -115,9 +124,15 @@ FILES = {
     f"{EDITION}/sentencing.pdf": "\f".join(SENTENCING_PAGES),
     f"{EDITION}/statutes/a.html": "leftover",
     f"{EDITION}/statutes/z/my-usc18.html.bak": STATUTES,
-    f"{EDITION}/addenda.txt": f"{NBSP}Add:q9.99 x\r\nDelete:\nRevise from: R1\nRevise to:\nRevise to: R2\nRevise to: R3\nadd: no\nRevise from: R4",
+    f"{EDITION}/addenda.txt": (
+        f"{NBSP}Add:q9.99 x\r\nDelete:\nRevise from: R1\nRevise to:\nRevise to: R2\nRevise to: R3\nadd: no\n"
+        "Revise from: R4"
+    ),
     "manuals/odd/1999/tabular.xml": "<tabular><chapter>",
     "manuals/odd/1999/index.xml": None,
+    "manuals/odd/1999/addenda.txt": (
+        "Add: A1\rAdd: A2\n\n Add: A3\r\nDelete: B1\n  2 additions\r\n3 deletions\n9 additions"
+    ),
     "manuals/odd/1999/coding.pdf": " \f ",
     "manuals/odd/1999/statutes/Title18.HTML": "other case",
     "manuals/odd/2019x/addenda.txt": "Add: Q7",
@@ -136,8 +151,13 @@ FILES = {
     "cases/text/79/a/b/deep.docintel.json": export("too deep"),
     "cases/text/80/a.docintel.json": None,
     "cases/text/7x/a.docintel.json": export("stray"),
-    "releases/odd1/approved.csv": 'Output,DOCKET_ID,input\r\n 7 ,1,"a ""b"",\r\n\r\nc"\r\n\r\n9,1,later\n3,2,\n2.0,3,x\n4,+4,5" tall\n5',
-    "releases/odd1/years.json": '[{"Docket_id": 1, "YEAR": " 2019"}, {"Docket_id": "4", "YEAR": 2020, "source": ""}, {"Docket_id": 4, "YEAR": 2021.0}]',
+    "releases/odd1/approved.csv": (
+        'Output,DOCKET_ID,input\r\n 7 ,1,"a ""b"",\r\n\r\nc"\r\n\r\n9,1,later\n3,2,\n2.0,3,x\n4,+4,5" tall\n5'
+    ),
+    "releases/odd1/years.json": (
+        '[{"Docket_id": 1, "YEAR": " 2019"}, {"Docket_id": "4", "YEAR": 2020, "source": ""}, '
+        '{"Docket_id": 4, "YEAR": 2021.0}]'
+    ),
     "releases/odd2/approved.csv": "docket_id,input\n1,no level",
     "releases/odd2/years.tsv": "docket_id\tyear\n1\t2019",
     "releases/odd3/approved.csv": None,
@@ -151,8 +171,15 @@ ARGUMENTS = {
     "open_block": ["A-C", "a-c"],
     "open_code": ["a01", "A 01.1234", "A011239", "A", "B0", "-", None],
     "list_guidelines": [None, "section i.\tthe “", "A", "zzz"],
-    "open_guideline": ["i", " I. a.1. A.", "I.A.2.1.A", "I.B", "I.C", "guidelines|9|1-twice", "GUIDELINES|9|1-TWICE", "", None],
-    "open_statute": ["title18-chapter|2019|chapter-one", "title18-chapter|2019|unscoped", "title18-section|2019|18 U.S.C. § 222", None],
+    "open_guideline": [
+        "i", " I. a.1. A.", "I.A.2.1.A", "I.B", "I.C", "guidelines|9|1-twice", "GUIDELINES|9|1-TWICE", "", None
+    ],
+    "open_statute": [
+        "title18-chapter|2019|chapter-one",
+        "title18-chapter|2019|unscoped",
+        "title18-section|2019|18 U.S.C. § 222",
+        None,
+    ],
     "find_statute": ["18 usc 111", "18 U.S.C. § 111(z)", "18 USC 222", "222", "§ 222", "11", "()", "(a)", None],
     "open_section": ["2a1.1", "§ 2A1.2. [Deleted]", "USSG|2019|2a10-1", "2A1.3", "", None],
     "open_subheading": ["ussg-subheading|2019|2a1", "USSG subheading 2019 2A10.", "2A1", None],
@@ -190,11 +217,15 @@ SEARCH_CALLS = rows_of(
     (NBSP, vector(1)),
 )
 
-CASE_CALLS = [f" 1 :1:{NBSP}n:1 ", "01:1:n:1", "2:1:n2", "3:1:n3", "1:1:", "1:x:n", "99999999999999999999:1:n", "1:1", None]
+CASE_CALLS = [
+    f" 1 :1:{NBSP}n:1 ", "01:1:n:1", "2:1:n2", "3:1:n3", "1:1:", "1:x:n", "99999999999999999999:1:n", "1:1", None
+]
 
 
 def service_calls():
-    lookups = [{"tool": tool, "argument": argument, "edition": EDITION} for tool in ARGUMENTS for argument in ARGUMENTS[tool]]
+    lookups = [
+        {"tool": tool, "argument": argument, "edition": EDITION} for tool in ARGUMENTS for argument in ARGUMENTS[tool]
+    ]
     paged = [
         {**call, "start_index": start, "max_rows": limit}
         for call in lookups
@@ -203,31 +234,73 @@ def service_calls():
     ]
     homeless = [{"tool": tool, "argument": arguments[0]} for tool, arguments in ARGUMENTS.items()]
     searches = [{**call, "tool": "search", "index_name": "odd"} for call in SEARCH_CALLS]
-    cases = [{"tool": "code_case", "argument": text, "index_name": "odd", "query_vector": vector(1)} for text in CASE_CALLS]
+    cases = [
+        {"tool": "code_case", "argument": text, "index_name": "odd", "query_vector": vector(1)} for text in CASE_CALLS
+    ]
     calls = lookups + paged + homeless + searches + cases + LEASE_CALLS
     return [{"call_id": call_id, "called_at": START, **call} for call_id, call in zip(count(-1000), calls)]
 
 
 def artifact(**changes):
-    facts = [{"fact": f" Took{NBSP} the\nmoney "}, {"fact": "TOOK THE MONEY"}, {"fact": "An ENHANCEMENT applies"}, {"fact": None}, None]
-    steps = [{"proposed_adjustment": 6, "included_in_total_offense_level": True}, {"included_in_total_offense_level": "true", "support_strength": "weak"}]
-    usual = {"docket_support_status": " Supported", "final_total_offense_level": "06", "case_facts": facts, "offense_level_steps": steps}
+    facts = [
+        {"fact": f" Took{NBSP} the\nmoney "},
+        {"fact": "TOOK THE MONEY"},
+        {"fact": "An ENHANCEMENT applies"},
+        {"fact": None},
+        None,
+    ]
+    steps = [
+        {"proposed_adjustment": 6, "included_in_total_offense_level": True},
+        {"included_in_total_offense_level": "true", "support_strength": "weak"},
+    ]
+    usual = {
+        "docket_support_status": " Supported",
+        "final_total_offense_level": "06",
+        "case_facts": facts,
+        "offense_level_steps": steps,
+    }
     return json.dumps(usual | changes)
 
 
 def span(span_id, parent, start, end, span_type, **fields):
     times = {"start_time_unix_nano": start, "end_time_unix_nano": end}
-    return {"span_id": span_id, "parent_span_id": parent, "name": f"{span_id}-{start}", "span_type": span_type, **times, **fields}
-
-
-OUTPUTS = {"choices": [{"message": {"content": "𐐨" * 1001, "tool_calls": [{"function": {"name": "f"}}, {"function": {"arguments": "{}"}}]}}]}
+    return {
+        "span_id": span_id,
+        "parent_span_id": parent,
+        "name": f"{span_id}-{start}",
+        "span_type": span_type,
+        **times,
+        **fields,
+    }
+
+
+OUTPUTS = {
+    "choices": [
+        {
+            "message": {
+                "content": "𐐨" * 1001, "tool_calls": [{"function": {"name": "f"}}, {"function": {"arguments": "{}"}}]
+            }
+        }
+    ]
+}
 SPANS = [
-    span("b", "a", 5, None, '"CHAT_MODEL"', outputs=json.dumps(OUTPUTS), token_usage='{"input_tokens": null, "prompt_tokens": 3}'),
+    span(
+        "b",
+        "a",
+        5,
+        None,
+        '"CHAT_MODEL"',
+        outputs=json.dumps(OUTPUTS),
+        token_usage='{"input_tokens": null, "prompt_tokens": 3}',
+    ),
     span("a", "gone", 5, 9, '""', inputs="𐐨", metadata='{"step": 2, "node": "n"'),
     span("a", "a", None, 9, "TOOL", metadata='{"step": 2, "node": "n"}'),
     span(None, "b", 1, 0, "CHAT_MODEL", outputs='{"choices": []}', token_usage='{"output_tokens": 4}'),
 ]
-MESSAGES = [{"type": "", "role": "user", "content": ["a", "", None, {"text": " b"}, {"image": 1}]}, {"name": "n", "tool_calls": [1, 2]}]
+MESSAGES = [
+    {"type": "", "role": "user", "content": ["a", "", None, {"text": " b"}, {"image": 1}]},
+    {"name": "n", "tool_calls": [1, 2]},
+]
 
 
 def agent_traces():
@@ -235,11 +308,25 @@ def agent_traces():
         "experiment state hadm_id docket_id attempt reply",
         ("coding_rag", "OK", 1, None, 1, '```{"predicted_icd_codes": "q1.1; Q11|--\\rA01.12 3"}```'),
         ("coding_rag", "OK", 1, None, 1, '{"predicted_icd_codes": ["A01"]} {"second": 1}'),
-        ("coding_tools", "OK", 1, None, 1, '{"predicted_icd_codes": " [\\"Q11\\", null, \\"Q22\\"]", "supporting_evidence": "[\\"a\\"]"}'),
+        (
+            "coding_tools",
+            "OK",
+            1,
+            None,
+            1,
+            '{"predicted_icd_codes": " [\\"Q11\\", null, \\"Q22\\"]", "supporting_evidence": "[\\"a\\"]"}',
+        ),
         ("coding_tools", "OK", 1, None, 1, "{'predicted_icd_codes': ['Q11']}"),
         ("coding_tools", "STEP_LIMIT", 1, None, 1, '{"predicted_icd_codes": ["Q11"]}'),
         ("coding_agentic", "STEP_LIMIT", 1, None, 1, '{"predicted_icd_codes": ["Q11"]}'),
-        ("coding_agentic", "OK", None, None, 1, '{"predicted_icd_codes": ["A01", "B02"], "supporting_evidence": [" a ", "", null]}'),
+        (
+            "coding_agentic",
+            "OK",
+            None,
+            None,
+            1,
+            '{"predicted_icd_codes": ["A01", "B02"], "supporting_evidence": [" a ", "", null]}',
+        ),
         ("sentencing_tools", "OK", None, " 77", 1, '{"offense_level": " +06 ", "justifications": ["j"]}'),
         ("sentencing_tools", "OK", None, "77", 1, '{"offense_level": 6.0}'),
         ("sentencing_rag", "OK", None, "77", 1, '{"predicted_offense_level_total": 12.0}'),
@@ -251,13 +338,20 @@ def agent_traces():
         ("review_stage2", "OK", None, "78", 3, '{"case_facts": [{"fact": "Fresh"}]}'),
         ("review_stage2", "OK", None, "77", 2, "{}"),
     )
-    traces[0] |= {"spans": SPANS, "messages_json": json.dumps(MESSAGES), "assessments": [{"rationale": f" 𐐨{NBSP}\n" * 101}]}
+    traces[0] |= {
+        "spans": SPANS, "messages_json": json.dumps(MESSAGES), "assessments": [{"rationale": f" 𐐨{NBSP}\n" * 101}]
+    }
     traces[1] |= {"spans": [], "messages_json": '{"role": "user"}', "execution_duration_ms": 0}
-    return [{"trace_id": f"odd-{n:02}", "run_id": "odd", "request_time": minutes(15), **trace} for n, trace in enumerate(traces)]
+    return [
+        {"trace_id": f"odd-{n:02}", "run_id": "odd", "request_time": minutes(15), **trace}
+        for n, trace in enumerate(traces)
+    ]
 
 
 ODD_ROWS = {
-    "patients": rows_of("subject_id anchor_year anchor_year_group", (1, 2150, "2017 to 2018"), (2, None, "2018"), (3, 2150, "18")),
+    "patients": rows_of(
+        "subject_id anchor_year anchor_year_group", (1, 2150, "2017 to 2018"), (2, None, "2018"), (3, 2150, "18")
+    ),
     "admissions": rows_of(
         "hadm_id subject_id dischtime",
         *((hadm_id, 1, "2151-12-31") for hadm_id in (1, 2, 3, 4, 5)),
@@ -310,10 +404,16 @@ ODD_ROWS = {
         ("82", 4, "a", artifact() + "}", "supported", 1),
         ("83", 4, "a", artifact(final_total_offense_level=6.0, selected_documents={"not": "a list"}), "supported", 1),
         ("84", 3, "a", artifact(case_facts=[{"fact": "tax\ttable"}])),
-        ("85", 3, "a", artifact(offense_level_steps=[{"included_in_total_offense_level": True, "support_strength": " Weak"}])),
+        (
+            "85",
+            3,
+            "a",
+            artifact(offense_level_steps=[{"included_in_total_offense_level": True, "support_strength": " Weak"}]),
+        ),
     ),
     "review_decisions": rows_of(
-        "docket_id review_version claim_status review_decision reviewer_name claim_token claimed_at_utc verification_json",
+        "docket_id review_version claim_status review_decision reviewer_name "
+        "claim_token claimed_at_utc verification_json",
         ("77", 3, " COMPLETED", "Approved ", "", None, None, " not json "),
         ("77", 4, "completed", " Rejected ", " Ana "),
         ("78", 3, "completed", "approved", None, None, None, '{"review_version": 1, "kept": [null, {"a": null}]}'),

@@ -43,7 +43,9 @@ def test_conversations_end_in_their_own_time_and_way(spark):
             return json.dumps(answers)
         return {"tool_calls": [{"name": "double", "argument": plan["case_id"]}, {"name": "guess"}]}
 
-    cases = spark.createDataFrame([(name, "e:", 7) for name in ("direct", "asks", "fails", "loops")], ["case_id", "edition", "label"])
+    cases = spark.createDataFrame(
+        [(name, "e:", 7) for name in ("direct", "asks", "fails", "loops")], ["case_id", "edition", "label"]
+    )
     agent = Agent("trial", "Answer.", lambda batch: map(turn, batch), {"double": doubling}, max_steps=3)
     ended = agent.converse(cases, F.struct("case_id"))
     rows = {row.case_id: row for row in ended.collect()}
@@ -53,7 +55,8 @@ def test_conversations_end_in_their_own_time_and_way(spark):
         "fails": ("ERROR", 2, 2, "TimeoutError: no answer", 7),
         "loops": ("STEP_LIMIT", 3, 6, None, 7),
     }
-    assert json.loads(rows["asks"].reply) == [[{"hit": n, "echo": "e:asks"} for n in (1, 2)], [{"status": "unknown_tool"}]]
+    actual = json.loads(rows["asks"].reply)
+    assert actual == [[{"hit": n, "echo": "e:asks"} for n in (1, 2)], [{"status": "unknown_tool"}]]
 
 
 def test_the_coding_predictor_gets_its_context_and_four_attempts(odd_tables, output):
@@ -63,11 +66,15 @@ def test_the_coding_predictor_gets_its_context_and_four_attempts(odd_tables, out
         if not case["note"].strip():
             return ValueError("blank")
         tries.append(case)
-        assert case["context"].startswith("[1] source=ussg | year=2019 | score=0.0") and case["hits"]
+        assert case["context"].startswith("[1] source=ussg | year=2019 | score=0.0")
+        assert case["hits"]
         return ["q1.1", "Q11", None] if len(tries) == 4 else OSError("busy")
 
     summary = jobs.run_coding_rag(odd_tables, output, predictor=lambda cases: [predict(case) for case in cases], k=2)
-    rows = {row["hadm_id"]: (row["error"], row["predicted_codes"], len(row["chunk_ids"])) for row in reported(summary, "rows")}
+    rows = {
+        row["hadm_id"]: (row["error"], row["predicted_codes"], len(row["chunk_ids"]))
+        for row in reported(summary, "rows")
+    }
     assert rows == {1: (None, ["Q11"], 2), 3: ("ValueError: blank", [], 0)}
     assert summary["means"] == {"precision": 0.5, "recall": 0.25, "exact_match": 0.0, "primary_correct": 0.5}
 
@@ -102,7 +109,8 @@ def test_a_sweep_runs_only_the_finalists_on_all_cases(coding_tables, output):
 
 def test_running_out_of_steps_is_an_error_only_for_the_browsing_agents(odd_tables, output):
     searching = jobs.run_coding_agent(odd_tables, output, max_steps=1, sample=1, key_order=True)
-    assert [(row["hadm_id"], row["state"], row["status"]) for row in reported(searching, "rows")] == [(1, "STEP_LIMIT", "ok")]
+    actual = [(row["hadm_id"], row["state"], row["status"]) for row in reported(searching, "rows")]
+    assert actual == [(1, "STEP_LIMIT", "ok")]
     browsing = jobs.run_sentencing_agent(odd_tables, output, browse=True, max_steps=1, dockets=["77"])
     assert [(row["state"], row["status"]) for row in reported(browsing, "rows")] == [("STEP_LIMIT", "error")]
     said = messages(odd_tables.spark.read.parquet(browsing["traces"])).orderBy("position").collect()
@@ -111,7 +119,11 @@ def test_running_out_of_steps_is_an_error_only_for_the_browsing_agents(odd_table
 
 def test_the_sentencing_predictor_is_pluggable(odd_tables, output):
     summary = jobs.run_sentencing_rag(
-        odd_tables, output, predictor=lambda cases: [" 12.0"] * len(cases), embedder=lambda texts: [[1] * 32] * len(texts), year=2019
+        odd_tables,
+        output,
+        predictor=lambda cases: [" 12.0"] * len(cases),
+        embedder=lambda texts: [[1] * 32] * len(texts),
+        year=2019,
     )
     assert [(row["chunk_ids"], row["exact_match"]) for row in reported(summary, "rows")] == [(["odd-a", "odd-b"], True)]
 
@@ -119,13 +131,20 @@ def test_the_sentencing_predictor_is_pluggable(odd_tables, output):
 def test_the_review_agent_retries_failed_dockets_and_stores_the_rest(odd_tables, output):
     def model(conversations):
         turns = stand_ins.reviewing_agent(conversations)
-        return ["no JSON" if '"docket_id":"77"' in one[1]["content"] else turn for one, turn in zip(conversations, turns)]
+        return [
+            "no JSON" if '"docket_id":"77"' in one[1]["content"] else turn for one, turn in zip(conversations, turns)
+        ]
 
     summary = jobs.run_review_agent(odd_tables, output, model=model, review_version=9)
     assert [summary["generation"][outcome] for outcome in ("generated", "stage1_failed")] == [1, 2]
-    retries = retry_outcomes(odd_tables.spark.read.parquet(summary["traces"])).select("docket_id", "experiment", "attempts_used", "error")
-    assert sorted(retries.collect()) == [("77", "review_stage1", 3, "unparsed"), ("78", "review_stage1", 1, None), ("78", "review_stage2", 1, None)]
-    assert odd_tables[ARTIFACTS].where("review_version = 9").select("docket_id", "case_facts_count").collect() == [("78", 1)]
+    retries = retry_outcomes(odd_tables.spark.read.parquet(summary["traces"])).select(
+        "docket_id", "experiment", "attempts_used", "error"
+    )
+    assert sorted(retries.collect()) == [
+        ("77", "review_stage1", 3, "unparsed"), ("78", "review_stage1", 1, None), ("78", "review_stage2", 1, None)
+    ]
+    actual = odd_tables[ARTIFACTS].where("review_version = 9").select("docket_id", "case_facts_count").collect()
+    assert actual == [("78", 1)]
 
 
 def test_the_code_model_beats_the_constant_on_held_out_stays(spark, samples, output):
@@ -141,6 +160,9 @@ def test_the_level_model_beats_the_median_on_held_out_dockets(spark, samples, ou
 def test_neither_test_labels_nor_row_order_affect_a_prediction(tables):
     notes = trained.note_cases(tables["discharge_notes"], tables["diagnoses"])
     levels = trained.level_cases(tables["review_dataset"])
-    for predict, cases, label, wrong in ((trained.predict_codes, notes, "expected_codes", "array('X')"), (trained.predict_levels, levels, "expected_level", "1")):
+    for predict, cases, label, wrong in (
+        (trained.predict_codes, notes, "expected_codes", "array('X')"),
+        (trained.predict_levels, levels, "expected_level", "1"),
+    ):
         relabelled = cases.withColumn(label, F.expr(f"if(split = 'test', {wrong}, {label})")).repartition(3)
         assert_same_rows(rows_of(predict(relabelled).drop(label)), rows_of(predict(cases)))

@@ -50,7 +50,8 @@ def test_the_cohort_job_honours_write_modes_and_dry_runs(tables, output, sql):
     assert [path.name for path in Path(output).rglob("[!.]*.*")] == ["summary.json"]
     assert "coding_cases" not in tables
     assert json.loads(Path(summary["report"], "summary.json").read_text()) == summary
-    assert [summary["counts"]] == sql(clinical_sql.COHORT_FUNNEL).to_pylist() and "2017-2019" in summary["rule"]
+    assert [summary["counts"]] == sql(clinical_sql.COHORT_FUNNEL).to_pylist()
+    assert "2017-2019" in summary["rule"]
     faults = reported(build_cohort(tables, output), "faulty_change_lines")
     assert {row["fault"] for row in faults} == {"no_code", "mismatch", "unclosed"}
     with pytest.raises(ValueError, match="exists already"):
@@ -62,15 +63,29 @@ def test_the_cohort_job_honours_write_modes_and_dry_runs(tables, output, sql):
 def test_lookups_are_answered_from_stored_catalogues(odd_tables, output):
     summary = build_catalogues(odd_tables, output)
     assert_same_rows(reported(summary, "faults"), manuals.manual_source_faults(ODD_ROWS))
-    asked = [("list_statute_chapters", None), ("list_contents", None), ("list_contents", " ussg-chapter|2019|chapter-iv"), ("list_contents", "x")]
-    calls = [{"call_id": n, "tool": tool, "argument": argument, "edition": EDITION} for n, (tool, argument) in enumerate(asked)]
+    asked = [
+        ("list_statute_chapters", None),
+        ("list_contents", None),
+        ("list_contents", " ussg-chapter|2019|chapter-iv"),
+        ("list_contents", "x"),
+    ]
+    calls = [
+        {"call_id": n, "tool": tool, "argument": argument, "edition": EDITION}
+        for n, (tool, argument) in enumerate(asked)
+    ]
     spark = odd_tables.spark
-    odd_tables.sources = {"service_calls": table_frame(spark, "service_calls", calls), "source_files": table_frame(spark, "source_files", [])}
+    odd_tables.sources = {
+        "service_calls": table_frame(spark, "service_calls", calls),
+        "source_files": table_frame(spark, "source_files", []),
+    }
     summary = answer_lookups(odd_tables, output, tools=["list_statute_chapters", "list_contents"])
     chapters = [row | {"call_id": 0, "hit": row["position"]} for row in manuals.statute_chapters(ODD_ROWS)]
     assert_same_rows(reported(summary, "list_statute_chapters"), chapters)
-    contents = sorted((row["call_id"], row["hit"], row["heading"], row["entry_id"]) for row in reported(summary, "list_contents"))
-    assert [row[2] for row in contents if row[0] == 1] == [entry["heading"] for entry in manuals.sentencing_toc(ODD_ROWS)]
+    contents = sorted(
+        (row["call_id"], row["hit"], row["heading"], row["entry_id"]) for row in reported(summary, "list_contents")
+    )
+    actual = [row[2] for row in contents if row[0] == 1]
+    assert actual == [entry["heading"] for entry in manuals.sentencing_toc(ODD_ROWS)]
     assert contents[2][3] == "ussg-subheading|2019|2a1"
     assert [row[2] for row in contents if row[0] > 1] == ["CHAPTER IV", "PART B-Other", "2. No prefix", None]
 
@@ -80,20 +95,25 @@ def test_filings_are_exported_once_and_failures_stop_nothing(odd_tables, output,
     (target / "cases/text/77/empty.docintel.json/in the way").mkdir(parents=True)
     first = export_filings(odd_tables, output, target=str(target))
     assert (first["exported"], first["skipped_existing"], first["failed"]) == (1, 1, 4)
-    assert {row["error_type"] for row in reported(first, "manifest.jsonl")} == {None, "bad_docket", "unreadable", "unwritable"}
+    actual = {row["error_type"] for row in reported(first, "manifest.jsonl")}
+    assert actual == {None, "bad_docket", "unreadable", "unwritable"}
     assert odd_tables.spark.read.csv(f"{first['report']}/manifest.csv", header=True).count() == 6
     written = target / "cases/text/77/new.docintel.json"
     export = json.loads(written.read_text())
     assert (export["docket_id"], export["source_file_name"], export["full_text"]) == ("77", "new.pdf", "a\n𐐨 b")
     assert export["pages"] == [{"page_number": n, "text": text} for n, text in enumerate(["a", "", "𐐨 b"], 1)]
     written.write_text("edited")
-    assert export_filings(odd_tables, output, target=str(target))["exported"] == 0 and written.read_text() == "edited"
+    assert export_filings(odd_tables, output, target=str(target))["exported"] == 0
+    assert written.read_text() == "edited"
 
     def recogniser(files):
         return [[file["file_path"]] for file in files]
 
-    again = export_filings(odd_tables, output, target=str(target), dockets=["77"], limit=1, overwrite=True, recogniser=recogniser)
-    assert [(row["source_pdf_path"], row["status"]) for row in reported(again, "manifest.jsonl")] == [("cases/pdf/77/b.pdf", "exported")]
+    again = export_filings(
+        odd_tables, output, target=str(target), dockets=["77"], limit=1, overwrite=True, recogniser=recogniser
+    )
+    actual = [(row["source_pdf_path"], row["status"]) for row in reported(again, "manifest.jsonl")]
+    assert actual == [("cases/pdf/77/b.pdf", "exported")]
     assert scan_files(odd_tables, output, root=str(target))["files"] == 2
 
 
@@ -116,7 +136,8 @@ def test_an_index_build_merges_reports_failures_and_can_be_repeated(odd_tables,
     summary = build_index(odd_tables, output, **options)
     assert [summary[name] for name in ("inserted", "updated", "kept", "failed")] == [len(chunks) - 1, 0, 8, 1]
     assert reported(summary, "failed")[0]["chunk_id"] == chunks[-1]["chunk_id"]
-    assert {row["estimated_tokens"] for row in summary["chunks"]} == {sum(chunk["estimated_tokens"] for chunk in chunks)}
+    actual = {row["estimated_tokens"] for row in summary["chunks"]}
+    assert actual == {sum(chunk["estimated_tokens"] for chunk in chunks)}
     stored = odd_tables["search_chunks"]
     assert build_index(odd_tables, output, **options)["updated"] == len(chunks) - 1
     assert_same_rows(rows_of(odd_tables["search_chunks"]), rows_of(stored))
@@ -158,6 +179,7 @@ def test_the_command_line_runs_jobs_and_explains_errors(spark, data_dir, output,
     assert main(["run-query", "--name", "manual_editions", "--file-format", "json", *common]) == 0
     assert EDITION in [row["edition"] for row in reported(json.loads(capsys.readouterr().out), "manual_editions")]
     plugin = ["--recogniser", "casewright.dockets.recognition:text_layer_recogniser"]
-    assert main(["recognise-scans", *plugin, *common]) == 2 and "needs a store folder" in capsys.readouterr().err
+    assert main(["recognise-scans", *plugin, *common]) == 2
+    assert "needs a store folder" in capsys.readouterr().err
     assert main(["list-documents", "--dockets", "1", "2", "--source", f"source_files={output}/none.csv", *common]) == 2
     assert "There is nothing at" in capsys.readouterr().err

@@ -29,7 +29,9 @@ def test_either_case_layout_can_be_evaluated(odd_tables, output):
         uniform_cases(spark.range(1).toDF("docket_id"), lookups)
     strict = jobs.evaluate_sentencing(odd_tables, output, year=2019)
     assert (strict["rows"], strict["traces_without_case"], strict["means"]["exact_match"]) == (1, 1, 1.0)
-    odd_tables.sources["sentencing_cases"] = spark.createDataFrame([(77, "facts", 12)], "docket_id int, input string, output int")
+    odd_tables.sources["sentencing_cases"] = spark.createDataFrame(
+        [(77, "facts", 12)], "docket_id int, input string, output int"
+    )
     assert jobs.evaluate_sentencing(odd_tables, output)["means"] == {"exact_match": 0.0, "non_empty": 1.0}
 
 
@@ -40,15 +42,18 @@ def test_the_case_source_does_without_the_acceptance_source(odd_tables):
 
 def test_named_dockets_override_the_limit_and_must_exist(spark):
     cases = spark.range(5).selectExpr("string(id) as docket_id", "id > 1 as supported_year")
-    assert dict(chosen_cases(cases, ["3", " 0", "3"], limit=1).select("docket_id", "requested_at").collect()) == {"3": 1, "0": 2}
-    assert sorted(row.docket_id for row in chosen_cases(cases, limit=2, supported_years_only=True).collect()) == ["2", "3"]
+    actual = dict(chosen_cases(cases, ["3", " 0", "3"], limit=1).select("docket_id", "requested_at").collect())
+    assert actual == {"3": 1, "0": 2}
+    actual = sorted(row.docket_id for row in chosen_cases(cases, limit=2, supported_years_only=True).collect())
+    assert actual == ["2", "3"]
     with pytest.raises(SourceError, match="dockets: 9, 8"):
         chosen_cases(cases, ["9", "1", "8"])
 
 
 def test_a_model_sees_nothing_of_the_expectation(odd_tables, output):
     summary = jobs.evaluate_review_dataset(odd_tables, output, dockets=["78", "77"])
-    assert summary["years"] == {"matched": 1, "mapped": 0, "ambiguous": 1, "missing": 0} and summary["means"]["exact_match"] == 0.5
+    assert summary["years"] == {"matched": 1, "mapped": 0, "ambiguous": 1, "missing": 0}
+    assert summary["means"]["exact_match"] == 0.5
     (case,) = [case for case in reported(summary, "cases") if case["docket_id"] == "77"]
     assert case["expectations"] == {"expected_level": "6"}
     assert set(case["inputs"]) == {"input_case_facts_text", "case_year", "edition", "prompt_context"}

@@ -31,12 +31,15 @@ def random_texts(parts, count=300, longest=40):
 
 def test_white_space_rules_equal_pythons(spark):
     texts = random_texts([*WHITE_SPACE, "\r\n", "\n\n", "  ", "a", "é", "𐐨", "word"], longest=12)
-    found = evaluated(spark, lambda text: F.struct(trimmed(text), has_text(text), tidied(text), text_lines(text)), texts)
+    found = evaluated(
+        spark, lambda text: F.struct(trimmed(text), has_text(text), tidied(text), text_lines(text)), texts
+    )
     assert [list(row.values()) for row in found] == [[t.strip(), bool(t.strip()), tidy(t), lines_of(t)] for t in texts]
 
 
 def test_previews_count_code_points(spark):
-    assert evaluated(spark, lambda text: shortened(text, 3), ["𐐨𐐨𐐨", " 𐐨\n\n𐐨𐐨", "", None]) == ["𐐨𐐨𐐨", "𐐨 𐐨...", "", None]
+    actual = evaluated(spark, lambda text: shortened(text, 3), ["𐐨𐐨𐐨", " 𐐨\n\n𐐨𐐨", "", None])
+    assert actual == ["𐐨𐐨𐐨", "𐐨 𐐨...", "", None]
 
 
 def test_packing_equals_the_sequential_rule(spark):
@@ -51,26 +54,49 @@ def test_chunk_ids_are_short_safe_and_stable(spark):
 
 def test_only_a_single_strict_object_is_json(spark):
     good = ["{}", ' {"a": [1]}\n', '{"a": 1, "a": 2}']
-    bad = [None, "", "[]", '{"a": 1} x', '{"a": 1}}', '{"a": 1},{"b": 2}', '{"a": 1}]', '{"a": NaN}', "{'a': 1}", '{"a": 1,}']
-    assert evaluated(spark, lambda text: F.to_json(json_object(text)), good + bad) == ["{}", '{"a":[1]}', '{"a":2}'] + [None] * len(bad)
+    bad = [
+        None,
+        "",
+        "[]",
+        '{"a": 1} x',
+        '{"a": 1}}',
+        '{"a": 1},{"b": 2}',
+        '{"a": 1}]',
+        '{"a": NaN}',
+        "{'a': 1}",
+        '{"a": 1,}',
+    ]
+    actual = evaluated(spark, lambda text: F.to_json(json_object(text)), good + bad)
+    assert actual == ["{}", '{"a":[1]}', '{"a":2}'] + [None] * len(bad)
 
 
 def test_whole_numbers_are_integers_or_digit_strings(spark):
     values = [7, -7, "07", " 7", "+7", 7.0, True, None, [7], 2**31]
-    found = evaluated(spark, lambda text: whole_number_at(json_object(text), "$.n"), [json.dumps({"n": n}) for n in values])
+    found = evaluated(
+        spark, lambda text: whole_number_at(json_object(text), "$.n"), [json.dumps({"n": n}) for n in values]
+    )
     assert found == [7, -7, 7] + [None] * 7
 
 
 def test_setting_a_member_keeps_the_others(spark):
-    (edited,) = evaluated(spark, lambda text: with_members(json_object(text), a=F.lit(2)), ['{"a": 1, "b": [null], "c": null}'])
+    (edited,) = evaluated(
+        spark, lambda text: with_members(json_object(text), a=F.lit(2)), ['{"a": 1, "b": [null], "c": null}']
+    )
     assert json.loads(edited) == {"a": 2, "b": [None], "c": None}
 
 
 def test_iso_times_do_not_depend_on_the_session_zone(spark):
-    same = ["2025-03-01", "2025-03-01 00:00", "2025-03-01T00:00:00.000Z", "2025-03-01T02:30+02:30", "2025-02-28T19:00:00-0500"]
+    same = [
+        "2025-03-01",
+        "2025-03-01 00:00",
+        "2025-03-01T00:00:00.000Z",
+        "2025-03-01T02:30+02:30",
+        "2025-02-28T19:00:00-0500",
+    ]
     junk = ["2025", "2025-02-30", "2025-03-01T25:00", "now", "", None]
     assert evaluated(spark, iso_timestamp, same + junk) == [datetime(2025, 3, 1, tzinfo=UTC)] * 5 + [None] * 6
-    assert evaluated(spark, lambda text: iso_text(iso_timestamp(text)), same[-1:]) == ["2025-03-01T00:00:00.000000+00:00"]
+    actual = evaluated(spark, lambda text: iso_text(iso_timestamp(text)), same[-1:])
+    assert actual == ["2025-03-01T00:00:00.000000+00:00"]
 
 
 def test_clock_text_runs_past_a_day(spark):

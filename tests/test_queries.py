@@ -73,7 +73,10 @@ SQL = {
     "stream_live_scores": streaming_sql.LIVE_SCORES,
 }
 BRUTE_FORCE = {
-    name: getattr(module, name) for module in (manuals, lookups, review, search, texts) for name in QUERIES if hasattr(module, name)
+    name: getattr(module, name)
+    for module in (manuals, lookups, review, search, texts)
+    for name in QUERIES
+    if hasattr(module, name)
 }
 
 
@@ -86,7 +89,11 @@ def results(request, spark, data_dir):
         assert scale_hazards(frame) == []
         return frame.toArrow()
 
-    names = [item.callspec.params["query"] for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)
@@ -119,7 +126,8 @@ def test_new_vectors_are_finite_and_depend_on_the_text_alone(rows, data):
     by_text = {}
     for row in [row for row in rows if row.get("action") != "kept"]:
         vector = row["content_vector"]
-        assert len(vector) == 32 and all(map(math.isfinite, vector))
+        assert len(vector) == 32
+        assert all(map(math.isfinite, vector))
         assert by_text.setdefault(row.get("text") or stored[row["chunk_id"]], vector) == vector
     assert len(set(map(tuple, by_text.values()))) > 0.9 * len(by_text)
 
@@ -134,20 +142,27 @@ def test_the_sample_has_distinct_cohort_cases_in_gapless_order(rows, sql):
     cohort = [case for case in sql(clinical_sql.STRICT_COHORT).to_pylist() if case["input_text"] is not None]
     assert sorted(row["sample_rank"] for row in rows) == list(range(1, min(len(cohort), 1000) + 1))
     drawn = [case for case in cohort if case["hadm_id"] in {row["hadm_id"] for row in rows}]
-    expected = [{**case, "expected_codes": list(filter(None, map(reduced, case["output_icd_codes"])))} for case in drawn]
+    expected = [
+        {**case, "expected_codes": list(filter(None, map(reduced, case["output_icd_codes"])))} for case in drawn
+    ]
     assert_same_rows(rows, expected, ["hadm_id", "subject_id", "note_id", "expected_codes"])
 
 
 @of_query("span_latency_percentiles")
 def test_percentiles_lie_within_one_percent_in_rank(rows, sql):
-    spans = sql(f"from ({traces_sql.TRACE_SPANS}) join {traces_sql.TRACES} using (trace_id) where duration_seconds is not null")
-    groups = grouped(spans.select(["experiment", "span_type", "duration_seconds"]).to_pylist(), "experiment", "span_type")
+    spans = sql(
+        f"from ({traces_sql.TRACE_SPANS}) join {traces_sql.TRACES} using (trace_id) where duration_seconds is not null"
+    )
+    groups = grouped(
+        spans.select(["experiment", "span_type", "duration_seconds"]).to_pylist(), "experiment", "span_type"
+    )
     assert len(rows) == len(groups)
     for row in rows:
         durations = sorted(span["duration_seconds"] for span in groups[row["experiment"], row["span_type"]])
         assert (row["span_count"], row["max_seconds"]) == (len(durations), durations[-1])
         for percent in (50, 95, 99):
-            low, high = math.floor((percent - 1) * len(durations) / 100), math.ceil((percent + 1) * len(durations) / 100)
+            low = math.floor((percent - 1) * len(durations) / 100)
+            high = math.ceil((percent + 1) * len(durations) / 100)
             assert row[f"p{percent}_seconds"] in durations[max(low, 1) - 1 : high]
 
 
@@ -156,7 +171,12 @@ def test_claims_are_exclusive_and_served_in_turn(rows, data, sql):
     held, free = {}, set()
     for item in sql(review_sql.REVIEW_QUEUE).to_pylist():
         since = instant(item["claimed_at_utc"])
-        if item["claim_status"] == "claimed" and item["reviewer_name"] and since and START - since <= timedelta(minutes=45):
+        if (
+            item["claim_status"] == "claimed"
+            and item["reviewer_name"]
+            and since
+            and START - since <= timedelta(minutes=45)
+        ):
             held.setdefault(item["claim_token"], set()).add(item["docket_id"])
         elif item["claim_status"] != "completed":
             free.add(item["docket_id"])
@@ -165,9 +185,12 @@ def test_claims_are_exclusive_and_served_in_turn(rows, data, sql):
         if strip(call["claim_token"]) and strip(call["reviewer_name"]):
             turns.setdefault(strip(call["claim_token"]), strip(call["reviewer_name"]))
     given = {row["claim_token"]: row for row in rows}
-    assert len(rows) == len(turns) and given["holder"]["docket_id"] == "82"
+    assert len(rows) == len(turns)
+    assert given["holder"]["docket_id"] == "82"
     for claim_token, reviewer in turns.items():
-        status, choice = ("kept", held[claim_token]) if claim_token in held else ("assigned", free) if free else ("none", {None})
+        status, choice = (
+            ("kept", held[claim_token]) if claim_token in held else ("assigned", free) if free else ("none", {None})
+        )
         assert (given[claim_token]["reviewer_name"], given[claim_token]["status"]) == (reviewer, status)
         choice.remove(given[claim_token]["docket_id"])
 
@@ -195,7 +218,9 @@ def test_every_scan_gets_its_pages_or_an_error(rows, data):
 @of_query("coding_agent_run")
 def test_both_coding_agents_answer_every_case(rows, sql):
     cases = [case for case in sql(clinical_sql.STRICT_COHORT).to_pylist() if case["input_text"] is not None]
-    expected = [{**case, "experiment": name, "status": "ok"} for case in cases for name in ("coding_agentic", "coding_tools")]
+    expected = [
+        {**case, "experiment": name, "status": "ok"} for case in cases for name in ("coding_agentic", "coding_tools")
+    ]
     assert_same_rows(rows, expected, ["hadm_id", "experiment", "status"])
     labels = {case["hadm_id"]: case["output_icd_codes"] for case in cases}
     scored = [row | search.code_scores(row["predicted_codes"], labels[row["hadm_id"]]) for row in rows]
@@ -207,7 +232,11 @@ def test_both_coding_agents_answer_every_case(rows, sql):
 @of_query("sentencing_agent_run")
 def test_both_sentencing_agents_answer_every_case(rows, sql):
     cases = sql(evaluation_sql.REVIEW_CASES).to_pylist()
-    expected = [{**case, "experiment": name, "status": "ok"} for case in cases for name in ("sentencing_agentic", "sentencing_tools")]
+    expected = [
+        {**case, "experiment": name, "status": "ok"}
+        for case in cases
+        for name in ("sentencing_agentic", "sentencing_tools")
+    ]
     assert_same_rows(rows, expected, ["docket_id", "experiment", "status", "case_year", "expected_level"])
     assert all(row["exact_match"] == (row["predicted_level"] == row["expected_level"]) for row in rows)
     for traces in grouped(rows, "experiment").values():
@@ -216,7 +245,10 @@ def test_both_sentencing_agents_answer_every_case(rows, sql):
 
 @of_query("sentencing_rag_run")
 def test_sentencing_retrieval_stays_within_the_year_of_the_case(rows, data, sql):
-    cases = [{**case, "status": "ok" if case["case_summary"] else "error"} for case in sql(evaluation_sql.SENTENCING_CASES).to_pylist()]
+    cases = [
+        {**case, "status": "ok" if case["case_summary"] else "error"}
+        for case in sql(evaluation_sql.SENTENCING_CASES).to_pylist()
+    ]
     assert_same_rows(rows, cases, ["shape", "docket_id", "case_year", "expected_level", "status"])
     years = {chunk["chunk_id"]: chunk["source_year"] for chunk in data["search_chunks"]}
     assert all(row["case_year"] in (None, years[chunk_id]) for row in rows for chunk_id in row["chunk_ids"])
@@ -225,11 +257,14 @@ def test_sentencing_retrieval_stays_within_the_year_of_the_case(rows, data, sql)
 
 @of_query("review_agent_run")
 def test_the_review_agent_writes_an_artifact_for_every_bundle(rows, data):
-    assert_same_rows(rows, [bundle | {"outcome": "generated"} for bundle in texts.docket_bundles(data)], ["docket_id", "outcome"])
+    assert_same_rows(
+        rows, [bundle | {"outcome": "generated"} for bundle in texts.docket_bundles(data)], ["docket_id", "outcome"]
+    )
     for row in rows:
         artifact = json_of(row["artifact_json"])
         assert (artifact["docket_id"], len(artifact["case_facts"])) == (row["docket_id"], row["case_facts_count"])
-        assert row["verdict"] == review.screen(artifact)["verdict"] and row["tool_call_count"] > 0
+        assert row["verdict"] == review.screen(artifact)["verdict"]
+        assert row["tool_call_count"] > 0
 
 
 @of_query("note_code_model")
@@ -239,16 +274,26 @@ def test_the_code_model_predicts_known_codes_for_every_case(rows, data):
         if row["icd_version"] == 10 and reduced(row["icd_code"]):
             codes.setdefault(row["hadm_id"], set()).add(reduced(row["icd_code"]))
     stays = {note["hadm_id"] for note in data["discharge_notes"] if strip(note["text"])} & codes.keys() - {None}
-    assert_same_rows(rows, [{"hadm_id": stay, "split": "train" if stay % 5 else "test"} for stay in stays], ["hadm_id", "split"])
+    assert_same_rows(
+        rows, [{"hadm_id": stay, "split": "train" if stay % 5 else "test"} for stay in stays], ["hadm_id", "split"]
+    )
     known = set().union(*(codes[stay] for stay in stays if stay % 5))
     assert all(1 <= len(row["predicted_codes"]) == len(known & set(row["predicted_codes"])) <= 40 for row in rows)
 
 
 @of_query("offense_level_model")
 def test_the_level_model_predicts_a_possible_level_for_every_case(rows, data):
-    usable = [row for row in data["review_dataset"] if strip(row["input_case_facts_text"]) and row["ground_truth_offense_level"] is not None]
+    usable = [
+        row
+        for row in data["review_dataset"]
+        if strip(row["input_case_facts_text"]) and row["ground_truth_offense_level"] is not None
+    ]
     dockets = {row["docket_id"] for row in usable if strip(row["docket_id"])}
-    assert_same_rows(rows, [{"docket_id": one, "split": "test" if one[-1] in "05" else "train"} for one in dockets], ["docket_id", "split"])
+    assert_same_rows(
+        rows,
+        [{"docket_id": one, "split": "test" if one[-1] in "05" else "train"} for one in dockets],
+        ["docket_id", "split"],
+    )
     assert all(1 <= row["predicted_level"] <= 43 for row in rows)
 
 

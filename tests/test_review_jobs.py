@@ -26,14 +26,19 @@ def test_migration_adds_only_missing_columns_and_loses_no_row(spark, tmp_path, o
     tables = Tables(spark, store=str(tmp_path / "store"))
     old = "DOCKET_ID string, claim_status string, review_decision string, own_remark string"
     tables.stored(DECISIONS).commit(spark.createDataFrame([("1", "completed", "approved", "keep")], old))
-    spark.createDataFrame([(4, "2")], "Review_Version int, docket_id string").write.parquet(f"{tmp_path}/new/{DECISIONS}.parquet")
+    spark.createDataFrame([(4, "2")], "Review_Version int, docket_id string").write.parquet(
+        f"{tmp_path}/new/{DECISIONS}.parquet"
+    )
     added = jobs.migrate_store(tables, output, append_from=f"{tmp_path}/new")["added_columns"]
-    assert added[DATASET] == LAYOUTS[DATASET].schema.names and len(added[DECISIONS]) == 7
+    assert added[DATASET] == LAYOUTS[DATASET].schema.names
+    assert len(added[DECISIONS]) == 7
     assert tables.as_found(ARTIFACTS).schema == LAYOUTS[ARTIFACTS].schema
-    assert sorted(row[1:] for row in census(tables.as_found(DECISIONS), DECISIONS).collect()) == [(0, 1, 1, 1, 11), (4, 1, 1, 0, 11)]
+    actual = sorted(row[1:] for row in census(tables.as_found(DECISIONS), DECISIONS).collect())
+    assert actual == [(0, 1, 1, 1, 11), (4, 1, 1, 0, 11)]
     assert [row["own_remark"] for row in stored(tables, DECISIONS, "docket_id = '1'")] == ["keep"]
     versions = tables.stored(DECISIONS).versions()
-    assert not any(jobs.migrate_store(tables, output)["added_columns"].values()) and tables.stored(DECISIONS).versions() == versions
+    assert not any(jobs.migrate_store(tables, output)["added_columns"].values())
+    assert tables.stored(DECISIONS).versions() == versions
 
 
 def test_generation_stores_artifacts_and_a_rerun_skips_them(tables, output, data):
@@ -41,9 +46,12 @@ def test_generation_stores_artifacts_and_a_rerun_skips_them(tables, output, data
     summary = jobs.generate_artifacts(tables, output, run_at=RUN_AT)
     assert {name: summary[name] for name in outcomes} == {name: len(rows) for name, rows in outcomes.items()}
     new = f"updated_at_utc = '{RUN_AT}' and review_version = 4 and guideline_year = 2024"
-    assert_same_rows(stored(tables, ARTIFACTS, new), outcomes["generated"], ["docket_id", "queue_label", "case_facts_count"])
+    assert_same_rows(
+        stored(tables, ARTIFACTS, new), outcomes["generated"], ["docket_id", "queue_label", "case_facts_count"]
+    )
     cases = {row["docket_id"]: row for row in stored(tables, DATASET, new)}
-    assert set(cases) == {row["docket_id"] for row in outcomes["generated"] if row["in_dataset"]} and len(cases) == summary["included"]
+    assert set(cases) == {row["docket_id"] for row in outcomes["generated"] if row["in_dataset"]}
+    assert len(cases) == summary["included"]
     assert json.loads(cases["78"]["input_case_facts_json"]) == ["Fresh"]
     again = jobs.generate_artifacts(tables, output)
     assert (again["generated"], again["skipped_existing"]) == (0, summary["generated"] + summary["skipped_existing"])
@@ -53,7 +61,8 @@ def test_generation_stores_artifacts_and_a_rerun_skips_them(tables, output, data
 
 def test_a_refresh_replaces_the_facts_and_nothing_else(odd_tables, output):
     others = "not (docket_id = '77' and review_version <=> 4)"
-    before, untouched = stored(odd_tables, ARTIFACTS, f"not {others} and updated_at_utc = 'b'"), stored(odd_tables, ARTIFACTS, others)
+    before = stored(odd_tables, ARTIFACTS, f"not {others} and updated_at_utc = 'b'")
+    untouched = stored(odd_tables, ARTIFACTS, others)
     assert jobs.refresh_case_facts(odd_tables, output)["refreshed"] == 1
     (after,) = stored(odd_tables, ARTIFACTS, f"not {others}")
     assert json.loads(after["artifact_json"]) == json.loads(before[0]["artifact_json"]) | {"case_facts": []}
@@ -71,10 +80,16 @@ def test_upserting_the_dataset_twice_changes_nothing(tables, output, data):
 def test_syncing_touches_one_version_and_a_dry_run_none(tables, output, sql, data):
     with pytest.raises(ValueError, match="negative"):
         jobs.sync_decisions(tables, output, review_version=-1)
-    assert jobs.sync_decisions(tables, output, dry_run=True)["decisions_replayed"] and not tables.stored(DATASET).versions()
+    assert jobs.sync_decisions(tables, output, dry_run=True)["decisions_replayed"]
+    assert not tables.stored(DATASET).versions()
     jobs.sync_decisions(tables, output, run_at=RUN_AT)
-    assert_same_rows(stored(tables, DATASET, "review_version = 4"), sql(review_sql.SYNCED_DECISIONS).to_pylist(), APPROVAL)
-    assert_same_rows(stored(tables, DATASET, "not review_version <=> 4"), [row for row in data[DATASET] if row["review_version"] != 4])
+    assert_same_rows(
+        stored(tables, DATASET, "review_version = 4"), sql(review_sql.SYNCED_DECISIONS).to_pylist(), APPROVAL
+    )
+    assert_same_rows(
+        stored(tables, DATASET, "not review_version <=> 4"),
+        [row for row in data[DATASET] if row["review_version"] != 4],
+    )
 
 
 def test_copied_approvals_reach_both_tables(odd_tables, output):
@@ -84,9 +99,8 @@ def test_copied_approvals_reach_both_tables(odd_tables, output):
     once = stored(odd_tables, DECISIONS)
     assert sorted(row["docket_id"] for row in once if row["claim_token"] == "copied_approval") == ["77", "78"]
     approved = stored(odd_tables, DATASET, "approved")
-    assert {(row["docket_id"], row["review_version"], row["approved_by"]) for row in approved} == {
-        (docket, 4, "anonymous_reviewer") for docket in ("77", "78")
-    }
+    actual = {(row["docket_id"], row["review_version"], row["approved_by"]) for row in approved}
+    assert actual == {(docket, 4, "anonymous_reviewer") for docket in ("77", "78")}
     jobs.copy_approvals(odd_tables, output, from_version=3, to_version=4)
     assert_same_rows(stored(odd_tables, DECISIONS), once)
 
@@ -94,7 +108,9 @@ def test_copied_approvals_reach_both_tables(odd_tables, output):
 def test_assigned_claims_are_stored_and_then_kept(tables, output):
     first = jobs.assign_claims(tables, output, run_at=RUN_AT)
     second = jobs.assign_claims(tables, output, run_at="2025-03-01T00:45:00+00:00")
-    assert first["assigned"] and first["unidentified_calls"] and second["kept"] == first["kept"] + first["assigned"]
+    assert first["assigned"]
+    assert first["unidentified_calls"]
+    assert second["kept"] == first["kept"] + first["assigned"]
     assert_same_rows(reported(second, "assignments"), reported(first, "assignments"), ["claim_token", "docket_id"])
 
 
@@ -111,10 +127,15 @@ def test_a_stopped_replay_applies_no_call_twice(odd_tables, output, monkeypatch)
         jobs.replay_calls(odd_tables, output)
     summary = jobs.replay_calls(odd_tables, output)
     assert [summary[outcome] for outcome in ("applied", "refused", "invalid")] == [7, 4, 2]
-    leases = {row["docket_id"]: (row["claim_status"], row["claim_token"]) for row in stored(odd_tables, DECISIONS, "docket_id like '9%'")}
+    leases = {
+        row["docket_id"]: (row["claim_status"], row["claim_token"])
+        for row in stored(odd_tables, DECISIONS, "docket_id like '9%'")
+    }
     assert leases == {"900": ("claimed", "b"), "901": ("available", ""), "902": ("claimed", "b")}
-    assert {tuple(map(row.get, APPROVAL)) for row in stored(odd_tables, DATASET, "docket_id = '79'")} == {("79", False, "Rejected", "Bo")}
-    assert jobs.replay_calls(odd_tables, output)["applied"] == 0 and len(odd_tables.stored(DECISIONS).versions()) == 1
+    actual = {tuple(map(row.get, APPROVAL)) for row in stored(odd_tables, DATASET, "docket_id = '79'")}
+    assert actual == {("79", False, "Rejected", "Bo")}
+    assert jobs.replay_calls(odd_tables, output)["applied"] == 0
+    assert len(odd_tables.stored(DECISIONS).versions()) == 1
 
 
 def test_the_release_needs_only_three_columns_and_audits_missing_dockets(odd_tables, output):
@@ -124,10 +145,13 @@ def test_the_release_needs_only_three_columns_and_audits_missing_dockets(odd_tab
         jobs.publish_release(odd_tables, output)
     odd_tables.sources[DATASET] = dataset.select(*LAYOUTS[DATASET].required)
     summary = jobs.publish_release(odd_tables, output, dry_run=True)
-    assert [summary[name] for name in ("approved", "released", "missing", "usable_rows", "duplicate_rows")] == [3, 2, 1, 8, 6]
-    assert reported(summary, "missing_dockets") == [{"docket_id": "78"}] and "approved_release" not in odd_tables
+    actual = [summary[name] for name in ("approved", "released", "missing", "usable_rows", "duplicate_rows")]
+    assert actual == [3, 2, 1, 8, 6]
+    assert reported(summary, "missing_dockets") == [{"docket_id": "78"}]
+    assert "approved_release" not in odd_tables
     jobs.publish_release(odd_tables, output)
-    assert stored(odd_tables, "approved_release", "docket_id = '77'") == [{"docket_id": "77", "input": "oldest", "output": 4}]
+    actual = stored(odd_tables, "approved_release", "docket_id = '77'")
+    assert actual == [{"docket_id": "77", "input": "oldest", "output": 4}]
 
 
 def test_evaluators_can_run_on_the_views_of_published_releases(odd_tables, output):

@@ -22,7 +22,8 @@ def test_the_declared_layouts_are_those_of_the_samples(tables, name):
 
 
 def test_the_suffix_names_the_format():
-    assert list(map(format_of, ["a.CSV", "a.tsv.gz", "b/a.Json/", "a.csv.old", "csv"])) == ["csv", "tsv", "json"] + ["parquet"] * 2
+    actual = list(map(format_of, ["a.CSV", "a.tsv.gz", "b/a.Json/", "a.csv.old", "csv"]))
+    assert actual == ["csv", "tsv", "json"] + ["parquet"] * 2
 
 
 def test_all_formats_load_the_same_rows(spark, tmp_path):
@@ -35,7 +36,8 @@ def test_all_formats_load_the_same_rows(spark, tmp_path):
     (tmp_path / "d.json").write_text(json.dumps(written, indent=1))
     expected = [{"id": row["ID"], "text": texts[row["Text"]], "flag": row["flag"]} for row in written]
     for name, file_format in {"d.data": None, "d.CSV": None, "d.txt": "TSV", "d.json": None}.items():
-        assert load_dataset(spark, str(tmp_path / name), "loaded", LAYOUT, file_format).schema.toNullable() == LAYOUT.schema
+        actual = load_dataset(spark, str(tmp_path / name), "loaded", LAYOUT, file_format).schema.toNullable()
+        assert actual == LAYOUT.schema
         assert_same_rows(rows_of(spark.table("loaded")), expected)
 
 
@@ -57,7 +59,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         table.commit(spark.range(5), extra=spark.range(1).select(F.raise_error("stopped").cast("int").alias("id")))
     assert table.latest().count() == 2
     table.commit(table.latest().union(spark.range(1)))
-    assert list(table.versions()) == [1, 2] and table.latest().count() == 3
+    assert list(table.versions()) == [1, 2]
+    assert table.latest().count() == 3
 
 
 def test_write_modes_behave_like_sparks_but_delete_nothing(spark, tmp_path):
@@ -79,7 +82,9 @@ def test_a_keyed_table_applies_each_batch_once_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), "id bigint, batch int", ["id"], compact_every=2)
     expected = {}
     for batch in range(4):
-        table.apply(batch, spark.range(batch, batch + 3).withColumn("batch", F.lit(batch)), spark.range(batch - 1, batch + 1, 1))
+        table.apply(
+            batch, spark.range(batch, batch + 3).withColumn("batch", F.lit(batch)), spark.range(batch - 1, batch + 1, 1)
+        )
         table.apply(batch, spark.range(9).withColumn("batch", F.lit(-1)))
         expected.pop(batch - 1, None)
         expected |= dict.fromkeys(range(batch, batch + 3), batch)
@@ -93,4 +98,5 @@ def test_files_survive_a_round_trip_through_the_file_store(spark, tmp_path):
     files = spark.createDataFrame([*contents.items(), ("../outside", "x")], "file_path string, content string")
     assert [row.file_path for row in written_files(files, str(root)).collect() if row.write_error] == ["../outside"]
     (root / "binary.pdf").write_bytes(b"\xff\xfe")
-    assert dict(scan_file_store(spark, str(root)).select("file_path", "content").collect()) == contents | {"binary.pdf": None}
+    actual = dict(scan_file_store(spark, str(root)).select("file_path", "content").collect())
+    assert actual == contents | {"binary.pdf": None}
