@@ -59,7 +59,7 @@ def label(text: ColumnOrName) -> Column:
 
 def collapsed(text: ColumnOrName) -> Column:
     """The text on one line: trimmed, with every run of white space made one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(text, r"(?U)\s{2,}|[^\S ]", " "))
 
 
 def unix_line_ends(text: ColumnOrName) -> Column:

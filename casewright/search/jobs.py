@@ -11,6 +11,7 @@ from casewright.functions.chunks import MAX_CHUNK_CHARS
 from casewright.manuals.editions import of_years
 from casewright.operators.merge import MERGE_ACTIONS
 from casewright.operators.plugins import Plugin
+from casewright.plans.concurrency import spread
 from casewright.plans.lineage import pinned
 from casewright.search.embedding import EMBEDDING_BATCH_SIZE, HashingEmbedder, with_embedding
 from casewright.search.index import balanced_selection, chunk_stats, fresh_chunks, merge_embedded
@@ -71,7 +72,7 @@ def build_index(
     stored = tables.or_empty("search_chunks")
     if recreate:
         stored = stored.where(F.col("index_name") != index_name)
-    embedded = with_embedding(fresh, embedder, dimensions=dimensions, batch_size=batch_size)
+    embedded = with_embedding(spread(fresh, "chunk_id"), embedder, dimensions=dimensions, batch_size=batch_size)
     return report.finish(chunks=stats, dry_run=False, **_upload(tables, report, stored, embedded))
 
 
@@ -86,7 +87,9 @@ def reembed_chunks(
     """Embed all stored chunks with another model. A chunk that fails loses its vector, so that models never mix."""
     report = RunReport(tables, output, "reembed-chunks")
     stored = tables["search_chunks"]
-    embedded = pinned(with_embedding(stored, embedder, dimensions=dimensions, batch_size=batch_size))
+    embedded = pinned(
+        with_embedding(spread(stored, "chunk_id"), embedder, dimensions=dimensions, batch_size=batch_size)
+    )
     tables.stored("search_chunks").commit(embedded.select(*stored.columns))
     failed = embedded.dropna(subset="embedding_error").select("chunk_id", "embedding_error")
     return report.finish(chunks=embedded.count(), failed=report.add_rows("failed", failed))

@@ -13,6 +13,19 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every step of an agent and every micro-batch runs the same few hundred generated classes again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# Worth passing to ``build_session`` on one machine, where many small plans cost more than their data.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:NewSize=768m -XX:ReservedCodeCacheSize=768m"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.buffer.pageSize": "1m",
+    # Without a class loader of its own for each session, generated code is compiled once instead of twice.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # The settings below are defaults only: whatever the cluster, spark-submit or the caller has set takes precedence.

@@ -12,6 +12,8 @@ from casewright.sources import storage
 from casewright.sources.layouts import Layout, SourceError
 
 FILE_FORMATS = ("csv", "tsv", "json", "parquet")
+# From this size on, a file that only a few tasks can read is worth handing out to more.
+MIN_SHARED_OUT_BYTES = 6 * 2**20
 
 # A header, fields that may span lines, and quotes that are doubled inside a quoted field.
 CSV_DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
@@ -51,6 +53,20 @@ def read_file(spark: SparkSession, path: str, file_format: str | None = None) ->
     return spark.read.csv(path, sep="\t" if file_format == "tsv" else ",", **CSV_DIALECT)
 
 
+def shared_out(frame: DataFrame, path: str, min_bytes: int = MIN_SHARED_OUT_BYTES) -> DataFrame:
+    """The frame read from ``path``, dealt out to more tasks if that is one large file which would leave cores idle.
+
+    One task reads a whole Parquet row group, or a whole file of multi-line text. Folders are left as they are.
+    """
+    spark = frame.sparkSession
+    size = storage.file_size(spark, path)
+    if size < min_bytes:
+        return frame
+    readers = storage.row_group_count(spark, path) if format_of(path) == "parquet" else 1
+    tasks = min(spark.sparkContext.defaultParallelism, 4 * size // min_bytes)
+    return frame.repartition(tasks) if tasks > 2 * readers else frame
+
+
 def load_dataset(
     spark: SparkSession, path: str, view: str, layout: Layout, file_format: str | None = None
 ) -> DataFrame:

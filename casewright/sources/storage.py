@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -38,8 +39,21 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new text file; fail if the path is taken."""
     file_system, location = _open(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file; 0 for a folder."""
+    file_system, location = _open(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups of a Parquet file, from its footer."""
+    _, location = _open(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from casewright.operators.frames import empty_frame
 from casewright.session import prepare
 from casewright.sources import storage
-from casewright.sources.files import format_of, named_table, read_file
+from casewright.sources.files import format_of, named_table, read_file, shared_out
 from casewright.sources.layouts import LAYOUTS, SourceError
 from casewright.sources.versioned import VersionedTable
 
+# The tables whose rows hold whole documents, which take far longer to parse than to move.
+DOCUMENT_TABLES = ("discharge_notes", "source_files", "search_chunks", "agent_traces")
+
 
 class Tables:
     """Finds tables by name and fits them to their declared layout: ``tables["diagnoses"]``.
@@ -59,7 +62,10 @@ class Tables:
             return source
         self.origins[name] = location = self.path(name)
         is_file = not re.fullmatch(r"[\w.]+", location) or location.lower().endswith(f".{format_of(location)}")
-        return read_file(self.spark, location) if is_file else named_table(self.spark, location)
+        if not is_file:
+            return named_table(self.spark, location)
+        frame = read_file(self.spark, location)
+        return shared_out(frame, location) if name in DOCUMENT_TABLES else frame
 
     def or_empty(self, name: str) -> DataFrame:
         """The table, or an empty one with its declared columns if it does not exist yet."""

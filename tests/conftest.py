@@ -8,17 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from casewright.session import build_session
+from casewright.session import SINGLE_MACHINE_SETTINGS, build_session
 from casewright.sources.tables import Tables
 from tests.odd_rows import ODD_ROWS, WITHOUT_COPIES
 from tests.support import arrow_table
 
 TEST_SETTINGS = {
+    **SINGLE_MACHINE_SETTINGS,
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
-    # Tests run many small plans once each, which neither the optimising compiler nor large sort buffers repay.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.buffer.pageSize": "1m",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "OFF",

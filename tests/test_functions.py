@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
+from casewright.clinical.notes import diagnosis_lines
 from casewright.functions.chunks import chunk_id, packed_pieces
 from casewright.functions.delimited import delimited_records
 from casewright.functions.json_values import json_object, whole_number_at, with_members
@@ -16,6 +17,7 @@ from casewright.functions.text import WHITE_SPACE, has_text, shortened, text_lin
 from casewright.functions.times import clock_text, iso_text, iso_timestamp
 from tests.brute_force.basics import lines_of, tidy
 from tests.brute_force.manuals import chunk, pieces_of
+from tests.brute_force.texts import discharge_diagnosis_lines
 
 
 def evaluated(spark, function, values, value_type="string"):
@@ -47,6 +49,16 @@ def test_packing_equals_the_sequential_rule(spark):
     assert evaluated(spark, lambda text: packed_pieces(text, 20), texts) == [pieces_of(text, 20) for text in texts]
 
 
+def test_diagnosis_lines_equal_reading_a_note_line_by_line(spark):
+    headings = ["\nFinal diagnoses\n", "DISCHARGE DIAGNOSES", "follow-up", "Discharge medication", "s"]
+    texts = random_texts(
+        [*headings, "\n", "\n", "\r", "\r\n", "-", " ", "\xa0", "\x85", ":", ";", "a", "b"], count=3000
+    )
+    notes = [{"note_id": number, "text": text} for number, text in enumerate(texts)]
+    expected = [row["diagnosis_lines"] for row in discharge_diagnosis_lines({"discharge_notes": notes})]
+    assert evaluated(spark, diagnosis_lines, texts) == expected
+
+
 def test_chunk_ids_are_short_safe_and_stable(spark):
     keys = ["a|b", "--é𐐨|x--", "x" * 186 + "|||" + "y" * 50]
     assert evaluated(spark, chunk_id, keys) == [chunk(key, "")["chunk_id"] for key in keys]

@@ -2,11 +2,14 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from casewright.plans.audit import physical_plan
 from casewright.sources.file_store import scan_file_store, written_files
-from casewright.sources.files import CSV_WRITE_DIALECT, format_of, load_dataset
+from casewright.sources.files import CSV_WRITE_DIALECT, format_of, load_dataset, read_file, shared_out
 from casewright.sources.layouts import LAYOUTS, Layout, SourceError
 from casewright.sources.tables import Tables
 from casewright.sources.versioned import KeyedTable, VersionedTable
@@ -41,6 +44,18 @@ def test_all_formats_load_the_same_rows(spark, tmp_path):
         assert_same_rows(rows_of(spark.table("loaded")), expected)
 
 
+@pytest.mark.parametrize("row_groups", [1, 1000])
+def test_only_a_file_with_few_row_groups_is_shared_out(spark, tmp_path, row_groups):
+    path = str(tmp_path / "one.parquet")
+    pq.write_table(pa.table({"id": range(1000), "text": ["x"] * 1000}), path, row_group_size=1000 // row_groups)
+    rows = shared_out(read_file(spark, path), path, min_bytes=1).where("id >= 10").select("id")
+    plan = physical_plan(rows)
+    assert rows.count() == 990
+    assert ("RoundRobinPartitioning" in plan) == (spark.sparkContext.defaultParallelism > 2 * row_groups)
+    assert "GreaterThanOrEqual(id,10)" in plan
+    assert "ReadSchema: struct<id:bigint>" in plan
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(SourceError, match="There is nothing at .*diagnoses.parquet"):
         Tables(spark, str(tmp_path))["diagnoses"]
