@@ -15,7 +15,7 @@ from casewright.baselines.single_pass import PREDICTION_ATTEMPTS
 from casewright.clinical.cases import SAMPLE_SEED, chosen_cases, coding_cases
 from casewright.dockets.bundles import SUMMARY_BUDGET, docket_bundles
 from casewright.evaluation import comparison, sentencing_cases
-from casewright.evaluation.jobs import CODE_SCORERS, LEVEL_SCORERS, report_ranking, report_scores
+from casewright.evaluation.reporting import CODE_SCORERS, LEVEL_SCORERS, report_ranking, report_scores
 from casewright.operators.numbering import limited
 from casewright.operators.plugins import Plugin
 from casewright.plans.lineage import pinned

@@ -1,10 +1,13 @@
-"""Jobs that load the hospital extracts and build the cohort."""
+"""Jobs that load the hospital extracts, build the cohort and choose cases from it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from casewright.clinical.cases import SAMPLE_SEED, SAMPLE_SIZE, chosen_cases, coding_cases
 from casewright.clinical.cohort import Cohort, CohortRule
 from casewright.clinical.extracts import BAD_RECORD, EXTRACTS, extract_path, read_extract
 from casewright.plans.concurrency import for_each
@@ -65,3 +68,22 @@ def build_cohort(
         faulty_change_lines=faults.count() if dry_run else report.add_rows("faulty_change_lines", faults),
         counts=cohort.funnel().first().asDict(),
     )
+
+
+def choose_cases(
+    tables: Tables,
+    output: str,
+    *,
+    cases: Sequence[str] = (),
+    sample: int = SAMPLE_SIZE,
+    seed: int = SAMPLE_SEED,
+    key_order: bool = False,
+) -> Summary:
+    """Write a sample of the cohort, or the named cases, as a table that can stand in for ``coding_cases``.
+
+    Cases are named as hadm_id:subject_id:note_id. With ``key_order`` the sample is the first cases, not random ones.
+    """
+    report = RunReport(tables, output, "choose-cases")
+    chosen = chosen_cases(coding_cases(tables), cases, sample, None if key_order else seed)
+    count = report.add_rows("cases.parquet", chosen.withColumnRenamed("expected_codes", "output_icd_codes"), "parquet")
+    return report.finish(dataset=f"{report.folder}/cases.parquet", cases=count)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from casewright.clinical.cases import usable_cases
 from casewright.evaluation import coding, comparison, sentencing, sentencing_cases
 from casewright.evaluation.comparison import EXPERIMENTS
+from casewright.evaluation.reporting import CODE_SCORERS, LEVEL_SCORERS, report_ranking, report_scores
 from casewright.operators.keyed import first_per_key
 from casewright.plans.lineage import pinned
 from casewright.review.store import CURRENT_VERSION
@@ -18,9 +18,6 @@ from casewright.sources.reports import RunReport, Summary, counts_by
 from casewright.sources.tables import Tables
 from casewright.traces.replies import TOOL_SENTENCING
 
-LEVEL_SCORERS = ("exact_match", "non_empty")
-CODE_SCORERS = tuple(coding.SCORERS.values())
-
 
 def _checked(names: Sequence[str], known: Sequence[str], kind: str) -> Sequence[str]:
     if unknown := [name for name in names if name not in known]:
@@ -32,25 +29,6 @@ def _traces_of(tables: Tables, experiments: Sequence[str], known: Sequence[str])
     return tables["agent_traces"].where(F.col("experiment").isin(*_checked(experiments, known, "experiments")))
 
 
-def report_scores(report: RunReport, scored: DataFrame, key: str, scorers: Sequence[str], **facts: Any) -> Summary:
-    """Write scored rows, one result per row and scorer, and a summary of their means. ``scored`` should be pinned."""
-    values = scored.select(key, *(F.col(scorer).cast("double") for scorer in scorers))
-    report.add_rows("scorer_results", values.unpivot(key, list(scorers), "scorer", "value"))
-    return report.finish(
-        rows=report.add_rows("rows", scored),
-        **counts_by(scored, "status", ("ok", "error")),
-        means=scored.agg(*(coding.mean(scorer).alias(scorer) for scorer in scorers)).first().asDict(),
-        **facts,
-    )
-
-
-def report_ranking(report: RunReport, ranking: DataFrame, stage: str) -> int:
-    """Write one stage, screening or final, of a ``variant_ranking``, and return its number of variants."""
-    rank = {"screening": "stage1_rank", "final": "final_rank"}[stage]
-    rows = ranking.select("run_id", "prompt_variant", "finalist", rank, f"{stage}.*")
-    return report.add_rows(f"{stage}_ranking", rows)
-
-
 def _report_unscored(report: RunReport, traces: DataFrame, scored: DataFrame) -> int:
     named = traces.select("trace_id", "experiment", "hadm_id", "docket_id").distinct()
     return report.add_rows("traces_without_case", named.join(scored, "trace_id", "left_anti"))

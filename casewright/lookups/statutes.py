@@ -15,6 +15,7 @@ from casewright.operators.matching import matched_fragments
 DEFAULT_STATUTE_ROWS = 50
 # The ways in which an index entry can match a request, the best first.
 TIERS = ("exact", "parent", "contains", "all")
+EXACT, PARENT, CONTAINS, ALL = range(len(TIERS))
 
 _TITLE_AND_SECTION = r"(?i)(\d+)\s*u\.?s\.?c\.?\s*§*\s*(\d+[a-z]*)"
 
@@ -54,29 +55,34 @@ def _variants(citation: Column) -> Column:
     return F.when(lookup_token(citation) != "", tokens).otherwise(F.array(F.lit("")))
 
 
-def statute_matches(questions: DataFrame, statute_index: DataFrame) -> DataFrame:
-    """Add to each question the ``tier`` and the ordered index ``entries`` that best match its ``argument``.
-
-    An entry matches a variant of the argument exactly, as a subdivision of it (parent), or, unless the argument
-    is a formal citation, by containing it. The best tier wins, then the most specific variant. Questions must be
-    distinct rows.
-    """
+def _best_matches(variants: DataFrame, statute_index: DataFrame) -> DataFrame:
+    """For each edition and asked ``variant`` that matches anything: its best ``tier`` and that tier's ``entries``."""
     variant, token = F.col("variant"), F.col("token")
-    variants = questions.select("*", F.posexplode(_variants(F.col("argument"))).alias("variant_rank", "variant"))
     tokens = with_computed_once(statute_index, token=lookup_token("statute_citation"))
     is_parent = token.startswith(variant) & ~F.substr(token, F.length(variant) + 1, F.lit(1)).between("0", "9")
-    tier = F.when(variant == "", 3).when(token == variant, 0).when(is_parent, 1).otherwise(2)
+    tier = F.when(variant == "", ALL).when(token == variant, EXACT).when(is_parent, PARENT).otherwise(CONTAINS)
     by_tier = (
         matched_fragments(tokens, variants, ["edition"], "token", "variant", anywhere=True)
         .groupBy("edition", "variant", tier.alias("tier"))
         .agg(in_order(F.struct("statute_citation", "guideline_sections"), "position").alias("entries"))
     )
-    is_allowed = (F.col("tier") != TIERS.index("contains")) | ~matches("argument", r"(?i)§|u\.?s\.?c")
-    found = lookup(variants, first_per_key(by_tier, ["edition", "variant"], ["tier"]), ["edition", "variant"])
-    allowed = found.withColumns({name: F.when(is_allowed, F.col(name)) for name in ("tier", "entries")})
-    return first_per_key(allowed, questions.columns, [F.asc_nulls_last("tier"), "variant_rank"]).select(
-        *questions.columns, F.get(F.lit(list(TIERS)), F.col("tier")).alias("tier"), "entries"
+    return first_per_key(by_tier, ["edition", "variant"], ["tier"])
+
+
+def statute_matches(questions: DataFrame, statute_index: DataFrame, limit: Column | None = None) -> DataFrame:
+    """Add to each question the ``tier`` and, up to its ``limit``, the ``entries`` that best match its ``argument``.
+
+    An entry matches a variant of the argument exactly, as a subdivision of it (parent), or, unless the argument
+    is a formal citation, by containing it. The best tier wins, then the most specific variant. Questions must be
+    distinct rows.
+    """
+    variants = questions.select("*", F.posexplode(_variants(F.col("argument"))).alias("variant_rank", "variant"))
+    is_allowed = (F.col("tier") != CONTAINS) | ~matches("argument", r"(?i)§|u\.?s\.?c")
+    found = lookup(variants, _best_matches(variants, statute_index), ["edition", "variant"]).withColumns(
+        {"tier": F.when(is_allowed, F.col("tier")), "entries": F.when(is_allowed, page_of("entries", 0, limit))}
     )
+    best = first_per_key(found, questions.columns, [F.asc_nulls_last("tier"), "variant_rank"])
+    return best.select(*questions.columns, F.get(F.lit(list(TIERS)), F.col("tier")).alias("tier"), "entries")
 
 
 def find_statute(calls: DataFrame, statute_index: DataFrame) -> DataFrame:
@@ -86,5 +92,5 @@ def find_statute(calls: DataFrame, statute_index: DataFrame) -> DataFrame:
     def hit(entry: Column) -> Column:
         return F.struct("tier", *(entry[name].alias(name) for name in ("statute_citation", "guideline_sections")))
 
-    answered = statute_matches(calls.select("call_id", "edition", "argument", "max_rows"), statute_index)
-    return listed_hits(answered, F.transform(page_of("entries", 0, limit), hit))
+    answered = statute_matches(calls.select("call_id", "edition", "argument", "max_rows"), statute_index, limit)
+    return listed_hits(answered, F.transform("entries", hit))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from casewright.functions.text import empty_as_null, unix_line_ends
+from casewright.operators.frames import empty_frame
 from casewright.sources import storage
 from casewright.sources.layouts import Layout, SourceError
 
@@ -71,7 +72,11 @@ def load_dataset(
     spark: SparkSession, path: str, view: str, layout: Layout, file_format: str | None = None
 ) -> DataFrame:
     """Load a dataset with the layout's columns and register it as a view. Every format gives the same rows."""
-    dataset = portable_text(layout.conform(read_file(spark, path, file_format), path))
+    stored = read_file(spark, path, file_format)
+    if not stored.columns and stored.isEmpty():
+        # An empty JSON list has no way to name its columns.
+        stored = empty_frame(spark, layout.schema)
+    dataset = portable_text(layout.conform(stored, path))
     dataset.createOrReplaceTempView(view)
     return dataset
 

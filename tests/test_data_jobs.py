@@ -2,15 +2,16 @@
 
 import csv
 import gzip
+import inspect
 import json
 from pathlib import Path
 
 import pytest
 
-from casewright.cli import build_parser, main
+from casewright.cli import build_parser, jobs, main, queries
 from casewright.clinical import sql as clinical_sql
 from casewright.clinical.extracts import EXTRACTS, column_profile
-from casewright.clinical.jobs import build_cohort, ingest_extracts
+from casewright.clinical.jobs import build_cohort, choose_cases, ingest_extracts
 from casewright.dockets.jobs import bundle_dockets, export_filings, list_documents, recognise_scans, scan_files
 from casewright.lookups.jobs import answer_lookups
 from casewright.manuals.jobs import build_catalogues
@@ -60,6 +61,15 @@ def test_the_cohort_job_honours_write_modes_and_dry_runs(tables, output, sql):
     assert tables.spark.read.parquet(appended["dataset"]).count() == 2 * summary["counts"]["final_rows"]
 
 
+def test_a_written_sample_can_stand_in_for_the_cohort(spark, output):
+    case = {"subject_id": 1, "note_id": "n", "input_text": "text", "output_icd_codes": ["a0.1", None]}
+    cohort = table_frame(spark, "coding_cases", [case | {"hadm_id": number} for number in range(9)])
+    drawn = choose_cases(Tables(spark, sources={"coding_cases": cohort}), output, sample=3, key_order=True)
+    named = choose_cases(Tables(spark, sources={"coding_cases": drawn["dataset"]}), output, cases=["2:1:n"])
+    assert drawn["cases"] == 3
+    assert reported(named, "cases.parquet") == [case | {"hadm_id": 2, "output_icd_codes": ["A01"]}]
+
+
 def test_lookups_are_answered_from_stored_catalogues(odd_tables, output):
     summary = build_catalogues(odd_tables, output)
     assert_same_rows(reported(summary, "faults"), manuals.manual_source_faults(ODD_ROWS))
@@ -166,6 +176,12 @@ def test_an_index_can_be_tried_with_plain_queries(spark, output):
     assert blank["hits"] == []
 
 
+def test_every_subcommand_is_a_job_and_the_readme_names_them_all():
+    assert {tuple(inspect.signature(job).parameters)[:2] for job in jobs().values()} == {("tables", "output")}
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in [*jobs(), *queries()] if f"`{name}" not in readme] == []
+
+
 def test_options_are_read_by_their_types():
     line = "sweep-prompts --output o --source a=b --source c=d --variants x=1=2 y= --finalists 3 --browse"
     options = vars(build_parser().parse_args(line.split()))

@@ -44,6 +44,12 @@ def test_all_formats_load_the_same_rows(spark, tmp_path):
         assert_same_rows(rows_of(spark.table("loaded")), expected)
 
 
+def test_an_empty_json_list_is_an_empty_dataset(spark, tmp_path):
+    (tmp_path / "none.json").write_text("[]")
+    dataset = load_dataset(spark, str(tmp_path / "none.json"), "none", LAYOUT)
+    assert (dataset.columns, dataset.count()) == (LAYOUT.schema.names, 0)
+
+
 @pytest.mark.parametrize("row_groups", [1, 1000])
 def test_only_a_file_with_few_row_groups_is_shared_out(spark, tmp_path, row_groups):
     path = str(tmp_path / "one.parquet")
