@@ -19,7 +19,8 @@ from casewright.search.ranking import DIMENSIONS, rank_chunks, usable_vector
 from casewright.search.requests import MAX_HITS
 from casewright.search.tiles import FILTERS, cosine_scorer, ranked_hits, tile_layouts
 
-SMALL_INDEX_CHUNKS = 20_000
+# Clustering and calibrating take many passes, which only a very large index repays.
+SMALL_INDEX_CHUNKS = 250_000
 TARGET_RECALL = 0.97
 CALIBRATION_REQUESTS = 500
 
