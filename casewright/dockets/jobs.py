@@ -20,7 +20,8 @@ from casewright.sources.tables import Tables
 
 def scan_files(tables: Tables, output: str, *, root: str) -> Summary:
     """Read a folder tree of manuals, cases and releases into the store's ``source_files`` table."""
-    tables.stored("source_files").commit(scan_file_store(tables.spark, root))
+    # Sorted paths let the jobs on one part of the tree skip the contents of the others.
+    tables.stored("source_files").commit(scan_file_store(tables.spark, root).sortWithinPartitions("file_path"))
     counts = tables["source_files"].selectExpr("count(*) as files", "count_if(content is null) as unreadable").first()
     return RunReport(tables, output, "scan-files").finish(root=root, **counts.asDict())
 

@@ -37,6 +37,18 @@ def in_order(value: ColumnOrName, *order: ColumnOrName, where: Column | None = N
     return F.sort_array(F.collect_list(member if where is None else F.when(where, member)))["value"]
 
 
+def distinct_by(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Of an array's members that have the same key, the first; in their order. Sorting keeps long arrays cheap."""
+
+    def keyed(value: Column, index: Column) -> Column:
+        return F.struct(key(value).alias("key"), F.struct(index.alias("index"), value.alias("value")).alias("member"))
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: (at == 0) | ~one["key"].eqNullSafe(F.get(ordered, at - 1)["key"]))
+
+    return F.sort_array(let(F.sort_array(F.transform(values, keyed)), firsts)["member"])["value"]
+
+
 def leading_count(flags: Column) -> Column:
     """How many members of a boolean array are true before the first false one."""
     return (F.array_position(F.array_append(flags, False), False) - 1).cast("int")

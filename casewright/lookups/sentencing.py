@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.arrays import empty_array, in_order
+from casewright.functions.arrays import empty_array, in_order, let
 from casewright.functions.text import extracted, has_text, joined, lookup_token, slug, trimmed
 from casewright.lookups.answers import listed_hits, open_status, with_prefix_matches
 from casewright.manuals.editions import edition_year
-from casewright.operators.frames import with_computed_once
 from casewright.operators.keyed import first_per_key, lookup
 from casewright.plans.lineage import pinned
 
@@ -83,22 +82,28 @@ def open_subheading(calls: DataFrame, sentencing_contents: DataFrame, sentencing
     )
 
 
+def _excerpt(text: Column, citations: Sequence[Column]) -> Column:
+    """The text around the first of the citations that it has, in any case and best with a sign; else its start."""
+
+    def first_place(folded: Column) -> Column:
+        spellings = [joined(sign, F.lower(citation)) for citation in citations for sign in ("§", "")]
+        return F.get(F.array_remove(F.array(*(F.position(spelling, folded) for spelling in spellings)), 0), 0)
+
+    def around(place: Column) -> Column:
+        start = F.greatest(place - CONTEXT_BEFORE, F.lit(1))
+        return trimmed(F.substr(text, start, place + CONTEXT_AFTER - start))
+
+    # The dotted capital I is the one letter whose lower case is longer, which would shift all later positions.
+    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("I")))
+    return F.coalesce(let(let(lowered, first_place), around), text.substr(1, CONTEXT_AFTER))
+
+
 def cite(calls: DataFrame, sentencing_sections: DataFrame) -> DataFrame:
     """Find the guideline citation in a free text and open it, with an excerpt around a cited subsection."""
     requested, whole, text = F.col("requested_citation"), F.col("section_citation"), F.col("section.text")
-    questions = calls.withColumn("requested_citation", F.upper(extracted("argument", _CITATION, 0))).withColumn(
-        "section_citation", F.substring_index(requested, "(", 1)
-    )
-    # The dotted capital I is the one letter whose lower case is longer, which would shift all later positions.
-    folded = F.lower(F.replace(text, F.lit("İ"), F.lit("I")))
-    spellings = [joined(sign, F.lower(citation)) for citation in (requested, whole) for sign in ("§", "")]
-    first_found = F.get(F.array_remove(F.array(*(F.position(spelling, folded) for spelling in spellings)), 0), 0)
-    opened = with_computed_once(with_opened_section(questions, sentencing_sections, whole), found_at=first_found)
-    found_at = F.col("found_at")
-    start = F.greatest(found_at - CONTEXT_BEFORE, F.lit(1))
-    excerpt = trimmed(F.substr(text, start, found_at + CONTEXT_AFTER - start))
-    context = F.coalesce(excerpt, text.substr(1, CONTEXT_AFTER))
-    return opened.select(
+    questions = calls.withColumn("requested_citation", F.upper(extracted("argument", _CITATION, 0)))
+    questions = questions.withColumn("section_citation", F.substring_index(requested, "(", 1))
+    return with_opened_section(questions, sentencing_sections, whole, ["section_heading", "text"]).select(
         "call_id",
         F.when(requested.isNull(), "unsupported_query").otherwise(open_status(text)).alias("status"),
         requested,
@@ -106,5 +111,5 @@ def cite(calls: DataFrame, sentencing_sections: DataFrame) -> DataFrame:
         F.col("section.section_heading").alias("title"),
         F.length(text).alias("text_length"),
         text.substr(1, PREVIEW_CHARS).alias("preview"),
-        F.when(requested != whole, context).alias("subsection_context"),
+        F.when(requested != whole, _excerpt(text, [requested, whole])).alias("subsection_context"),
     )

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.functions.arrays import distinct_by
 from casewright.functions.json_values import list_at, text_at, whole_number_at
 from casewright.functions.text import collapsed, joined, label, or_empty
 from casewright.operators.frames import with_computed_once
@@ -31,17 +32,12 @@ REVEALING_PHRASES = (
 )
 
 
-def _with_clean_facts(artifacts: DataFrame) -> DataFrame:
-    """Add ``facts``: each on one line, without blank and revealing ones, and of repeats only the first spelling."""
+def _clean_facts() -> Column:
+    """The artifact's facts, each on one line, without blank and revealing ones; of repeats, the first spelling."""
     revealing = "|".join(map(re.escape, REVEALING_PHRASES))
-
-    def is_clean(_: Column, index: Column) -> Column:
-        lowered = F.get("lowered", index)
-        return (lowered != "") & ~lowered.rlike(revealing) & (F.array_position("lowered", lowered) == index + 1)
-
     stated = F.transform(list_at("artifact", FACTS), lambda fact: collapsed(text_at(fact, "$.fact")))
-    listed = artifacts.withColumn("stated", stated).selectExpr("*", "transform(stated, one -> lower(one)) as lowered")
-    return with_computed_once(listed, facts=F.filter("stated", is_clean)).drop("stated", "lowered")
+    harmless = F.filter(stated, lambda fact: (fact != "") & ~F.lower(fact).rlike(revealing))
+    return distinct_by(harmless, F.lower)
 
 
 def screened(artifacts: DataFrame) -> DataFrame:
@@ -64,6 +60,7 @@ def screened(artifacts: DataFrame) -> DataFrame:
         "fact_count": F.size("facts"),
         "facts_text": joined("- ", F.array_join("facts", "\n- ")),
     }
-    return with_computed_once(_with_clean_facts(artifacts), verdict=verdict).withColumns(
+    with_facts = with_computed_once(artifacts, facts=_clean_facts())
+    return with_computed_once(with_facts, verdict=verdict).withColumns(
         {name: F.when(F.col("verdict") == "eligible", value) for name, value in case.items()}
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casewright.functions.chunks import MAX_CHUNK_CHARS
@@ -20,19 +20,25 @@ from casewright.search.requests import CODING_SOURCES, LEGAL_SOURCES, SOURCE_TYP
 from casewright.search.retriever import Retriever
 from casewright.sources.layouts import SourceError
 from casewright.sources.logs import logged_calls
-from casewright.sources.reports import RunReport, Summary, counts_by
+from casewright.sources.reports import RunReport, Summary
 from casewright.sources.tables import Tables
 
 DOMAIN_SOURCES = {"coding": CODING_SOURCES, "legal": LEGAL_SOURCES}
 
 
+def _store(tables: Tables, chunks: DataFrame) -> None:
+    """Publish all indexes, sorted so that a search in one of them can skip the pages of the others."""
+    tables.stored("search_chunks").commit(chunks.sortWithinPartitions("index_name"))
+
+
 def _upload(tables: Tables, report: RunReport, stored: DataFrame, embedded: DataFrame) -> Summary:
     """Merge embedded chunks into the store in one step, and report the keys that could not be embedded."""
     embedded = pinned(embedded)
-    merged = merge_embedded(stored, embedded)
-    tables.stored("search_chunks").commit(merged.drop("action"))
+    seen = Observation()
+    counts = [F.count_if(F.col("action") == action).alias(action) for action in MERGE_ACTIONS]
+    _store(tables, merge_embedded(stored, embedded).observe(seen, *counts).drop("action"))
     failed = embedded.dropna(subset="embedding_error").select("chunk_id", "embedding_error")
-    return {**counts_by(merged, "action", MERGE_ACTIONS), "failed": report.add_rows("failed", failed)}
+    return {**seen.get, "failed": report.add_rows("failed", failed)}
 
 
 def build_index(
@@ -90,7 +96,7 @@ def reembed_chunks(
     embedded = pinned(
         with_embedding(spread(stored, "chunk_id"), embedder, dimensions=dimensions, batch_size=batch_size)
     )
-    tables.stored("search_chunks").commit(embedded.select(*stored.columns))
+    _store(tables, embedded.select(*stored.columns))
     failed = embedded.dropna(subset="embedding_error").select("chunk_id", "embedding_error")
     return report.finish(chunks=embedded.count(), failed=report.add_rows("failed", failed))
 

@@ -42,6 +42,7 @@ class Tables:
         self.store = store
         self.sources = dict(sources or {})
         self.origins: dict[str, str] = {}
+        self._stored: dict[str, VersionedTable] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         frame = self.as_found(name)
@@ -84,4 +85,4 @@ class Tables:
         """The table's place in the store, for writing."""
         if self.store is None:
             raise SourceError(f"Writing table {name} needs a store folder.")
-        return VersionedTable(self.spark, f"{self.store}/{name}")
+        return self._stored.setdefault(name, VersionedTable(self.spark, f"{self.store}/{name}"))

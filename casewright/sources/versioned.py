@@ -2,14 +2,14 @@
 
 Each version is a new folder, which counts once its marker file exists. Nothing is overwritten or deleted: a stopped
 write leaves an unmarked folder that readers ignore, and old versions are left to the store's retention rules.
-A table has one writer at a time.
+A table is meant to have one writer at a time; a writer that finds it changed since reading it fails instead of
+publishing.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,17 @@ WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 _MARKER = "_COMMITTED"
 
 
-@dataclass(frozen=True)
+class ConcurrentWriteError(ValueError):
+    """Another job has published a version of the table since this one read it."""
+
+
 class VersionedTable:
     """Numbered versions under one folder. A version has its ``rows`` and may have further named parts."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._version_read: int | None = None
 
     def versions(self) -> dict[int, str]:
         """The folder of every committed version, oldest first."""
@@ -37,12 +42,15 @@ class VersionedTable:
         return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
 
     def commit(self, rows: DataFrame, version: int | None = None, **parts: DataFrame) -> None:
-        """Publish the rows and any other parts together, by default as the next version."""
+        """Publish the rows and any other parts together, by default as the version after the one last read."""
         if version is None:
-            version = max(self.versions(), default=0) + 1
+            version = (self._version_read or max(self.versions(), default=0)) + 1
+        self._version_read = None
         folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
         for name, frame in {"rows": rows, **parts}.items():
             frame.write.parquet(f"{folder}/{name}")
+        if version in self.versions():
+            raise ConcurrentWriteError(f"Another job has changed {self.path} meanwhile. Run this one again.")
         storage.create_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def save(self, rows: DataFrame, mode: str) -> None:
@@ -59,8 +67,9 @@ class VersionedTable:
 
     def latest_folder(self) -> str | None:
         """The plain Parquet folder with the rows of the newest version, or None if the table does not exist."""
-        folders = list(self.versions().values())
-        return f"{folders[-1]}/rows" if folders else None
+        versions = self.versions()
+        self._version_read = max(versions, default=None)
+        return f"{versions[self._version_read]}/rows" if versions else None
 
     def latest(self) -> DataFrame | None:
         """The rows of the newest version, or None if the table does not exist."""

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from casewright.clinical.notes import diagnosis_lines
+from casewright.functions.arrays import distinct_by
 from casewright.functions.chunks import chunk_id, packed_pieces
 from casewright.functions.delimited import delimited_records
 from casewright.functions.json_values import json_object, whole_number_at, with_members
@@ -59,6 +60,13 @@ def test_diagnosis_lines_equal_reading_a_note_line_by_line(spark):
     assert evaluated(spark, diagnosis_lines, texts) == expected
 
 
+def test_the_first_of_equal_members_stays_in_its_place(spark):
+    many = [str(number) for number in range(50_000)]
+    arrays = [["b", "A", "B", None, "a", None], [], None, many * 2]
+    found = evaluated(spark, lambda values: distinct_by(values, F.lower), arrays, "array<string>")
+    assert found == [["b", "A", None], [], None, many]
+
+
 def test_chunk_ids_are_short_safe_and_stable(spark):
     keys = ["a|b", "--é𐐨|x--", "x" * 186 + "|||" + "y" * 50]
     assert evaluated(spark, chunk_id, keys) == [chunk(key, "")["chunk_id"] for key in keys]

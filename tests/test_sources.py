@@ -12,7 +12,7 @@ from casewright.sources.file_store import scan_file_store, written_files
 from casewright.sources.files import CSV_WRITE_DIALECT, format_of, load_dataset, read_file, shared_out
 from casewright.sources.layouts import LAYOUTS, Layout, SourceError
 from casewright.sources.tables import Tables
-from casewright.sources.versioned import KeyedTable, VersionedTable
+from casewright.sources.versioned import ConcurrentWriteError, KeyedTable, VersionedTable
 from tests.odd_rows import ODD_ROWS
 from tests.support import assert_same_rows, rows_of
 
@@ -84,6 +84,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.latest().count() == 3
 
 
+def test_a_writer_does_not_undo_a_change_made_since_it_read(spark, tmp_path):
+    slow, quick = (Tables(spark, store=str(tmp_path)) for _ in range(2))
+    quick.stored("numbers").commit(spark.range(1))
+    stale = slow["numbers"]
+    quick.stored("numbers").commit(quick["numbers"].union(spark.range(2)))
+    with pytest.raises(ConcurrentWriteError):
+        slow.stored("numbers").commit(stale.union(spark.range(4)))
+    slow.stored("numbers").commit(slow["numbers"].union(spark.range(4)))
+    assert quick["numbers"].count() == 7
+
+
 def test_write_modes_behave_like_sparks_but_delete_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"))
     for mode, size, expected in (("ignore", 1, 1), ("ignore", 2, 1), ("append", 3, 4)):
