@@ -16,9 +16,9 @@ _DIGEST_CHARS = 12
 _PARAGRAPH_BREAK = "\n\n"
 
 
-def estimated_tokens(text: ColumnOrName) -> Column:
+def estimated_tokens(text: ColumnOrName, chars_per_token: float = CHARS_PER_TOKEN) -> Column:
     """A rough token count for cost estimates: at least 1, also for null."""
-    return F.greatest(F.ceil(F.length(text) / CHARS_PER_TOKEN), F.lit(1)).cast("int")
+    return F.greatest(F.ceil(F.length(text) / chars_per_token), F.lit(1)).cast("int")
 
 
 def chunk_id(*key_parts: ColumnOrName) -> Column:

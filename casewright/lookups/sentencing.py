@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.functions.arrays import empty_array, in_order, let
-from casewright.functions.text import extracted, has_text, joined, lookup_token, slug, trimmed
+from casewright.functions.text import extracted, joined, lookup_token, or_empty, slug, trimmed
 from casewright.lookups.answers import listed_hits, open_status, with_prefix_matches
 from casewright.manuals.editions import edition_year
 from casewright.operators.keyed import first_per_key, lookup
@@ -48,15 +48,24 @@ def _subheading_id() -> Column:
 
 
 def list_contents(calls: DataFrame, sentencing_contents: DataFrame) -> DataFrame:
-    """List the manual's contents with the ids that open them: all of it, or the chapter whose id is the argument."""
+    """List the manual's contents with the ids that open them: all of it, or the chapter whose id is the argument.
+
+    Chapters also tell their ``part_count`` and ``subheading_count``.
+    """
+    kind, is_chapter = F.col("kind"), F.col("kind") == "chapter"
+    chapter = Window.partitionBy("edition", "chapter_heading")
+    counts = {
+        f"{name}_count": F.when(is_chapter, F.count_if(kind == name).over(chapter)) for name in ("part", "subheading")
+    }
     chapter_id = joined("ussg-chapter|", edition_year(), "|", slug("chapter_heading"))
-    entry_id = F.when(F.col("kind") == "chapter", chapter_id).otherwise(_subheading_id()).alias("entry_id")
+    entry_id = F.when(is_chapter, chapter_id).otherwise(_subheading_id()).alias("entry_id")
     listings = (
-        sentencing_contents.withColumn("argument", F.explode(F.array(F.lit(""), chapter_id)))
+        sentencing_contents.withColumns(counts)
+        .withColumn("argument", F.explode(F.array(F.lit(""), chapter_id)))
         .groupBy("edition", "argument")
-        .agg(in_order(F.struct(entry_id, "kind", "heading", "chapter_title"), "position").alias("entries"))
+        .agg(in_order(F.struct(entry_id, "kind", "heading", "chapter_title", *counts), "position").alias("entries"))
     )
-    questions = calls.withColumn("argument", F.when(has_text("argument"), trimmed("argument")).otherwise(""))
+    questions = calls.withColumn("argument", or_empty(trimmed("argument")))
     return listed_hits(lookup(questions, listings, ["edition", "argument"]), F.col("entries"))
 
 

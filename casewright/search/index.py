@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.chunks import MAX_CHUNK_CHARS, estimated_tokens
+from casewright.functions.chunks import CHARS_PER_TOKEN, MAX_CHUNK_CHARS, estimated_tokens
 from casewright.manuals import code_tree, coding_guidelines, sentencing, statutes, term_index
 from casewright.manuals.catalogues import Catalogues
 from casewright.operators.frames import stacked
@@ -73,11 +73,13 @@ def balanced_selection(
     return chunks
 
 
-def chunk_stats(chunks: DataFrame, price_per_million: float = PRICE_PER_MILLION_TOKENS) -> DataFrame:
+def chunk_stats(
+    chunks: DataFrame, price_per_million: float = PRICE_PER_MILLION_TOKENS, chars_per_token: float = CHARS_PER_TOKEN
+) -> DataFrame:
     """Each index's chunks, estimated tokens and embedding cost at the ``level`` total, source and year."""
     index, source, year = "index_name", "source_type", "source_year"
     finest = chunks.groupBy(index, source, year).agg(
-        F.count("*").alias("chunks"), F.sum(estimated_tokens("text")).alias("tokens")
+        F.count("*").alias("chunks"), F.sum(estimated_tokens("text", chars_per_token)).alias("tokens")
     )
     level = F.when(F.grouping(source) == 0, "source").when(F.grouping(year) == 0, "year").otherwise("total")
     return (

@@ -7,15 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from casewright.functions.chunks import MAX_CHUNK_CHARS
+from casewright.functions.chunks import CHARS_PER_TOKEN, MAX_CHUNK_CHARS
 from casewright.manuals.editions import of_years
 from casewright.operators.merge import MERGE_ACTIONS
 from casewright.operators.plugins import Plugin
 from casewright.plans.concurrency import spread
 from casewright.plans.lineage import pinned
 from casewright.search.embedding import EMBEDDING_BATCH_SIZE, HashingEmbedder, with_embedding
-from casewright.search.index import balanced_selection, chunk_stats, fresh_chunks, merge_embedded
-from casewright.search.ranking import DIMENSIONS, hit_previews, hybrid_hits, request_contexts
+from casewright.search.index import (
+    PRICE_PER_MILLION_TOKENS,
+    balanced_selection,
+    chunk_stats,
+    fresh_chunks,
+    merge_embedded,
+)
+from casewright.search.ranking import DIMENSIONS, RANK_COLUMNS, hit_previews, hybrid_hits, request_contexts
 from casewright.search.requests import CODING_SOURCES, LEGAL_SOURCES, SOURCE_TYPES, search_requests, text_requests
 from casewright.search.retriever import Retriever
 from casewright.sources.layouts import SourceError
@@ -55,6 +61,8 @@ def build_index(
     embedder: Plugin = HashingEmbedder(),
     dimensions: int = DIMENSIONS,
     batch_size: int = EMBEDDING_BATCH_SIZE,
+    price_per_million: float = PRICE_PER_MILLION_TOKENS,
+    chars_per_token: float = CHARS_PER_TOKEN,
     recreate: bool = False,
     dry_run: bool = False,
 ) -> Summary:
@@ -72,7 +80,8 @@ def build_index(
     if fresh.isEmpty():
         raise SourceError(f"The manuals gave no chunks of {', '.join(source_types)}; the index is unchanged.")
     report = RunReport(tables, output, "build-index")
-    stats = [row.asDict() for row in chunk_stats(fresh).orderBy("level", "group_value").collect()]
+    priced = chunk_stats(fresh, price_per_million, chars_per_token)
+    stats = [row.asDict() for row in sorted(priced.collect())]
     if dry_run:
         return report.finish(chunks=stats, dry_run=True)
     stored = tables.or_empty("search_chunks")
@@ -106,9 +115,10 @@ def answer_searches(tables: Tables, output: str, *, dimensions: int = DIMENSIONS
     report = RunReport(tables, output, "answer-searches")
     requests = pinned(search_requests(logged_calls(tables["service_calls"], "search")))
     hits = pinned(hybrid_hits(requests.where("fault is null"), tables["search_chunks"], dimensions=dimensions))
+    previews = hit_previews(hits.select(*RANK_COLUMNS), tables["search_chunks"])
     return report.finish(
         calls=report.add_rows("contexts", request_contexts(requests, hits), "parquet"),
-        hits=report.add_rows("hits", hit_previews(hits), "parquet"),
+        hits=report.add_rows("hits", previews, "parquet"),
         invalid_calls=report.add_rows("invalid_calls", requests.dropna(subset="fault").select("call_id", "fault")),
     )
 
@@ -128,6 +138,6 @@ def search_index(
     asked = tables.spark.createDataFrame(list(enumerate(queries)), "call_id int, text string")
     hits = retriever.hits(text_requests(asked, "text", k, F.lit(year)), k)
     results = [{"query": query, "hits": []} for query in queries]
-    for hit in hit_previews(hits).orderBy("rank").take(k * len(queries)):
+    for hit in hit_previews(hits.select(*RANK_COLUMNS), retriever.index).orderBy("rank").take(k * len(queries)):
         results[hit.call_id]["hits"].append(hit.asDict())
     return RunReport(tables, output, "search-index").finish(index_name=retriever.index_name, results=results)

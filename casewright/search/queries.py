@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casewright.search.approximate import approximate_hits
 from casewright.search.embedding import HashingEmbedder, with_embedding
 from casewright.search.index import balanced_selection, chunk_stats, updated_index
-from casewright.search.ranking import hit_previews, hybrid_hits, rank_chunks, request_contexts
+from casewright.search.ranking import fused_ranks, hit_previews, hybrid_hits, rank_chunks, request_contexts
 from casewright.search.requests import CODING_SOURCES, LEGAL_SOURCES, search_requests, valid_requests
 from casewright.sources.logs import logged_calls
 from casewright.sources.tables import Tables
@@ -71,7 +71,7 @@ def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fused keyword and vector hits of each valid search call. ``jobs.answer_searches`` writes them."""
     calls, chunks = _calls_and_chunks(spark, data_dir)
-    return hit_previews(hybrid_hits(valid_requests(calls), chunks))
+    return hit_previews(fused_ranks(valid_requests(calls), chunks), chunks)
 
 
 def retrieval_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.evaluation.coding import code_predictions, expected_codes, scored_against
-from casewright.plans.lineage import pinned
+from casewright.operators.keyed import broadcast_if_small
 from casewright.review.generation import artifact_fields, stage_answers, with_assembled_artifact
 from casewright.sources.tables import Tables
 from casewright.streaming.runner import Pace, once_each, table_stream, upserted_table
@@ -63,7 +63,7 @@ def live_scores(tables: Tables, pace: Pace = Pace()) -> DataFrame:
     traces = table_stream(tables, "agent_traces", pace).dropna(subset="run_id")
     predictions = once_each(code_predictions(traces), "trace_id", "request_time", pace)
     runs = (
-        scored_against(predictions, pinned(expected_codes(tables["diagnoses"])))
+        scored_against(predictions, broadcast_if_small(expected_codes(tables["diagnoses"])))
         .groupBy("run_id", "experiment")
         .agg(
             F.count("*").alias("row_count"),

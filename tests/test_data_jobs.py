@@ -97,6 +97,9 @@ def test_lookups_are_answered_from_stored_catalogues(odd_tables, output):
     actual = [row[2] for row in contents if row[0] == 1]
     assert actual == [entry["heading"] for entry in manuals.sentencing_toc(ODD_ROWS)]
     assert contents[2][3] == "ussg-subheading|2019|2a1"
+    listed = [row for row in reported(summary, "list_contents") if row["kind"] == "chapter"]
+    sizes = {row["heading"]: (row["part_count"], row["subheading_count"]) for row in listed}
+    assert sizes == {"Chapter two": (1, 2), "CHAPTER IV": (1, 1)}
     assert [row[2] for row in contents if row[0] > 1] == ["CHAPTER IV", "PART B-Other", "2. No prefix", None]
 
 
