@@ -37,11 +37,14 @@ TUNING_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
-CLUSTER_SETTINGS = {
-    # A file's size says little about the rows parsed out of it, so tables are broadcast by measured size only.
+# A file's size says little about the rows parsed or exploded out of it, so tables are broadcast by measured size only.
+BROADCAST_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    # The streams' state is far larger than the executors' memory.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+}
+
+# On a cluster, the streams' state is far larger than the executors' memory.
+CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -78,4 +81,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     _set_if_missing(spark, TUNING_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS))
+    if all(spark.conf.get(key, None) is None for key in BROADCAST_SETTINGS):
+        _set_if_missing(spark, BROADCAST_SETTINGS)
     return spark
