@@ -80,7 +80,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     scans and stream state, unless the session has chosen already.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    _set_if_missing(spark, TUNING_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS))
+    _set_if_missing(spark, TUNING_SETTINGS)
+    if is_local(spark):
+        # Streams and model calls use every shuffle partition, and Spark's stock 200 are too many for one machine.
+        partitions = str(2 * spark.sparkContext.defaultParallelism)
+        _set_if_missing(spark, LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": partitions})
+    else:
+        _set_if_missing(spark, CLUSTER_SETTINGS)
     if all(spark.conf.get(key, None) is None for key in BROADCAST_SETTINGS):
         _set_if_missing(spark, BROADCAST_SETTINGS)
     return spark

@@ -44,7 +44,8 @@ class VersionedTable:
     def commit(self, rows: DataFrame, version: int | None = None, **parts: DataFrame) -> None:
         """Publish the rows and any other parts together, by default as the version after the one last read."""
         if version is None:
-            version = (self._version_read or max(self.versions(), default=0)) + 1
+            base = max(self.versions(), default=0) if self._version_read is None else self._version_read
+            version = base + 1
         self._version_read = None
         folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
         for name, frame in {"rows": rows, **parts}.items():
@@ -68,7 +69,7 @@ class VersionedTable:
     def latest_folder(self) -> str | None:
         """The plain Parquet folder with the rows of the newest version, or None if the table does not exist."""
         versions = self.versions()
-        self._version_read = max(versions, default=None)
+        self._version_read = max(versions, default=0)
         return f"{versions[self._version_read]}/rows" if versions else None
 
     def latest(self) -> DataFrame | None:

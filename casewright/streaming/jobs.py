@@ -24,12 +24,16 @@ def run_stream(
     interval: str | None = None,
     max_files: int | None = None,
     max_lateness: str | None = None,
+    snapshot: bool = False,
 ) -> Summary:
     """Bring a streamed table in the store up to date; with an interval such as "1 minute", keep doing so.
 
     ``max_files`` bounds a micro-batch. ``max_lateness``, such as "7 days", bounds the state; later rows are dropped.
+    The store holds the table as a log of changes; ``snapshot`` also writes its current rows as plain Parquet.
     """
     if name not in STREAMS:
         raise ValueError(f"Unknown stream {name!r}. Known are: {', '.join(STREAMS)}.")
     table = STREAMS[name](tables, Pace(interval, max_files=max_files, max_lateness=max_lateness))
-    return RunReport(tables, output, "run-stream").finish(table=tables.stored(name).path, rows=table.count())
+    report = RunReport(tables, output, "run-stream")
+    rows = report.add_rows(name, table, "parquet") if snapshot else table.count()
+    return report.finish(table=tables.stored(name).path, rows=rows)

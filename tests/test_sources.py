@@ -85,14 +85,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_a_writer_does_not_undo_a_change_made_since_it_read(spark, tmp_path):
-    slow, quick = (Tables(spark, store=str(tmp_path)) for _ in range(2))
-    quick.stored("numbers").commit(spark.range(1))
-    stale = slow["numbers"]
-    quick.stored("numbers").commit(quick["numbers"].union(spark.range(2)))
-    with pytest.raises(ConcurrentWriteError):
-        slow.stored("numbers").commit(stale.union(spark.range(4)))
-    slow.stored("numbers").commit(slow["numbers"].union(spark.range(4)))
-    assert quick["numbers"].count() == 7
+    slow, quick = (Tables(spark, store=str(tmp_path), sources={"numbers": spark.range(1)}) for _ in range(2))
+    # The first time, the table is not in the store yet.
+    for expected_rows in (7, 13):
+        stale = slow["numbers"]
+        quick.stored("numbers").commit(quick["numbers"].union(spark.range(2)))
+        with pytest.raises(ConcurrentWriteError):
+            slow.stored("numbers").commit(stale.union(spark.range(4)))
+        slow.stored("numbers").commit(slow["numbers"].union(spark.range(4)))
+        assert quick["numbers"].count() == expected_rows
 
 
 def test_write_modes_behave_like_sparks_but_delete_nothing(spark, tmp_path):
