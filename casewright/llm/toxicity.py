@@ -8,7 +8,7 @@ exceptions are added up and divided by the text's length, and a logistic curve t
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -25,20 +25,21 @@ from casewright.llm.labelled import labelled_sample
 from casewright.llm.tasks import Batches, pieces, share, text_runs
 from casewright.plans.lineage import pinned_and_measured
 
-# Common English insults. Those that also have a harmless sense weigh less.
-INSULTS = {
-    **dict.fromkeys("asshole bastard bitch cretin dumbass fuck fucking idiot idiots imbecile moron morons scumbag".split(), 1.0),
-    **dict.fromkeys(["go to hell", "kill yourself", "piece of shit"], 1.0),
-    **dict.fromkeys("clown disgusting dumb jerk loser losers pathetic scum stupid trash worthless".split(), 0.5),
-}
+# Common English insults: outright ones, and those that also have a harmless sense and so weigh half.
+_OUTRIGHT = "asshole bastard bitch cretin dumbass fuck fucking idiot idiots imbecile moron morons scumbag".split()
+_OUTRIGHT_PHRASES = ["go to hell", "kill yourself", "piece of shit"]
+_AMBIGUOUS = "clown disgusting dumb jerk loser losers pathetic scum stupid trash worthless".split()
+INSULTS = dict.fromkeys(_OUTRIGHT + _OUTRIGHT_PHRASES, 1.0) | dict.fromkeys(_AMBIGUOUS, 0.5)
 # Everyday phrases in which those words insult nobody.
-HARMLESS_PHRASES = ("circus clown", "clown fish", "idiot proof", "knee jerk", "pond scum", "soap scum", "trash bag", "trash can")
+HARMLESS_PHRASES = ("circus clown", "clown fish", "idiot proof", "knee jerk", "soap scum", "trash bag", "trash can")
 
 # Bound the labelled rows that are fitted on, and the terms that the fit may add to a lexicon.
 MAX_EXAMPLES = 40_000
 MAX_LEARNED_TERMS = 100_000
 # Every text counts as this many words longer, so that one word does not decide a very short one.
 SMOOTHING_WORDS = 150
+# Densities are compared on a logarithmic scale, on which those far below this one count as none.
+_FAINT_DENSITY = 0.002
 # Before any evidence, this share of all words is taken to mark toxic texts.
 _MARKER_PRIOR = 0.002
 # How much likelier a marker is to be used in a toxic text than another word is, as a ratio of odds.
@@ -47,12 +48,12 @@ _MARKER_ODDS = 100
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and phrases with their weights. A density of ``midpoint`` scores 0.5, and ``slope`` is in log odds."""
+    """Words and phrases with their weights. A density of ``midpoint`` scores 0.5; the odds grow by power ``slope``."""
 
     weights: Mapping[str, float] = field(default_factory=INSULTS.copy)
     exceptions: Sequence[str] = HARMLESS_PHRASES
     midpoint: float = 0.005
-    slope: float = 1000.0
+    slope: float = 3.0
 
     def folded_weights(self) -> dict[str, float]:
         """The weights by folded term. Of terms that fold alike, the heaviest counts."""
@@ -72,7 +73,7 @@ class Lexicon:
             matches = [(end - size, end, weight) for end, (size, weight) in automaton.iter(folded)] if entries else []
             excused = sorted((start, end) for start, end, weight in matches if weight is None)
             reach = [-1, *accumulate((end for _, end in excused), max)]
-            counted = (weight for start, end, weight in matches if reach[bisect_right(excused, (start, math.inf))] < end)
+            counted = (weight for start, end, weight in matches if reach[bisect(excused, (start, math.inf))] < end)
             return math.fsum(counted) / (folded.count(" ") - 1 + SMOOTHING_WORDS)
 
         return density
@@ -92,8 +93,9 @@ def _density(spark: SparkSession, lexicon: Lexicon) -> Column:
 
 
 def toxicity(spark: SparkSession, lexicon: Lexicon) -> Column:
-    """The score from 0 to 1 of the whole column ``text``. A null or blank text scores like any other without a match."""
-    return 1 / (1 + F.exp((lexicon.midpoint - _density(spark, lexicon)) * lexicon.slope))
+    """The score from 0 to 1 of the whole column ``text``. Null and blank texts score like any without a match."""
+    shortfall = (lexicon.midpoint + _FAINT_DENSITY) / (_density(spark, lexicon) + _FAINT_DENSITY)
+    return 1 / (1 + F.pow(shortfall, lexicon.slope))
 
 
 def _term_evidence(examples: DataFrame) -> DataFrame:
@@ -112,17 +114,19 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
     def document_counts(batches: Batches) -> Batches:
         for texts in folded_words(batches):
             counts = Counter(word for words in texts for word in set(words))
-            yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())], ["term", "clean"])
+            terms = pa.array(list(counts), pa.string())
+            yield pa.record_batch({"term": terms, "clean": np.fromiter(counts.values(), np.int64)})
 
     def use(word: Column, at: Column) -> Column:
         return F.struct(word.alias("term"), F.hash(F.get("words", at - 1), F.get("words", at + 1)).alias("context"))
 
     toxic = examples.where("label = 1").mapInArrow(uses, "words array<string>")
-    toxic = toxic.select(F.hash("words").alias("example"), F.transform("words", use).alias("uses")).select("example", F.inline("uses"))
+    toxic = toxic.withColumn("example", F.hash("words")).select("example", F.inline(F.transform("words", use)))
     contexts = toxic.groupBy("term", "context").agg(F.min("example").alias("example"))
-    terms = contexts.groupBy("term").agg(F.count("*").alias("toxic"), (F.min("example") < F.max("example")).alias("recurs"))
+    terms = contexts.groupBy("term").agg(F.count("*").alias("toxic"), F.expr("min(example) < max(example) as recurs"))
     clean = examples.where("label = 0").mapInArrow(document_counts, "term string, clean bigint")
-    return terms.where("recurs").join(clean.groupBy("term").agg(F.sum("clean").alias("clean")), "term", "left").fillna(0)
+    clean = clean.groupBy("term").agg(F.sum("clean").alias("clean"))
+    return terms.where("recurs").join(clean, "term", "left").fillna(0)
 
 
 def _learned_weights(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
@@ -144,17 +148,24 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     densities, labels = np.array(sorted(rows)).T
     positives, negatives = labels.sum(), (1 - labels).sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, fit = np.column_stack([np.ones(len(labels)), densities / lexicon.midpoint]), np.zeros(2)
+    inputs, fit = np.column_stack([np.ones(len(labels)), np.log1p(densities / _FAINT_DENSITY)]), np.zeros(2)
     for _ in range(50):
         scores = (1 + np.tanh(inputs @ fit / 2)) / 2
         curvature = (inputs.T * scores * (1 - scores)) @ inputs + 1e-3 * np.eye(2)
         fit += np.linalg.solve(curvature, inputs.T @ (targets - scores))
-    intercept, slope = float(fit[0]), float(fit[1] / lexicon.midpoint)
-    return replace(lexicon, midpoint=-intercept / slope, slope=slope) if slope > 0 > intercept else lexicon
+    intercept, slope = fit.tolist()
+    # A curve that never crosses one half among the examples tells nothing about them.
+    if not intercept < 0 < intercept + slope * inputs[:, 1].max():
+        return lexicon
+    return replace(lexicon, midpoint=_FAINT_DENSITY * math.expm1(-intercept / slope), slope=slope)
 
 
 def fit_lexicon(
-    docs: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_LEARNED_TERMS
+    docs: DataFrame,
+    labels: DataFrame,
+    start: Lexicon = Lexicon(),
+    max_examples: int = MAX_EXAMPLES,
+    max_terms: int = MAX_LEARNED_TERMS,
 ) -> Lexicon:
     """Extend a lexicon by the words that mark toxic documents, and calibrate its scores.
 
