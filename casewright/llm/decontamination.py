@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.llm.documents import identified
 from casewright.llm.postings import Phrases, Segment
 from casewright.llm.spans import SPANS, covered_positions, merged_spans, total_length
 from casewright.llm.tasks import Batches, pieces, share
@@ -55,10 +56,9 @@ def build_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
     documents = "array<struct<doc_id: bigint, text_hash: bigint, n_words: bigint>>"
-    index = rows.mapInArrow(segments, f"documents {documents}, terms string, counts binary, positions binary")
-    index = index.withColumn("segment", F.monotonically_increasing_id())
+    schema = f"documents {documents}, terms string, counts binary, positions binary"
+    index = identified(docs).mapInArrow(segments, schema).withColumn("segment", F.monotonically_increasing_id())
     if folder is None:
         return pinned(index)
     index.write.options(**_PARQUET_OPTIONS).parquet(folder)
@@ -92,9 +92,9 @@ def _block_matches(index: DataFrame, items: DataFrame, window: int, slop: int) -
                 }
                 yield pa.record_batch(columns)
 
-    columns = ["segment", "documents.doc_id", "documents.text_hash", "documents.n_words", "terms", "counts", "positions"]
+    documents = (f"documents.{name}" for name in ("doc_id", "text_hash", "n_words"))
     schema = f"segment bigint, ordinal int, doc_id bigint, text_hash bigint, item_id string, spans {SPANS}"
-    return index.select(*columns).mapInArrow(search, schema)
+    return index.select("segment", *documents, "terms", "counts", "positions").mapInArrow(search, schema)
 
 
 def _matches(index: DataFrame, benchmark: DataFrame, window: int, slop: int, block_bytes: int) -> DataFrame:
@@ -109,7 +109,11 @@ def _matches(index: DataFrame, benchmark: DataFrame, window: int, slop: int, blo
 
 
 def find_matches(
-    index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0, block_bytes: int = BENCHMARK_BLOCK_BYTES
+    index: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    slop: int = 0,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
     """Every occurrence of a window of the ``benchmark`` (``item_id``, ``text``): ``doc_id``, ``item_id`` and its span.
 
@@ -117,12 +121,17 @@ def find_matches(
     of 0 it must occur as an exact phrase, and otherwise in order with at most that many other words in between.
     ``start`` and ``end`` count the document's words from 0, the end excluded. Item ids are given as text, null as "".
     """
-    spans = _matches(index, benchmark, window, slop, block_bytes).select("segment", "ordinal", "doc_id", "item_id", F.inline("spans"))
+    matches = _matches(index, benchmark, window, slop, block_bytes)
+    spans = matches.select("segment", "ordinal", "doc_id", "item_id", F.inline("spans"))
     return spans.distinct().drop("segment", "ordinal")
 
 
 def contamination(
-    index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0, block_bytes: int = BENCHMARK_BLOCK_BYTES
+    index: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    slop: int = 0,
+    block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
     """One row per indexed document, with the matches of ``find_matches`` merged.
 

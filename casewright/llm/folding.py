@@ -12,7 +12,10 @@ from casewright.llm.words import ASCII_SEPARATORS
 # Cyrillic and Greek letters that look like the Latin letter in the same place, and characters that show nothing.
 _CYRILLIC = ("АВЕКМНОРСТУХЅІЈавекмнорстухѕіјԁ", "ABEKMHOPCTYXSIJabekmhopctyxsijd")
 _GREEK = ("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαεικνορτυχ", "ABEZHIKMNOPTYXaeikvoptux")
-_INVISIBLE = "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}"
+_INVISIBLE = (
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
+    "\N{ZERO WIDTH NO-BREAK SPACE}"
+)
 # Digits and the letters that they stand for. A 1 may be an i or an l, so the skeleton does not tell those apart.
 _DIGITS = (b"01345789l", b"oieastbgi")
 # Symbols that stand for a letter, except where they end a word as punctuation does.

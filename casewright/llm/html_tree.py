@@ -11,7 +11,8 @@ from html.parser import HTMLParser
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
 CONTAINERS = frozenset("article aside body center details div fieldset footer form header main nav section td".split())
-BLOCKS = PROSE | CONTAINERS | frozenset("address br caption dd dt figcaption hr li summary tbody tfoot th thead tr".split())
+_OTHER_BLOCKS = frozenset("address br caption dd dt figcaption hr li summary tbody tfoot th thead tr".split())
+BLOCKS = PROSE | CONTAINERS | _OTHER_BLOCKS
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 
@@ -28,7 +29,7 @@ _IMPLIED_ENDS = {
 
 # The tags, ARIA roles and words of class names or ids by which pages label the furniture around their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
     copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.components import component_roots
+from casewright.llm.documents import identified
 from casewright.llm.jaccard_tiles import verified_tiles
 from casewright.llm.lsh_forest import Forest, shared_nodes
 from casewright.llm.salting import salted_join, with_group_totals
@@ -80,10 +81,9 @@ class JaccardJoin:
         width, threshold = self.width, self.threshold
 
         def summaries(batches: Batches) -> Batches:
-            for tiles in batched(
-                (np.array([tile.ids, tile.roots(), tile.linked_documents()]) for tile in verified_tiles(batches, width, threshold)),
-                _TILES_PER_BATCH,
-            ):
+            found = verified_tiles(batches, width, threshold)
+            rows = (np.array([tile.ids, tile.roots(), tile.linked_documents()]) for tile in found)
+            for tiles in batched(rows, _TILES_PER_BATCH):
                 ids, parents, links = np.hstack(tiles)
                 yield pa.record_batch({"id": ids, "parent": parents, "links": links}).filter(links > 0)
 
@@ -91,7 +91,9 @@ class JaccardJoin:
         texts = found.groupBy("id").agg(F.sum("links").alias("links"))
         texts = texts.join(component_roots(found.where("parent < id")), "id", "left")
         return salted_join(self.members, texts, "id", "doc_id", "left").select(
-            "doc_id", F.coalesce("root", "id").alias("class_id"), F.expr("copies - 1 + zeroifnull(links)").alias("n_links")
+            "doc_id",
+            F.coalesce("root", "id").alias("class_id"),
+            F.expr("copies - 1 + zeroifnull(links)").alias("n_links"),
         )
 
 
@@ -99,7 +101,7 @@ def jaccard_join(
     docs: DataFrame, forest: Forest = Forest(), width: int = SHINGLE_WORDS, block_texts: int = BLOCK_TEXTS
 ) -> JaccardJoin:
     """Find the candidates among ``docs`` for a similarity of at least ``forest.threshold``."""
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = identified(docs).where("doc_id is not null")
     signed = first_per_key(_signed(rows, forest, width), ["doc_id"], ["text_hash"])
     signed, count = pinned_and_measured(signed, F.count("*"))
     members = pinned(
@@ -111,9 +113,11 @@ def jaccard_join(
     nodes = pinned(shared_nodes(signed.join(texts.select("doc_id", "id"), "doc_id"), count, forest))
 
     wanted = broadcast_if_small(texts.join(nodes, "id", "left_semi"))
-    candidates = pinned(first_per_key(rows.join(wanted, ["doc_id", "text_hash"]), ["id"], ["text_hash"]).select("id", "copies", "size", "text"))
+    candidates = first_per_key(rows.join(wanted, ["doc_id", "text_hash"]), ["id"], ["text_hash"])
+    candidates = pinned(candidates.select("id", "copies", "size", "text"))
     nodes = _without_strays(nodes, candidates, width, forest.threshold, block_texts)
-    return JaccardJoin(docs, members.select("doc_id", "id", "copies"), _tiles(nodes, candidates, block_texts), width, forest.threshold)
+    tiles = _tiles(nodes, candidates, block_texts)
+    return JaccardJoin(docs, members.select("doc_id", "id", "copies"), tiles, width, forest.threshold)
 
 
 def _signed(rows: DataFrame, forest: Forest, width: int) -> DataFrame:
@@ -122,20 +126,22 @@ def _signed(rows: DataFrame, forest: Forest, width: int) -> DataFrame:
     def sign(batches: Batches) -> Batches:
         for piece in pieces(batches):
             shingles = shingle(piece["text"], width)
-            filled = shingles.filled()
+            filled, signatures = shingles.filled(), shingles.signatures(forest.signature_digits, forest.seed)
             columns = {
                 "doc_id": piece["doc_id"].take(filled),
                 "text_hash": piece["text_hash"].take(filled),
                 "size": np.diff(shingles.offsets)[filled],
                 "fingerprint": pa.array([xxhash.xxh3_128_digest(shingles.of(text)) for text in filled], pa.binary()),
-                "signature": pa.array(map(bytes, shingles.signatures(forest.signature_digits, forest.seed)), pa.binary()),
+                "signature": pa.array(map(bytes, signatures), pa.binary()),
             }
             yield pa.record_batch(columns)
 
     return rows.mapInArrow(sign, "doc_id bigint, text_hash bigint, size bigint, fingerprint binary, signature binary")
 
 
-def _without_strays(nodes: DataFrame, candidates: DataFrame, width: int, threshold: float, block_texts: int) -> DataFrame:
+def _without_strays(
+    nodes: DataFrame, candidates: DataFrame, width: int, threshold: float, block_texts: int
+) -> DataFrame:
     """Take out of the crowded nodes the texts that provably have no link in them.
 
     A passage that many documents share crowds them into one node without making them similar. A text can only have a
@@ -149,11 +155,14 @@ def _without_strays(nodes: DataFrame, candidates: DataFrame, width: int, thresho
             yield pa.record_batch({"id": piece["id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
     crowded = F.col("group_size") > block_texts
-    sets = candidates.join(nodes.where(crowded), "id", "left_semi").mapInArrow(shingle_sets, "id bigint, shingles array<bigint>")
+    in_crowds = candidates.join(nodes.where(crowded), "id", "left_semi")
+    sets = in_crowds.mapInArrow(shingle_sets, "id bigint, shingles array<bigint>")
     uses = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    unshared = uses.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("id").alias("id"), F.min("size").alias("size"))
-    counts = unshared.where("texts = 1").groupBy("id", "size").count()
-    strays = counts.where(F.expr("(size - count) / size") < threshold).select("id", F.lit(True).alias("crowded"))
+    holders = uses.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("id").alias("id"), F.min("size").alias("size")
+    )
+    unshared = holders.where("texts = 1").groupBy("id", "size").count()
+    strays = unshared.where(F.expr("(size - count) / size") < threshold).select("id", F.lit(True).alias("crowded"))
     return nodes.withColumn("crowded", crowded).join(strays, ["id", "crowded"], "left_anti").select("node", "id")
 
 
@@ -169,5 +178,5 @@ def _tiles(nodes: DataFrame, candidates: DataFrame, block_texts: int) -> DataFra
     visits = nodes.join(blocks, "id").select("node", "block").distinct()
     partners = salted_join(visits, visits.withColumnRenamed("block", "partner"), "node", "block")
     rows = candidates.join(blocks, "id").join(partners.select("block", "partner").distinct(), "block")
-    rows = rows.select(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "block", "id", "copies", "text")
-    return spread(rows, "low", "high").sortWithinPartitions("low", "high")
+    rows = rows.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return spread(rows.drop("size", "partner"), "low", "high").sortWithinPartitions("low", "high")

@@ -31,7 +31,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     gives its smallest. Only the chosen ids are broadcast, so the corpus is scanned but not shuffled.
     """
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
-    agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("other")).where("label = other")
-    chosen = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    agreed = known.groupBy("doc_id").agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
+    usable = agreed.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label").distinct()

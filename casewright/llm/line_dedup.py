@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.llm.documents import null_last
 from casewright.llm.salting import with_group_totals
 from casewright.llm.spans import SPANS, covered_positions, merged_spans, total_length
 from casewright.operators.keyed import broadcast_if_small
@@ -14,13 +15,15 @@ WINDOW_LINES = 3
 
 def _document() -> Column:
     """What tells documents apart and orders them: by id, null last, then by a hash of the text."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return null_last("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     """One row per window: the hashes of its lines, and its place. No text leaves the scan."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    hashed = F.transform(trimmed, lambda line, at: F.when(line != "", F.struct(at.alias("at"), F.xxhash64(line).alias("hash"))))
+    hashed = F.transform(
+        trimmed, lambda line, at: F.when(line != "", F.struct(at.alias("at"), F.xxhash64(line).alias("hash")))
+    )
     lines = docs.select(_document().alias("document"), F.array_compact(hashed).alias("lines"))
     starts = F.slice("lines", 1, F.greatest(F.size("lines") - window_lines + 1, F.lit(0)))
     windows = F.transform(starts, lambda _, index: F.slice("lines", index + 1, window_lines))

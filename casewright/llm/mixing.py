@@ -10,10 +10,12 @@ source of any size ends with one undecided document and misses its target by hal
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.llm.documents import null_last
 from casewright.llm.salting import salted_join
 from casewright.operators.frames import stacked
 from casewright.operators.keyed import broadcast_if_small
@@ -21,14 +23,27 @@ from casewright.operators.numbering import numbered
 from casewright.plans.lineage import pinned, pinned_and_measured
 
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_COPIES = 3
-# The average number of documents that meet in one node of the reduction tree.
-FAN_IN = 128
+
+
+@dataclass(frozen=True)
+class MixRule:
+    """The mix is to hold ``share`` times the words of the corpus, and no document more than ``max_copies`` times.
+
+    ``fan_in`` is the average number of documents that meet in one node of the reduction tree.
+    """
+
+    share: float = 1.0
+    max_copies: int = 3
+    fan_in: int = 128
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.share < 0 or self.max_copies < 1 or self.fan_in < 2:
+            raise ValueError("A mix needs a share of 0 or more, at least one copy and a fan-in of at least 2.")
 
 
 def _source() -> Column:
-    """The source as a key under which null is a source like any other, and sorts last."""
-    return F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name"))
+    return null_last("source").alias("key")
 
 
 def _document() -> Column:
@@ -37,14 +52,14 @@ def _document() -> Column:
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the values of the cycle in turn, by code point order with null last."""
-    sources = numbered(docs.select(_source().alias("key")).distinct(), [], ["key"])
+    sources = numbered(docs.select(_source()).distinct(), [], ["key"])
     weight = F.get(F.lit([float(value) for value in cycle]), ((F.col("position") - 1) % len(cycle)).cast("int"))
-    return sources.select(F.col("key.name").alias("source"), weight.alias("weight"))
+    return sources.select("key.source", weight.alias("weight"))
 
 
-def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
+def _with_targets(sources: DataFrame, rule: MixRule) -> DataFrame:
     """Share out the words by weight. Sources that would pass their cap stop there, until none does."""
-    cap, weight = F.col("source_size") * max_copies, F.col("weight")
+    cap, weight = F.col("source_size") * rule.max_copies, F.col("weight")
     full, full_count = F.lit(False), None
     while True:
         count, total, held, open_weight = sources.agg(
@@ -52,7 +67,7 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
         ).first()
         if not open_weight:
             return sources.withColumn("target", F.when(full, cap).otherwise(0).cast("double"))
-        offered = F.lit(float(share * total - (held or 0))) * weight / open_weight
+        offered = F.lit(float(rule.share * total - (held or 0))) * weight / open_weight
         if full_count is not None and count <= full_count:
             return sources.withColumn("target", F.least(offered, cap.cast("double")))
         full, full_count = offered > cap, count
@@ -77,12 +92,13 @@ def _duel(state: Column, rival: Column) -> Column:
     return F.when(pivot_gains, outcome(pivot, rival)).otherwise(outcome(rival, pivot))
 
 
-def _tree_level(undecided: DataFrame, level: int, fan_in: int, seed: int) -> DataFrame:
+def _tree_level(undecided: DataFrame, level: int, rule: MixRule) -> DataFrame:
     """Settle all documents but one in each node. ``filled`` tells the outcome; it is null for those that move up."""
-    nodes = F.ceil(F.col("entry.documents") / float(fan_in**level))
-    luck = F.xxhash64(F.lit(seed), F.lit(level), "entry.document")
+    nodes = F.ceil(F.col("entry.documents") / float(rule.fan_in**level))
+    luck = F.xxhash64(F.lit(rule.seed), F.lit(level), "entry.document")
     member = F.struct(F.xxhash64(luck).alias("order"), "entry", "mass")
-    groups = undecided.groupBy("entry.key", F.pmod(luck, nodes)).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    in_order = F.sort_array(F.collect_list(member))
+    groups = undecided.groupBy("entry.key", F.pmod(luck, nodes)).agg(in_order.alias("members"))
 
     def seated(member: Column, seat: Column) -> Column:
         words = (member.entry.size * member.entry.repeats).cast("double")
@@ -98,25 +114,24 @@ def _tree_level(undecided: DataFrame, level: int, fan_in: int, seed: int) -> Dat
     return members.select("member.entry", "end.pivot.mass", filled.alias("filled"))
 
 
-def _rounded(docs: DataFrame, weights: DataFrame, share: float, max_copies: int, fan_in: int, seed: int) -> DataFrame:
+def _rounded(docs: DataFrame, weights: DataFrame, rule: MixRule) -> DataFrame:
     """One row per distinct ``document``, with the number of its ``repeats`` and the ``copies`` taken of each."""
-    if share < 0 or max_copies < 1 or fan_in < 2:
-        raise ValueError("A mix needs a share of 0 or more, at least one copy and a fan-in of at least 2.")
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint")
-    sized = docs.select(_source().alias("key"), _document().alias("document"), size.alias("size"))
+    sized = docs.select(_source(), _document().alias("document"), size.alias("size"))
     sized = pinned(sized.groupBy("key", "document", "size").agg(F.count("*").alias("repeats")))
 
     usable = F.when((F.col("weight") > 0) & (F.col("weight") < float("inf")), F.col("weight").cast("double"))
-    weights = weights.groupBy(_source().alias("key")).agg(F.max(usable).alias("weight"))
-    sources = sized.groupBy("key").agg(F.sum(F.expr("size * repeats")).alias("source_size"), F.count("*").alias("documents"))
-    sources, largest = pinned_and_measured(sources.join(weights, "key", "left").fillna({"weight": 0}), F.max("documents"))
-    entries = salted_join(sized, _with_targets(sources, share, max_copies), "key", "document")
+    weights = weights.groupBy(_source()).agg(F.max(usable).alias("weight"))
+    sources = sized.groupBy("key").agg(F.expr("sum(size * repeats) as source_size"), F.count("*").alias("documents"))
+    sources = sources.join(weights, "key", "left").fillna({"weight": 0})
+    sources, largest = pinned_and_measured(sources, F.max("documents"))
+    entries = salted_join(sized, _with_targets(sources, rule), "key", "document")
     entries = entries.withColumn("rate", F.when(F.col("size") > 0, F.expr("target / source_size")).otherwise(0.0))
 
     undecided = entries.select(F.struct("*").alias("entry"), F.expr("rate % 1 * size * repeats").alias("mass"))
     settled = []
-    while fan_in ** len(settled) < (largest or 0):
-        level = pinned(_tree_level(undecided, len(settled) + 1, fan_in, seed))
+    while rule.fan_in ** len(settled) < (largest or 0):
+        level = pinned(_tree_level(undecided, len(settled) + 1, rule))
         settled.append(level.where("filled is not null"))
         undecided = level.where("filled is null")
     roots = undecided.withColumn("filled", F.expr("2 * mass > entry.size * entry.repeats"))
@@ -124,12 +139,9 @@ def _rounded(docs: DataFrame, weights: DataFrame, share: float, max_copies: int,
     return stacked([*settled, roots]).select("entry.*", copies.cast("int").alias("copies"))
 
 
-def mix_plan(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = MAX_COPIES, fan_in: int = FAN_IN, seed: int = 0
-) -> DataFrame:
+def mix_plan(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
     """How often the mix takes each row, so that the sources' words follow ``weights`` (``source``, ``weight``).
 
-    The mix is to hold ``share`` times the words of the corpus, and no document more than ``max_copies`` times.
     Returns per row: ``doc_id``, ``size`` (its words), ``source_size``, ``target`` (its source's), ``taken`` (words,
     repeats counted), ``copies`` and ``source``. The same rows and seed give the same result on any partitioning.
 
@@ -137,17 +149,15 @@ def mix_plan(
     the largest. Null and blank texts have size 0 and are not taken. Rows equal in id, source and text are rounded
     together and get the same number of copies. No rows give no rows.
     """
-    rounded = _rounded(docs, weights, share, max_copies, fan_in, seed)
-    return rounded.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
-        "document.doc_id", "size", "source_size", "target", F.expr("size * copies").alias("taken"), "copies", "document.source"
+    rounded = _rounded(docs, weights, rule)
+    return rounded.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).selectExpr(
+        "document.doc_id", "size", "source_size", "target", "size * copies as taken", "copies", "document.source"
     )
 
 
-def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = MAX_COPIES, fan_in: int = FAN_IN, seed: int = 0
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
     """The mix that ``mix_plan`` describes: each row as often as it is taken, numbered from 1 in the column ``copy``."""
-    taken = _rounded(docs, weights, share, max_copies, fan_in, seed).where("copies > 0").select("document", "copies")
-    rows = docs.select(F.struct("*").alias("row"), _document().alias("document")).join(broadcast_if_small(taken), "document")
-    rows = rows.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    taken = _rounded(docs, weights, rule).where("copies > 0").select("document", "copies")
+    rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
+    rows = rows.join(broadcast_if_small(taken), "document").selectExpr("row", "explode(sequence(1, copies)) as copy")
     return rows.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")

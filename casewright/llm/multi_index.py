@@ -60,7 +60,8 @@ class Codebooks:
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by rising summed distance. The heap holds only the frontier, so stopping early saves the rest."""
-        first, second = (-(centroids @ half) for centroids, half in zip((self.first, self.second), np.array_split(query, 2)))
+        halves = np.array_split(query, 2)
+        first, second = -(self.first @ halves[0]), -(self.second @ halves[1])
         rows, columns = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
         row_cells, column_cells = (rows * len(columns)).tolist(), columns.tolist()
         first, second = first[rows].tolist(), second[columns].tolist()

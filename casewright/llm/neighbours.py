@@ -57,7 +57,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return first_per_key(vectors.where(usable).select(F.col("vec_id").cast("bigint"), "embedding"), ["vec_id"], ["embedding"])
+    rows = vectors.where(usable).select(F.col("vec_id").cast("bigint"), "embedding")
+    return first_per_key(rows, ["vec_id"], ["embedding"])
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
@@ -74,7 +75,8 @@ def _sample(vectors: DataFrame, rows: int) -> pa.Table:
 
 def build_multi_index(vectors: DataFrame, training_rows: int = TRAINING_ROWS) -> MultiIndex:
     """Fit the codebooks on at most ``training_rows`` of the ``usable_vectors``, and index all of them."""
-    vectors, (count, longest) = pinned_and_measured(usable_vectors(vectors), F.struct(F.count("*"), F.max(F.size("embedding"))))
+    extent = F.struct(F.count("*"), F.max(F.size("embedding")))
+    vectors, (count, longest) = pinned_and_measured(usable_vectors(vectors), extent)
     dimensions = max(longest or 0, 2)
     sample = _matrix(_sample(vectors, training_rows), dimensions) if count else np.zeros((1, dimensions))
     codebooks = Codebooks.fit(sample, min(math.isqrt(count // CELL_ENTRIES) + 1, MAX_CENTROIDS))
@@ -156,7 +158,8 @@ def needed_budgets(index: MultiIndex, queries: DataFrame, k: int, sample: int =
         for batch in batches:
             yield from _Reranker(batch, codebooks.dimensions, k).hits(asked)
 
-    truth = dict(_ranked(index.entries.mapInArrow(exhaustive, from_arrow_schema(_HITS)), k).groupBy("query_id").agg(F.collect_list("cell")).collect())
+    exact = _ranked(index.entries.mapInArrow(exhaustive, from_arrow_schema(_HITS)), k)
+    truth = dict(exact.groupBy("query_id").agg(F.collect_list("cell")).collect())
     budgets = []
     for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked, codebooks.dimensions)):
         missing, walk = truth.get(query_id, []), _walk(codebooks, cell_sizes, query)
@@ -176,7 +179,7 @@ def _probes(queries: DataFrame, index: MultiIndex, budget: int, shard_entries: i
         codebooks, sizes = shared()
         size_list, bounds = sizes.tolist(), offsets_of(sizes)
         first_shards, last_shards = bounds[:-1] // shard_entries, (bounds[1:] - 1) // shard_entries
-        for block in (batch.slice(at, _BLOCK_QUERIES) for batch in batches for at in range(0, len(batch), _BLOCK_QUERIES)):
+        for block in (block for batch in batches for block in pa.table(batch).to_batches(_BLOCK_QUERIES)):
             rows, shards, visits = [], [], []
             for row, query in enumerate(_matrix(block, codebooks.dimensions)):
                 walk = takewhile(lambda step: step[1] < budget, _walk(codebooks, size_list, query))
@@ -205,7 +208,8 @@ def _sharded(index: MultiIndex, k: int, shard_entries: int) -> DataFrame:
             yield batch.drop_columns("shard").append_column("shard", pa.array(places // shard_entries))
 
     # Equal vectors tie and ties go to the smaller id, so only the first k + 1 of them can be among any query's best.
-    entries = top_per_key(index.entries, ["embedding"], ["vec_id"], k + 1).drop("rank").withColumn("shard", F.xxhash64("vec_id"))
+    entries = top_per_key(index.entries, ["embedding"], ["vec_id"], k + 1).drop("rank")
+    entries = entries.withColumn("shard", F.xxhash64("vec_id"))
     return entries.mapInArrow(place, entries.schema)
 
 
@@ -242,4 +246,5 @@ def search_multi_index(
         return pa.Table.from_batches(hits, _HITS)
 
     asking, entries = (spread(side, "shard", "group").groupBy("shard", "group") for side in (asking, entries))
-    return _ranked(asking.cogroup(entries).applyInArrow(rerank, from_arrow_schema(_HITS)), k).select("query_id", "rank", "vec_id", "score")
+    hits = asking.cogroup(entries).applyInArrow(rerank, from_arrow_schema(_HITS))
+    return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")

@@ -7,7 +7,6 @@ its term's offset in the phrase. All phrases are searched together, as arrays.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 from casewright.llm.tasks import bounded_runs, offsets_of, ranges
 from casewright.llm.words import ASCII_SEPARATORS, Words, as_bytes, split_words
 
-_FOLDING = bytes.maketrans(string.ascii_uppercase.encode() + ASCII_SEPARATORS, string.ascii_lowercase.encode() + b" " * len(ASCII_SEPARATORS))
+_FOLDING = bytes.maketrans(ASCII_SEPARATORS, b" " * len(ASCII_SEPARATORS)).lower()
 # Phrases are searched in groups of about this many candidate positions, to bound a task's memory.
 _CANDIDATES = 2**19
 

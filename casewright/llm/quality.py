@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.llm.labelled import labelled_sample
@@ -71,9 +71,9 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
             counts += np.append(np.count_nonzero(term_frequencies(piece["text"]), axis=0), len(piece))
         yield pa.record_batch({"feature": np.arange(len(counts)), "documents": counts})
 
-    totals = docs.select("text").mapInArrow(count, "feature bigint, documents bigint").groupBy("feature").sum("documents")
+    partial = docs.select("text").mapInArrow(count, "feature bigint, documents bigint")
     counts = np.zeros(FEATURES + 1)
-    for feature, documents in totals.collect():
+    for feature, documents in partial.groupBy("feature").sum("documents").collect():
         counts[feature] = documents
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
 
@@ -84,9 +84,9 @@ def _example_frequencies(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def sparse_rows(batches: Batches) -> Batches:
         for piece in pieces(batches):
             rows = term_frequencies(piece["text"])
-            features = [np.flatnonzero(row).astype("<u2").tobytes() for row in rows]
-            values = [row[row > 0].astype("<f4").tobytes() for row in rows]
-            yield pa.record_batch({"order": piece["order"], "label": piece["label"], "features": features, "values": values})
+            features = pa.array([np.flatnonzero(row).astype("<u2").tobytes() for row in rows])
+            values = pa.array([row[row > 0].astype("<f4").tobytes() for row in rows])
+            yield piece.select(["order", "label"]).append_column("features", features).append_column("values", values)
 
     ordered = examples.withColumn("order", F.xxhash64("text"))
     rows = sorted(ordered.mapInArrow(sparse_rows, "order bigint, label int, features binary, values binary").collect())
@@ -105,14 +105,19 @@ def _leading_directions(matrix: np.ndarray, dimensions: int, passes: int = 8) ->
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, dimensions: int = DIMENSIONS, neighbours: int = NEIGHBOURS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    dimensions: int = DIMENSIONS,
+    neighbours: int = NEIGHBOURS,
 ) -> QualityModel:
     """Fit on at most ``max_examples`` documents with ``labels`` (``doc_id``, ``label``); see ``labelled_sample``."""
     rarity = inverse_document_frequencies(docs)
     matrix, votes = _example_frequencies(labelled_sample(docs, labels, max_examples))
     matrix *= rarity
     directions = _leading_directions(_unit_rows(matrix), dimensions)
-    return QualityModel(rarity[:, None] * directions, _unit_rows((matrix @ directions).astype(float)), votes, neighbours)
+    examples = _unit_rows((matrix @ directions).astype(float))
+    return QualityModel(rarity[:, None] * directions, examples, votes, neighbours)
 
 
 def quality(spark: SparkSession, model: QualityModel) -> Column:

@@ -51,7 +51,8 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others found to have the largest inner product."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    return search_multi_index(build_multi_index(vectors), vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return search_multi_index(build_multi_index(vectors), queries, NEIGHBOURS)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, the words that lie in ten consecutive words of a benchmark item, and a digest of the items."""
+    """For every document, its words inside ten consecutive words of a benchmark item, and a digest of those items."""
     index = build_index(read_table(spark, sf_dir, "documents"), scratch_folder(spark, "postings"))
     return contamination(index, read_table(spark, sf_dir, "benchmark")).select(
         "doc_id",

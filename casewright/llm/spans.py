@@ -10,7 +10,8 @@ SPANS = "array<struct<start: int, end: int>>"
 
 def covered_positions(spans: Column) -> Column:
     """The sorted positions that lie in any of the spans."""
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))))
+    positions = F.transform(spans, lambda span: F.sequence(span.start, span.end - 1))
+    return F.sort_array(F.array_distinct(F.flatten(positions)))
 
 
 def merged_spans(positions: str) -> Column:

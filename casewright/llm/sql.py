@@ -40,7 +40,8 @@ stretches AS (
     FROM texts, (SELECT DISTINCT width FROM phrases)
 ),
 hits AS (
-    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM stretches JOIN phrases USING (width, phrase)
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
+    FROM stretches JOIN phrases USING (width, phrase)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256, n_hit > 0 AS contaminated
@@ -64,7 +65,8 @@ later AS (
 ),
 covered AS (SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS removed FROM later)
 SELECT doc_id,
-    CASE WHEN count(line) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NULL), '') END AS text,
+    CASE WHEN count(line) > 0
+        THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (removed IS NULL), '') END AS text,
     count(line) AS n_lines, count(removed) AS n_removed
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id, place) GROUP BY doc_id
 """
@@ -74,7 +76,8 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ),
 originals AS (
-    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    SELECT *, CASE WHEN payload_bytes >= 100
+        THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

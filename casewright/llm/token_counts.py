@@ -83,8 +83,9 @@ def _before_each_block(found: DataFrame, stretch_blocks: int) -> DataFrame:
         F.size("ends").alias("documents"),
         F.array_max("ends").alias("end"),
     )
-    stretches = summaries.groupBy("path", "stretch").agg(F.sum("documents").alias("documents"), F.max("end").alias("end"))
-    both = scanned(summaries, ["path", "stretch"], "block").join(scanned(stretches, ["path"], "stretch"), ["path", "stretch"])
+    stretch = ["path", "stretch"]
+    stretches = summaries.groupBy(*stretch).agg(F.sum("documents").alias("documents"), F.max("end").alias("end"))
+    both = scanned(summaries, stretch, "block").join(scanned(stretches, ["path"], "stretch"), stretch)
     return both.select(
         "path",
         "block",

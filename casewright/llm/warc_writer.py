@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.llm.documents import null_last
 from casewright.llm.files import write_files
 from casewright.llm.salting import with_group_totals
 from casewright.llm.tasks import Batches, text_runs
@@ -25,11 +26,13 @@ MIN_REVISIT_BYTES = 100
 PAGE_ID_FIELD = "Page-ID"
 # The profile that the WARC standard gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
 def gzip_member(fields: Mapping[str, Any], block: bytes) -> bytes:
     """One compressed record. Its length and block digest are added, and fields without a value are left out."""
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**fields, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block), wbits=zlib.MAX_WBITS | 16)
 
@@ -53,7 +56,7 @@ def _page_record(row: Mapping[str, Any], date: str) -> bytes:
         PAGE_ID_FIELD: page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     if not original:
         return gzip_member(fields, http_head + payload)
     reference = {
@@ -77,12 +80,12 @@ def write_warc(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    page = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")
+    page = null_last("page_id", "url")
     rows = pages.select(page.alias("page"), F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
 
     digests = pinned(rows.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
     copies = with_group_totals(digests, ["digest"], "page", min_size=2, original=F.min("page"))
-    revisits = copies.where(~F.col("page").eqNullSafe(F.col("original"))).select("page", "digest", "original").distinct()
+    revisits = copies.where("not page <=> original").select("page", "digest", "original").distinct()
 
     def write(batches: Batches, stream: pa.NativeFile) -> Batches:
         records = 0
