@@ -1,7 +1,7 @@
 """Scoring the toxicity of documents with a weighted lexicon.
 
 Texts and lexicon are folded alike, so homoglyphs and digits for letters hide nothing. One Aho-Corasick automaton
-finds all terms and all exception phrases of a text in a single pass, as whole words. The weights of the terms outside
+finds all terms and all exception phrases of a text in a single pass. The weights of the terms outside
 exceptions are added up and divided by the text's length, and a logistic curve turns that density into a score.
 """
 
@@ -12,7 +12,8 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
+from itertools import accumulate, chain
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from casewright.llm.folding import fold
 from casewright.llm.labelled import labelled_sample
 from casewright.llm.tasks import Batches, pieces, share, text_runs
+from casewright.operators.frames import stacked
 from casewright.plans.lineage import pinned_and_measured
 
 # Common English insults: outright ones, and those that also have a harmless sense and so weigh half.
@@ -36,45 +38,50 @@ HARMLESS_PHRASES = ("circus clown", "clown fish", "idiot proof", "knee jerk", "s
 # Bound the labelled rows that are fitted on, and the terms that the fit may add to a lexicon.
 MAX_EXAMPLES = 40_000
 MAX_LEARNED_TERMS = 100_000
+# The lengths of the stems under which the forms of a word pool their evidence.
+STEM_LETTERS = range(4, 8)
 # Every text counts as this many words longer, so that one word does not decide a very short one.
 SMOOTHING_WORDS = 150
 # Densities are compared on a logarithmic scale, on which those far below this one count as none.
 _FAINT_DENSITY = 0.002
 # Before any evidence, this share of all words is taken to mark toxic texts.
-_MARKER_PRIOR = 0.002
+_MARKER_PRIOR = 0.0002
 # How much likelier a marker is to be used in a toxic text than another word is, as a ratio of odds.
-_MARKER_ODDS = 100
+_MARKER_ODDS = 300
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and phrases with their weights. A density of ``midpoint`` scores 0.5; the odds grow by power ``slope``."""
+    """Words, phrases and stems with their weights. A stem ends in "*" and matches every word that starts with it.
+
+    A density of ``midpoint`` scores 0.5, and the odds grow with the density to the power ``slope``.
+    """
 
     weights: Mapping[str, float] = field(default_factory=INSULTS.copy)
     exceptions: Sequence[str] = HARMLESS_PHRASES
     midpoint: float = 0.005
     slope: float = 3.0
 
-    def folded_weights(self) -> dict[str, float]:
-        """The weights by folded term. Of terms that fold alike, the heaviest counts."""
-        ordered = sorted(self.weights.items(), key=lambda entry: entry[1])
-        return {folded: weight for term, weight in ordered if (folded := fold(term).strip()) and weight > 0}
-
     def matcher(self) -> Callable[[str], float]:
-        """A function from a text to its density: the weight of its matches per word."""
+        """A function from a text to its density: per word, the weight of the heaviest entry that starts there."""
         automaton = ahocorasick.Automaton()
-        entries = self.folded_weights() | {fold(phrase).strip(): None for phrase in self.exceptions}
-        for entry, weight in entries.items():
-            automaton.add_word(f" {entry} ", (len(entry), weight))
+        lightest_first = sorted(self.weights.items(), key=itemgetter(1))
+        for entry, weight in [*lightest_first, *((phrase, None) for phrase in self.exceptions)]:
+            if folded := fold(entry).strip():
+                pattern = f" {folded}" if entry.endswith("*") else f" {folded} "
+                automaton.add_word(pattern, (len(pattern), weight))
         automaton.make_automaton()
 
         def density(text: str) -> float:
             folded = fold(text)
-            matches = [(end - size, end, weight) for end, (size, weight) in automaton.iter(folded)] if entries else []
+            found = automaton.iter(folded) if len(automaton) else []
+            matches = [(end - size, end, weight) for end, (size, weight) in found]
             excused = sorted((start, end) for start, end, weight in matches if weight is None)
-            reach = [-1, *accumulate((end for _, end in excused), max)]
-            counted = (weight for start, end, weight in matches if reach[bisect(excused, (start, math.inf))] < end)
-            return math.fsum(counted) / (folded.count(" ") - 1 + SMOOTHING_WORDS)
+            reach, heaviest = [-1, *accumulate((end for _, end in excused), max)], {}
+            for start, end, weight in matches:
+                if reach[bisect(excused, (start, math.inf))] < end:
+                    heaviest[start] = max(weight, heaviest.get(start, 0))
+            return math.fsum(heaviest.values()) / (folded.count(" ") - 1 + SMOOTHING_WORDS)
 
         return density
 
@@ -99,9 +106,10 @@ def toxicity(spark: SparkSession, lexicon: Lexicon) -> Column:
 
 
 def _term_evidence(examples: DataFrame) -> DataFrame:
-    """For each term of at least two toxic examples: its ``toxic`` uses and the ``clean`` examples that have it.
+    """For each word and stem of at least two toxic examples: its uses in ``toxic`` and in ``clean`` examples.
 
-    Toxic uses are told apart by the words on both sides, so near copies of one text count as little more than one.
+    Toxic uses are told apart by the words on both sides and by a MinHash of their text, so near copies of one text
+    count as little more than one.
     """
 
     def folded_words(batches: Batches) -> Iterator[list[list[str]]]:
@@ -111,9 +119,9 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
         for texts in folded_words(batches):
             yield pa.record_batch({"words": pa.array(texts, pa.list_(pa.string()))})
 
-    def document_counts(batches: Batches) -> Batches:
+    def use_counts(batches: Batches) -> Batches:
         for texts in folded_words(batches):
-            counts = Counter(word for words in texts for word in set(words))
+            counts = Counter(chain.from_iterable(texts))
             terms = pa.array(list(counts), pa.string())
             yield pa.record_batch({"term": terms, "clean": np.fromiter(counts.values(), np.int64)})
 
@@ -121,12 +129,16 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
         return F.struct(word.alias("term"), F.hash(F.get("words", at - 1), F.get("words", at + 1)).alias("context"))
 
     toxic = examples.where("label = 1").mapInArrow(uses, "words array<string>")
-    toxic = toxic.withColumn("example", F.hash("words")).select("example", F.inline(F.transform("words", use)))
-    contexts = toxic.groupBy("term", "context").agg(F.min("example").alias("example"))
-    terms = contexts.groupBy("term").agg(F.count("*").alias("toxic"), F.expr("min(example) < max(example) as recurs"))
-    clean = examples.where("label = 0").mapInArrow(document_counts, "term string, clean bigint")
-    clean = clean.groupBy("term").agg(F.sum("clean").alias("clean"))
-    return terms.where("recurs").join(clean, "term", "left").fillna(0)
+    toxic = toxic.withColumn("example", F.array_min(F.transform("words", lambda word: F.hash(word))))
+    contexts = toxic.select("example", F.inline(F.transform("words", use))).distinct()
+    clean = examples.where("label = 0").mapInArrow(use_counts, "term string, clean bigint")
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("toxic", "clean")]
+    totals += [F.min("first").alias("first"), F.max("last").alias("last")]
+    sightings = [contexts.selectExpr("term", "1 as toxic", "example as first", "example as last"), clean]
+    words = stacked(sightings).groupBy("term").agg(*totals)
+    stems = (F.expr(f"if(length(term) >= {size}, left(term, {size}) || '*', null)") for size in STEM_LETTERS)
+    entries = words.withColumn("term", F.explode(F.array("term", *stems))).dropna(subset="term")
+    return entries.groupBy("term").agg(*totals).where("first < last")
 
 
 def _learned_weights(examples: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
@@ -167,7 +179,7 @@ def fit_lexicon(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_LEARNED_TERMS,
 ) -> Lexicon:
-    """Extend a lexicon by the words that mark toxic documents, and calibrate its scores.
+    """Extend a lexicon by the words and stems that mark toxic documents, and calibrate its scores.
 
     The fit sees at most ``max_examples`` documents with ``labels`` (``doc_id``, ``label``); see ``labelled_sample``.
     Without text under both labels there is nothing to learn, and ``start`` is returned as it is.
@@ -177,7 +189,7 @@ def fit_lexicon(
     examples, toxic_share = pinned_and_measured(labelled_sample(docs, labels, max_examples), share)
     if toxic_share in (None, 0, 1):
         return start
-    weights = start.folded_weights()
+    weights = dict(start.weights)
     for term, weight in _learned_weights(examples, toxic_share, max_terms).items():
         weights[term] = max(weight, weights.get(term, 0))
     return _calibrated(replace(start, weights=weights), examples)
