@@ -70,16 +70,17 @@ def build_session(app_name: str = "casewright", settings: Mapping[str, str] | No
     """The running session or a new one, with the given settings and the library's defaults."""
     spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     _set_if_missing(spark, {"spark.sql.session.timeZone": "UTC"})
-    return prepare(spark)
+    return tune(prepare(spark))
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make any session fit for the jobs.
-
-    Results depend on one setting only: JSON may repeat a key, and the last value counts. The others tune joins,
-    scans and stream state, unless the session has chosen already.
-    """
+    """Apply the one setting that results depend on: JSON may repeat a key, and the last value counts."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the library's defaults for joins, scans and stream state, where the session has not chosen already."""
     _set_if_missing(spark, TUNING_SETTINGS)
     if is_local(spark):
         # Streams and model calls use every shuffle partition, and Spark's stock 200 are too many for one machine.

@@ -1,11 +1,12 @@
 """The library's defaults, which must yield to whatever a session has chosen."""
 
 from casewright.plans.audit import physical_plan
-from casewright.session import prepare
+from casewright.session import tune
+from casewright.sources.tables import Tables
 
 
 def test_rows_exploded_from_a_small_table_are_not_broadcast_by_estimate(spark):
-    session = prepare(spark.newSession())
+    session = tune(spark.newSession())
     exploded = session.range(1).selectExpr("explode(sequence(id, 10000000)) as id")
     assert "Broadcast" not in physical_plan(exploded.join(exploded, "id"))
 
@@ -15,6 +16,13 @@ def test_a_sessions_own_choices_stand(spark):
     chosen = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
     for key, value in chosen.items():
         session.conf.set(key, value)
-    prepare(session)
+    tune(session)
     assert {key: session.conf.get(key) for key in chosen} == chosen
     assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
+def test_reading_tables_leaves_the_callers_tuning_alone(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Tables(session)
+    assert {key for key, _ in session.conf.getAll.items() - before.items()} <= {"spark.sql.variant.allowDuplicateKeys"}
