@@ -12,6 +12,16 @@ from casewright.functions import ColumnOrName
 from casewright.functions.arrays import as_column, empty_array, let
 from casewright.functions.text import joined
 
+# Strict JSON, without the parser's stock limits on strings and numbers. Spark builds a variant by recursion, so some
+# limit on nesting has to protect the task's stack.
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": "2500",
+}
+
 
 def _strictly_parsed(text: Column) -> Column:
     """The text's JSON value; null if it is malformed or anything follows it.
@@ -20,7 +30,7 @@ def _strictly_parsed(text: Column) -> Column:
     the text must be exactly one value for that checksum to come second.
     """
     checksum = F.xxhash64(text)
-    pair = F.try_variant_get(F.try_parse_json(joined("[", text, ",", checksum, "]")), "$", "array<variant>")
+    pair = F.from_json(joined("[", text, ",", checksum, "]"), "array<variant>", PARSER_OPTIONS)
     return let(pair, lambda both: F.when(F.try_variant_get(F.get(both, 1), "$", "bigint") == checksum, both[0]))
 
 
@@ -36,6 +46,11 @@ def json_list(text: ColumnOrName, element_type: str = "variant") -> Column:
     return F.when(text.rlike(r"^\s*\["), F.try_variant_get(_strictly_parsed(text), "$", f"array<{element_type}>"))
 
 
+def written_list(text: ColumnOrName) -> Column:
+    """The members of a list that is written as JSON, or with commas, semicolons, bars or line breaks between them."""
+    return F.coalesce(json_list(text, "string"), F.split(text, r"[,;|\r\n]"))
+
+
 def value_at(value: ColumnOrName, path: str) -> Column:
     """The member at a JSON path, or null if it is missing."""
     return F.try_variant_get(value, path, "variant")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from casewright.functions import ColumnOrName
-from casewright.functions.arrays import as_column
 
 # Patterns and replacements, in order: comments, tags that break the line, all other tags.
 TAG_RULES = (
@@ -30,5 +29,7 @@ def _unescape(rows: pa.Array) -> pa.Array:
 
 
 def entities_decoded(texts: ColumnOrName) -> Column:
-    """An array of texts with HTML entities decoded. Spark has no such function, so this one runs in Python."""
-    return F.arrow_udf(_unescape, ArrayType(StringType()))(as_column(texts))
+    """An array of texts with HTML entities decoded. Spark cannot do that, so the texts with an & go to Python."""
+    encoded = F.transform(texts, lambda text: F.when(text.contains("&"), text))
+    decoded = F.arrow_udf(_unescape, ArrayType(StringType()))(encoded)
+    return F.zip_with(decoded, texts, lambda changed, text: F.coalesce(changed, text))

@@ -28,10 +28,11 @@ def _sources(files: DataFrame, manual: str) -> DataFrame:
     pages = F.when(F.col("source") == "pdf", F.split("content", "\f")).otherwise(
         F.transform(listed, lambda page: F.coalesce(text_at(page, "$.text"), string_at(page, "$"), F.lit("")))
     )
-    if manual == "sentencing":
-        pages = entities_decoded(pages)
     candidates = edition_files(files, f"{manual}(?:{endings})").withColumn("source", source)
-    return with_computed_once(candidates, pages=F.transform(pages, lambda page: tidied(page))).drop("content")
+    if manual == "sentencing":
+        candidates, pages = with_computed_once(candidates, encoded=pages), entities_decoded("encoded")
+    tidy = with_computed_once(candidates, pages=F.transform(pages, lambda page: tidied(page)))
+    return tidy.drop("content", "encoded")
 
 
 def _is_usable() -> Column:

@@ -1,16 +1,13 @@
 """Looking inside stored artifacts: their validity, their calculation steps, and a compact form."""
 
-import json
-from typing import Any
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
+from casewright.functions.json_compaction import compacted
 from casewright.functions.json_values import is_true_at, json_object, list_at, text_at, type_at, whole_number_at
-from casewright.functions.text import WHITE_SPACE, or_empty
+from casewright.functions.text import or_empty
 from casewright.operators.frames import with_computed_once
 from casewright.operators.keyed import first_per_key
 from casewright.review.store import version
@@ -93,43 +90,6 @@ def calculation_steps(latest: DataFrame) -> DataFrame:
     ).drop("stated")
 
 
-def _pruned(value: Any, tally: dict[str, int]) -> Any:
-    """A JSON value without its empty members, or None if nothing is left of it."""
-    if isinstance(value, dict):
-        return {name: kept for name, member in value.items() if (kept := _pruned(member, tally)) is not None} or None
-    if isinstance(value, list):
-        return [kept for member in value if (kept := _pruned(member, tally)) is not None] or None
-    if isinstance(value, str):
-        value = value.strip(WHITE_SPACE) or None
-        tally["text_chars"] += len(value or "")
-    tally["values_before"] += 1
-    tally["values_after"] += value is not None
-    return value
-
-
-def _compact(text: str) -> dict[str, Any]:
-    tally = {"values_before": 0, "values_after": 0, "text_chars": 0}
-    kept = _pruned(json.loads(text), tally)
-    # Half of a surrogate pair is legal in JSON but not in UTF-8, so it stays escaped.
-    compact = kept and json.dumps(kept, ensure_ascii=False, separators=(",", ":")).encode(errors="backslashreplace")
-    return {"compact_json": compact, **tally}
-
-
-def compacted(json_text: Column) -> Column:
-    """A valid JSON object without nulls, blank strings and empty containers, with counts of what was there and is left.
-
-    JSON nests to any depth and Spark expressions cannot recurse, so this runs in Python.
-    """
-    result_type = StructType.fromDDL("compact_json string, values_before int, values_after int, text_chars bigint")
-    arrow_type = to_arrow_type(result_type)
-
-    def compact_all(texts: pa.Array) -> pa.Array:
-        return pa.array([text and _compact(text) for text in texts.to_pylist()], arrow_type)
-
-    return F.arrow_udf(compact_all, result_type)(json_text)
-
-
 def compact_artifacts(latest: DataFrame) -> DataFrame:
     """Every artifact in the compact form that is handed to a model; nulls for unreadable ones."""
-    readable = F.when(F.col("artifact").isNotNull(), F.col("artifact_json"))
-    return latest.select(*_IDENTITY, F.inline(F.array(compacted(readable))))
+    return latest.select(*_IDENTITY, F.inline(F.array(compacted(F.col("artifact_json")))))

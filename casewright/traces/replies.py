@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casewright.functions.arrays import empty_array
 from casewright.functions.codes import reduced_codes
-from casewright.functions.json_values import json_list, json_object, list_at, string_at, text_at, type_at
+from casewright.functions.json_values import json_object, list_at, string_at, text_at, type_at, written_list
 from casewright.functions.text import extracted, non_blank, trimmed_or_null
 from casewright.operators.frames import with_computed_once
 from casewright.sources.logs import distinct_traces
@@ -46,11 +46,8 @@ def prediction_status() -> Column:
 def predicted_codes() -> Column:
     """The answer's diagnosis codes in comparable form, be they a list, a list in a string, or delimited text."""
     path = "$.predicted_icd_codes"
-    written = string_at("answer", path)
     listed = F.try_variant_get("answer", path, "array<string>")
-    return reduced_codes(
-        F.coalesce(listed, json_list(written, "string"), F.split(written, r"[,;|\r\n]"), empty_array())
-    )
+    return reduced_codes(F.coalesce(listed, written_list(string_at("answer", path)), empty_array()))
 
 
 def predicted_level() -> Column:

@@ -12,9 +12,10 @@ from casewright.clinical.notes import diagnosis_lines
 from casewright.functions.arrays import distinct_by
 from casewright.functions.chunks import chunk_id, packed_pieces
 from casewright.functions.delimited import delimited_records
-from casewright.functions.json_values import json_object, whole_number_at, with_members
+from casewright.functions.json_compaction import compacted
+from casewright.functions.json_values import json_object, text_at, whole_number_at, with_members
 from casewright.functions.markup import entities_decoded
-from casewright.functions.text import WHITE_SPACE, has_text, shortened, text_lines, tidied, trimmed
+from casewright.functions.text import WHITE_SPACE, has_text, joined, shortened, text_lines, tidied, trimmed
 from casewright.functions.times import clock_text, iso_text, iso_timestamp
 from tests.brute_force.basics import lines_of, tidy
 from tests.brute_force.manuals import chunk, pieces_of
@@ -138,3 +139,21 @@ def test_delimited_text_survives_a_round_trip(spark):
             csv.writer(text, delimiter=delimiter).writerows(records)
         found = evaluated(spark, lambda text: delimited_records(text, delimiter), [text.getvalue() for text in written])
         assert found == [[[field or None for field in record] for record in records] for records in files]
+
+
+def test_json_is_read_beyond_the_parsers_stock_limits(spark):
+    members = ["concat('\"', repeat('x', 21000000), '\"')", "repeat('[', 1100) || repeat(']', 1100)"]
+    lengths = (F.length(text_at(json_object(joined('{"a":', F.expr(member), "}")), "$.a")) for member in members)
+    assert spark.range(1).select(*lengths).first() == (21_000_000, 2200)
+
+
+def test_objects_of_any_depth_are_compacted_and_other_texts_are_not(spark):
+    def nested(depth, core):
+        return '{"a":' + "[" * depth + core + "]" * depth + "}"
+
+    cases = {nested(depth, '{}, " x ", [""], 0'): nested(depth, '"x",0') for depth in (1, 995, 1100, 50_000)}
+    cases |= {nested(1100, "null"): None, ' { "a" : [] , "b" : false } ': '{"b":false}'}
+    malformed = [None, "", "[1]", "1", "{", "{}}", '{"a":1,}', '{"a":[1}', '{"a":1 "b":2}', '{"a":01}', '{"a":"\\x"}']
+    results = evaluated(spark, compacted, [*cases, *malformed])
+    assert [result["compact_json"] for result in results[: len(cases)]] == list(cases.values())
+    assert results[len(cases) :] == [None] * len(malformed)
