@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casewright.functions.arrays import empty_array
 from casewright.functions.json_values import json_list
 from casewright.functions.text import has_text, non_blank, trimmed
-from casewright.operators.keyed import first_per_key, lookup
+from casewright.operators.keyed import first_per_key, salted_lookup
 
 FLAG = "acceptance_of_responsibility"
 
@@ -46,7 +46,7 @@ def case_source(lookups: DataFrame) -> DataFrame:
     )
     written = F.col("charges_or_offense_json")
     charges = non_blank(F.coalesce(json_list(written, "string"), F.split(written, r"[\n,;|]"), empty_array()))
-    return lookup(of_origin(lookups, "strict"), classified, keys).select(
+    return salted_lookup(of_origin(lookups, "strict"), classified, keys).select(
         *keys,
         "government_sm_doc_id",
         F.coalesce("classified_flag", FLAG).alias(FLAG),

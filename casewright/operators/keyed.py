@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewright.functions import ColumnOrName
@@ -14,6 +14,9 @@ from casewright.plans.lineage import pinned_and_measured
 MAX_BROADCAST_BYTES = 32 * 2**20
 # Up to this many rows per key, Spark applies a window's limit before the shuffle as well.
 MAX_WINDOW_LIMIT = 1_000
+# A hot key is cut into shares this much smaller than a task, since several of them may meet in one.
+SHARES_PER_TASK = 8
+MIN_SHARE_ROWS = 200
 
 
 def top_per_key(
@@ -48,6 +51,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, [*keys, "_route"], how).drop("_route")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` that splits hot keys itself, for rows whose copies must all survive.
+
+    Copies compress so well that adaptive execution, which goes by bytes, leaves them in one task. So the keys are
+    counted first. The rows of a hot key are dealt out in turn, and the table's rows for it are copied to each share.
+    """
+    key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    hot = _hot_keys(rows, key)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    shares = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), key), F.lit(1))
+    # Sorting first makes a repeated task deal out its rows as the lost one did.
+    in_order = rows.withColumn("_salt", F.xxhash64(F.to_json(F.struct("*")))).sortWithinPartitions("_salt")
+    dealt = in_order.withColumn("_salt", F.monotonically_increasing_id() % shares)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The keys that fill several of ``SHARES_PER_TASK`` shares of each task, which only so many keys can."""
+    all_shares = SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(F.explode(F.array(key, F.lit(None))).alias("key")).groupBy("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(all_shares + 1))
+    share = max(largest.pop(None, 0) // all_shares, MIN_SHARE_ROWS)
+    return {value: count // share for value, count in largest.items() if count >= 2 * share}
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The table, computed now, and marked for broadcast only if its rows measure at most ``max_bytes`` as JSON.
 

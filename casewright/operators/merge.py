@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.operators.frames import stacked
-from casewright.operators.keyed import lookup
+from casewright.operators.keyed import salted_lookup
 
 MERGE_ACTIONS = ("inserted", "updated", "kept")
 
@@ -21,7 +21,7 @@ def update_rows(
     ``changes`` has one row per key; ``stored`` may repeat keys. Columns in ``only_if_null`` keep a stored value.
     """
     columns = [name for name in changes.columns if name not in keys]
-    paired = lookup(stored, changes.select(*keys, F.struct(*columns).alias("_new")), keys)
+    paired = salted_lookup(stored, changes.select(*keys, F.struct(*columns).alias("_new")), keys)
     new = F.col("_new")
     values = {
         name: F.coalesce(name, new[name]) if name in only_if_null else F.nvl2(new, new[name], name) for name in columns
@@ -31,7 +31,7 @@ def update_rows(
 
 def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``changes``, and the stored rows whose key is not among them."""
-    kept = lookup(stored, changes.select(*keys), keys, "left_anti")
+    kept = salted_lookup(stored, changes.select(*keys), keys, "left_anti")
     return stacked([kept.select(*stored.columns), changes])
 
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from casewright.functions.text import has_text, label, or_empty, trimmed
 from casewright.functions.times import iso_timestamp
 from casewright.operators.frames import stacked
-from casewright.operators.keyed import first_per_key, lookup
+from casewright.operators.keyed import first_per_key, salted_lookup
 from casewright.operators.numbering import numbered
 from casewright.review.decisions import is_completed
 from casewright.review.leases import LEASE_MINUTES
-from casewright.review.store import CURRENT_VERSION, version
+from casewright.review.store import CURRENT_VERSION, DRAFT_COLUMNS, version
 
 REVIEW_COLUMNS = ("reviewer_name", "claim_status", "claim_token", "claimed_at_utc", "review_decision")
-_DRAFT_COLUMNS = ("review_decision", "review_notes", "verification_json")
 
 
 def review_queue(artifacts: DataFrame, decisions: DataFrame, review_version: int = CURRENT_VERSION) -> DataFrame:
@@ -26,14 +25,14 @@ def review_queue(artifacts: DataFrame, decisions: DataFrame, review_version: int
     is_current = version() == review_version
     reviews = first_per_key(
         decisions.where(is_current | is_completed()), ["docket_id"], [is_current.desc(), F.desc("review_version")]
-    ).select("docket_id", *dict.fromkeys(REVIEW_COLUMNS + _DRAFT_COLUMNS), version().alias("review_source_version"))
+    ).select("docket_id", *dict.fromkeys(REVIEW_COLUMNS + DRAFT_COLUMNS), version().alias("review_source_version"))
     waiting = (
         artifacts.where(is_current & (label("docket_support_status") == "supported"))
         .dropna(subset="final_total_offense_level")
         .select("docket_id", "queue_label", "final_total_offense_level")
     )
     is_carried = F.coalesce(F.col("review_source_version") != review_version, F.lit(False))
-    return lookup(waiting, reviews, ["docket_id"]).withColumn("carried_forward", is_carried)
+    return salted_lookup(waiting, reviews, ["docket_id"]).withColumn("carried_forward", is_carried)
 
 
 def is_identified() -> Column:
@@ -85,7 +84,7 @@ def assign_claims(calls: DataFrame, queue: DataFrame, now: str, lease_minutes: i
 
 def claim_rows(assignments: DataFrame, queue: DataFrame, review_version: int, now: str) -> DataFrame:
     """The assignments as decision rows, claimed ``now``. Notes that an earlier reviewer left on a docket stay."""
-    drafts = queue.select("docket_id", *(or_empty(name).alias(name) for name in _DRAFT_COLUMNS)).distinct()
+    drafts = queue.select("docket_id", *(or_empty(name).alias(name) for name in DRAFT_COLUMNS)).distinct()
     claim = {"claim_status": "claimed", "claimed_at_utc": now, "updated_at_utc": now, "review_version": review_version}
     claimed = assignments.drop("status").join(drafts, "docket_id")
     return claimed.withColumns({name: F.lit(value) for name, value in claim.items()})

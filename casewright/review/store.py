@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.text import has_text
+from casewright.operators.keyed import first_per_key
 from casewright.operators.merge import replace_rows
 from casewright.sources.layouts import LAYOUTS
 from casewright.sources.tables import Tables
@@ -14,6 +15,8 @@ ARTIFACTS, DECISIONS, DATASET = REVIEW_TABLES = ("review_artifacts", "review_dec
 CURRENT_VERSION = 4
 # Rows are identified by docket and ``version``, which is ``review_version`` with 0 for rows older than that column.
 KEY = ["docket_id", "version"]
+# What a reviewer writes into a decision row.
+DRAFT_COLUMNS = ("review_decision", "review_notes", "verification_json")
 
 
 def version() -> Column:
@@ -26,6 +29,11 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("version", version())
 
 
+def one_per_item(decisions: DataFrame) -> DataFrame:
+    """The decision row of each ``KEY``. A row of version 0 beats one without a version."""
+    return first_per_key(keyed(decisions), KEY, [F.desc("review_version")])
+
+
 def checked_version(number: int) -> int:
     """The version itself, if it can be one."""
     if number < 0:
