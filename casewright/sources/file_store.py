@@ -15,7 +15,7 @@ from casewright.sources.layouts import LAYOUTS
 
 
 def scan_file_store(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` with its relative path; content that is not UTF-8 is null.
+    """Every file under ``root`` with its relative path and its full ``uri``; content that is not UTF-8 is null.
 
     Files are opened only if the ``content`` column is used. A missing root has no files.
     """
@@ -31,6 +31,7 @@ def scan_file_store(spark: SparkSession, root: str) -> DataFrame:
             F.col("modificationTime").alias("modified_at"),
             F.col("length").alias("size_bytes"),
             F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+            F.col("path").alias("uri"),
         )
     )
 

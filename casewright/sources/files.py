@@ -7,7 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from casewright.functions.text import empty_as_null, unix_line_ends
+from casewright.functions.json_values import json_object
+from casewright.functions.text import empty_as_null, has_text, unix_line_ends
 from casewright.operators.frames import empty_frame
 from casewright.sources import storage
 from casewright.sources.layouts import Layout, SourceError
@@ -40,8 +41,17 @@ def portable_text(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: empty_as_null(unix_line_ends(frame[f"`{name}`"])) for name in names})
 
 
+def _is_json_lines(spark: SparkSession, path: str) -> bool:
+    """Whether the first line that is not blank is a whole object, as opposed to a part of one list or object."""
+    first = spark.read.text(path).where(has_text("value")).limit(1)
+    return not first.where(json_object("value").isNotNull()).isEmpty()
+
+
 def read_file(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """A file, or a folder of files, as it is stored. No types are guessed: values of text formats stay text."""
+    """A file, or a folder of files, as it is stored. No types are guessed: values of text formats stay text.
+
+    JSON is one list or one object per file, or one object per line; malformed JSON is an error.
+    """
     file_format = (file_format or format_of(path)).lower()
     if file_format not in FILE_FORMATS:
         raise SourceError(f"Unknown format {file_format!r}; use one of {', '.join(FILE_FORMATS)}.")
@@ -50,7 +60,8 @@ def read_file(spark: SparkSession, path: str, file_format: str | None = None) ->
     if file_format == "parquet":
         return spark.read.parquet(path)
     if file_format == "json":
-        return spark.read.json(path, multiLine=True, primitivesAsString=True)
+        one_per_line = _is_json_lines(spark, path)
+        return spark.read.json(path, multiLine=not one_per_line, primitivesAsString=True, mode="FAILFAST")
     return spark.read.csv(path, sep="\t" if file_format == "tsv" else ",", **CSV_DIALECT)
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructField, StructType
+
+from casewright.functions.json_values import json_list, written_list
+from casewright.functions.text import empty_as_null, has_text
 
 
 class SourceError(ValueError):
@@ -38,17 +41,45 @@ class Layout:
     def conform(self, frame: DataFrame, source: str) -> DataFrame:
         """The frame with the declared columns first, by their declared names and types, then any others.
 
-        Names are compared without case. Absent optional columns become typed nulls, as do values of the wrong type.
+        Names are compared without case. Absent optional columns become typed nulls, as do the ``misfits``.
         """
         declared = self.schema
         if frame.schema.simpleString() == declared.simpleString():
             return frame
         require_columns(frame, self.required, source)
-        present = {name.lower(): F.col(f"`{name.replace('`', '``')}`") for name in frame.columns}
-        columns = [
-            present.pop(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in declared
-        ]
-        return frame.select(*columns, *present.values())
+        present = {field.name.lower(): field for field in frame.schema}
+        columns = [_fitted(present.pop(field.name, None), field.dataType).alias(field.name) for field in declared]
+        return frame.select(*columns, *map(_column, present.values()))
+
+    def misfits(self, frame: DataFrame) -> DataFrame | None:
+        """Each ``column`` and ``value`` that ``conform`` turns into null, with its ``count``; None if none can be."""
+        declared = {field.name: field.dataType for field in self.schema}
+        lost = []
+        for field in frame.schema:
+            wanted, value = declared.get(field.name.lower(), field.dataType), _column(field).cast("string")
+            if wanted.simpleString() != field.dataType.simpleString():
+                misfit = F.struct(F.lit(field.name).alias("column"), value.alias("value"))
+                lost.append(F.when(has_text(value) & _fitted(field, wanted).isNull(), misfit))
+        if not lost:
+            return None
+        return frame.select(F.inline(F.array_compact(F.array(*lost)))).groupBy("column", "value").count()
+
+
+def _column(field: StructField) -> Column:
+    return F.col(f"`{field.name.replace('`', '``')}`")
+
+
+def _fitted(field: StructField | None, wanted: DataType) -> Column:
+    """A column as the wanted type. As text, a whole number may end in ".0", and a list may be JSON or delimited."""
+    if field is None:
+        return F.lit(None).cast(wanted)
+    value = _column(field)
+    if isinstance(field.dataType, StringType) and isinstance(wanted, IntegralType):
+        value = F.regexp_replace(value, r"(?<=[0-9])\.0*\s*\z", "")
+    elif isinstance(field.dataType, StringType) and isinstance(wanted, ArrayType):
+        is_nested = isinstance(wanted.elementType, StructType)
+        value = json_list(value, wanted.elementType.simpleString()) if is_nested else written_list(empty_as_null(value))
+    return value.try_cast(wanted)
 
 
 LAYOUTS = {
@@ -89,6 +120,15 @@ LAYOUTS = {
         " docket_id string, review_version int, reviewer_name string, claim_token string, review_decision string",
         ("call_id", "tool"),
     ),
+    "browse_calls": Layout(
+        "call_id bigint, called_at timestamp, tool string, edition string",
+        ("call_id", "tool", "edition"),
+    ),
+    "review_submissions": Layout(
+        "call_id bigint, called_at timestamp, docket_id string, review_version int, reviewer_name string,"
+        " review_decision string, review_notes string, verification_json string",
+        ("call_id", "called_at", "docket_id", "reviewer_name", "review_decision"),
+    ),
     "review_artifacts": Layout(
         "docket_id string, generated_at_utc string, updated_at_utc string, guideline_year int,"
         " docket_support_status string, queue_label string, final_total_offense_level int,"

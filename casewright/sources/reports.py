@@ -32,11 +32,12 @@ class RunReport:
         self.run_id = f"{job}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
         self.folder = f"{output}/{self.run_id}"
 
-    def add_rows(self, name: str, frame: DataFrame, file_format: str = "json") -> int:
+    def add_rows(self, name: str, frame: DataFrame, file_format: str = "json", mode: str = "errorifexists") -> int:
         """Write a frame as JSON lines, CSV or Parquet in the subfolder ``name``, and return its number of rows."""
         written = Observation()
         options = {"csv": CSV_WRITE_DIALECT, "json": {"ignoreNullFields": False}}.get(file_format, {})
-        frame.observe(written, F.count("*").alias("rows")).write.save(f"{self.folder}/{name}", file_format, **options)
+        counted = frame.observe(written, F.count("*").alias("rows"))
+        counted.write.save(f"{self.folder}/{name}", file_format, mode, **options)
         return written.get["rows"]
 
     def add_json(self, name: str, content: Any) -> None:
@@ -45,7 +46,12 @@ class RunReport:
         storage.create_text(self._tables.spark, f"{self.folder}/{name}.json", text + "\n")
 
     def finish(self, **facts: Any) -> Summary:
-        """Write ``summary.json`` with the facts and the inputs that were read, and return its content."""
+        """Write ``summary.json`` with the facts and the inputs that were read, and return its content.
+
+        Where an input had to be converted, its distinct values that fit no declared type are listed and counted too.
+        """
         summary = {"job": self._job, "report": self.folder, "inputs": dict(self._tables.origins), **facts}
+        if misfits := self._tables.misfits():
+            summary["misfit_values"] = {name: self.add_rows(f"misfits_{name}", rows) for name, rows in misfits.items()}
         self.add_json("summary", summary)
         return summary

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,12 +38,25 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new text file; fail if the path is taken."""
+    """Write a new text file; a ``FileExistsError`` if the path is taken."""
     file_system, location = _open(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    try:
+        stream = file_system.create(location, False)
+    except Py4JJavaError:
+        if file_system.exists(location):
+            raise FileExistsError(path) from None
+        raise
+    with closing(stream):
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The bytes of a file; 0 for a folder."""
     file_system, location = _open(spark, path)

@@ -42,11 +42,15 @@ class Tables:
         self.store = store
         self.sources = dict(sources or {})
         self.origins: dict[str, str] = {}
+        self._fitted: dict[str, DataFrame] = {}
         self._stored: dict[str, VersionedTable] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         frame = self.as_found(name)
-        return LAYOUTS[name].conform(frame, f"Table {name} ({self.origins[name]})") if name in LAYOUTS else frame
+        if name not in LAYOUTS:
+            return frame
+        self._fitted[name] = frame
+        return LAYOUTS[name].conform(frame, f"Table {name} ({self.origins[name]})")
 
     def __contains__(self, name: str) -> bool:
         in_store = self.store is not None and bool(self.stored(name).versions())
@@ -68,6 +72,11 @@ class Tables:
         frame = read_file(self.spark, location)
         return shared_out(frame, location) if name in DOCUMENT_TABLES else frame
 
+    def misfits(self) -> dict[str, DataFrame]:
+        """For each table read so far whose types are not the declared ones: the values that were read as null."""
+        found = {name: LAYOUTS[name].misfits(frame) for name, frame in self._fitted.items()}
+        return {name: values for name, values in found.items() if values is not None}
+
     def or_empty(self, name: str) -> DataFrame:
         """The table, or an empty one with its declared columns if it does not exist yet."""
         return self[name] if name in self else empty_frame(self.spark, LAYOUTS[name].schema)

@@ -1,17 +1,17 @@
 """Parquet tables that change without a reader ever seeing half a change.
 
-Each version is a new folder, which counts once its marker file exists. Nothing is overwritten or deleted: a stopped
-write leaves an unmarked folder that readers ignore, and old versions are left to the store's retention rules.
-A table is meant to have one writer at a time; a writer that finds it changed since reading it fails instead of
-publishing.
+Each version is a new folder, which counts once the marker file of its number names it. Nothing is overwritten or
+deleted: a stopped write leaves an unmarked folder that readers ignore, and old versions are left to the store's
+retention rules. A marker can be created only once, so of two writers that started from the same version one fails.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ from casewright.sources import storage
 
 WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 
-_MARKER = "_COMMITTED"
+_BUCKETS = 4096
 
 
 class ConcurrentWriteError(ValueError):
@@ -36,41 +36,52 @@ class VersionedTable:
         self.path = path
         self._version_read: int | None = None
 
-    def versions(self) -> dict[int, str]:
-        """The folder of every committed version, oldest first."""
-        folders = [marker.rpartition("/")[0] for marker in storage.find(self.spark, self.path, f"v*/{_MARKER}")]
-        return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
+    def versions(self) -> range:
+        """The numbers of the published versions. They have no gaps, so the last is found by bisection, not listing."""
+
+        def is_free(version: int) -> bool:
+            return not storage.exists(self.spark, self._marker(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return range(1, bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free))
+
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}"
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{storage.read_text(self.spark, self._marker(version))}"
 
     def commit(self, rows: DataFrame, version: int | None = None, **parts: DataFrame) -> None:
         """Publish the rows and any other parts together, by default as the version after the one last read."""
         if version is None:
-            base = max(self.versions(), default=0) if self._version_read is None else self._version_read
-            version = base + 1
+            version = (len(self.versions()) if self._version_read is None else self._version_read) + 1
         self._version_read = None
-        folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+        folder = f"v{version:010d}-{uuid.uuid4().hex[:8]}"
         for name, frame in {"rows": rows, **parts}.items():
-            frame.write.parquet(f"{folder}/{name}")
-        if version in self.versions():
-            raise ConcurrentWriteError(f"Another job has changed {self.path} meanwhile. Run this one again.")
-        storage.create_text(self.spark, f"{folder}/{_MARKER}", "")
+            frame.write.parquet(f"{self.path}/{folder}/{name}")
+        try:
+            storage.create_text(self.spark, self._marker(version), folder)
+        except FileExistsError:
+            raise ConcurrentWriteError(f"Another job has changed {self.path} meanwhile. Run this one again.") from None
 
     def save(self, rows: DataFrame, mode: str) -> None:
-        """Write the rows in one of Spark's ``WRITE_MODES``. Overwriting publishes a new version and deletes nothing."""
+        """Write the rows in one of Spark's ``WRITE_MODES``. Overwriting and appending each publish a new version."""
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown write mode {mode!r}; use one of {', '.join(WRITE_MODES)}.")
-        current = self.latest_folder()
+        current = self.latest()
         if current is None or mode == "overwrite":
             self.commit(rows)
         elif mode == "append":
-            rows.write.parquet(current, mode="append")
+            self.commit(current.unionByName(rows))
         elif mode == "errorifexists":
             raise ValueError(f"The table {self.path} exists already. Write in mode overwrite, append or ignore.")
 
     def latest_folder(self) -> str | None:
         """The plain Parquet folder with the rows of the newest version, or None if the table does not exist."""
-        versions = self.versions()
-        self._version_read = max(versions, default=0)
-        return f"{versions[self._version_read]}/rows" if versions else None
+        self._version_read = len(self.versions())
+        return f"{self._folder(self._version_read)}/rows" if self._version_read else None
 
     def latest(self) -> DataFrame | None:
         """The rows of the newest version, or None if the table does not exist."""
@@ -82,29 +93,34 @@ class VersionedTable:
         folder = self.latest_folder().replace("`", "``")
         self.spark.sql(f"create or replace view {name} as select * from parquet.`{folder}`")
 
-    def read(self, schema: StructType, part: str = "rows", since: int = 0) -> DataFrame:
+    def read(self, schema: StructType, part: str = "rows", since: int = 1) -> DataFrame:
         """One part of all versions from ``since`` on, as far as they have it."""
-        wanted = {f"{folder}/{part}" for version, folder in self.versions().items() if version >= since}
-        paths = [path for path in storage.find(self.spark, self.path, f"v*/{part}") if path in wanted]
+        wanted = (f"{self._folder(version)}/{part}" for version in self.versions()[since - 1 :])
+        paths = [path for path in wanted if storage.exists(self.spark, path)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
 
+def bucket_of(key: str) -> Column:
+    """The bucket of a key. Files are sorted by it, so that a reader of a few keys skips the pages of the others."""
+    return F.pmod(F.hash(key), F.lit(_BUCKETS))
+
+
 class KeyedTable:
     """A table with one row per key that a stream keeps up to date.
 
-    A micro-batch writes only the rows that it changed, as the version of its own number, and readers take each key's
-    newest row. Every ``compact_every`` batches the whole table is written, so readers open only that many versions.
+    A micro-batch writes only the rows that it changed, as the next version, and readers take each key's newest row.
+    Every ``compact_every`` batches the whole table is written, so readers open only that many versions.
     """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], compact_every: int = 64):
         self._log = VersionedTable(spark, path)
-        self._schema = StructType.fromDDL(f"{ddl}, _batch bigint, _removed boolean")
+        self._schema = StructType.fromDDL(f"{ddl}, _batch bigint, _removed boolean, _bucket int")
         self._keys = keys
         self._compact_every = compact_every
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch has been applied."""
-        return batch_id in self._log.versions()
+        return batch_id < len(self._log.versions())
 
     def apply(self, batch_id: int, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Remove ``removed_keys``, then insert or replace ``rows``. Applying a batch again changes nothing."""
@@ -115,18 +131,23 @@ class KeyedTable:
         changes = [rows.withColumn("_removed", F.lit(False))]
         if removed_keys is not None:
             changes.append(removed_keys.select(*self._keys, F.lit(True).alias("_removed")))
-        version = stacked(changes).withColumn("_batch", F.lit(batch_id)).to(self._schema)
+        placing = {"_batch": F.lit(batch_id), "_bucket": bucket_of(self._keys[0])}
+        version = stacked(changes).withColumns(placing).to(self._schema)
         if batch_id and batch_id % self._compact_every == 0:
             version = self._newest(stacked([self._changes(), version]))
-        self._log.commit(version, batch_id)
+        self._log.commit(version.sortWithinPartitions("_bucket"), batch_id + 1)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._newest(self._changes()).drop("_batch", "_removed")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; with ``near``, only those in the buckets of that frame's first key column."""
+        changes = self._changes()
+        if near is not None and self._log.versions():
+            touched = [bucket for (bucket,) in near.select(bucket_of(self._keys[0])).distinct().collect()]
+            changes = changes.where(f"_bucket in ({', '.join(map(str, touched)) or 'null'})")
+        return self._newest(changes).drop("_batch", "_removed", "_bucket")
 
     def _changes(self) -> DataFrame:
-        whole = [version for version in self._log.versions() if version % self._compact_every == 0]
-        return self._log.read(self._schema, since=max(whole, default=0))
+        last_batch = max(len(self._log.versions()) - 1, 0)
+        return self._log.read(self._schema, since=last_batch - last_batch % self._compact_every + 1)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return first_per_key(changes, self._keys, [F.desc("_batch"), "_removed"]).where(~F.col("_removed"))

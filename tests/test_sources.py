@@ -11,10 +11,11 @@ from casewright.plans.audit import physical_plan
 from casewright.sources.file_store import scan_file_store, written_files
 from casewright.sources.files import CSV_WRITE_DIALECT, format_of, load_dataset, read_file, shared_out
 from casewright.sources.layouts import LAYOUTS, Layout, SourceError
+from casewright.sources.reports import RunReport
 from casewright.sources.tables import Tables
 from casewright.sources.versioned import ConcurrentWriteError, KeyedTable, VersionedTable
 from tests.odd_rows import ODD_ROWS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, reported, rows_of
 
 LAYOUT = Layout("id int, text string, flag boolean, note string", ("id", "text"))
 
@@ -133,3 +134,25 @@ def test_files_survive_a_round_trip_through_the_file_store(spark, tmp_path):
     (root / "binary.pdf").write_bytes(b"\xff\xfe")
     actual = dict(scan_file_store(spark, str(root)).select("file_path", "content").collect())
     assert actual == contents | {"binary.pdf": None}
+
+
+def test_a_failed_append_leaves_the_published_version_untouched(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    table.save(spark.range(2), "append")
+    published = table.latest_folder()
+    with pytest.raises(Exception, match="stopped"):
+        table.save(spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) as id"), "append")
+    table.save(spark.range(3), "append")
+    assert (spark.read.parquet(published).count(), table.latest().count()) == (2, 5)
+
+
+def test_json_lines_load_whole_and_values_of_the_wrong_type_are_reported(spark, tmp_path, output):
+    levels = ["12.0", 7, "twelve", "twelve", "12.5", None]
+    rows = [{"docket_id": "1", "input_case_facts_text": "x", "ground_truth_offense_level": level} for level in levels]
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, rows)))
+    tables = Tables(spark, sources={"review_dataset": str(tmp_path / "lines.json")})
+    assert [row.ground_truth_offense_level for row in tables["review_dataset"].collect()] == [12, 7, *[None] * 4]
+    summary = RunReport(tables, output, "load").finish()
+    assert summary["misfit_values"] == {"review_dataset": 2}
+    misfits = reported(summary, "misfits_review_dataset")
+    assert {row["value"]: row["count"] for row in misfits} == {"twelve": 2, "12.5": 1}
