@@ -61,16 +61,16 @@ def reviewer_sessions(tables: Tables, pace: Pace = Pace(), idle_minutes: int = L
     """Keep ``reviewer_sessions``: one row per session, the open ones included."""
     path = tables.stored("reviewer_sessions").path
     table = KeyedTable(tables.spark, path, _SESSION_COLUMNS, _KEY)
-    log = CallLog(tables.spark, tables.stored("reviewer_calls").path, _LOG_COLUMNS)
+    log = CallLog(tables.spark, tables.stored("reviewer_calls").path, _LOG_COLUMNS, _REVIEWER)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
         arrived = pinned(batch.dropDuplicates(["call_id"]))
-        sessions = lookup(table.read(), earliest_calls(arrived, _REVIEWER), _REVIEWER, "inner")
+        sessions = lookup(table.read(near=arrived), earliest_calls(arrived, _REVIEWER), _REVIEWER, "inner")
         reopened = pinned(sessions.where(f"session_end + interval {idle_minutes:d} minutes >= since"))
         beginnings = stacked([arrived, reopened.selectExpr("reviewer_name", "session_start as called_at")])
-        logged = log.read(earliest_calls(beginnings, _REVIEWER), _REVIEWER, batch_id)
+        logged = log.read(earliest_calls(beginnings, _REVIEWER), batch_id)
         calls = stacked([arrived, logged]).dropDuplicates(["call_id"])
         log.append(arrived, batch_id)
         table.apply(batch_id, sessions_of(calls, idle_minutes), removed_keys=reopened)
