@@ -22,6 +22,11 @@ def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
+def document_id() -> Column:
+    """The name of the row's export without its ending."""
+    return F.left(file_name(), F.length(file_name()) - len(EXPORT_ENDING))
+
+
 def docket_files(files: DataFrame, root: str, ending: str, dockets: Sequence[str] = ()) -> DataFrame:
     """The files with that ending anywhere under ``root``, optionally of some dockets only. Copies stay.
 
@@ -51,7 +56,7 @@ def file_listing(files: DataFrame, dockets: Sequence[str] = (), limit: int | Non
     listing = numbered(paths, ["docket_id"], ["file_path"], total="docket_file_count").select(
         "file_path",
         "docket_id",
-        F.left(file_name(), F.length(file_name()) - len(EXPORT_ENDING)).alias("document_id"),
+        document_id().alias("document_id"),
         "position",
         "docket_file_count",
     )

@@ -15,7 +15,7 @@ from casewright.functions.times import now_text
 from casewright.operators.merge import MERGE_ACTIONS
 from casewright.plans.concurrency import for_each
 from casewright.plans.lineage import pinned
-from casewright.review import generation, leases, queue, release, released_files
+from casewright.review import generation, leases, queue, release, released_files, submissions
 from casewright.review.artifacts import latest_artifacts
 from casewright.review.dataset import apply_verdicts, merge_cases
 from casewright.review.decisions import completed_verdicts, copied_approvals
@@ -167,11 +167,26 @@ def replay_calls(tables: Tables, output: str, *, lease_minutes: int = leases.LEA
     applied = outcomes.where("outcome = 'applied'")
     if not outcomes.isEmpty():
         _store_verdicts(tables, leases.last_calls(applied.where("tool = 'submit'")))
-        table.commit(upserted(decisions, leases.decision_rows(applied)), calls=outcomes.select("call_id", "outcome"))
+        changed = upserted(decisions, leases.decision_rows(applied, decisions))
+        table.commit(changed, calls=outcomes.select("call_id", "outcome"))
     report.add_rows("outcomes", outcomes.select("call_id", "outcome"))
     return report.finish(**counts_by(outcomes, "outcome", ("applied", "refused", "invalid")))
 
 
+def submit_reviews(tables: Tables, output: str) -> Summary:
+    """Store the decisions in ``review_submissions`` with their notes and payloads, and set the dataset's approvals.
+
+    Submissions without a docket or a reviewer are reported and change nothing.
+    """
+    report, offered = RunReport(tables, output, "submit-reviews"), tables["review_submissions"]
+    submitted = pinned(submissions.submitted_rows(offered))
+    _store_verdicts(tables, submitted)
+    decisions = submissions.decisions_after(tables.or_empty(DECISIONS), submitted)
+    tables.stored(DECISIONS).commit(decisions.drop("submitted"))
+    unattributed = offered.where(~submissions.is_attributed()).select("call_id", "docket_id", "reviewer_name")
+    return report.finish(decided=submitted.count(), unattributed=report.add_rows("unattributed", unattributed))
+
+
 def publish_release(
     tables: Tables, output: str, *, target: str = "approved_release", to_catalog: bool = False, dry_run: bool = False
 ) -> Summary:

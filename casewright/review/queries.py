@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.review import artifacts, generation, leases, queue, release, released_files
+from casewright.review import artifacts, evidence, generation, leases, queue, release, released_files
 from casewright.review.dataset import apply_verdicts, merge_cases
 from casewright.review.decisions import completed_verdicts, copied_approvals
 from casewright.review.screening import screened
@@ -34,6 +34,11 @@ def artifact_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.violations(_latest(spark, data_dir))
 
 
+def artifact_evidence_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each passage that an artifact quotes stands in the filing it cites, in another one, or in none."""
+    return evidence.checked_evidence(_latest(spark, data_dir), Tables(spark, data_dir)["source_files"])
+
+
 def offense_level_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calculation steps of every artifact, and whether they add up."""
     return artifacts.calculation_steps(_latest(spark, data_dir))

@@ -173,6 +173,36 @@ def listed_documents(tables):
     ]
 
 
+def evidence_status(quote, documents):
+    def comparable(text):
+        return " ".join((text or "").lower().split())
+
+    excerpt, source = comparable(quote.get("evidence_excerpt")), strip(quote.get("source_document"))
+    ids = {one["path"]: one["path"].rpartition("/")[2].removesuffix(".docintel.json") for one in documents}
+    cited = [path for path, name in ids.items() if source in (name, f"{name}.pdf")]
+    holders = [one["path"] for one in documents if excerpt in comparable(one["export"].get("full_text"))]
+    if not excerpt:
+        return {"status": "no_excerpt"}
+    if holders:
+        own = first(path for path in holders if path in cited)
+        return {"status": "found" if own else "found_elsewhere", "file_path": own or holders[0]}
+    return {"status": "not_found" if cited else "unknown_document"}
+
+
+def artifact_evidence_check(tables):
+    documents = grouped((one for one in listed_documents(tables) if one["export"] is not None), "docket_id")
+    rows = []
+    for row, artifact in picked(tables):
+        steps = members(artifact or {}, "offense_level_steps")
+        lists = [members(artifact or {}, "case_facts"), *(members(step, "sentencing_evidence") for step in steps)]
+        rows += [
+            {**row, "step_number": step, "item_number": item, **evidence_status(quote, documents[row["docket_id"]])}
+            for step, quotes in enumerate(lists)
+            for item, quote in enumerate(quotes, 1)
+        ]
+    return rows
+
+
 def review_artifact_generation(tables):
     analyses, facts = stage_answers(tables, "review_stage1"), stage_answers(tables, "review_stage2")
     stored, rows = set(map(key_of, tables["review_artifacts"])), []

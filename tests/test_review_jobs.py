@@ -13,7 +13,8 @@ from casewright.sources.versioned import VersionedTable
 from tests.brute_force import review
 from tests.brute_force.basics import grouped
 from tests.brute_force.review import RUN_AT
-from tests.support import assert_same_rows, reported, rows_of
+from tests.odd_rows import minutes
+from tests.support import assert_same_rows, reported, rows_of, table_frame
 
 APPROVAL = ["docket_id", "approved", "review_decision", "approved_by"]
 
@@ -160,3 +161,42 @@ def test_evaluators_can_run_on_the_views_of_published_releases(odd_tables, outpu
     assert [row["approved"] for row in stored(odd_tables, DATASET)] == [True, True]
     cases = review_cases(odd_tables).select("docket_id", "expected_level", "case_year", "supported_year")
     assert sorted(cases.collect()) == [("1", "7", 2019, True), ("4", "4", 2020, False)]
+
+
+def test_a_claim_keeps_the_stored_draft_and_a_release_ends_it(spark, tmp_path, output):
+    draft = {"review_version": 4, "claim_status": "available", "review_notes": "half done", "verification_json": "{}"}
+    call = {"review_version": 4, "reviewer_name": "name", "claim_token": "token"}
+    steps = [("1", "claim"), ("2", "release"), ("2", "claim")]
+    rows = {
+        DECISIONS: [draft | {"docket_id": docket} for docket in "12"],
+        "service_calls": [
+            call | {"call_id": n, "called_at": minutes(n), "docket_id": docket, "tool": tool}
+            for n, (docket, tool) in enumerate(steps)
+        ],
+    }
+    tables = Tables(spark, store=str(tmp_path), sources={name: table_frame(spark, name, rows[name]) for name in rows})
+    jobs.replay_calls(tables, output)
+    left = tables[DECISIONS].select("docket_id", "claim_status", "review_notes", "verification_json")
+    assert sorted(left.collect()) == [("1", "claimed", "half done", "{}"), ("2", "claimed", "", "")]
+
+
+def test_submissions_store_their_notes_and_approve_the_dataset_once(spark, tmp_path, output):
+    submission = {"docket_id": " 1 ", "reviewer_name": "name", "review_decision": "Approved", "called_at": minutes(0)}
+    offered = [
+        {"review_decision": "rejected"},
+        {"review_notes": "checked", "verification_json": '{ "steps": 2 }'},
+        {"docket_id": "2", "verification_json": "[1]"},
+        {"reviewer_name": " "},
+    ]
+    rows = {
+        DATASET: [{"docket_id": "1"}],
+        "review_submissions": [submission | {"call_id": n} | one for n, one in enumerate(offered)],
+    }
+    tables = Tables(spark, store=str(tmp_path), sources={name: table_frame(spark, name, rows[name]) for name in rows})
+    assert jobs.submit_reviews(tables, output)["unattributed"] == 1
+    decisions = stored(tables, DECISIONS)
+    written = {row["docket_id"]: (row["review_notes"], row["verification_json"]) for row in decisions}
+    assert written == {"1": ("checked", '{ "steps": 2 }'), "2": ("", "{}")}
+    assert tables[DATASET].select(*APPROVAL).collect() == [("1", True, "Approved", "name")]
+    jobs.submit_reviews(tables, output)
+    assert_same_rows(stored(tables, DECISIONS), decisions)
