@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from casewright.clinical.cases import SAMPLE_SEED, SAMPLE_SIZE, chosen_cases, coding_cases
 from casewright.clinical.cohort import Cohort, CohortRule
 from casewright.clinical.extracts import BAD_RECORD, EXTRACTS, extract_path, read_extract
+from casewright.clinical.imports import imported_cases, incomplete_rows
 from casewright.plans.concurrency import for_each
+from casewright.plans.lineage import pinned
 from casewright.sources import storage
+from casewright.sources.files import portable_text
 from casewright.sources.layouts import SourceError
 from casewright.sources.reports import RunReport, Summary
 from casewright.sources.tables import Tables
@@ -53,9 +56,12 @@ def build_cohort(
     """Write the cohort as the Parquet table ``coding_cases``; a dry run writes only the summary.
 
     The table goes to the store, where the evaluation jobs find it, or without a store to the output folder.
-    ``mode`` says what to do if it exists: overwrite, append, ignore or errorifexists.
+    ``mode`` says what to do if it exists: overwrite, append, ignore or errorifexists. A missing change log stops it.
     """
     cohort = Cohort(tables, CohortRule(first_year, last_year))
+    if missing := cohort.missing_log_years():
+        years = ", ".join(map(str, missing))
+        raise SourceError(f"There is no change log for {years}, so changed codes could not be excluded.")
     report = RunReport(tables, output, "build-cohort")
     faults = cohort.changes.dropna(subset="fault")
     table = VersionedTable(tables.spark, f"{tables.store or output}/coding_cases")
@@ -70,6 +76,20 @@ def build_cohort(
     )
 
 
+def import_cases(tables: Tables, output: str, *, dataset: str, mode: str = "errorifexists") -> Summary:
+    """Store a CSV, TSV, JSON or Parquet dataset as ``coding_cases``, which the coding runs and evaluations read.
+
+    Its labels may be lists or text. Rows without a text or labels, and values of the wrong type, are reported.
+    """
+    source = Tables(tables.spark, sources={"coding_cases": dataset})
+    report, rows = RunReport(source, output, "import-cases"), pinned(portable_text(source["coding_cases"]))
+    stored_names = {"case_summary": "input_text", "expected_codes": "output_icd_codes"}
+    tables.stored("coding_cases").save(imported_cases(rows).withColumnsRenamed(stored_names), mode)
+    return report.finish(
+        cases=tables["coding_cases"].count(), dropped_rows=report.add_rows("dropped_rows", incomplete_rows(rows))
+    )
+
+
 def choose_cases(
     tables: Tables,
     output: str,
