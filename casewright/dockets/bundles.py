@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewright.dockets.files import file_name, listed_exports, with_export_contents
+from casewright.dockets.files import document_id, file_name, listed_exports, with_export_contents
 from casewright.functions.arrays import empty_array, in_order
 from casewright.functions.text import empty_as_null, trimmed
 from casewright.operators.keyed import top_per_key
+from casewright.operators.numbering import numbered
 from casewright.plans.lineage import pinned
 
 SUMMARY_BUDGET = 20_000
@@ -60,6 +61,19 @@ def _documents(files: DataFrame, dockets: Sequence[str], max_chars: int | None)
     ).dropDuplicates(["file_path"])
 
 
+def bundle_documents(files: DataFrame, dockets: Sequence[str] = (), max_documents: int | None = None) -> DataFrame:
+    """The documents behind each bundle, one row each, with the ``position`` under which the summary shows them.
+
+    A file's name says nothing reliable about its role, so every ``document_role`` starts as unknown.
+    """
+    documents = with_export_contents(listed_exports(files, dockets)).where("readable")
+    described = documents.withColumns({"document_id": document_id(), "text_chars": F.length("text")}).select(
+        "docket_id", "file_path", "document_id", "source_file_name", "source_pdf_path", "page_count", "text_chars"
+    )
+    listed = numbered(described.distinct(), ["docket_id"], ["file_path"]).withColumn("document_role", F.lit("unknown"))
+    return listed if max_documents is None else listed.where(F.col("position") <= max_documents)
+
+
 def _within_budget(blocks: Column, budget: int) -> Column:
     """The blocks that are taken, in order, while budget remains; the last ones may be cut."""
 

@@ -11,7 +11,7 @@ from casewright.dockets.files import EXPORT_ENDING, PDF_ENDING, PDF_ROOT, TEXT_R
 from casewright.dockets.recognition import clean_pages, full_text, with_recognised_pages
 from casewright.functions.json_values import integer_at, json_object
 from casewright.functions.text import joined
-from casewright.operators.frames import stacked, with_computed_once
+from casewright.operators.frames import column_or_null, stacked, with_computed_once
 from casewright.operators.numbering import limited
 from casewright.operators.plugins import Plugin
 
@@ -35,6 +35,12 @@ def _existing_exports(files: DataFrame, text_root: str) -> DataFrame:
     return declared.dropDuplicates(["output_json_path"])
 
 
+def export_path(filing: Column, pdf_root: str = PDF_ROOT, text_root: str = TEXT_ROOT) -> Column:
+    """Where the export of the filing at that path belongs."""
+    stem = F.substr(filing, F.lit(len(pdf_root) + 1), F.length(filing) - len(pdf_root) - len(PDF_ENDING))
+    return joined(text_root, stem, EXPORT_ENDING)
+
+
 def plan_exports(
     files: DataFrame,
     *,
@@ -48,11 +54,11 @@ def plan_exports(
     """The manifest of an export run, with the ``pages`` of each filing that is to be exported.
 
     Pages come from a filing's text layer, or from the recogniser, which sees only filings that need an export.
+    What the recogniser failed with is kept as ``error_message``.
     """
-    path = F.col("file_path")
-    stem = F.substr(path, F.lit(len(pdf_root) + 1), F.length(path) - len(pdf_root) - len(PDF_ENDING))
+    path, uri = F.col("file_path"), column_or_null(files, "uri", "string").alias("uri")
     filings = docket_files(files, pdf_root, PDF_ENDING, dockets).select(
-        path, "docket_id", "content", joined(text_root, stem, EXPORT_ENDING).alias("output_json_path")
+        path, "docket_id", "content", uri, export_path(path, pdf_root, text_root).alias("output_json_path")
     )
     filings = limited(filings.dropDuplicates(["output_json_path"]), [path], limit)
     known = filings.join(_existing_exports(files, text_root).where(F.lit(not overwrite)), "output_json_path", "left")
@@ -71,6 +77,7 @@ def plan_exports(
         F.when(~has_docket, "bad_docket").when(is_due & ~has_pages, "unreadable").alias("error_type"),
         F.when(is_skipped, existing["page_count"]).otherwise(F.array_size("pages")).alias("page_count"),
         F.when(is_skipped, existing["content_length"]).otherwise(F.length(full_text("pages"))).alias("content_length"),
+        column_or_null(read, "error", "string").alias("error_message"),
         "pages",
     )
 

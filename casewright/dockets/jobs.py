@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.dockets.bundles import SUMMARY_BUDGET, docket_bundles, unreadable_exports
-from casewright.dockets.export import MANIFEST_COLUMNS, STATUSES, export_files, plan_exports
-from casewright.dockets.files import PDF_ROOT, TEXT_ROOT, file_listing, stray_exports
+from casewright.dockets.bundles import SUMMARY_BUDGET, bundle_documents, docket_bundles, unreadable_exports
+from casewright.dockets.export import STATUSES, export_files, export_path, plan_exports
+from casewright.dockets.files import PDF_ENDING, PDF_ROOT, TEXT_ROOT, file_listing, stray_exports
 from casewright.dockets.recognition import recognise_all, text_layer_recogniser
+from casewright.dockets.scans import SCAN_STATUSES, Progress, packed_text_recogniser, recognised_filings
+from casewright.functions.text import joined
 from casewright.operators.frames import stacked
 from casewright.operators.plugins import Plugin
 from casewright.plans.lineage import pinned
+from casewright.sources import storage
 from casewright.sources.file_store import scan_file_store, written_files
+from casewright.sources.layouts import SourceError
 from casewright.sources.reports import RunReport, Summary, counts_by
 from casewright.sources.tables import Tables
+from casewright.streaming.runner import Pace, run
 
 
 def scan_files(tables: Tables, output: str, *, root: str) -> Summary:
@@ -35,6 +42,23 @@ def recognise_scans(tables: Tables, output: str, *, recogniser: Plugin = text_la
     return report.finish(**counts_by(recognised, "status", ("recognised", "blank", "failed")))
 
 
+def _write_exports(report: RunReport, plan: DataFrame, target: str) -> DataFrame:
+    """Write the exports of a pinned plan, add its rows to the report's manifest, and return those rows."""
+    writes = pinned(written_files(export_files(plan), target)).withColumnRenamed("file_path", "output_json_path")
+    unwritten = F.col("write_error").isNotNull()
+    manifest = plan.drop("pages").join(writes.where(unwritten), "output_json_path", "left")
+    manifest = manifest.withColumns(
+        {
+            "status": F.when(unwritten, "failed").otherwise(F.col("status")),
+            "error_type": F.when(unwritten, "unwritable").otherwise(F.col("error_type")),
+            "error_message": F.coalesce("write_error", "error_message"),
+        }
+    ).drop("write_error")
+    report.add_rows("manifest.jsonl", manifest, mode="append")
+    report.add_rows("manifest.csv", manifest, "csv", mode="append")
+    return manifest
+
+
 def export_filings(
     tables: Tables,
     output: str,
@@ -56,18 +80,41 @@ def export_filings(
     files = stacked([tables["source_files"], scan_file_store(tables.spark, target)])
     choice = {"pdf_root": pdf_root, "text_root": text_root, "dockets": dockets, "limit": limit}
     plan = pinned(plan_exports(files, overwrite=overwrite, recogniser=recogniser, **choice))
-    writes = pinned(written_files(export_files(plan), target)).withColumnRenamed("file_path", "output_json_path")
-    unwritten = F.col("write_error").isNotNull()
-    manifest = plan.select(*MANIFEST_COLUMNS).join(writes.where(unwritten), "output_json_path", "left")
-    manifest = manifest.withColumns(
-        {
-            "status": F.when(unwritten, "failed").otherwise(F.col("status")),
-            "error_type": F.when(unwritten, "unwritable").otherwise(F.col("error_type")),
-        }
-    )
-    report.add_rows("manifest.jsonl", manifest)
-    report.add_rows("manifest.csv", manifest, "csv")
-    return report.finish(target=target, **counts_by(manifest, "status", STATUSES))
+    return report.finish(target=target, **counts_by(_write_exports(report, plan, target), "status", STATUSES))
+
+
+def export_scans(
+    tables: Tables,
+    output: str,
+    *,
+    scans: str,
+    target: str,
+    recogniser: Plugin = packed_text_recogniser,
+    files_per_step: int = 10_000,
+) -> Summary:
+    """Hand the bytes of every filing under ``scans/<docket>/`` to the recogniser, and export it under ``target``.
+
+    The run goes in steps. After each, the manifest grows, and the counts, the speed and the remaining time are logged
+    and saved as ``progress/<step>.json`` in the report.
+    """
+    spark, report = tables.spark, RunReport(tables, output, "export-scans")
+    if not storage.exists(spark, scans):
+        raise SourceError(f"There is no folder of scans at {scans}.")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{PDF_ENDING}"}
+    listing = spark.read.load(scans, "binaryFile", **options)
+    path = joined(PDF_ROOT, F.substr("path", F.lit(len(storage.qualified(spark, scans)) + 1)))
+    progress = Progress(listing.count())
+
+    def export(files: DataFrame, step: int) -> None:
+        plan = recognised_filings(files.select(path.alias("file_path"), "content"), recogniser)
+        plan = pinned(plan.withColumn("output_json_path", export_path(F.col("source_pdf_path"))))
+        progress.done.update(counts_by(_write_exports(report, plan, target), "status", SCAN_STATUSES))
+        report.add_json(f"progress/{step:06d}", progress.report())
+        logging.getLogger(__name__).info("Scans so far: %s", progress.report())
+
+    stream = spark.readStream.load(scans, "binaryFile", listing.schema, maxFilesPerTrigger=files_per_step, **options)
+    run(stream.writeStream.foreachBatch(export), f"{report.folder}/steps", Pace())
+    return report.finish(scans=scans, target=target, **progress.report())
 
 
 def list_documents(tables: Tables, output: str, *, dockets: Sequence[str] = (), limit: int | None = None) -> Summary:
@@ -88,14 +135,19 @@ def bundle_dockets(
     dockets: Sequence[str] = (),
     max_documents: int | None = None,
     max_document_chars: int | None = None,
+    guideline_year: int | None = None,
 ) -> Summary:
-    """Write each docket's case summary, and report the exports that could not be read."""
+    """Write each docket's case summary and its list of documents, and report the exports that could not be read.
+
+    ``guideline_year`` goes with every bundle, to tell its reviewer which manual applies.
+    """
     report = RunReport(tables, output, "bundle-dockets")
     files = tables["source_files"]
     bundles = docket_bundles(
         files, budget, dockets=dockets, max_documents=max_documents, max_document_chars=max_document_chars
-    )
+    ).withColumn("guideline_year", F.lit(guideline_year).cast("int"))
     return report.finish(
         dockets=report.add_rows("bundles", bundles, "parquet"),
+        documents=report.add_rows("documents", bundle_documents(files, dockets, max_documents), "parquet"),
         unreadable_exports=report.add_rows("unreadable_exports", unreadable_exports(files, dockets)),
     )

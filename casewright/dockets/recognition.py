@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from casewright.dockets.files import PDF_ENDING
 from casewright.functions.text import or_empty, text_lines
+from casewright.operators.frames import column_or_null
 from casewright.operators.plugins import Plugin, with_plugin_result
+from casewright.plans.concurrency import spread
 
 
 def text_layer_recogniser(files: list[dict[str, Any]]) -> list[list[str] | Exception]:
     """The recogniser for files whose ``content`` already is their text layer, with form feeds between pages.
 
-    A recogniser gets each file's ``file_path`` and ``content`` and gives its pages. One that calls an OCR service
-    would send it the path.
+    A recogniser gets each file's ``file_path``, ``content`` and ``uri``, and gives its pages. A listing has no
+    content for a file that is not text, so a recogniser of real scans fetches the ``uri`` or sends it to its service.
     """
     return [
         OSError("the file is unreadable") if file["content"] is None else file["content"].split("\f") for file in files
@@ -35,16 +37,15 @@ def full_text(pages: str) -> Column:
 
 def with_recognised_pages(scans: DataFrame, recogniser: Plugin, batch_size: int = 8, attempts: int = 2) -> DataFrame:
     """Replace each file's ``content`` by its clean ``pages``, or by the ``error`` that the recogniser gave."""
-    file = F.struct("file_path", "content")
-    read = with_plugin_result(
-        scans, recogniser, file, "array<string>", batch_size=batch_size, attempts=attempts, check=list
-    )
+    file = F.struct("file_path", "content", column_or_null(scans, "uri", "string").alias("uri"))
+    pace = {"batch_size": batch_size, "attempts": attempts}
+    read = with_plugin_result(spread(scans, "file_path"), recogniser, file, "array<string>", check=list, **pace)
     return read.withColumn("pages", clean_pages(F.col("result"))).drop("content", "result")
 
 
 def recognise_all(files: DataFrame, recogniser: Plugin = text_layer_recogniser) -> DataFrame:
     """One row per scanned file, filing or manual, with its ``status`` (recognised, blank or failed) and text."""
-    scans = files.where(F.col("file_path").endswith(PDF_ENDING)).select("file_path", "content")
+    scans = files.where(F.col("file_path").endswith(PDF_ENDING))
     read = with_recognised_pages(scans.dropDuplicates(["file_path"]), recogniser)
     return read.withColumn("content_length", F.length(full_text("pages"))).selectExpr(
         "file_path",
