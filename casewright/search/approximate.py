@@ -2,7 +2,7 @@
 
 The chunks of each index, source and year are clustered into about as many cells as a cell has chunks. A request is
 compared with the centres of the cells that pass its filters, and then only with the chunks of the nearest few. How
-many cells that takes depends on the data, so it is measured on a sample of the requests.
+many cells that takes depends on the data, so it is measured for each index on a sample of its requests.
 """
 
 from __future__ import annotations
@@ -12,17 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.operators.keyed import first_per_key, lookup
-from casewright.operators.numbering import limited
+from casewright.operators.keyed import first_per_key, lookup, top_per_key
 from casewright.plans.lineage import pinned, pinned_and_measured
-from casewright.search.ranking import DIMENSIONS, rank_chunks, usable_vector
+from casewright.search.ranking import DIMENSIONS, chunk_vectors, request_vectors
 from casewright.search.requests import MAX_HITS
-from casewright.search.tiles import FILTERS, cosine_scorer, ranked_hits, tile_layouts
+from casewright.search.tiles import FILTERS, best_hits, tile_layouts, vector_candidates
 
-# Clustering and calibrating take many passes, which only a very large index repays.
-SMALL_INDEX_CHUNKS = 250_000
 TARGET_RECALL = 0.97
-CALIBRATION_REQUESTS = 500
+# The requests of each index on which its probes are measured.
+CALIBRATION_REQUESTS = 200
 
 _HIT_COLUMNS = ("call_id", "chunk_id", "rank", "score")
 # Centres are sums of whole numbers, which come out the same in any order of addition.
@@ -30,11 +28,7 @@ _FIXED_POINT = 1e6
 
 
 def _nearest(requests: DataFrame, items: DataFrame, max_k: int) -> DataFrame:
-    return ranked_hits(requests, items, tile_layouts(requests, items), {"vector": cosine_scorer}, max_k)
-
-
-def _exact_hits(requests: DataFrame, chunks: DataFrame) -> DataFrame:
-    return rank_chunks(requests, chunks, ["vector"]).select(*_HIT_COLUMNS)
+    return best_hits(vector_candidates(requests, items, tile_layouts(requests, items)), max_k)
 
 
 @dataclass(frozen=True)
@@ -49,8 +43,7 @@ class CellIndex:
     def build(cls, chunks: DataFrame, dimensions: int = DIMENSIONS) -> CellIndex:
         """Seed the cells with chunks drawn by hash, assign each chunk to its nearest seed, and average the cells."""
         scope = ["index_name", *FILTERS]
-        vectors = chunks.select("chunk_id", *scope, usable_vector("content_vector", dimensions).alias("vector"))
-        vectors = vectors.dropna(subset="vector")
+        vectors = chunk_vectors(chunks, dimensions)
         # While clustering, each combination of index, source and year is an index of its own.
         scoped = vectors.withColumn("index_name", F.to_json(F.struct(*scope)))
         cell_counts = scoped.groupBy("index_name").agg(F.ceil(F.sqrt(F.count("*"))).alias("cells"))
@@ -69,47 +62,36 @@ class CellIndex:
         )
         return cls(members, pinned(centres), dimensions)
 
-    def _asking(self, requests: DataFrame) -> DataFrame:
-        vector = usable_vector("query_vector", self.dimensions).alias("vector")
-        return requests.select("call_id", "index_name", "k", *FILTERS, vector).dropna(subset="vector")
+    def _nearest_cells(self, asking: DataFrame, most: int) -> DataFrame:
+        return _nearest(asking, self.centres, most).selectExpr("call_id", "chunk_id as cell", "rank as cell_rank")
 
-    def _nearest_cells(self, asking: DataFrame, count: int) -> DataFrame:
-        nearest = _nearest(asking.withColumn("k", F.lit(count)), self.centres, count)
-        return nearest.selectExpr("call_id", "chunk_id as cell", "rank as cell_rank")
+    def probes_for(self, requests: DataFrame, recall: float = TARGET_RECALL, max_k: int = MAX_HITS) -> DataFrame:
+        """For each index that is asked, the ``probes`` that find that share of a sample's exact hits.
 
-    def probes_for(self, requests: DataFrame, recall: float = TARGET_RECALL, max_k: int = MAX_HITS) -> int:
-        """How many cells a request must visit for that share of a sample's exact hits to be found."""
-        sample = pinned(limited(self._asking(requests), [F.xxhash64("call_id"), "call_id"], CALIBRATION_REQUESTS))
+        An index whose sample has no hit to measure by is probed in full.
+        """
+        asking = request_vectors(requests, self.dimensions)
+        sample = top_per_key(asking, ["index_name"], [F.xxhash64("call_id"), "call_id"], CALIBRATION_REQUESTS)
+        cells = self.centres.groupBy("index_name").agg(F.count("*").cast("int").alias("cells"))
+        sample, most_cells = pinned_and_measured(sample.drop("rank").join(cells, "index_name"), F.max("cells"))
         exact = _nearest(sample, self.members, max_k).join(self.members.select("chunk_id", "cell"), "chunk_id")
-        needed = exact.join(self._nearest_cells(sample, max(self.centres.count(), 1)), ["call_id", "cell"])
-        return needed.agg(F.ceil(F.percentile("cell_rank", recall))).first()[0] or 1
-
-    def search(self, requests: DataFrame, probes: int, max_k: int = MAX_HITS) -> DataFrame:
-        """Each request's ``k`` best chunks within its ``probes`` nearest cells, with their true cosine ``score``."""
-        asking = self._asking(requests)
-        visits = pinned(lookup(self._nearest_cells(asking, probes), asking, ["call_id"], "inner"))
+        all_cells = self._nearest_cells(sample.withColumn("k", F.col("cells")), most_cells or 1)
+        needed = exact.join(all_cells, ["call_id", "cell"]).select("call_id", "cell_rank")
+        probes = F.coalesce(F.ceil(F.percentile("cell_rank", recall)), F.max("cells")).cast("int")
+        return sample.join(needed, "call_id", "left").groupBy("index_name").agg(probes.alias("probes"))
+
+    def search(self, requests: DataFrame, probes: DataFrame, max_k: int = MAX_HITS) -> DataFrame:
+        """Each request's ``k`` best chunks within its index's number of nearest cells, with their true ``score``."""
+        probes, most_probes = pinned_and_measured(probes, F.max("probes"))
+        asking = lookup(request_vectors(requests, self.dimensions), probes, ["index_name"], "inner")
+        nearest = self._nearest_cells(asking.withColumn("k", F.col("probes")), most_probes or 1)
+        visits = pinned(lookup(nearest, asking, ["call_id"], "inner"))
         # For the last step, each cell is an index of its own.
         visits, members = (side.withColumn("index_name", F.col("cell")) for side in (visits, self.members))
         return _nearest(visits, members, max_k).select(*_HIT_COLUMNS)
 
 
-def approximate_hits(
-    requests: DataFrame, chunks: DataFrame, recall: float = TARGET_RECALL, exact_up_to: int = SMALL_INDEX_CHUNKS
-) -> DataFrame:
-    """Each request's nearest chunks, through cells in the indexes that have more than ``exact_up_to`` chunks.
-
-    Smaller indexes are compared in full, which costs less than clustering them.
-    """
-    sizes = chunks.groupBy("index_name").count()
-    large, large_count = pinned_and_measured(sizes.where(F.col("count") > exact_up_to), F.count("*"))
-    if not large_count:
-        return _exact_hits(requests, chunks)
-
-    def split(rows: DataFrame) -> list[DataFrame]:
-        return [lookup(rows, large, ["index_name"], how) for how in ("left_semi", "left_anti")]
-
-    large_requests, small_requests = split(requests)
-    large_chunks, small_chunks = split(chunks)
-    index = CellIndex.build(large_chunks)
-    hits = index.search(large_requests, index.probes_for(large_requests, recall))
-    return hits.unionByName(_exact_hits(small_requests, small_chunks))
+def approximate_hits(requests: DataFrame, chunks: DataFrame, recall: float = TARGET_RECALL) -> DataFrame:
+    """Each request's nearest chunks, through the cells of its index, whatever the index's size."""
+    index, requests = CellIndex.build(chunks), pinned(requests.drop("query"))
+    return index.search(requests, index.probes_for(requests, recall))

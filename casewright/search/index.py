@@ -15,6 +15,7 @@ from casewright.operators.keyed import first_per_key, top_per_key
 from casewright.operators.merge import merge_rows
 from casewright.operators.plugins import Plugin
 from casewright.search.embedding import with_embedding
+from casewright.search.ranking import usable_vector
 from casewright.search.requests import SOURCE_TYPES
 from casewright.sources.layouts import LAYOUTS
 
@@ -41,6 +42,13 @@ def fresh_chunks(
     return distinct.to(LAYOUTS["search_chunks"].schema)
 
 
+def with_stored_vectors(fresh: DataFrame, stored: DataFrame, dimensions: int) -> DataFrame:
+    """Fresh chunks with the vector that is stored for the same id and text, where there is a usable one."""
+    digest = F.sha2("text", 256).alias("digest")
+    known = stored.select("chunk_id", digest, usable_vector("content_vector", dimensions).alias("content_vector"))
+    return fresh.drop("content_vector").select("*", digest).join(known, ["chunk_id", "digest"], "left").drop("digest")
+
+
 def merge_embedded(stored: DataFrame, embedded: DataFrame) -> DataFrame:
     """The index after an upload, with each chunk's ``action``. Chunks that could not be embedded change nothing."""
     return merge_rows(stored, embedded.where("embedding_error is null"), "chunk_id")

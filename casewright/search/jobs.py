@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casewright.functions.chunks import CHARS_PER_TOKEN, MAX_CHUNK_CHARS
 from casewright.manuals.editions import of_years
+from casewright.operators.frames import stacked
 from casewright.operators.merge import MERGE_ACTIONS
 from casewright.operators.plugins import Plugin
 from casewright.plans.concurrency import spread
@@ -20,6 +21,7 @@ from casewright.search.index import (
     chunk_stats,
     fresh_chunks,
     merge_embedded,
+    with_stored_vectors,
 )
 from casewright.search.ranking import DIMENSIONS, RANK_COLUMNS, hit_previews, hybrid_hits, request_contexts
 from casewright.search.requests import CODING_SOURCES, LEGAL_SOURCES, SOURCE_TYPES, search_requests, text_requests
@@ -68,6 +70,7 @@ def build_index(
 ) -> Summary:
     """Chunk the coding or legal manuals, embed the chunks and merge them into the stored index by chunk id.
 
+    A chunk whose text is unchanged keeps its vector; a change of model is the job of ``reembed-chunks``.
     With ``recreate`` the index loses its earlier chunks; other indexes stay. A dry run only counts and prices.
     """
     if domain not in DOMAIN_SOURCES or not set(skip_sources) < set(DOMAIN_SOURCES[domain]):
@@ -87,8 +90,11 @@ def build_index(
     stored = tables.or_empty("search_chunks")
     if recreate:
         stored = stored.where(F.col("index_name") != index_name)
-    embedded = with_embedding(spread(fresh, "chunk_id"), embedder, dimensions=dimensions, batch_size=batch_size)
-    return report.finish(chunks=stats, dry_run=False, **_upload(tables, report, stored, embedded))
+    fresh = pinned(with_stored_vectors(fresh, stored, dimensions))
+    changed = spread(fresh.where("content_vector is null"), "chunk_id")
+    embedded = with_embedding(changed, embedder, dimensions=dimensions, batch_size=batch_size)
+    uploaded = _upload(tables, report, stored, stacked([embedded, fresh.dropna(subset="content_vector")]))
+    return report.finish(chunks=stats, dry_run=False, **uploaded)
 
 
 def reembed_chunks(
@@ -133,7 +139,7 @@ def search_index(
     year: int | None = None,
     embedder: Plugin | None = None,
 ) -> Summary:
-    """Try a few queries on an index, by default the largest, and show each one's ``k`` best hits in the summary."""
+    """Try a few queries on an index, by default on all, and show each one's ``k`` best hits in the summary."""
     retriever = Retriever(tables["search_chunks"], SOURCE_TYPES, index_name, embedder)
     asked = tables.spark.createDataFrame(list(enumerate(queries)), "call_id int, text string")
     hits = retriever.hits(text_requests(asked, "text", k, F.lit(year)), k)

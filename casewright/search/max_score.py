@@ -1,0 +1,88 @@
+"""Exact BM25 top-k within one shard's posting lists, with MaxScore pruning (Turtle and Flood, 1995).
+
+The lists of a request's strongest terms give a few chunks whose scores set a threshold. The weakest terms, whose
+highest weights together stay well below it, cannot bring a chunk into the result. Their lists, the longest ones, are
+not walked, but only probed for the chunks that can still reach the threshold.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from casewright.search.tiles import FILTERS, SCORE_UNITS
+
+# The usual constants of BM25: how fast repeats of a term saturate, and how much a chunk's length counts.
+K1, B = 1.2, 0.75
+# The term that every chunk has, so that its lists name all chunks and its statistics are those of the whole index.
+EVERY_CHUNK = ""
+# Scores closer than this may tie.
+TOLERANCE = 2 / SCORE_UNITS
+
+_SEED_POSTINGS = 4_096
+# A probe costs more than a step along a list, so only terms that make up this share of the threshold are skipped.
+_SKIPPED_SHARE = 0.25
+
+
+def term_weight(frequency, relative_spacing):
+    """BM25's weight of a term in a chunk, before its idf, for arrays or columns alike.
+
+    The spacing is the chunk's length divided by the term's frequency, here relative to the index's mean length.
+    """
+    return (K1 + 1) / (1 + K1 * (1 - B) / frequency + K1 * B * relative_spacing)
+
+
+class Shard:
+    """Posting lists (``term``, ``FILTERS``, ``postings``), merged by term and with the chunks numbered by id."""
+
+    def __init__(self, lists: pa.Table, mean_length: float):
+        terms, postings = (lists[name].combine_chunks() for name in ("term", "postings"))
+        terms, owners, postings = terms.dictionary_encode(), pc.list_parent_indices(postings), postings.flatten()
+        chunks = lists.select(FILTERS).take(owners)
+        for name in ("chunk", "chunk_id"):
+            chunks = chunks.append_column(name, postings.field(name))
+        self.chunks = chunks.filter(pc.is_valid(chunks["chunk_id"])).sort_by("chunk_id")
+        self.terms = terms.dictionary
+
+        holders = pc.index_in(postings.field("chunk"), self.chunks["chunk"].combine_chunks()).to_numpy()
+        keys = terms.indices.take(owners).to_numpy().astype(np.int64) * len(self.chunks) + holders
+        weights = term_weight(postings.field("tf").to_numpy(), postings.field("spacing").to_numpy() / mean_length)
+        order = np.argsort(keys)
+        self._keys, self._holders, self._weights = keys[order], holders[order], weights[order]
+        self._starts = np.searchsorted(self._keys, np.arange(len(self.terms) + 1) * len(self.chunks))
+        self._sizes, self._highest = np.diff(self._starts), np.maximum.reduceat(self._weights, self._starts[:-1])
+
+    def best(self, terms: np.ndarray, idf: np.ndarray, passes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and scores of the ``k`` best passing chunks. ``terms`` index ``self.terms``, or are -1."""
+        terms, idf = terms[terms >= 0], idf[terms >= 0]
+        bounds = idf * self._highest[terms]
+        order = np.argsort(-bounds)
+        terms, idf, rest = terms[order], idf[order], np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
+        walked = min(np.searchsorted(np.cumsum(self._sizes[terms]), _SEED_POSTINGS) + 1, len(terms))
+        totals = self._walk(terms[:walked], idf[:walked]) * passes
+        threshold = 0.0
+        if walked < len(terms):
+            seeds = np.argpartition(totals, -min(k, len(totals)))[-k:]
+            if np.count_nonzero(totals[seeds]) == k:
+                threshold = (totals[seeds] + self._probe(terms[walked:], idf[walked:], seeds)).min()
+            needed = max(np.count_nonzero(rest > _SKIPPED_SHARE * (threshold - TOLERANCE)), walked)
+            totals += self._walk(terms[walked:needed], idf[walked:needed]) * passes
+            walked = min(needed, len(terms))
+        chunks = np.flatnonzero(totals > 0)
+        if len(chunks) > k:
+            threshold = max(threshold, np.partition(totals[chunks], -k)[-k])
+            chunks = chunks[totals[chunks] + rest[walked] >= threshold - TOLERANCE]
+        scores = totals[chunks] + self._probe(terms[walked:], idf[walked:], chunks)
+        best = np.argsort(-np.floor(scores * SCORE_UNITS + 0.5), kind="stable")[:k]
+        return chunks[best], scores[best]
+
+    def _walk(self, terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+        """What the terms add to each chunk's score, from their whole lists."""
+        sizes = self._sizes[terms]
+        places = np.repeat(self._starts[terms + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        return np.bincount(self._holders[places], self._weights[places] * np.repeat(idf, sizes), len(self.chunks))
+
+    def _probe(self, terms: np.ndarray, idf: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+        """What the terms add to these chunks' scores, by binary search."""
+        keys = terms.astype(np.int64)[:, None] * len(self.chunks) + chunks
+        places = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return idf @ np.where(self._keys[places] == keys, self._weights[places], 0)

@@ -10,16 +10,24 @@ import pytest
 
 from casewright.cli import build_parser, jobs, main, queries
 from casewright.clinical import sql as clinical_sql
+from casewright.clinical.cases import coding_cases
 from casewright.clinical.extracts import EXTRACTS, column_profile
-from casewright.clinical.jobs import build_cohort, choose_cases, ingest_extracts
-from casewright.dockets.jobs import bundle_dockets, export_filings, list_documents, recognise_scans, scan_files
+from casewright.clinical.jobs import build_cohort, choose_cases, import_cases, ingest_extracts
+from casewright.dockets.jobs import (
+    bundle_dockets,
+    export_filings,
+    export_scans,
+    list_documents,
+    recognise_scans,
+    scan_files,
+)
 from casewright.lookups.jobs import answer_lookups
 from casewright.manuals.jobs import build_catalogues
 from casewright.search.jobs import answer_searches, build_index, reembed_chunks, search_index
 from casewright.sources.layouts import LAYOUTS, SourceError
 from casewright.sources.tables import Tables
 from tests.brute_force import manuals
-from tests.odd_rows import EDITION, ODD_ROWS
+from tests.odd_rows import EDITION, ODD_ROWS, file_rows
 from tests.support import assert_same_rows, reported, rows_of, table_frame
 
 
@@ -47,6 +55,8 @@ def test_extracts_load_without_loss_and_bad_records_are_set_aside(spark, tmp_pat
 
 
 def test_the_cohort_job_honours_write_modes_and_dry_runs(tables, output, sql):
+    logs = file_rows({f"manuals/quiet/{year}/addenda.txt": "No changes." for year in (2018, 2019, 2020)})
+    tables.sources["source_files"] = tables["source_files"].union(table_frame(tables.spark, "source_files", logs))
     summary = build_cohort(tables, output, dry_run=True)
     assert [path.name for path in Path(output).rglob("[!.]*.*")] == ["summary.json"]
     assert "coding_cases" not in tables
@@ -202,3 +212,70 @@ def test_the_command_line_runs_jobs_and_explains_errors(spark, data_dir, output,
     assert "needs a store folder" in capsys.readouterr().err
     assert main(["list-documents", "--dockets", "1", "2", "--source", f"source_files={output}/none.csv", *common]) == 2
     assert "There is nothing at" in capsys.readouterr().err
+
+
+def test_the_cohort_job_names_the_years_whose_change_logs_are_missing(tables, output):
+    tables.sources["source_files"] = tables["source_files"].where("not file_path rlike '/20(18|20)/addenda'")
+    with pytest.raises(SourceError, match="no change log for 2018, 2020"):
+        build_cohort(tables, output, dry_run=True)
+
+
+def test_a_csv_cohort_gives_the_cases_of_its_parquet_twin(spark, tmp_path, output):
+    labels = ['["a0.1", null, "B 2"]', "a0.1, B 2", "a0.1;B 2;", "a0.1|B 2", "a0.1\r\nB 2"]
+    with open(tmp_path / "cohort.csv", "w", newline="") as file:
+        rows = [(number, 1, "n", " note ", label) for number, label in enumerate(labels)]
+        rows += [(7, "nobody", "n", "", "A01"), (8, 1, "n", "note", "")]
+        csv.writer(file).writerows([LAYOUTS["coding_cases"].schema.names, *rows])
+    tables = Tables(spark, store=str(tmp_path / "store"))
+    summary = import_cases(tables, output, dataset=str(tmp_path / "cohort.csv"))
+    assert sorted(coding_cases(tables).collect()) == [(number, 1, "n", "note", ["A01", "B2"]) for number in range(5)]
+    assert {row["hadm_id"]: row["lacks"] for row in reported(summary, "dropped_rows")} == {7: "text", 8: "labels"}
+    assert summary["misfit_values"] == {"coding_cases": 1}
+
+
+def test_binary_scans_reach_the_recogniser_and_its_errors_the_manifest(spark, tmp_path, output):
+    # These bytes are made up for the test; they are no text in any encoding.
+    scans = {"1/good.pdf": b"%PDF\xff\x00", "1/deep/bad.pdf": b"\xfe", "2/fine.pdf": b"%PDF\x80", "x/y.pdf": b"%PDF"}
+    for name, data in scans.items():
+        (tmp_path / "cases/pdf" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "cases/pdf" / name).write_bytes(data)
+
+    def recogniser(files):
+        contents = [file["content"] or Path(file["uri"].removeprefix("file:")).read_bytes() for file in files]
+        if not all(content.startswith(b"%PDF") for content in contents):
+            raise OSError("not a PDF: bad header")
+        return [[content.hex()] for content in contents]
+
+    tables, options = Tables(spark, store=str(tmp_path / "store")), {"recogniser": recogniser}
+    scan_files(tables, output, root=str(tmp_path))
+    listed = export_filings(tables, output, target=str(tmp_path / "listed"), **options)
+    direct = export_scans(
+        tables, output, scans=str(tmp_path / "cases/pdf"), target=str(tmp_path / "direct"), files_per_step=2, **options
+    )
+    for summary in (listed, direct):
+        errors = {row["source_pdf_path"]: row["error_message"] for row in reported(summary, "manifest.jsonl")}
+        assert errors["cases/pdf/1/deep/bad.pdf"].endswith("not a PDF: bad header")
+        assert (summary["exported"], summary["failed"]) == (2, 2)
+        export = json.loads(Path(summary["target"], "cases/text/1/good.docintel.json").read_text())
+        assert export["full_text"] == scans["1/good.pdf"].hex()
+    steps = [json.loads(path.read_text()) for path in sorted(Path(direct["report"]).glob("progress/*.json"))]
+    assert [step["exported"] + step["failed"] for step in steps] == [2, 4]
+    assert steps[0]["files_per_minute"] > 0 == steps[1]["remaining_seconds"]
+
+
+def test_a_bundle_comes_with_its_documents_and_its_year_however_long_they_are(spark, output):
+    sizes = {"long": 21_000_000, "short": 5}
+    exports = {f"cases/text/1/{name}.docintel.json": json.dumps({"full_text": "x" * sizes[name]}) for name in sizes}
+    tables = Tables(spark, sources={"source_files": table_frame(spark, "source_files", file_rows(exports))})
+    summary = bundle_dockets(tables, output, guideline_year=2024)
+    documents = {row["position"]: (row["document_id"], row["text_chars"]) for row in reported(summary, "documents")}
+    assert documents == dict(enumerate(sizes.items(), 1))
+    assert [(row["document_count"], row["guideline_year"]) for row in reported(summary, "bundles")] == [(2, 2024)]
+
+
+def test_without_an_index_name_even_the_smallest_index_is_searched(spark, output):
+    chunk = {"source_type": "ussg", "source_path": "p"}
+    chunks = [chunk | {"chunk_id": str(n), "index_name": "large", "text": "hay"} for n in range(9)]
+    chunks.append(chunk | {"chunk_id": "planted", "index_name": "tiny", "text": "needle"})
+    tables = Tables(spark, sources={"search_chunks": table_frame(spark, "search_chunks", chunks)})
+    assert search_index(tables, output, queries=["needle"], k=1)["results"][0]["hits"][0]["chunk_id"] == "planted"

@@ -2,22 +2,29 @@
 
 import json
 import random
+from collections import Counter
+from statistics import median
 
+import duckdb
 import numpy as np
 import pytest
 
 from casewright.clinical.cases import sample_cases
 from casewright.dockets.bundles import docket_bundles
+from casewright.operators.keyed import salted_lookup
+from casewright.review import leases
 from casewright.review.leases import call_outcomes, lease_calls
 from casewright.search import sql as search_sql
-from casewright.search.approximate import CellIndex, approximate_hits
+from casewright.search.approximate import CellIndex
+from casewright.search.keywords import posting_lists, routed_requests
 from casewright.search.ranking import rank_chunks
 from casewright.search.requests import valid_requests
 from casewright.search.tiles import TileSize, tile_layouts, tiled
+from casewright.session import BROADCAST_SETTINGS
 from casewright.sources.logs import logged_calls
-from tests.brute_force import review, search, texts
+from tests.brute_force import review, texts
 from tests.odd_rows import file_rows, minutes
-from tests.support import MANY_SLICES, assert_same_rows, rows_of, settings, table_frame
+from tests.support import MANY_SLICES, arrow_table, assert_same_rows, rows_of, settings, table_frame
 
 
 def test_search_in_many_small_tiles_is_still_exact(tables, sql):
@@ -42,10 +49,65 @@ def test_a_filtered_request_visits_only_the_shards_of_its_year(spark):
     assert max(size for _, size in placed_chunks.groupBy("shard").count().collect()) < 75
 
 
-def test_large_indexes_are_searched_through_cells_and_small_ones_in_full(tables, data, sql):
-    requests = valid_requests(logged_calls(tables["service_calls"], "search"))
-    hits = rows_of(approximate_hits(requests, tables["search_chunks"], exact_up_to=100))
-    search.check_approximate_hits(hits, sql(search_sql.VECTOR_HITS).to_pylist(), data)
+def test_a_request_with_a_telling_rare_term_visits_only_that_terms_shards(spark):
+    chunk = {"index_name": "i", "source_type": "ussg"}
+    texts = [(2000 + number // 20, "common rare" if number < 20 else "common filler") for number in range(800)]
+    rows = [chunk | {"chunk_id": str(n), "source_year": year, "text": text} for n, (year, text) in enumerate(texts)]
+    asked = [("rare common", None), ("common", None), ("rare common", 2001), ("unknown", None)]
+    calls = [chunk | {"call_id": n, "argument": text, "source_year": year} for n, (text, year) in enumerate(asked)]
+    chunks = table_frame(spark, "search_chunks", rows)
+    requests = valid_requests(table_frame(spark, "service_calls", calls))
+    layouts = tile_layouts(requests, chunks, TileSize(chunks=20))
+    visits = routed_requests(requests.drop("query_vector"), posting_lists(chunks, layouts), layouts, 8)
+    assert dict(visits.groupBy("call_id").count().collect()) == {0: 1, 1: 40, 2: 1}
+
+
+def test_pruned_keyword_search_equals_scoring_every_chunk(spark):
+    chance, words = random.Random(6), [f"w{number}" for number in range(400)]
+
+    def text(length):
+        return " ".join(chance.choices(words, [1 / rank for rank in range(1, 401)], k=length))
+
+    texts = [text(chance.randint(1, 60)) for _ in range(2500)] * 2
+    chunks = [
+        {"chunk_id": str(n), "index_name": "i", "source_type": "ussg", "source_year": n % 3, "text": text}
+        for n, text in enumerate(texts)
+    ]
+    calls = [
+        {"call_id": n, "tool": "search", "index_name": "i", "argument": query, "source_year": (None, 1)[n % 2]}
+        for n, query in enumerate([text(length) for length in range(1, 90)] * 3)
+    ]
+    with duckdb.connect() as connection:
+        connection.register("search_chunks", arrow_table("search_chunks", chunks))
+        connection.register("service_calls", arrow_table("service_calls", calls))
+        expected = connection.sql(search_sql.KEYWORD_HITS).to_arrow_table()
+    requests = valid_requests(table_frame(spark, "service_calls", calls))
+    hits = rank_chunks(requests, table_frame(spark, "search_chunks", chunks), ["keyword"])
+    assert_same_rows(rows_of(hits), expected.to_pylist(), expected.column_names)
+
+
+def test_copies_of_one_row_are_spread_by_a_salted_lookup_and_all_survive(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) as key")
+    table = spark.range(-1, 30_000).selectExpr("int(id) as key", "id as value")
+    no_broadcasts = dict.fromkeys(BROADCAST_SETTINGS, "-1")
+    with settings(spark, MANY_SLICES | no_broadcasts):
+        found = rows_of(salted_lookup(rows, table, ["key"]).selectExpr("*", "spark_partition_id() as task"))
+    loads = Counter(row["task"] for row in found).values()
+    assert max(loads) < 2 * median(loads)
+    assert_same_rows(found, rows_of(rows.join(table, "key", "left")), ["key", "value"])
+
+
+def test_a_submit_followed_by_refused_claims_takes_one_pass_on_any_number_of_slices(spark, monkeypatch):
+    call = {"docket_id": "5", "review_version": 1, "review_decision": "", "reviewer_name": "name", "claim_token": "a"}
+    calls = [call | {"call_id": n, "called_at": minutes(n), "tool": "claim" if n else "submit"} for n in range(3000)]
+    passes, summaries = Counter(), leases._summaries
+    for slices in (8, 64):
+        monkeypatch.setattr(leases, "_summaries", lambda *given: passes.update([slices]) or summaries(*given))
+        with settings(spark, MANY_SLICES | {"spark.sql.shuffle.partitions": str(slices)}):
+            frames = lease_calls(table_frame(spark, "service_calls", calls)), table_frame(spark, "review_decisions", [])
+            outcomes = rows_of(call_outcomes(*frames))
+        assert_same_rows(outcomes, list(review.replayed(calls, [])), ["call_id", "outcome"])
+    assert passes == {8: 1, 64: 1}
 
 
 @pytest.mark.parametrize(("clusters", "most_probes"), [(30, 10), (4000, 55)])
@@ -64,7 +126,7 @@ def test_approximate_search_keeps_its_recall_and_skips_what_it_can(spark, cluste
     index = CellIndex.build(table_frame(spark, "search_chunks", chunks))
     probes = index.probes_for(requests)
     exact = np.argsort(-points[3000:] @ points[:3000].T)[:, :8]
-    assert probes <= most_probes
+    assert probes.first().probes <= most_probes
     assert sum(
         int(hit.chunk_id) in exact[hit.call_id] for hit in index.search(requests, probes).collect()
     ) >= 0.9 * exact.size
