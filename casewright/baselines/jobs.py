@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from casewright.baselines import coding, review, sentencing, stand_ins, sweep, trained
 from casewright.baselines.agent_loop import AGENTIC_STEPS, MODEL_BATCH_SIZE, Agent
+from casewright.baselines.resources import required_manual
 from casewright.baselines.single_pass import PREDICTION_ATTEMPTS
 from casewright.clinical.cases import SAMPLE_SEED, chosen_cases, coding_cases
 from casewright.dockets.bundles import SUMMARY_BUDGET, docket_bundles
 from casewright.evaluation import comparison, sentencing_cases
+from casewright.evaluation.coding import CODE_LIST_YEAR
 from casewright.evaluation.reporting import CODE_SCORERS, LEVEL_SCORERS, report_ranking, report_scores
 from casewright.operators.numbering import limited
 from casewright.operators.plugins import Plugin
@@ -36,9 +38,10 @@ def _save_traces(report: RunReport, traces: DataFrame) -> str:
     return f"{report.folder}/agent_traces.parquet"
 
 
-def _report_agent(report: RunReport, scored: DataFrame, scorers: Sequence[str]) -> Summary:
+def _report_agent(report: RunReport, scored: DataFrame, scorers: Sequence[str], **facts: str | None) -> Summary:
     traces = _save_traces(report, scored)
-    return report_scores(report, pinned(scored.drop("messages_json", "spans")), "trace_id", scorers, traces=traces)
+    rows = pinned(scored.drop("messages_json", "spans"))
+    return report_scores(report, rows, "trace_id", scorers, traces=traces, **facts)
 
 
 def run_coding_rag(
@@ -85,7 +88,8 @@ def _coding_agent(
     edition: str | None,
 ) -> Agent:
     if browse:
-        return coding.browsing_agent(tables["source_files"], model or stand_ins.browsing_coder, max_steps, edition)
+        manual = required_manual(tables["source_files"], "code_nodes", CODE_LIST_YEAR, edition)
+        return coding.browsing_agent(manual, model or stand_ins.browsing_coder, max_steps)
     retriever = Retriever(tables["search_chunks"], CODING_SOURCES, index_name, embedder)
     return coding.searching_agent(retriever, model or stand_ins.searching_coder, max_steps)
 
@@ -110,12 +114,13 @@ def run_coding_agent(
 
     It takes the named ``cases`` (hadm_id:subject_id:note_id), else a ``sample``, else the whole cohort; and it takes
     them once for each of the prompt ``variants``, which are names with advice that follows the instructions.
+    The ``edition`` must be readable. By default it is the first such one of 2019, the year of the cohort's codes.
     """
     report = RunReport(tables, output, "run-coding-agent")
     chosen = coding.agent_cases(chosen_cases(coding_cases(tables), cases, sample, None if key_order else seed))
     agent = _coding_agent(tables, browse, model, max_steps, index_name, embedder, edition)
     scored = coding.scored_traces(agent, sweep.with_variants(chosen, variants) if variants else chosen, report.run_id)
-    return _report_agent(report, scored, CODE_SCORERS)
+    return _report_agent(report, scored, CODE_SCORERS, edition=agent.edition)
 
 
 def sweep_prompts(
@@ -227,8 +232,9 @@ def run_review_agent(
     if not overwrite:
         stored = tables.or_empty(ARTIFACTS).where(version() == review_version).select("docket_id").distinct()
         bundles = bundles.join(stored, "docket_id", "left_anti")
-    pace = {"guideline_year": guideline_year, "max_steps": max_steps, "batch_size": batch_size}
-    traces = _save_traces(report, review.review_dockets(bundles, files, model, report.run_id, **pace))
+    manual = required_manual(files, "sentencing_sections", guideline_year)
+    pace = {"max_steps": max_steps, "batch_size": batch_size}
+    traces = _save_traces(report, review.review_dockets(bundles, manual, model, report.run_id, **pace))
     with_traces = Tables(tables.spark, tables.folder, tables.store, {**tables.sources, "agent_traces": traces})
     generated = generate_artifacts(
         with_traces,
@@ -238,7 +244,7 @@ def run_review_agent(
         dockets=dockets,
         overwrite=overwrite,
     )
-    return report.finish(traces=traces, generation=generated)
+    return report.finish(edition=manual.edition, traces=traces, generation=generated)
 
 
 def _report_model(report: RunReport, predicted: DataFrame, scores: DataFrame) -> Summary:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casewright.baselines import coding, review, sentencing, stand_ins, trained
 from casewright.baselines.agent_loop import Agent
+from casewright.baselines.resources import newest_manual
 from casewright.clinical.cases import coding_cases
 from casewright.dockets.bundles import docket_bundles
 from casewright.evaluation.sentencing_cases import all_cases, review_cases
@@ -22,7 +23,7 @@ from casewright.sources.logs import logged_calls
 from casewright.sources.tables import Tables
 
 RUN_ID = "stand-in"
-_CONVERSATION = ("experiment", "state", "status", "error", "steps", "tool_call_count")
+_CONVERSATION = ("experiment", "edition", "state", "status", "error", "steps", "tool_call_count")
 
 
 def _side_by_side(run: Callable[[Agent, DataFrame, str], DataFrame], cases: DataFrame, *agents: Agent) -> DataFrame:
@@ -44,13 +45,16 @@ def coding_rag_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coding_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both coding agents on every cohort case, with their scores. ``jobs.run_coding_agent`` runs one with any model."""
+    """Both coding agents on every cohort case, with their scores. ``jobs.run_coding_agent`` runs one with any model.
+
+    One searches all coding chunks. The other browses the newest readable code list, which ``edition`` names.
+    """
     tables = Tables(spark, data_dir)
     scored = _side_by_side(
         coding.scored_traces,
         coding.agent_cases(coding_cases(tables)),
         coding.searching_agent(Retriever(tables["search_chunks"], CODING_SOURCES), stand_ins.searching_coder),
-        coding.browsing_agent(tables["source_files"], stand_ins.browsing_coder),
+        coding.browsing_agent(newest_manual(tables["source_files"], "code_nodes"), stand_ins.browsing_coder),
     )
     scores = ("precision", "recall", "f1", "exact_match", "primary_correct")
     return scored.select("hadm_id", *_CONVERSATION, "predicted_codes", *scores)
@@ -77,10 +81,14 @@ def sentencing_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artifact that the review agent writes for every docket, with its screening verdict and what it took."""
+    """The artifact that the review agent writes for every docket, with its screening verdict and what it took.
+
+    The agent cites from the newest readable sentencing manual, which ``edition`` names.
+    """
     files = Tables(spark, data_dir)["source_files"]
-    traces = review.review_dockets(docket_bundles(files), files, stand_ins.reviewing_agent, RUN_ID)
-    effort = traces.groupBy("docket_id").agg(
+    manual = newest_manual(files, "sentencing_sections")
+    traces = review.review_dockets(docket_bundles(files), manual, stand_ins.reviewing_agent, RUN_ID)
+    effort = traces.groupBy("docket_id", "edition").agg(
         F.count("*").alias("attempts"), F.sum("tool_call_count").alias("tool_call_count"), F.max("error").alias("error")
     )
     answered = effort.join(generation.stage_answers(traces), "docket_id", "left")
@@ -88,7 +96,7 @@ def review_agent_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         screened(generation.with_assembled_artifact(answered))
         .withColumns({"outcome": generation.stage_outcome(), **fields})
-        .select("docket_id", "outcome", "attempts", "tool_call_count", "error", *fields, "verdict", "artifact_json")
+        .select(*effort.columns, "outcome", *fields, "verdict", "artifact_json")
     )
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.baselines.agent_loop import AGENTIC_STEPS, MODEL_BATCH_SIZE, Agent, as_traces
-from casewright.baselines.resources import files_of_edition, manual_tools, nearest_edition
+from casewright.baselines.resources import Manual, manual_tools
+from casewright.functions.json_compaction import compacted
 from casewright.operators.frames import stacked
-from casewright.operators.plugins import Plugin
-from casewright.review.artifacts import ALLOWED_LABELS, compacted
-from casewright.review.generation import GUIDELINE_YEAR
+from casewright.operators.plugins import BACKOFF_SECONDS, Plugin
+from casewright.plans.lineage import pinned
+from casewright.review.artifacts import ALLOWED_LABELS
 from casewright.traces.replies import with_answer
 from casewright.traces.runs import MAX_ATTEMPTS
 
@@ -35,21 +39,23 @@ def _run_stage(agent: Agent, dockets: DataFrame, inputs: Column, run_id: str) ->
     """The traces of one stage with their ``answer``. Each further attempt takes only the dockets that have none."""
     attempts, pending = [], dockets
     for attempt in range(1, MAX_ATTEMPTS + 1):
-        traces = with_answer(as_traces(agent.converse(pending, inputs), agent.experiment, run_id, attempt))
+        traces = with_answer(as_traces(pinned(agent.converse(pending, inputs)), agent.experiment, run_id, attempt))
         attempts.append(traces)
         pending = traces.where("answer is null").select(*dockets.columns)
         if pending.isEmpty():
             break
+        # Retried alone, a docket cannot fail again because of another one in its batch.
+        agent = replace(agent, batch_size=1)
+        time.sleep(BACKOFF_SECONDS * attempt)
     return stacked(attempts)
 
 
 def review_dockets(
     bundles: DataFrame,
-    files: DataFrame,
+    manual: Manual,
     model: Plugin,
     run_id: str,
     *,
-    guideline_year: int = GUIDELINE_YEAR,
     max_steps: int = AGENTIC_STEPS,
     batch_size: int = MODEL_BATCH_SIZE,
 ) -> DataFrame:
@@ -58,14 +64,14 @@ def review_dockets(
     A docket whose conversation fails, runs out of steps or ends without a JSON object is tried again, up to
     ``MAX_ATTEMPTS`` times in all. Only dockets with an analysis go on to the second stage.
     """
-    edition = nearest_edition(files, r"sentencing\.[^/]+", guideline_year)
-    tools = manual_tools(files_of_edition(files, edition), ["cite"])
+    tools = manual_tools(manual.catalogues, ["cite"])
     analyst, extractor = (
-        Agent(stage, instructions, model, tools, max_steps, batch_size, attempts=1, edition=edition)
+        Agent(stage, instructions, model, tools, max_steps, batch_size, attempts=1, edition=manual.edition)
         for stage, instructions in INSTRUCTIONS.items()
     )
     dockets = bundles.selectExpr("docket_id as case_id", "docket_id", "case_summary")
-    first = _run_stage(analyst, dockets, F.struct("docket_id", "case_summary"), run_id)
+    year = F.substring_index(F.lit(manual.edition), "/", -1).try_cast("int").alias("guideline_year")
+    first = _run_stage(analyst, dockets, F.struct("docket_id", year, "case_summary"), run_id)
     analysis = compacted(F.col("braced"))["compact_json"].alias("analysis")
     analysed = first.where("answer is not null").select(*dockets.columns, analysis).fillna({"analysis": "{}"})
     second = _run_stage(extractor, analysed, F.struct("docket_id", "case_summary", "analysis"), run_id)

@@ -12,6 +12,7 @@ from casewright.evaluation.case_sources import FLAG
 from casewright.evaluation.sentencing import with_level_scores
 from casewright.functions.text import trimmed_or_null
 from casewright.lookups.tools import LEGAL_TOOLS
+from casewright.manuals.catalogues import Catalogues
 from casewright.operators.plugins import Plugin
 from casewright.plans.lineage import pinned
 from casewright.search.requests import MAX_HITS, text_requests
@@ -68,7 +69,7 @@ def searching_agent(retriever: Retriever, model: Plugin, max_steps: int | None =
 
 def browsing_agent(files: DataFrame, cases: DataFrame, model: Plugin, max_steps: int | None = None) -> Agent:
     """The agent with the lookups on the edition of each case's year."""
-    tools = manual_tools(files_for_cases(files, cases), LEGAL_TOOLS)
+    tools = manual_tools(Catalogues(files_for_cases(files, cases), reuse=True), LEGAL_TOOLS)
     return Agent(TOOL_SENTENCING, BROWSING_INSTRUCTIONS, model, tools, max_steps or TOOL_STEPS)
 
 

@@ -6,7 +6,7 @@ same input always gives the same predictions.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,11 @@ MIN_CONFIDENCE = 0.6
 IMAGINARY_CASES = 1.5
 # A rule must also explain this share of its code's cases.
 MIN_COVERAGE = 0.25
+PAIRS_PER_SHARE = 50_000
 
 LOWEST_LEVEL, HIGHEST_LEVEL = 1, 43
-LEVEL_FEATURES = 300
+LEVEL_HASH_BUCKETS = 2**16
+LEVEL_ITERATIONS = 30
 LEVEL_PENALTY = 0.05
 
 
@@ -56,7 +58,7 @@ def commonest_codes(cases: DataFrame, count: int) -> list[str]:
 
 def _with_case_counts(train: DataFrame, listed: str, item: str) -> DataFrame:
     """One row per case and ``item`` of its list, with ``<item>_cases``; items too rare for any rule are left out."""
-    items = train.select("hadm_id", F.explode(listed).alias(item))
+    items = train.select("hadm_id", "shares", F.explode(listed).alias(item))
     count = F.col(f"{item}_cases")
     counts = items.groupBy(item).agg(F.count("*").alias(f"{item}_cases"))
     return lookup(items, counts.where(count / (count + IMAGINARY_CASES) >= MIN_CONFIDENCE), [item], "inner")
@@ -67,12 +69,15 @@ def learn_code_rules(cases: DataFrame) -> DataFrame:
 
     A rule can reach both ``MIN_CONFIDENCE`` and ``MIN_COVERAGE`` only if its phrase and its code are about equally
     frequent. Only such pairs are counted, which loses no rule: the size filter of Bayardo, Ma and Srikant (2007).
+    The phrases of a stay with very many pairs are dealt out in shares, each of which meets a copy of its codes.
     """
-    train = cases.where("split = 'train'")
+    pairs = F.size("phrases").cast("bigint") * F.size("expected_codes")
+    train = cases.where("split = 'train'").withColumn("shares", F.floor(pairs / PAIRS_PER_SHARE) + 1)
+    phrases = _with_case_counts(train, "phrases", "phrase").withColumn("share", F.pmod("phrase", "shares"))
+    codes = _with_case_counts(train, "expected_codes", "code").selectExpr("*", "explode(sequence(0, shares - 1)) share")
     phrase_cases, code_cases, together = F.col("phrase_cases"), F.col("code_cases"), F.col("together")
     return (
-        _with_case_counts(train, "phrases", "phrase")
-        .join(_with_case_counts(train, "expected_codes", "code"), "hadm_id")
+        phrases.join(codes, ["hadm_id", "share"])
         .where((code_cases >= MIN_CONFIDENCE * phrase_cases) & (phrase_cases >= MIN_COVERAGE * code_cases))
         .groupBy("phrase", "code", phrase_cases, code_cases)
         .agg(F.count("*").alias("together"))
@@ -116,31 +121,21 @@ def level_cases(dataset: DataFrame) -> DataFrame:
     return pinned(cases)
 
 
-def _telling_words(train: DataFrame, size: int, mean_level: float) -> list[str]:
-    """The ``LEVEL_FEATURES`` words that explain the most variance of the level, each taken alone."""
-    cases, level = F.col("cases"), F.col("level")
-    words = (
-        train.select(F.explode("words").alias("word"), "expected_level")
-        .groupBy("word")
-        .agg(F.count("*").alias("cases"), F.avg("expected_level").alias("level"))
-        .where(cases.between(2, size - 1))
-    )
-    explained = F.pow(level - mean_level, 2) * cases / (size - cases)
-    return [row.word for row in words.orderBy(explained.desc(), "word").take(LEVEL_FEATURES)]
-
-
 def predict_levels(cases: DataFrame) -> DataFrame:
-    """Add ``predicted_level`` to ``level_cases``, from a lasso regression on the presence of telling words.
+    """Add ``predicted_level`` to ``level_cases``, from a lasso regression on the hashed presence of all words.
 
     A level is a base plus adjustments that particular facts trigger, which is the shape of a sparse linear model.
     """
     train = cases.where("split = 'train'")
-    size, mean_level = train.agg(F.count("*"), F.avg("expected_level")).first()
-    vocabulary = _telling_words(train, size, mean_level) if size else []
-    if vocabulary:
-        features = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    has_words, mean_level = train.agg(F.bool_or(F.size("words") > 0), F.avg("expected_level")).first()
+    if has_words:
+        features = HashingTF(inputCol="words", outputCol="features", numFeatures=LEVEL_HASH_BUCKETS, binary=True)
         lasso = LinearRegression(
-            labelCol="expected_level", regParam=LEVEL_PENALTY, elasticNetParam=1.0, solver="normal"
+            labelCol="expected_level",
+            regParam=LEVEL_PENALTY,
+            elasticNetParam=1.0,
+            solver="l-bfgs",
+            maxIter=LEVEL_ITERATIONS,
         )
         estimated = lasso.fit(features.transform(train)).transform(features.transform(cases))
     else:

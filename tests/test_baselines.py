@@ -5,8 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from casewright.baselines import jobs, stand_ins, trained
+from casewright.baselines import agent_loop, jobs, stand_ins, trained
 from casewright.baselines.agent_loop import Agent
+from casewright.plans.lineage import pinned
 from casewright.review.store import ARTIFACTS
 from casewright.sources.layouts import SourceError
 from casewright.sources.tables import Tables
@@ -135,7 +136,7 @@ def test_the_review_agent_retries_failed_dockets_and_stores_the_rest(odd_tables,
             "no JSON" if '"docket_id":"77"' in one[1]["content"] else turn for one, turn in zip(conversations, turns)
         ]
 
-    summary = jobs.run_review_agent(odd_tables, output, model=model, review_version=9)
+    summary = jobs.run_review_agent(odd_tables, output, model=model, review_version=9, guideline_year=2019)
     assert [summary["generation"][outcome] for outcome in ("generated", "stage1_failed")] == [1, 2]
     retries = retry_outcomes(odd_tables.spark.read.parquet(summary["traces"])).select(
         "docket_id", "experiment", "attempts_used", "error"
@@ -166,3 +167,25 @@ def test_neither_test_labels_nor_row_order_affect_a_prediction(tables):
     ):
         relabelled = cases.withColumn(label, F.expr(f"if(split = 'test', {wrong}, {label})")).repartition(3)
         assert_same_rows(rows_of(predict(relabelled).drop(label)), rows_of(predict(cases)))
+
+
+def test_a_year_without_a_readable_manual_is_an_error(odd_tables, output):
+    with pytest.raises(SourceError, match="No manual of 2005"):
+        jobs.run_review_agent(odd_tables, output, guideline_year=2005)
+    with pytest.raises(SourceError, match="No manual of manuals/none/2019"):
+        jobs.run_coding_agent(odd_tables, output, browse=True, edition="manuals/none/2019")
+
+
+def test_a_long_conversation_checkpoints_each_message_once(spark, monkeypatch):
+    def turn(conversation):
+        heard = [json.loads(message["content"])[0]["echo"] for message in conversation if message["role"] == "tool"]
+        return {"tool_calls": [{"name": "echo", "argument": str(len(heard))}]} if len(heard) < 11 else " ".join(heard)
+
+    saved = []
+    monkeypatch.setattr(agent_loop, "pinned", lambda frame: saved.append(pinned(frame)) or saved[-1])
+    tools = {"echo": lambda calls: calls.selectExpr("call_id", "argument as echo")}
+    agent = Agent("trial", "Count.", lambda batch: map(turn, batch), tools)
+    ended = agent.converse(spark.range(1, numPartitions=1).selectExpr("id as case_id"), F.struct("case_id")).first()
+    assert (ended.steps, ended.reply.split()) == (12, list(map(str, range(11))))
+    assert all("messages" not in frame.columns for frame in saved)
+    assert sum(len(frame.first().new_messages) for frame in saved) == len(json.loads(ended.messages_json)) == 24
