@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casewright.lookups import routes
 from casewright.lookups.tools import answer
 from casewright.manuals.catalogues import Catalogues
+from casewright.sources.layouts import LAYOUTS
 from casewright.sources.logs import logged_calls
 from casewright.sources.tables import Tables
 
@@ -85,3 +86,19 @@ def statute_guideline_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statute section linked to its guideline sections, or the point at which that fails."""
     catalogues = Catalogues(Tables(spark, data_dir)["source_files"])
     return routes.statute_routes(*catalogues.all_of("statute_sections", "statute_index", "sentencing_sections"))
+
+
+def _listings(spark: SparkSession, data_dir: str, logged_tool: str, tool: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    calls = logged_calls(tables["browse_calls"], logged_tool).to(LAYOUTS["service_calls"].schema)
+    return answer(tool, calls, Catalogues(tables["source_files"]))
+
+
+def statute_chapter_browse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chapters of the statute book that each listing call names."""
+    return _listings(spark, data_dir, "list_statute_chapters", "list_statute_chapters")
+
+
+def sentencing_contents_browse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contents of the sentencing manual that each listing call names, with the ids that open them."""
+    return _listings(spark, data_dir, "list_sentencing_contents", "list_contents")

@@ -349,6 +349,12 @@ def agent_traces():
 
 
 ODD_ROWS = {
+    "browse_calls": rows_of(
+        "call_id called_at tool edition",
+        (-1, START, "list_statute_chapters", EDITION),
+        (-2, START, "list_sentencing_contents", EDITION),
+        (-3, START, "list_sentencing_contents", None),
+    ),
     "patients": rows_of(
         "subject_id anchor_year anchor_year_group", (1, 2150, "2017 to 2018"), (2, None, "2018"), (3, 2150, "18")
     ),
