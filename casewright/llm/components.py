@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.llm.salting import salted_join, with_group_totals
+from casewright.llm.salting import with_group_totals
 from casewright.plans.lineage import pinned_and_measured
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For edges from an ``id`` to a smaller ``parent``: each id with the smallest of its component as ``root``.
+    """For edges from an ``id`` to a smaller ``parent``: the same number of rows of an id and its component's ``root``.
 
-    The roots themselves have no row. A pass hooks all parents of an id onto the smallest one and then replaces every
-    parent by its own, which halves the height of the trees, until only stars remain. Every pass is checkpointed.
+    The root is the smallest id and has no row itself. Passes take turns in hooking the smaller and the larger
+    neighbours of every id onto its least one, until only stars remain (Kiveris et al., 2014). That takes a logarithmic
+    number of passes in practice, and each is checkpointed.
     """
-    while True:
-        edges = edges.select("id", "parent").distinct()
-        hooked = with_group_totals(edges, ["id"], "parent", least=F.min("parent")).select(
-            F.expr("if(parent = least, id, parent)").alias("id"), "least", (F.col("group_size") > 1).alias("forked")
-        )
-        above = edges.groupBy(F.col("id").alias("least")).agg(F.min("parent").alias("above"))
-        jumped = salted_join(hooked, above, "least", "id", "left").select(
-            "id", F.coalesce("above", "least").alias("parent"), F.expr("forked or above is not null").alias("moved")
+    both_ways = "inline(array(struct(id as node, parent as other), struct(parent as node, id as other)))"
+    for hooked in cycle(["other < node", "other > node"]):
+        extremes = {"low": F.min("other"), "high": F.max("other")}
+        around = with_group_totals(edges.selectExpr(both_ways), ["node"], "other", **extremes)
+        around, unsettled = pinned_and_measured(around, F.expr("count_if(low < node and low < high)"))
+        edges = around.where(hooked).selectExpr(
+            "if(other = least(low, node), node, other) as id", "least(low, node) as parent"
         )
-        edges, moved = pinned_and_measured(jumped, F.count_if("moved"))
-        if not moved:
-            return edges.select("id", F.col("parent").alias("root"))
+        if not unsettled:
+            return edges.withColumnRenamed("parent", "root")

@@ -26,9 +26,10 @@ from casewright.llm.components import component_roots
 from casewright.llm.documents import identified
 from casewright.llm.jaccard_tiles import verified_tiles
 from casewright.llm.lsh_forest import Forest, shared_nodes
-from casewright.llm.salting import salted_join, with_group_totals
+from casewright.llm.salting import join_on_salts, salts, with_group_totals
 from casewright.llm.shingles import shingle
 from casewright.llm.tasks import Batches, pieces
+from casewright.operators.frames import stacked
 from casewright.operators.keyed import broadcast_if_small, first_per_key
 from casewright.plans.concurrency import spread
 from casewright.plans.lineage import pinned, pinned_and_measured
@@ -42,14 +43,19 @@ _TILES_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A join that is ready to be verified. ``members`` maps each ``doc_id`` to the ``id`` of its text."""
+    """A join that is ready to be verified: the ``signed`` documents, their distinct ``texts`` and the ``tiles``."""
 
     docs: DataFrame
-    members: DataFrame
+    signed: DataFrame
+    texts: DataFrame
     tiles: DataFrame
     width: int
     threshold: float
 
+    def members(self) -> DataFrame:
+        """Each ``doc_id`` that has words, with the ``id`` of its text."""
+        return join_on_salts(self.signed, self.texts, ["fingerprint"], "doc_id").select("doc_id", "id")
+
     def pairs(self) -> DataFrame:
         """Every link between different texts: ``left_id`` < ``right_id`` and their ``similarity``."""
         width, threshold = self.width, self.threshold
@@ -67,17 +73,6 @@ class JaccardJoin:
         ``n_links`` counts the other documents that it is similar to, exact copies included. A tile reports one row
         per text instead of one per link, so the rows do not grow with the square of a group.
         """
-        linked = self._linked()
-        return self.docs.select("doc_id").distinct().join(linked, "doc_id", "left").select(
-            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
-        )
-
-    def survivors(self) -> DataFrame:
-        """The rows, with all their columns, of the first document of each class."""
-        dropped = self._linked().where("class_id != doc_id").select("doc_id")
-        return self.docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(self.docs["*"])
-
-    def _linked(self) -> DataFrame:
         width, threshold = self.width, self.threshold
 
         def summaries(batches: Batches) -> Batches:
@@ -88,60 +83,65 @@ class JaccardJoin:
                 yield pa.record_batch({"id": ids, "parent": parents, "links": links}).filter(links > 0)
 
         found = pinned(self.tiles.mapInArrow(summaries, "id bigint, parent bigint, links bigint"))
-        texts = found.groupBy("id").agg(F.sum("links").alias("links"))
-        texts = texts.join(component_roots(found.where("parent < id")), "id", "left")
-        return salted_join(self.members, texts, "id", "doc_id", "left").select(
-            "doc_id",
-            F.coalesce("root", "id").alias("class_id"),
-            F.expr("copies - 1 + zeroifnull(links)").alias("n_links"),
+        facts = stacked([self.texts, found, component_roots(found.where("parent < id"))])
+        texts = facts.groupBy("id").agg(
+            F.coalesce(F.min("root"), "id").alias("root"),
+            F.expr("max(copies) - 1 + zeroifnull(sum(links)) as links"),
+            *(F.any_value(name, True).alias(name) for name in ("fingerprint", "salts")),
+        )
+        return join_on_salts(self.signed, texts, ["fingerprint"], "doc_id", "left").selectExpr(
+            "doc_id", "coalesce(root, doc_id) as class_id", "zeroifnull(links) as n_links"
         )
 
+    def survivors(self) -> DataFrame:
+        """The rows, with all their columns, of the first document of each class."""
+        dropped = self.classes().where("class_id != doc_id").select("doc_id")
+        return self.docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(self.docs["*"])
+
 
 def jaccard_join(
     docs: DataFrame, forest: Forest = Forest(), width: int = SHINGLE_WORDS, block_texts: int = BLOCK_TEXTS
 ) -> JaccardJoin:
     """Find the candidates among ``docs`` for a similarity of at least ``forest.threshold``."""
-    rows = identified(docs).where("doc_id is not null")
-    signed = first_per_key(_signed(rows, forest, width), ["doc_id"], ["text_hash"])
-    signed, count = pinned_and_measured(signed, F.count("*"))
-    members = pinned(
-        with_group_totals(signed.drop("signature"), ["fingerprint"], "doc_id", id=F.min("doc_id"))
-        .withColumnRenamed("group_size", "copies")
-        .drop("fingerprint")
+    rows = identified(docs.select("doc_id", F.when(F.isnotnull("doc_id"), F.col("text")).alias("text")))
+    signed = pinned(first_per_key(_signed(rows, forest, width), ["doc_id"], ["text_hash"]))
+    texts = signed.dropna(subset="fingerprint").groupBy("fingerprint").agg(
+        F.min("doc_id").alias("id"),
+        F.count("*").alias("copies"),
+        salts("doc_id"),
+        *(F.min_by(name, "doc_id").alias(name) for name in ("text_hash", "size", "signature")),
     )
-    texts = members.where("doc_id = id")
-    nodes = pinned(shared_nodes(signed.join(texts.select("doc_id", "id"), "doc_id"), count, forest))
+    texts, count = pinned_and_measured(texts, F.count("*"))
 
-    wanted = broadcast_if_small(texts.join(nodes, "id", "left_semi"))
-    candidates = first_per_key(rows.join(wanted, ["doc_id", "text_hash"]), ["id"], ["text_hash"])
-    candidates = pinned(candidates.select("id", "copies", "size", "text"))
-    nodes = _without_strays(nodes, candidates, width, forest.threshold, block_texts)
-    tiles = _tiles(nodes, candidates, block_texts)
-    return JaccardJoin(docs, members.select("doc_id", "id", "copies"), tiles, width, forest.threshold)
+    met = shared_nodes(texts, count, forest).join(texts.select("id", "text_hash", "copies", "size"), "id")
+    met, largest_node = pinned_and_measured(met, F.max(F.array_max("nodes.size")))
+    key = ["id", "text_hash"]
+    wanted = rows.withColumnRenamed("doc_id", "id").join(broadcast_if_small(met.select(*key)), key)
+    candidates = pinned(wanted.dropDuplicates(key).join(met, key))
+    if (largest_node or 0) > block_texts:
+        candidates = pinned(_without_strays(candidates, width, forest.threshold, block_texts))
+    return JaccardJoin(docs, signed, texts, _tiles(candidates, block_texts), width, forest.threshold)
 
 
 def _signed(rows: DataFrame, forest: Forest, width: int) -> DataFrame:
-    """The rows that have words, with their number of shingles, a 128-bit fingerprint and a signature."""
+    """Each row's number of shingles and, if it has any, a 128-bit fingerprint of them and a signature."""
 
     def sign(batches: Batches) -> Batches:
         for piece in pieces(batches):
             shingles = shingle(piece["text"], width)
-            filled, signatures = shingles.filled(), shingles.signatures(forest.signature_digits, forest.seed)
-            columns = {
-                "doc_id": piece["doc_id"].take(filled),
-                "text_hash": piece["text_hash"].take(filled),
-                "size": np.diff(shingles.offsets)[filled],
-                "fingerprint": pa.array([xxhash.xxh3_128_digest(shingles.of(text)) for text in filled], pa.binary()),
-                "signature": pa.array(map(bytes, signatures), pa.binary()),
-            }
-            yield pa.record_batch(columns)
+            sizes = np.diff(shingles.offsets)
+            fingerprints = (xxhash.xxh3_128_digest(shingles.of(text)) for text in shingles.filled())
+            signatures = map(bytes, shingles.signatures(forest.signature_digits, forest.seed))
+            places = pa.array(np.cumsum(sizes > 0) - 1, mask=sizes == 0)
+            signed = piece.drop_columns("text").append_column("size", pa.array(sizes))
+            for name, values in {"fingerprint": fingerprints, "signature": signatures}.items():
+                signed = signed.append_column(name, pa.array(values, pa.binary()).take(places))
+            yield signed
 
     return rows.mapInArrow(sign, "doc_id bigint, text_hash bigint, size bigint, fingerprint binary, signature binary")
 
 
-def _without_strays(
-    nodes: DataFrame, candidates: DataFrame, width: int, threshold: float, block_texts: int
-) -> DataFrame:
+def _without_strays(candidates: DataFrame, width: int, threshold: float, block_texts: int) -> DataFrame:
     """Take out of the crowded nodes the texts that provably have no link in them.
 
     A passage that many documents share crowds them into one node without making them similar. A text can only have a
@@ -154,29 +154,32 @@ def _without_strays(
             sets = [shingles.distinct(text).view(np.int64) for text in range(len(piece))]
             yield pa.record_batch({"id": piece["id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    crowded = F.col("group_size") > block_texts
-    in_crowds = candidates.join(nodes.where(crowded), "id", "left_semi")
-    sets = in_crowds.mapInArrow(shingle_sets, "id bigint, shingles array<bigint>")
-    uses = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    crowded = candidates.where(F.array_max("nodes.size") > block_texts).select("id", "text")
+    sets = crowded.mapInArrow(shingle_sets, "id bigint, shingles array<bigint>")
+    uses = sets.selectExpr("id", "size(shingles) as size", "explode(shingles) as shingle")
     holders = uses.groupBy("shingle").agg(
         F.count("*").alias("texts"), F.min("id").alias("id"), F.min("size").alias("size")
     )
-    unshared = holders.where("texts = 1").groupBy("id", "size").count()
-    strays = unshared.where(F.expr("(size - count) / size") < threshold).select("id", F.lit(True).alias("crowded"))
-    return nodes.withColumn("crowded", crowded).join(strays, ["id", "crowded"], "left_anti").select("node", "id")
+    unshared = holders.where("texts = 1").groupBy("id").agg(F.expr("(min(size) - count(*)) / min(size) as shared"))
+    strays = unshared.where(F.col("shared") < threshold)
+    nodes = F.filter("nodes", lambda node: F.isnull("shared") | (node.size <= block_texts))
+    return candidates.join(strays, "id", "left").withColumn("nodes", nodes).where("size(nodes) > 0").drop("shared")
 
 
-def _tiles(nodes: DataFrame, candidates: DataFrame, block_texts: int) -> DataFrame:
+def _tiles(candidates: DataFrame, block_texts: int) -> DataFrame:
     """The candidates, copied to each tile of their block and sorted by tile."""
     # Texts that meet mostly agree on the neighbour with the least hash, which gives a group few blocks and few tiles.
-    nodes = pinned(with_group_totals(pinned(nodes), ["node"], "id", min_size=2, home=F.min(F.xxhash64("id"))))
-    homes = nodes.groupBy("id").agg(F.min("home").alias("home")).join(candidates.select("id", "size"), "id")
-    homes = with_group_totals(homes, ["home"], "id", shingles=F.sum("size"))
+    at_home = candidates.withColumn("home", F.array_min("nodes.lead"))
+    at_home = with_group_totals(at_home, ["home"], "id", shingles=F.sum("size"))
     parts = F.ceil(F.greatest(F.col("group_size") / block_texts, F.col("shingles") / BLOCK_SHINGLES))
-    blocks = pinned(homes.select("id", F.xxhash64("home", F.pmod(F.hash("id"), parts)).alias("block")))
-
-    visits = nodes.join(blocks, "id").select("node", "block").distinct()
-    partners = salted_join(visits, visits.withColumnRenamed("block", "partner"), "node", "block")
-    rows = candidates.join(blocks, "id").join(partners.select("block", "partner").distinct(), "block")
-    rows = rows.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return spread(rows.drop("size", "partner"), "low", "high").sortWithinPartitions("low", "high")
+    block = F.xxhash64("home", F.pmod(F.hash("id"), parts))
+    blocks = pinned(at_home.select(block.alias("block"), "id", "copies", "text", F.col("nodes.key").alias("nodes")))
+
+    visits = blocks.selectExpr("block", "explode(nodes) as node")
+    meetings = visits.groupBy("node").agg(F.collect_set("block").alias("met"))
+    partners = meetings.selectExpr("explode(met) as block", "met").selectExpr("block", "explode(met) as partner")
+    partners = partners.groupBy("block").agg(F.collect_set("partner").alias("partners"))
+    rows = blocks.join(partners, "block").withColumn("partner", F.explode("partners")).selectExpr(
+        "least(block, partner) as low", "greatest(block, partner) as high", "block", "id", "copies", "text"
+    )
+    return spread(rows, "low", "high").sortWithinPartitions("low", "high")

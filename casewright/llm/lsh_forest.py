@@ -3,7 +3,7 @@
 A signature gives one label per tree. Two texts of Jaccard similarity s share the first d digits of a label with
 probability s^d, so all L trees miss them with probability (1 - s^d)^L. Each text starts at its full labels and shortens
 the matched prefix until the chance of missing any of its links is within the target. A text among many similar ones has
-more links to miss, and so climbs higher than a lone one.
+more links to miss, and so climbs higher than a lone one. Each link is covered by the bound of the end that stops first.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _MAX_DEPTH = 32
 
 @dataclass(frozen=True)
 class Forest:
-    """``recall`` is the wanted chance that a text meets all its links, even if all lie right at the ``threshold``."""
+    """``recall`` is the wanted chance that a text misses none of its links, even if all lie at the ``threshold``."""
 
     threshold: float = 0.8
     recall: float = 0.99999
@@ -86,31 +86,28 @@ def _leaves(signatures: DataFrame, forest: Forest, min_depth: int) -> DataFrame:
     return tries.mapInArrow(matched, "label binary, id bigint, shared int")
 
 
-def _stopping_depths(leaves: DataFrame, forest: Forest, min_depth: int) -> DataFrame:
-    """The ``depth`` to which each text that met another at its full labels shortens them."""
-    full = with_group_totals(leaves.where(F.col("shared") == forest.label_digits), ["label"], "id", min_size=2)
+def _stopping_depth(meetings: Column, forest: Forest, min_depth: int) -> Column:
+    """The depth to which a text shortens its labels if it met other texts so often at their full length."""
     # Every link is expected to be met in at least this many trees, so the meetings bound the number of links.
-    meetings_per_link = forest.trees * forest.threshold**forest.label_digits
-    texts = full.groupBy("id").agg((F.sum(F.col("group_size") - 1) / meetings_per_link).alias("links"))
-    reached = (
-        F.when(F.col("links") * forest.miss_chance(depth) <= 1 - forest.recall, depth)
-        for depth in range(forest.label_digits, min_depth, -1)
-    )
-    return texts.select("id", F.coalesce(*reached, F.lit(min_depth)).alias("depth"))
+    links = meetings / (forest.trees * forest.threshold**forest.label_digits)
+    depths = range(forest.label_digits, min_depth, -1)
+    reached = (F.when(links * forest.miss_chance(depth) <= 1 - forest.recall, depth) for depth in depths)
+    return F.coalesce(*reached, F.lit(min_depth))
 
 
 def shared_nodes(signatures: DataFrame, count: int, forest: Forest) -> DataFrame:
-    """The trie nodes at which any of the ``count`` texts (``id``, ``signature``) stops and meets others.
+    """For those of the ``count`` texts (``id``, ``signature``) that meet others: the trie ``nodes`` where they do.
 
-    Returns a row for each ``node`` and each ``id`` below it, with the node's ``group_size``. Two texts are candidates
-    if they share one of these nodes; the pairs themselves are never listed.
+    Each has a ``key``, a ``size`` and a ``lead``, the least hash of the ids below it. Two texts are candidates if they
+    pass the same node; the pairs themselves are never listed.
     """
     min_depth = forest.depth_for(max(count, 1))
-    leaves = pinned(_leaves(signatures, forest, min_depth))
-    ancestors = (
-        leaves.join(_stopping_depths(leaves, forest, min_depth), "id", "left")
-        .withColumn("level", F.explode(F.sequence(F.lit(min_depth), "shared")))
-        .select(_prefix(F.col("level")).alias("node"), "id", F.expr("level <=> depth").alias("stops"))
+    levels = F.explode(F.sequence(F.lit(min_depth), "shared"))
+    ancestors = pinned(_leaves(signatures, forest, min_depth)).withColumn("level", levels)
+    ancestors = ancestors.select("id", "level", F.xxhash64(_prefix(F.col("level"))).alias("key"))
+    met = with_group_totals(ancestors, ["key"], "id", min_size=2, lead=F.min(F.xxhash64("id"))).groupBy("id").agg(
+        F.expr(f"sum(if(level = {forest.label_digits}, group_size - 1, 0)) as meetings"),
+        F.expr("collect_list(struct(key, level, group_size as size, lead)) as nodes"),
     )
-    nodes = with_group_totals(ancestors, ["node"], "id", min_size=2, visited=F.bool_or("stops"))
-    return nodes.where("visited").select("node", "id", "group_size")
+    depth = _stopping_depth(F.col("meetings"), forest, min_depth)
+    return met.where("meetings > 0").select("id", F.filter("nodes", lambda node: node.level >= depth).alias("nodes"))

@@ -14,24 +14,32 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+def salts(spread_by: str) -> Column:
+    """Aggregate: the salts of a key's rows, as the column that ``join_on_salts`` needs."""
+    return F.collect_set(_salt(spread_by)).alias("salts")
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, min_size: int = 1, **aggregates: Column
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(SALTS))
+
+
+def join_on_salts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """The rows of the keys that have at least ``min_size`` rows, each with its key's ``group_size`` and aggregates."""
-    rows = _salted(rows, spread_by)
-    totals = {"_salt": F.collect_set("_salt"), "group_size": F.count("*"), **aggregates}
-    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    groups = groups.where(F.col("group_size") >= min_size).withColumn("_salt", F.explode("_salt"))
-    return rows.join(groups, [*keys, "_salt"]).drop("_salt")
+    """An inner or left join of ``rows`` to a ``table`` that has few rows per key and knows each key's ``salts``."""
+    copies = table.withColumn("_salt", F.explode("salts")).drop("salts")
+    return rows.withColumn("_salt", _salt(spread_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join of ``rows`` to a ``table`` that has few rows per key."""
-    rows = _salted(rows, spread_by)
-    salts = rows.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
-    copies = table.join(salts, key).withColumn("_salt", F.explode("_salt"))
-    return rows.join(copies, [key, "_salt"], how).drop("_salt")
+    """The same for a table that does not know the salts."""
+    return join_on_salts(rows, table.join(rows.groupBy(key).agg(salts(spread_by)), key), [key], spread_by, how)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, min_size: int = 1, **aggregates: Column
+) -> DataFrame:
+    """The rows of the keys that have at least ``min_size`` rows, each with its key's ``group_size`` and aggregates."""
+    totals = (total.alias(name) for name, total in {"group_size": F.count("*"), **aggregates}.items())
+    groups = rows.groupBy(*keys).agg(salts(spread_by), *totals)
+    return join_on_salts(rows, groups.where(F.col("group_size") >= min_size), keys, spread_by)
