@@ -4,8 +4,8 @@ Articles have many characters per tag and few of them in links; menus have the o
 link-adjusted density, and the container whose children's densities add up highest is the heart of the article. The
 lowest density on the path from there up to the body is the page's threshold for further content.
 
-Density cannot tell an article from other prose, such as reader comments. Elements that the page itself labels as
-furniture therefore count towards the densities, but add nothing to a sum and are never selected.
+Density cannot tell an article from other prose, such as reader comments. What is known to be furniture therefore counts
+towards the densities, but adds nothing to a sum and is never selected.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.llm.html_furniture import furniture
 from casewright.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, PROSE, Node, parse
 from casewright.llm.tasks import text_runs
 
 # A region apart from the densest one needs this share of its density sum, which a lone notice does not reach.
 MIN_REGION_SHARE = 0.3
+# Inside the content, these are dropped if they are mostly links and miss the threshold.
+_LISTS = ("div", "section", "ol", "ul")
 
 
 def composite_densities(counts: np.ndarray) -> np.ndarray:
@@ -34,20 +37,6 @@ def composite_densities(counts: np.ndarray) -> np.ndarray:
     return chars / tags * np.log(np.maximum(chars / linked * tags / link_tags, 1)) / np.log(base)
 
 
-def _subtree_counts(nodes: list[Node]) -> np.ndarray:
-    chars = [len(" ".join(node.text.split())) for node in nodes]
-    counts = [[size, size * node.in_link, 0, 0] for node, size in zip(nodes, chars)]
-    for index in range(len(nodes) - 1, 0, -1):
-        node, own = nodes[index], counts[index]
-        if not node.unseen:
-            total = counts[node.parent]
-            total[0] += own[0]
-            total[1] += own[1]
-            total[2] += own[2] + bool(node.tag)
-            total[3] += own[3] + (node.tag == "a")
-    return np.array(counts, float)
-
-
 def _path_to_body(nodes: list[Node], index: int) -> list[int]:
     path = [index]
     while path[-1]:
@@ -55,68 +44,71 @@ def _path_to_body(nodes: list[Node], index: int) -> list[int]:
     return path
 
 
-def _furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes lie in furniture. What wraps the main element is none, nor is a form that wraps the whole page."""
-    wraps_main = [node.tag == "main" for node in nodes]
-    wraps_story = [node.tag in ("article", "h1") for node in nodes]
-    for index in range(len(nodes) - 1, 0, -1):
-        wraps_main[nodes[index].parent] |= wraps_main[index]
-        wraps_story[nodes[index].parent] |= wraps_story[index]
-    inside = [False] * len(nodes)
-    for index, node in enumerate(nodes):
-        wrapper = wraps_main[index] or (node.tag == "form" and wraps_story[index])
-        inside[index] = inside[node.parent] or (node.furniture and not wrapper)
-    return inside
-
-
-def _density_sums(nodes: list[Node], density: list[float], furniture: list[bool]) -> tuple[list[float], list[int]]:
-    """The sum of child densities of every container of blocks, and for each node the highest one in its subtree."""
-    sums, holds_blocks, densest = [0.0] * len(nodes), [False] * len(nodes), list(range(len(nodes)))
-    for index, node in enumerate(nodes[1:], 1):
-        holds_blocks[node.parent] |= node.tag in BLOCKS
-        if nodes[node.parent].tag in CONTAINERS and not furniture[index]:
-            sums[node.parent] += density[index]
-    sums = [total * holds for total, holds in zip(sums, holds_blocks)]
-    for index in range(len(nodes) - 1, 0, -1):
-        parent = nodes[index].parent
-        if sums[densest[index]] > sums[densest[parent]]:
-            densest[parent] = densest[index]
-    return sums, densest
-
-
-def _regions(nodes: list[Node], density: list[float], furniture: list[bool]) -> tuple[set[int], float]:
-    """The roots of the subtrees that hold the main content, and the page's threshold."""
-    sums, densest = _density_sums(nodes, density, furniture)
-    heart = densest[0]
-    path = _path_to_body(nodes, heart)
-    threshold = min(density[index] for index in path)
-    # A section that wins stands for the article element around it, whose short parts belong to the text too.
-    roots = {next((index for index in path if nodes[index].tag == "article"), heart)}
-    dense = [True] * len(nodes)
-    for index, node in enumerate(nodes):
-        dense[index] = dense[node.parent] and density[index] >= threshold
-        if dense[index] and sums[densest[index]] > MIN_REGION_SHARE * sums[heart]:
-            roots.add(densest[index])
-        elif dense[index] and node.parent == nodes[heart].parent and node.tag in (PROSE if node.parent else HEADINGS):
-            roots.add(index)
-    return roots, threshold
+class _Page:
+    """A page's nodes with their ``density``, the ``sums`` of their children's, and the ``densest`` node below each."""
+
+    def __init__(self, html: str):
+        nodes = self.nodes = parse(html)
+        counts = np.array([(node.chars, node.link_chars, node.tags, node.link_tags) for node in nodes], float)
+        self.density, self.furniture = composite_densities(counts).tolist(), furniture(nodes)
+        self.sums, self.densest = [0.0] * len(nodes), list(range(len(nodes)))
+        # Only containers of blocks compete, or a long paragraph would win against the article around it.
+        containers = {node.parent for node in nodes if node.tag in BLOCKS and nodes[node.parent].tag in CONTAINERS}
+        for index in range(len(nodes) - 1, -1, -1):
+            parent = nodes[index].parent
+            if self.sums[index] >= self.sums[self.densest[index]]:
+                self.densest[index] = index
+            if index and parent in containers and not self.furniture[index]:
+                self.sums[parent] += self.density[index]
+            if self.densest[parent] == parent or self.sums[self.densest[index]] >= self.sums[self.densest[parent]]:
+                self.densest[parent] = self.densest[index]
+
+    def heart(self) -> int:
+        """The node with the highest sum; or, if that only frames a container with most of its text, the best in it."""
+        heart = self.densest[0]
+        parts = ((index, node) for index, node in enumerate(self.nodes) if index and node.parent == heart)
+        sizes = {at: node.chars - node.link_chars for at, node in parts if node.chars and not self.furniture[at]}
+        if not sizes or any(self.nodes[index].tag not in CONTAINERS for index in sizes):
+            return heart
+        largest = max(sizes, key=sizes.get)
+        is_frame = 2 * sizes[largest] > sum(sizes.values()) and self.sums[self.densest[largest]]
+        return self.densest[largest] if is_frame else heart
+
+    def continues(self, region: int, heart: int) -> bool:
+        """Whether a region is a like sibling of the heart: one more section, or a weighty run of paragraphs."""
+        both = self.nodes[region], self.nodes[heart]
+        if len({(node.parent, node.tag, node.attributes.get("class")) for node in both}) > 1:
+            return False
+        opening, own_opening = (self.nodes[self.nodes[node.first_text].parent].tag for node in both)
+        is_weighty = self.sums[region] > MIN_REGION_SHARE * self.sums[heart] and both[0].tags > 1
+        return (opening in HEADINGS and opening == own_opening) or (opening in ("h1", "p") and is_weighty)
+
+    def selection(self) -> list[Node]:
+        """The texts of the main content."""
+        nodes, heart = self.nodes, self.heart()
+        path = _path_to_body(nodes, heart)
+        threshold = min(self.density[index] for index in path)
+        # A section that wins stands for the article element around it, whose short parts belong to the text too.
+        roots = {next((index for index in path if nodes[index].tag == "article"), heart)}
+        beside = PROSE if nodes[heart].parent else HEADINGS
+        dense, selected = [True] * len(nodes), [False] * len(nodes)
+        for index, node in enumerate(nodes):
+            dense[index] = dense[node.parent] and self.density[index] >= threshold
+            if dense[index] and self.sums[self.densest[index]] and self.continues(self.densest[index], heart):
+                roots.add(self.densest[index])
+            elif dense[index] and node.parent == nodes[heart].parent and node.tag in beside:
+                roots.add(index)
+            is_menu = node.tag in _LISTS and 2 * node.link_chars > node.chars and self.density[index] <= threshold
+            selected[index] = (index in roots or (selected[node.parent] and not is_menu)) and not self.furniture[index]
+        return [node for node, chosen in zip(nodes, selected) if chosen and node.text]
 
 
 def main_text(html: str) -> str:
     """The main text of one page: its blocks in page order, one per line, with white space collapsed."""
-    nodes = parse(html)
-    counts, furniture = _subtree_counts(nodes), _furniture(nodes)
-    density = composite_densities(counts)
-    roots, threshold = _regions(nodes, density.tolist(), furniture)
-    mostly_links = ((2 * counts[:, 1] > counts[:, 0]) & (density <= threshold)).tolist()
-    selected = [False] * len(nodes)
-    for index, node in enumerate(nodes):
-        is_menu = mostly_links[index] and node.tag in ("div", "section", "ol", "ul") and index not in roots
-        selected[index] = (selected[node.parent] or index in roots) and not furniture[index] and not is_menu
-    texts = [node for node, chosen in zip(nodes, selected) if chosen and node.text]
+    texts = _Page(html).selection()
     # Where most of the selection is marked as an article, the rest is prose around it.
     marked = [node for node in texts if node.in_article]
-    if 2 * sum(len(node.text) for node in marked) > sum(len(node.text) for node in texts):
+    if 2 * sum(node.chars for node in marked) > sum(node.chars for node in texts):
         texts = marked
     blocks = ("".join(node.text for node in block).split() for _, block in groupby(texts, lambda node: node.block))
     return "\n".join(" ".join(words) for words in blocks if words)

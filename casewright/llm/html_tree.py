@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from types import MappingProxyType
 
 # HTML elements by their part in the layout.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -27,42 +29,29 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
-# The tags, ARIA roles and words of class names or ids by which pages label the furniture around their article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
-)
-# Class names with these words describe a wrapper's state or topic, as in "has-sidebar", and label nothing.
-_STATE_WORDS = frozenset("category closed has no open tag with without".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 @dataclass(slots=True)
 class Node:
-    """An element, or with the tag "" a piece of text. Texts with the same ``block`` number run on in one line."""
+    """An element, or with the tag "" a piece of text. Texts with the same ``block`` number run on in one line.
+
+    The counts cover what can be seen of the node's subtree, and ``first_text`` is its first text that is not blank.
+    """
 
     tag: str
     parent: int
     in_link: bool = False
     in_article: bool = False
     unseen: bool = False
-    furniture: bool = False
+    attributes: Mapping[str, str] = MappingProxyType({})
     text: str = ""
     block: int = 0
-
-
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    labels = {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if tag not in HEADINGS and words.isdisjoint(_STATE_WORDS):
-            labels |= words & _FURNITURE_WORDS
-    # An article's own header holds its title.
-    return bool(labels - {"header"} if in_article else labels)
+    chars: int = 0
+    link_chars: int = 0
+    tags: int = 0
+    link_tags: int = 0
+    first_text: int = 0
 
 
 class _TreeBuilder(HTMLParser):
@@ -73,10 +62,10 @@ class _TreeBuilder(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block = 0
 
-    def _depth(self, tags) -> int:
+    def _depth(self, tags: Iterable[str]) -> int:
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
-    def _close(self, tags, shields=()) -> None:
+    def _close(self, tags: Iterable[str], shields: Iterable[str] = ()) -> None:
         depth = self._depth(tags)
         if depth > self._depth(shields):
             while len(self._open) > depth:
@@ -99,7 +88,7 @@ class _TreeBuilder(HTMLParser):
                 in_link=parent.in_link or (tag == "a" and "href" in attributes),
                 in_article=parent.in_article or tag == "article",
                 unseen=parent.unseen or tag in UNSEEN or hidden,
-                furniture=_is_furniture(tag, attributes, parent.in_article),
+                attributes=attributes,
             )
         )
         if tag not in VOID:
@@ -125,4 +114,16 @@ def parse(html: str) -> list[Node]:
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     builder.close()
-    return builder.nodes
+    nodes = builder.nodes
+    for index in range(len(nodes) - 1, 0, -1):
+        node, parent = nodes[index], nodes[nodes[index].parent]
+        if node.text:
+            node.chars, node.first_text = len(" ".join(node.text.split())), index
+            node.link_chars = node.chars * node.in_link
+        if not node.unseen:
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+            parent.tags += node.tags + bool(node.tag)
+            parent.link_tags += node.link_tags + (node.tag == "a")
+            parent.first_text = node.first_text if node.chars else parent.first_text
+    return nodes
