@@ -139,7 +139,7 @@ def contamination(
     ``item_ids`` that match. An empty benchmark, and items without words, hit nothing.
     """
     hits = _matches(index, benchmark, window, slop, block_bytes).groupBy("segment", "ordinal").agg(
-        covered_positions(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("covered"),
+        covered_positions(F.flatten(F.collect_set("spans"))).alias("covered"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     hits = hits.withColumn("spans", merged_spans("covered")).drop("covered")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from casewright.llm.documents import null_last
 from casewright.llm.salting import with_group_totals
-from casewright.llm.spans import SPANS, covered_positions, merged_spans, total_length
+from casewright.llm.spans import SPANS, covered_positions, membership, merged_spans, total_length
+from casewright.operators.frames import with_computed_once
 from casewright.operators.keyed import broadcast_if_small
 
 WINDOW_LINES = 3
@@ -26,7 +27,7 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
     )
     lines = docs.select(_document().alias("document"), F.array_compact(hashed).alias("lines"))
     starts = F.slice("lines", 1, F.greatest(F.size("lines") - window_lines + 1, F.lit(0)))
-    windows = F.transform(starts, lambda _, index: F.slice("lines", index + 1, window_lines))
+    windows = F.transform(starts, lambda _, at: F.array(*(F.get("lines", at + line) for line in range(window_lines))))
     span = F.struct(F.col("window")[0].at.alias("start"), (F.col("window")[window_lines - 1].at + 1).alias("end"))
     return lines.select("document", F.explode(windows).alias("window")).select(
         *(F.col("window")[line].hash.alias(f"line_{line}") for line in range(window_lines)),
@@ -49,16 +50,11 @@ def _edited(docs: DataFrame, window_lines: int) -> DataFrame:
     """Each input ``row`` with its new text, the number of lines that it had, and the ``removed`` spans."""
     spans = broadcast_if_small(repeated_spans(docs, window_lines))
     rows = docs.select(F.struct("*").alias("row"), _document().alias("document")).join(spans, "document", "left")
-    rows = rows.select(
-        "row", F.split("row.text", "\n").alias("lines"), F.coalesce("removed", F.array().cast(SPANS)).alias("removed")
-    )
-    kept = F.zip_with(
-        F.array_prepend("removed.end", 0),
-        F.array_append("removed.start", F.size("lines")),
-        lambda start, end: F.slice("lines", start + 1, end - start),
-    )
-    row = F.col("row").withField("text", F.array_join(F.flatten(kept), "\n"))
-    return rows.select(row.alias("row"), F.zeroifnull(F.array_size("lines")).cast("bigint").alias("n_lines"), "removed")
+    rows = rows.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
+    rows = with_computed_once(rows, lines=F.split("row.text", "\n"), is_removed=membership("removed"))
+    kept = F.filter("lines", lambda _, at: ~F.get("is_removed", at).eqNullSafe(True))
+    rows = with_computed_once(rows, edited=F.col("row").withField("text", F.array_join(kept, "\n")))
+    return rows.selectExpr("edited as row", "bigint(zeroifnull(array_size(lines))) as n_lines", "removed")
 
 
 def deduplicate_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:

@@ -21,6 +21,16 @@ def merged_spans(positions: str) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
 
+def membership(spans: str) -> Column:
+    """For every position up to the end of the merged spans in that column: whether it lies in one."""
+
+    def gap_and_span(span: Column, index: Column) -> Column:
+        gap = span.start - F.zeroifnull(F.get(spans, index - 1).end)
+        return F.concat(F.array_repeat(F.lit(False), gap), F.array_repeat(F.lit(True), span.end - span.start))
+
+    return F.flatten(F.transform(spans, gap_and_span))
+
+
 def total_length(spans: Column | str) -> Column:
     """The number of positions in spans that do not overlap."""
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)

@@ -42,7 +42,7 @@ def test_matches_in_texts_of_few_different_words(spark, tmp_path, slop):
 
 def test_odd_documents_and_items(spark):
     ten, words = ITEM.split()[5:15], ITEM.split()
-    items = [(10, ITEM), (10, ITEM), (9, " ".join(ten)), (None, "Ünder ten"), (3, None), (4, "?!")]
+    items = [(10, ITEM), (10, ITEM), (9, " ".join(ten)), (None, "Ünder ten"), (3, None), (4, "?!"), (5, "echo " * 40)]
     cases = [
         ((1, "x " + ",\n".join(ten).upper()), (11, 10, ["10", "9"])),
         ((2, " ".join(ten[:9])), (9, 0, [])),
@@ -51,6 +51,7 @@ def test_odd_documents_and_items(spark):
         ((None, "Ünder_TEN, ünder ten"), (4, 2, [""])),
         ((None, "clean"), (1, 0, [])),
         *[((5, ITEM), (30, 30, ["10", "9"]))] * 2,
+        ((8, "echo " * 200_000), (200_000, 200_000, ["5"])),
         ((6, None), (0, 0, [])),
         ((7, ""), (0, 0, [])),
     ]

@@ -38,5 +38,11 @@ def test_a_window_in_every_document_stays_in_the_first(spark):
     assert tuples(deduplicate_lines(docs).where("n_removed != 3"), "doc_id", "n_lines", "n_removed") == [(1, 4, 0)]
 
 
+def test_a_text_of_very_many_lines_and_spans_takes_linear_time(spark):
+    text = "\n".join(f"{number}\na\nb\nc" for number in range(100_000))
+    expected = "\n".join(["0\na\nb\nc", *map(str, range(1, 100_000))])
+    assert tuples(without_repeated_lines(frame(spark, [(1, text)])), "text") == [(expected,)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(frame(spark, [])).isEmpty()
