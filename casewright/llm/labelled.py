@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.llm.sampling import bounded_sample
+from casewright.plans.lineage import pinned_and_measured
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -33,6 +36,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     agreed = known.groupBy("doc_id").agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
     usable = agreed.dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    usable, count = pinned_and_measured(usable, F.count("*"))
+    chosen = bounded_sample(usable, "doc_id", max_examples, count)
     examples = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label").distinct()

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from casewright.llm.multi_index import Codebooks
 from casewright.llm.salting import with_group_totals
+from casewright.llm.sampling import bounded_sample
 from casewright.llm.tasks import Batches, offsets_of, ranges, share
 from casewright.operators.keyed import first_per_key, top_per_key
 from casewright.plans.concurrency import spread
@@ -69,16 +70,13 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return matrix[:, :dimensions]
 
 
-def _sample(vectors: DataFrame, rows: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).toArrow()
-
-
 def build_multi_index(vectors: DataFrame, training_rows: int = TRAINING_ROWS) -> MultiIndex:
     """Fit the codebooks on at most ``training_rows`` of the ``usable_vectors``, and index all of them."""
     extent = F.struct(F.count("*"), F.max(F.size("embedding")))
     vectors, (count, longest) = pinned_and_measured(usable_vectors(vectors), extent)
     dimensions = max(longest or 0, 2)
-    sample = _matrix(_sample(vectors, training_rows), dimensions) if count else np.zeros((1, dimensions))
+    drawn = bounded_sample(vectors, "vec_id", training_rows, count).toArrow()
+    sample = _matrix(drawn, dimensions) if count else np.zeros((1, dimensions))
     codebooks = Codebooks.fit(sample, min(math.isqrt(count // CELL_ENTRIES) + 1, MAX_CENTROIDS))
 
     def assign(batches: Batches) -> Batches:
@@ -146,13 +144,13 @@ def _walk(codebooks: Codebooks, cell_sizes: list[int], query: np.ndarray) -> Ite
 
 
 def needed_budgets(index: MultiIndex, queries: DataFrame, k: int, sample: int = CALIBRATION_QUERIES) -> np.ndarray:
-    """For each true neighbour of a sample of the queries, the least budget at which a search finds it.
+    """For each true neighbour of a sample of usable queries, the least budget at which a search finds it.
 
     The true neighbours come from a brute-force pass over all entries. The share of these numbers that a budget reaches
     is its measured recall.
     """
     codebooks, cell_sizes = index.codebooks, index.cell_sizes.tolist()
-    asked = _sample(usable_vectors(queries), sample)
+    asked = bounded_sample(queries.select("vec_id", "embedding"), "vec_id", sample, queries.count()).toArrow()
 
     def exhaustive(batches: Batches) -> Batches:
         for batch in batches:

@@ -35,9 +35,10 @@ INSULTS = dict.fromkeys(_OUTRIGHT + _OUTRIGHT_PHRASES, 1.0) | dict.fromkeys(_AMB
 # Everyday phrases in which those words insult nobody.
 HARMLESS_PHRASES = ("circus clown", "clown fish", "idiot proof", "knee jerk", "soap scum", "trash bag", "trash can")
 
-# Bound the labelled rows that are fitted on, and the terms that the fit may add to a lexicon.
+# Bound the labelled rows that are fitted on, and the number and length of the terms that the fit adds to a lexicon.
 MAX_EXAMPLES = 40_000
 MAX_LEARNED_TERMS = 100_000
+MAX_TERM_CHARS = 100
 # The lengths of the stems under which the forms of a word pool their evidence.
 STEM_LETTERS = range(4, 8)
 # Every text counts as this many words longer, so that one word does not decide a very short one.
@@ -48,6 +49,7 @@ _FAINT_DENSITY = 0.002
 _MARKER_PRIOR = 0.0002
 # How much likelier a marker is to be used in a toxic text than another word is, as a ratio of odds.
 _MARKER_ODDS = 300
+_MIN_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,8 @@ def _learned_weights(examples: DataFrame, toxic_share: float, max_terms: int) ->
         + F.col("clean") * math.log((1 - marker_share) / (1 - toxic_share))
     )
     weight = F.expr("toxic / (toxic + clean)") / (1 + F.exp(-log_odds))
-    terms = _term_evidence(examples).select("term", weight.alias("weight")).where("weight >= 0.1")
+    terms = _term_evidence(examples).select("term", weight.alias("weight"))
+    terms = terms.where((F.col("weight") >= _MIN_WEIGHT) & (F.length("term") <= MAX_TERM_CHARS))
     return dict(terms.orderBy(F.desc("weight"), "term").limit(max_terms).collect())
 
 
