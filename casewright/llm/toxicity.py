@@ -110,8 +110,8 @@ def toxicity(spark: SparkSession, lexicon: Lexicon) -> Column:
 def _term_evidence(examples: DataFrame) -> DataFrame:
     """For each word and stem of at least two toxic examples: its uses in ``toxic`` and in ``clean`` examples.
 
-    Toxic uses are told apart by the words on both sides and by a MinHash of their text, so near copies of one text
-    count as little more than one.
+    Uses between the same two words count once per text. Toxic texts are told apart by a MinHash, so that near copies
+    of one count as little more than one.
     """
 
     def folded_words(batches: Batches) -> Iterator[list[list[str]]]:
@@ -123,7 +123,8 @@ def _term_evidence(examples: DataFrame) -> DataFrame:
 
     def use_counts(batches: Batches) -> Batches:
         for texts in folded_words(batches):
-            counts = Counter(chain.from_iterable(texts))
+            in_context = (set(zip(["", *words], words, [*words[1:], ""])) for words in texts)
+            counts = Counter(map(itemgetter(1), chain.from_iterable(in_context)))
             terms = pa.array(list(counts), pa.string())
             yield pa.record_batch({"term": terms, "clean": np.fromiter(counts.values(), np.int64)})
 
@@ -158,16 +159,17 @@ def _learned_weights(examples: DataFrame, toxic_share: float, max_terms: int) ->
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
-    """Fit the logistic curve to the examples by Newton's method, with Platt's smoothed targets."""
+    """Fit the logistic curve to the examples by damped Newton steps, with Platt's smoothed targets."""
     rows = examples.select(_density(examples.sparkSession, lexicon), "label").collect()
     densities, labels = np.array(sorted(rows)).T
     positives, negatives = labels.sum(), (1 - labels).sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs, fit = np.column_stack([np.ones(len(labels)), np.log1p(densities / _FAINT_DENSITY)]), np.zeros(2)
-    for _ in range(50):
+    for _ in range(60):
         scores = (1 + np.tanh(inputs @ fit / 2)) / 2
         curvature = (inputs.T * scores * (1 - scores)) @ inputs + 1e-3 * np.eye(2)
-        fit += np.linalg.solve(curvature, inputs.T @ (targets - scores))
+        step = np.linalg.solve(curvature, inputs.T @ (targets - scores))
+        fit += step / max(np.abs(step).max(), 1)
     intercept, slope = fit.tolist()
     # A curve that never crosses one half among the examples tells nothing about them.
     if not intercept < 0 < intercept + slope * inputs[:, 1].max():
@@ -188,8 +190,8 @@ def fit_lexicon(
     Without text under both labels there is nothing to learn, and ``start`` is returned as it is.
     """
     size = F.length("text")
-    share = F.try_divide(F.sum(size * F.col("label")), F.sum(size))
-    examples, toxic_share = pinned_and_measured(labelled_sample(docs, labels, max_examples), share)
+    of_toxic = F.try_divide(F.sum(size * F.col("label")), F.sum(size))
+    examples, toxic_share = pinned_and_measured(labelled_sample(docs, labels, max_examples), of_toxic)
     if toxic_share in (None, 0, 1):
         return start
     weights = dict(start.weights)
