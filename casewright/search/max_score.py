@@ -32,20 +32,21 @@ def term_weight(frequency, relative_spacing):
 
 
 class Shard:
-    """Posting lists (``term``, ``FILTERS``, ``postings``), merged by term and with the chunks numbered by id."""
+    """The posting lists of one shard, merged by term. Its ``chunks`` are numbered in the order of their ids."""
 
-    def __init__(self, lists: pa.Table, mean_length: float):
-        terms, postings = (lists[name].combine_chunks() for name in ("term", "postings"))
-        terms, owners, postings = terms.dictionary_encode(), pc.list_parent_indices(postings), postings.flatten()
-        chunks = lists.select(FILTERS).take(owners)
-        for name in ("chunk", "chunk_id"):
-            chunks = chunks.append_column(name, postings.field(name))
-        self.chunks = chunks.filter(pc.is_valid(chunks["chunk_id"])).sort_by("chunk_id")
+    def __init__(self, rows: pa.Table, mean_length: float):
+        lists = rows["lists"].combine_chunks()
+        terms, postings, chunks = map(lists.flatten().field, ("term", "postings", "chunks"))
+        segments = rows.select(FILTERS).take(pc.list_parent_indices(lists).take(pc.list_parent_indices(chunks)))
+        described, terms = pa.Table.from_struct_array(chunks.flatten()), terms.dictionary_encode()
+        columns = {name: side[name] for side in (described, segments) for name in side.column_names}
+        self.chunks = pa.table(columns).sort_by("number")
         self.terms = terms.dictionary
 
-        holders = pc.index_in(postings.field("chunk"), self.chunks["chunk"].combine_chunks()).to_numpy()
-        keys = terms.indices.take(owners).to_numpy().astype(np.int64) * len(self.chunks) + holders
-        weights = term_weight(postings.field("tf").to_numpy(), postings.field("spacing").to_numpy() / mean_length)
+        frequencies, holders = np.divmod(postings.flatten().to_numpy(), 2**32)
+        owners = terms.indices.take(pc.list_parent_indices(postings)).to_numpy()
+        keys = owners.astype(np.int64) * len(self.chunks) + holders
+        weights = term_weight(frequencies, self.chunks["length"].to_numpy()[holders] / frequencies / mean_length)
         order = np.argsort(keys)
         self._keys, self._holders, self._weights = keys[order], holders[order], weights[order]
         self._starts = np.searchsorted(self._keys, np.arange(len(self.terms) + 1) * len(self.chunks))
@@ -61,8 +62,8 @@ class Shard:
         totals = self._walk(terms[:walked], idf[:walked]) * passes
         threshold = 0.0
         if walked < len(terms):
-            seeds = np.argpartition(totals, -min(k, len(totals)))[-k:]
-            if np.count_nonzero(totals[seeds]) == k:
+            if len(seeds := np.flatnonzero(totals > 0)) >= k:
+                seeds = seeds[np.argpartition(totals[seeds], -k)[-k:]]
                 threshold = (totals[seeds] + self._probe(terms[walked:], idf[walked:], seeds)).min()
             needed = max(np.count_nonzero(rest > _SKIPPED_SHARE * (threshold - TOLERANCE)), walked)
             totals += self._walk(terms[walked:needed], idf[walked:needed]) * passes

@@ -58,7 +58,7 @@ def test_a_request_with_a_telling_rare_term_visits_only_that_terms_shards(spark)
     chunks = table_frame(spark, "search_chunks", rows)
     requests = valid_requests(table_frame(spark, "service_calls", calls))
     layouts = tile_layouts(requests, chunks, TileSize(chunks=20))
-    visits = routed_requests(requests.drop("query_vector"), posting_lists(chunks, layouts), layouts, 8)
+    visits = routed_requests(requests.drop("query_vector"), posting_lists(chunks, layouts, 8), layouts)
     assert dict(visits.groupBy("call_id").count().collect()) == {0: 1, 1: 40, 2: 1}
 
 
