@@ -199,7 +199,10 @@ def contents_slices(pages: DataFrame) -> DataFrame:
     )
     start = F.col("location.line_number")
     end = F.coalesce("boundary.line_number", F.size("lines") + 1)
-    return bounded.join(bodies, "edition").select(
+    # A manual's lines meet all its entries in one row, instead of being joined to each of them.
+    bounds = F.collect_list(F.struct(*bounded.drop("edition").columns))
+    together = bounded.groupBy("edition").agg(bounds.alias("bounds"))
+    return together.join(bodies, "edition").selectExpr("edition", "lines", "last_page", "inline(bounds)").select(
         *entries.columns,
         "alias",
         F.col("location.page_number").alias("page_start"),
