@@ -15,8 +15,8 @@ with logs as (
 ADDENDA_CONTROL_TOTALS = f"""
 {_LOG_LINES}
 select edition, total, (count(*) filter (said.verb = verb))::int as counted,
-    try_cast(first(split_part(line, ' ', 1) order by line_number) filter (line ~ ('[0-9]+ ' || total)) as int)
-        as stated,
+    try_cast(last(regexp_extract(line, '[0-9]+') order by line_number)
+        filter (regexp_full_match(line, '[0-9]+{SPACE}+' || total)) as int) as stated,
     case when stated is null then 'unstated' when stated = counted then 'agrees' else 'differs' end as status
 from lines, (values ('additions', 'Add'), ('deletions', 'Delete'), ('revisions', 'Revise to')) as totals(total, verb)
 group by edition, total

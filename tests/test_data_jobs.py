@@ -6,10 +6,13 @@ import inspect
 import json
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from casewright.cli import build_parser, jobs, main, queries
 from casewright.clinical import sql as clinical_sql
+from casewright.clinical.addenda import control_totals
 from casewright.clinical.cases import coding_cases
 from casewright.clinical.extracts import EXTRACTS, column_profile
 from casewright.clinical.jobs import build_cohort, choose_cases, import_cases, ingest_extracts
@@ -22,6 +25,7 @@ from casewright.dockets.jobs import (
     scan_files,
 )
 from casewright.lookups.jobs import answer_lookups
+from casewright.manuals.catalogues import source_faults
 from casewright.manuals.jobs import build_catalogues
 from casewright.search.jobs import answer_searches, build_index, reembed_chunks, search_index
 from casewright.sources.layouts import LAYOUTS, SourceError
@@ -279,3 +283,13 @@ def test_without_an_index_name_even_the_smallest_index_is_searched(spark, output
     chunks.append(chunk | {"chunk_id": "planted", "index_name": "tiny", "text": "needle"})
     tables = Tables(spark, sources={"search_chunks": table_frame(spark, "search_chunks", chunks)})
     assert search_index(tables, output, queries=["needle"], k=1)["results"][0]["hits"][0]["chunk_id"] == "planted"
+
+
+def test_an_archive_of_damaged_files_is_audited_like_the_live_store(spark, samples):
+    path = str(samples / "sf0.01" / "archive_files.parquet")
+    files, source_files = spark.read.parquet(path), pq.read_table(path)
+    expected = manuals.manual_source_faults({"source_files": source_files.to_pylist()})
+    assert_same_rows(rows_of(source_faults(files)), expected)
+    with duckdb.connect() as connection:
+        totals = connection.register("source_files", source_files).sql(clinical_sql.ADDENDA_CONTROL_TOTALS)
+        assert_same_rows(rows_of(control_totals(files)), totals.to_arrow_table().to_pylist())
