@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,16 +38,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new text file; a ``FileExistsError`` if the path is taken."""
+    """Write a new text file, which appears whole or not at all; a ``FileExistsError`` if the path is taken."""
     file_system, location = _open(spark, path)
-    try:
-        stream = file_system.create(location, False)
-    except Py4JJavaError:
-        if file_system.exists(location):
-            raise FileExistsError(path) from None
-        raise
-    with closing(stream):
+    _, draft = _open(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -179,13 +179,13 @@ def test_a_year_without_a_readable_manual_is_an_error(odd_tables, output):
 def test_a_long_conversation_checkpoints_each_message_once(spark, monkeypatch):
     def turn(conversation):
         heard = [json.loads(message["content"])[0]["echo"] for message in conversation if message["role"] == "tool"]
-        return {"tool_calls": [{"name": "echo", "argument": str(len(heard))}]} if len(heard) < 11 else " ".join(heard)
+        return {"tool_calls": [{"name": "echo", "argument": str(len(heard))}]} if len(heard) < 29 else " ".join(heard)
 
     saved = []
     monkeypatch.setattr(agent_loop, "pinned", lambda frame: saved.append(pinned(frame)) or saved[-1])
     tools = {"echo": lambda calls: calls.selectExpr("call_id", "argument as echo")}
     agent = Agent("trial", "Count.", lambda batch: map(turn, batch), tools)
     ended = agent.converse(spark.range(1, numPartitions=1).selectExpr("id as case_id"), F.struct("case_id")).first()
-    assert (ended.steps, ended.reply.split()) == (12, list(map(str, range(11))))
+    assert (ended.steps, ended.reply.split()) == (30, list(map(str, range(29))))
     assert all("messages" not in frame.columns for frame in saved)
-    assert sum(len(frame.first().new_messages) for frame in saved) == len(json.loads(ended.messages_json)) == 24
+    assert sum(len(frame.first().new_messages) for frame in saved) == len(json.loads(ended.messages_json)) == 60
