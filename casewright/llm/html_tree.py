@@ -30,6 +30,8 @@ _IMPLIED_ENDS = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Nine digits are beyond Unicode already, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -112,7 +114,7 @@ class _TreeBuilder(HTMLParser):
 def parse(html: str) -> list[Node]:
     """The nodes of any markup, however broken. The first is the body, and each comes after its parent."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
     builder.close()
     nodes = builder.nodes
     for index in range(len(nodes) - 1, 0, -1):
