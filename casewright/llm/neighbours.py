@@ -83,7 +83,11 @@ def build_multi_index(vectors: DataFrame, training_rows: int = TRAINING_ROWS) ->
         for batch in batches:
             yield batch.append_column("cell", pa.array(codebooks.cells(_matrix(batch, dimensions)), pa.int32()))
 
-    entries = pinned(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cell int"))
+    return _indexed(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cell int"), codebooks)
+
+
+def _indexed(entries: DataFrame, codebooks: Codebooks) -> MultiIndex:
+    entries = pinned(entries)
     sizes, counted = np.zeros(codebooks.cell_count, np.int64), entries.groupBy("cell").count().toArrow()
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     return MultiIndex(entries, codebooks, sizes)
@@ -193,8 +197,8 @@ def _probes(queries: DataFrame, index: MultiIndex, budget: int, shard_entries: i
     return spread(queries, "vec_id").mapInArrow(route, f"{queries.schema.toDDL()}, shard bigint, cells array<int>")
 
 
-def _sharded(index: MultiIndex, k: int, shard_entries: int) -> DataFrame:
-    """The entries that can be returned, each with its ``shard``."""
+def _sharded(index: MultiIndex, shard_entries: int) -> DataFrame:
+    """Each entry with its ``shard``: that of a place, chosen by hash, in its cell's stretch of the layout."""
     shared = share(index.entries.sparkSession, index.cell_sizes)
 
     def place(batches: Batches) -> Batches:
@@ -205,9 +209,7 @@ def _sharded(index: MultiIndex, k: int, shard_entries: int) -> DataFrame:
             places = starts[cells] + batch["shard"].to_numpy() % sizes[cells]
             yield batch.drop_columns("shard").append_column("shard", pa.array(places // shard_entries))
 
-    # Equal vectors tie and ties go to the smaller id, so only the first k + 1 of them can be among any query's best.
-    entries = top_per_key(index.entries, ["embedding"], ["vec_id"], k + 1).drop("rank")
-    entries = entries.withColumn("shard", F.xxhash64("vec_id"))
+    entries = index.entries.withColumn("shard", F.xxhash64("vec_id"))
     return entries.mapInArrow(place, entries.schema)
 
 
@@ -226,6 +228,8 @@ def search_multi_index(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("A search needs k of at least 1 and a recall in (0, 1].")
+    # Equal vectors tie and ties go to the smaller id, so only the first k + 1 of them can be among any query's best.
+    index = _indexed(top_per_key(index.entries, ["embedding"], ["vec_id"], k + 1).drop("rank"), index.codebooks)
     queries, total = pinned(usable_vectors(queries)), int(index.cell_sizes.sum())
     needed = needed_budgets(index, queries, k)
     budget = max(int(np.quantile(needed, recall, method="higher")) if len(needed) else 0, k + 1)
@@ -236,7 +240,7 @@ def search_multi_index(
     asking = with_group_totals(probes, ["shard"], "vec_id").withColumn("group", F.pmod(F.xxhash64("vec_id"), groups))
     meetings = probes.groupBy("shard").agg(F.count("*").alias("group_size"))
     meetings = meetings.select("shard", F.explode(F.sequence(F.lit(0), groups - 1)).alias("group"))
-    entries = _sharded(index, k, shard_entries).join(pinned(meetings), "shard")
+    entries = _sharded(index, shard_entries).join(pinned(meetings), "shard")
     dimensions = index.codebooks.dimensions
 
     def rerank(queries: pa.Table, entries: pa.Table) -> pa.Table:
