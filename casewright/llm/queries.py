@@ -14,6 +14,7 @@ from casewright.llm.line_dedup import deduplicate_lines
 from casewright.llm.mixing import cycling_weights, mix_plan
 from casewright.llm.neighbours import build_multi_index, search_multi_index
 from casewright.llm.quality import fit_quality_model, quality
+from casewright.llm.tasks import bound_batches
 from casewright.llm.toxicity import fit_lexicon, toxicity
 from casewright.llm.warc_reader import read_warc, resolve_revisits
 from casewright.llm.warc_writer import PAGE_ID_FIELD, write_warc
@@ -28,7 +29,8 @@ QUERY_STRIDE = 20
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """A Parquet table of the folder."""
+    """A Parquet table of the folder, whose rows will reach Python in small batches."""
+    bound_batches(spark)
     path = f"{sf_dir}/{name}.parquet"
     return shared_out(spark.read.parquet(path), path)
 

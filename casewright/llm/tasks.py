@@ -18,6 +18,16 @@ Value = TypeVar("Value")
 PIECE_BYTES = 2 * 2**20
 # What a row costs besides its text. It bounds the rows of a piece, however short they are.
 _ROW_BYTES = 512
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in batches that fit one piece, unless the session has chosen a size.
+
+    Spark's stock batches of 64 MB are held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, PIECE_BYTES * 3 // 4)
 
 
 def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
