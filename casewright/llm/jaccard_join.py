@@ -4,7 +4,8 @@
 2. An LSH forest over the texts' MinHash signatures finds the trie nodes in which candidates meet.
 3. Candidates are dealt into bounded *blocks* of neighbours. Two blocks that share a node form a *tile*, so a huge group
    of near copies is spread over many tasks, and any two texts meet in one tile at most.
-4. Each tile is verified exactly, on the 64-bit hashes of all its shingles.
+4. Each tile is verified exactly, on the 64-bit hashes of all its shingles. Deduplication needs classes, not links, so
+   it first connects large groups through a few tiles per block, and then skips all other tiles inside them.
 
 Words are split at white space and compared in lower case, and a text shorter than a shingle is one shingle. Texts
 without words, and rows without an id, are similar to nothing. Rows that share an id are one document; if their texts
@@ -14,6 +15,7 @@ differ, that with the smallest hash stands for it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from casewright.llm.components import component_roots
 from casewright.llm.documents import identified
+from casewright.llm.jaccard_blocks import BLOCK_TEXTS, all_tiles, dealt_into_blocks, spanning_tiles, undecided_tiles
 from casewright.llm.jaccard_tiles import verified_tiles
 from casewright.llm.lsh_forest import Forest, shared_nodes
 from casewright.llm.salting import join_on_salts, salts, with_group_totals
@@ -31,26 +34,28 @@ from casewright.llm.shingles import shingle
 from casewright.llm.tasks import Batches, pieces
 from casewright.operators.frames import stacked
 from casewright.operators.keyed import broadcast_if_small, first_per_key
-from casewright.plans.concurrency import spread
 from casewright.plans.lineage import pinned, pinned_and_measured
 
 SHINGLE_WORDS = 5
-# On average, a block holds no more texts and no more shingles than this.
-BLOCK_TEXTS = 256
-BLOCK_SHINGLES = 2**19
 _TILES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A join that is ready to be verified: the ``signed`` documents, their distinct ``texts`` and the ``tiles``."""
+    """A join that is ready to be verified: the ``signed`` documents, their distinct ``texts``, the ``candidates``."""
 
     docs: DataFrame
     signed: DataFrame
     texts: DataFrame
-    tiles: DataFrame
+    candidates: DataFrame
     width: int
     threshold: float
+    block_texts: int
+
+    @cached_property
+    def tiles(self) -> DataFrame:
+        """The tiles that hold every link."""
+        return all_tiles(self._blocks(self.candidates))
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` that has words, with the ``id`` of its text."""
@@ -73,17 +78,43 @@ class JaccardJoin:
         ``n_links`` counts the other documents that it is similar to, exact copies included. A tile reports one row
         per text instead of one per link, so the rows do not grow with the square of a group.
         """
+        return self._classes(self._summaries(self.tiles))
+
+    def survivors(self) -> DataFrame:
+        """The rows, with all their columns, of the first document of each class."""
+        dropped = self._classes(self._connections()).where("class_id != doc_id").select("doc_id")
+        return self.docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(self.docs["*"])
+
+    def _blocks(self, candidates: DataFrame) -> DataFrame:
+        return dealt_into_blocks(candidates.withColumn("root", F.lit(None).cast("bigint")), self.block_texts)
+
+    def _connections(self) -> DataFrame:
+        """Summaries that connect the same classes as those of all tiles, but do not count all links."""
+        crowded = self.candidates.where(F.array_max("nodes.size") > self.block_texts)
+        if crowded.isEmpty():
+            return self._summaries(self.tiles)
+        stars = component_roots(self._summaries(spanning_tiles(self._blocks(crowded))).where("parent < id"))
+        members = stars.selectExpr("explode(array(id, root)) as id", "root").distinct()
+        large = with_group_totals(members, ["root"], "id", min_size=self.block_texts).select("id", "root")
+        large = broadcast_if_small(large)
+        blocks = dealt_into_blocks(self.candidates.join(large, "id", "left"), self.block_texts)
+        return stacked([self._summaries(undecided_tiles(blocks)), stars.withColumnRenamed("root", "parent")])
+
+    def _summaries(self, tiles: DataFrame) -> DataFrame:
+        """For each tile and linked text (``id``): its ``links`` there, and the least id connected to it, ``parent``."""
         width, threshold = self.width, self.threshold
 
         def summaries(batches: Batches) -> Batches:
             found = verified_tiles(batches, width, threshold)
             rows = (np.array([tile.ids, tile.roots(), tile.linked_documents()]) for tile in found)
-            for tiles in batched(rows, _TILES_PER_BATCH):
-                ids, parents, links = np.hstack(tiles)
+            for batch in batched(rows, _TILES_PER_BATCH):
+                ids, parents, links = np.hstack(batch)
                 yield pa.record_batch({"id": ids, "parent": parents, "links": links}).filter(links > 0)
 
-        found = pinned(self.tiles.mapInArrow(summaries, "id bigint, parent bigint, links bigint"))
-        facts = stacked([self.texts, found, component_roots(found.where("parent < id"))])
+        return pinned(tiles.mapInArrow(summaries, "id bigint, parent bigint, links bigint"))
+
+    def _classes(self, summaries: DataFrame) -> DataFrame:
+        facts = stacked([self.texts, summaries, component_roots(summaries.where("parent < id"))])
         texts = facts.groupBy("id").agg(
             F.coalesce(F.min("root"), "id").alias("root"),
             F.expr("max(copies) - 1 + zeroifnull(sum(links)) as links"),
@@ -93,11 +124,6 @@ class JaccardJoin:
             "doc_id", "coalesce(root, doc_id) as class_id", "zeroifnull(links) as n_links"
         )
 
-    def survivors(self) -> DataFrame:
-        """The rows, with all their columns, of the first document of each class."""
-        dropped = self.classes().where("class_id != doc_id").select("doc_id")
-        return self.docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(self.docs["*"])
-
 
 def jaccard_join(
     docs: DataFrame, forest: Forest = Forest(), width: int = SHINGLE_WORDS, block_texts: int = BLOCK_TEXTS
@@ -120,7 +146,7 @@ def jaccard_join(
     candidates = pinned(wanted.dropDuplicates(key).join(met, key))
     if (largest_node or 0) > block_texts:
         candidates = pinned(_without_strays(candidates, width, forest.threshold, block_texts))
-    return JaccardJoin(docs, signed, texts, _tiles(candidates, block_texts), width, forest.threshold)
+    return JaccardJoin(docs, signed, texts, candidates, width, forest.threshold, block_texts)
 
 
 def _signed(rows: DataFrame, forest: Forest, width: int) -> DataFrame:
@@ -164,22 +190,3 @@ def _without_strays(candidates: DataFrame, width: int, threshold: float, block_t
     strays = unshared.where(F.col("shared") < threshold)
     nodes = F.filter("nodes", lambda node: F.isnull("shared") | (node.size <= block_texts))
     return candidates.join(strays, "id", "left").withColumn("nodes", nodes).where("size(nodes) > 0").drop("shared")
-
-
-def _tiles(candidates: DataFrame, block_texts: int) -> DataFrame:
-    """The candidates, copied to each tile of their block and sorted by tile."""
-    # Texts that meet mostly agree on the neighbour with the least hash, which gives a group few blocks and few tiles.
-    at_home = candidates.withColumn("home", F.array_min("nodes.lead"))
-    at_home = with_group_totals(at_home, ["home"], "id", shingles=F.sum("size"))
-    parts = F.ceil(F.greatest(F.col("group_size") / block_texts, F.col("shingles") / BLOCK_SHINGLES))
-    block = F.xxhash64("home", F.pmod(F.hash("id"), parts))
-    blocks = pinned(at_home.select(block.alias("block"), "id", "copies", "text", F.col("nodes.key").alias("nodes")))
-
-    visits = blocks.selectExpr("block", "explode(nodes) as node")
-    meetings = visits.groupBy("node").agg(F.collect_set("block").alias("met"))
-    partners = meetings.selectExpr("explode(met) as block", "met").selectExpr("block", "explode(met) as partner")
-    partners = partners.groupBy("block").agg(F.collect_set("partner").alias("partners"))
-    rows = blocks.join(partners, "block").withColumn("partner", F.explode("partners")).selectExpr(
-        "least(block, partner) as low", "greatest(block, partner) as high", "block", "id", "copies", "text"
-    )
-    return spread(rows, "low", "high").sortWithinPartitions("low", "high")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from casewright.llm.components import component_roots
-from casewright.llm.jaccard_join import jaccard_join
+from casewright.llm.jaccard_join import JaccardJoin, jaccard_join
 from casewright.llm.lsh_forest import Forest, shared_nodes
 from casewright.llm.shingles import shingle
 from tests.llm.support import frame, ordered, prose, tuples, varied
@@ -81,6 +81,21 @@ def test_a_large_group_is_spread_over_bounded_tiles(join):
     assert max(count for *_, count in tuples(join.tiles.groupBy("low", "high").count())) < len(GROUP) / 2
 
 
+def test_deduplicating_a_large_group_takes_few_tiles_per_text_and_keeps_its_fringe_connected(spark, monkeypatch):
+    words, compared, summaries = prose(5, 300).split(), [], JaccardJoin._summaries
+    group = [varied(" ".join(words[:200]), seed, 1) for seed in range(1200)]
+    fringe = [" ".join(words[start : start + 200]) for start in (12, 30, 48, 100)]
+
+    def counted(join, tiles):
+        compared.append(tiles.count())
+        return summaries(join, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_summaries", counted)
+    survivors = jaccard_join(frame(spark, enumerate(group + fringe)), block_texts=16).survivors()
+    assert tuples(survivors, "text") == ordered([(group[0],), (fringe[-1],)])
+    assert sum(compared) < 8 * len(group)
+
+
 def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark):
     docs = frame(spark, [(seed, f"{PASSAGE} {prose(100 + seed, 20)}") for seed in range(1500)])
     assert jaccard_join(docs, block_texts=16).tiles.count() < 1500
