@@ -5,10 +5,10 @@ Tiles are given as the rows of their texts, sorted by the two blocks ``low`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewright.llm.salting import with_group_totals
+from casewright.llm.salting import join_on_salts, salts, with_group_totals
 from casewright.operators.frames import stacked
 from casewright.plans.concurrency import spread
 from casewright.plans.lineage import pinned
@@ -40,14 +40,18 @@ def _meetings(blocks: DataFrame) -> DataFrame:
     return meetings.selectExpr("explode(met) as block", "met").selectExpr("block", "explode(met) as partner")
 
 
-def _tiles(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
-    partners = meetings.groupBy("block").agg(F.collect_set("partner").alias("partners"))
-    rows = blocks.join(partners, "block").withColumn("partner", F.explode("partners")).selectExpr(
+def _copied_to_partners(texts: DataFrame) -> DataFrame:
+    rows = texts.withColumn("partner", F.explode("partners")).selectExpr(
         "least(block, partner) as low", "greatest(block, partner) as high", "block", "id", "copies", "text"
     )
     return spread(rows, "low", "high").sortWithinPartitions("low", "high")
 
 
+def _tiles(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    partners = meetings.groupBy("block").agg(F.collect_set("partner").alias("partners"))
+    return _copied_to_partners(blocks.join(partners, "block"))
+
+
 def all_tiles(blocks: DataFrame) -> DataFrame:
     """The tiles that hold every link."""
     return _tiles(blocks, _meetings(blocks))
@@ -60,9 +64,15 @@ def spanning_tiles(blocks: DataFrame) -> DataFrame:
 
 
 def undecided_tiles(blocks: DataFrame) -> DataFrame:
-    """The tiles that hold every link but those between texts of one ``root``, which would connect nothing new."""
-    unit = F.coalesce("root", "block")
-    parts = blocks.select(unit.alias("unit"), "root", "block").distinct()
-    met = _meetings(blocks.withColumn("block", unit)).distinct().toDF("unit", "other")
-    undecided = met.join(parts, "unit").where("root is null or unit != other")
-    return _tiles(blocks, undecided.join(parts.selectExpr("unit as other", "block as partner"), "other"))
+    """The tiles that hold every link but those between texts of one ``root``, which would connect nothing new.
+
+    A text goes only to the blocks that it meets itself, so a stray neighbour of one text costs no copy of the rest.
+    """
+    visits = blocks.selectExpr("id", "block", "struct(root) as kin", "explode(nodes) as node")
+    present = visits.groupBy("node", "kin").agg(F.collect_set("block").alias("blocks"), salts("id"))
+    present = present.withColumn("around", F.collect_list(F.struct("kin", "blocks")).over(Window.partitionBy("node")))
+    undecided = F.filter("around", lambda other: F.isnull("kin.root") | (other.kin != F.col("kin")))
+    meetings = present.select("node", "kin", "salts", F.flatten(undecided.blocks).alias("met")).where("size(met) > 0")
+    met = join_on_salts(visits, meetings, ["node", "kin"], "id")
+    partners = met.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("partners"))
+    return _copied_to_partners(blocks.join(partners, "id"))

@@ -92,7 +92,7 @@ class JaccardJoin:
         """Summaries that connect the same classes as those of all tiles, but do not count all links."""
         crowded = self.candidates.where(F.array_max("nodes.size") > self.block_texts)
         if crowded.isEmpty():
-            return self._summaries(self.tiles)
+            return self._summaries(undecided_tiles(self._blocks(self.candidates)))
         stars = component_roots(self._summaries(spanning_tiles(self._blocks(crowded))).where("parent < id"))
         members = stars.selectExpr("explode(array(id, root)) as id", "root").distinct()
         large = with_group_totals(members, ["root"], "id", min_size=self.block_texts).select("id", "root")
