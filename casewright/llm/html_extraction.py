@@ -2,7 +2,7 @@
 
 Articles have many characters per tag and few of them in links; menus have the opposite. Every DOM node gets that
 link-adjusted density, and the container whose children's densities add up highest is the heart of the article. The
-lowest density on the path from there up to the body is the page's threshold for further content.
+lowest density on the path from there up to the body is the page's threshold, and every region that reaches it is kept.
 
 Density cannot tell an article from other prose, such as reader comments. What is known to be furniture therefore counts
 towards the densities, but adds nothing to a sum and is never selected.
@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.html_furniture import furniture
-from casewright.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, PROSE, Node, parse
+from casewright.llm.html_tree import BLOCKS, CONTAINERS, Node, parse
 from casewright.llm.tasks import text_runs
 
-# A region apart from the densest one needs this share of its density sum, which a lone notice does not reach.
-MIN_REGION_SHARE = 0.3
 # Inside the content, these are dropped if they are mostly links and miss the threshold.
 _LISTS = ("div", "section", "ol", "ul")
 
@@ -74,15 +72,6 @@ class _Page:
         is_frame = 2 * sizes[largest] > sum(sizes.values()) and self.sums[self.densest[largest]]
         return self.densest[largest] if is_frame else heart
 
-    def continues(self, region: int, heart: int) -> bool:
-        """Whether a region is a like sibling of the heart: one more section, or a weighty run of paragraphs."""
-        both = self.nodes[region], self.nodes[heart]
-        if len({(node.parent, node.tag, node.attributes.get("class")) for node in both}) > 1:
-            return False
-        opening, own_opening = (self.nodes[self.nodes[node.first_text].parent].tag for node in both)
-        is_weighty = self.sums[region] > MIN_REGION_SHARE * self.sums[heart] and both[0].tags > 1
-        return (opening in HEADINGS and opening == own_opening) or (opening in ("h1", "p") and is_weighty)
-
     def selection(self) -> list[Node]:
         """The texts of the main content."""
         nodes, heart = self.nodes, self.heart()
@@ -90,17 +79,16 @@ class _Page:
         threshold = min(self.density[index] for index in path)
         # A section that wins stands for the article element around it, whose short parts belong to the text too.
         roots = {next((index for index in path if nodes[index].tag == "article"), heart)}
-        beside = PROSE if nodes[heart].parent else HEADINGS
         dense, selected = [True] * len(nodes), [False] * len(nodes)
         for index, node in enumerate(nodes):
             dense[index] = dense[node.parent] and self.density[index] >= threshold
-            if dense[index] and self.sums[self.densest[index]] and self.continues(self.densest[index], heart):
+            if dense[index]:
                 roots.add(self.densest[index])
-            elif dense[index] and node.parent == nodes[heart].parent and node.tag in beside:
-                roots.add(index)
             is_menu = node.tag in _LISTS and 2 * node.link_chars > node.chars and self.density[index] <= threshold
             selected[index] = (index in roots or (selected[node.parent] and not is_menu)) and not self.furniture[index]
-        return [node for node, chosen in zip(nodes, selected) if chosen and node.text]
+        # A line is kept whole, with the links and short words in it that miss the threshold on their own.
+        lines = {node.block for node, chosen in zip(nodes, selected) if chosen and node.text and node.chars}
+        return [node for node, aside in zip(nodes, self.furniture) if node.text and node.block in lines and not aside]
 
 
 def main_text(html: str) -> str:

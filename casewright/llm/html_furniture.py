@@ -1,11 +1,11 @@
-"""The parts of a page that are no article however dense they are: labelled furniture and lists of comments."""
+"""The parts of a page that are no article however dense they are: labelled furniture, notices and comments."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 
-from casewright.llm.html_tree import HEADINGS, Node
+from casewright.llm.html_tree import CONTAINERS, HEADINGS, Node
 
 # The tags, ARIA roles and words of class names or ids by which pages label the furniture around their article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
@@ -21,6 +21,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The elements that a comment's line with its author and date may start with, and its greatest length.
 _BYLINE_TAGS = frozenset("a b cite div em i small span strong time".split())
 _BYLINE_CHARS = 60
+# The words with which a site's cookie and copyright notices open.
+_NOTICE = re.compile(r"\s*((we|(this|our) (web)?site) uses? cookies\b|(copyright\s*)?©)", re.IGNORECASE)
 
 
 def _is_labelled(node: Node) -> bool:
@@ -44,7 +46,7 @@ def _holders(nodes: list[Node], tag: str) -> set[int]:
 
 
 def _comments(nodes: list[Node]) -> set[int]:
-    """The ``div`` elements that go on after a byline, and have a sibling of the same build."""
+    """The ``div`` elements that go on after a byline, and have a sibling of the same build; and their own box."""
     block_chars = Counter()
     for node in nodes:
         block_chars[node.block] += node.chars * bool(node.text)
@@ -57,7 +59,24 @@ def _comments(nodes: list[Node]) -> set[int]:
             if is_byline and block_chars[first.block] < min(node.chars, _BYLINE_CHARS):
                 builds[index] = (node.parent, node.tag, around.tag, node.first_text - index)
     counts = Counter(builds.values())
-    return {index for index, build in builds.items() if counts[build] > 1}
+    comments = {index for index, build in builds.items() if counts[build] > 1}
+    others = (node for index, node in enumerate(nodes) if index not in comments and node.tag not in HEADINGS)
+    return comments | ({nodes[index].parent for index in comments} - {node.parent for node in others if node.chars})
+
+
+def _in_content(nodes: list[Node]) -> list[bool]:
+    """Which nodes the page marks as its content, by an ``article`` or ``main`` element."""
+    marked = [False] * len(nodes)
+    for index, node in enumerate(nodes):
+        marked[index] = marked[node.parent] or node.tag in ("article", "main")
+    return marked
+
+
+def _is_notice(nodes: list[Node], node: Node) -> bool:
+    """Whether the node is a box that holds nothing but a cookie or copyright notice, on a page about something else."""
+    first = nodes[node.first_text]
+    is_lone_text = node.tag in CONTAINERS and first.chars == node.chars and 2 * node.chars < nodes[0].chars
+    return is_lone_text and bool(_NOTICE.match(first.text))
 
 
 def furniture(nodes: list[Node]) -> list[bool]:
@@ -74,8 +93,8 @@ def furniture(nodes: list[Node]) -> list[bool]:
         holds_most = 2 * (node.chars - node.link_chars) > nodes[0].chars
         return node.tag in ("div", "article") and index in titles and holds_most
 
-    comments, inside = _comments(nodes) - titles - mains, [False] * len(nodes)
+    comments, in_content, inside = _comments(nodes) - titles - mains, _in_content(nodes), [False] * len(nodes)
     for index, node in enumerate(nodes):
         is_own = bool(node.tag) and (index in comments or (_is_labelled(node) and not is_wrapper(index, node)))
-        inside[index] = inside[node.parent] or is_own
+        inside[index] = inside[node.parent] or is_own or (not in_content[index] and _is_notice(nodes, node))
     return inside
