@@ -17,6 +17,12 @@ _FURNITURE_WORDS = frozenset(
 )
 # Class names with these words describe a wrapper's state or topic, as in "has-sidebar", and label nothing.
 _STATE_WORDS = frozenset("category closed has no open tag with without".split())
+# The words that go with a label, as in "share-buttons". With any other, as in "market-share", it may name a topic.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons container content entry form global icons
+    inline inner item items left link links list main page panel post posts primary right section site slot stories text
+    thread tools top unit user wrap wrapper""".split()
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The elements that a comment's line with its author and date may start with, and its greatest length.
 _BYLINE_TAGS = frozenset("a b cite div em i small span strong time".split())
@@ -25,11 +31,21 @@ _BYLINE_CHARS = 60
 _NOTICE = re.compile(r"\s*((we|(this|our) (web)?site) uses? cookies\b|(copyright\s*)?©)", re.IGNORECASE)
 
 
-def _is_labelled(node: Node) -> bool:
+def _name_words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _is_labelled(nodes: list[Node], node: Node, in_content: bool, has_paragraph: bool) -> bool:
+    def is_topic(words: set[str]) -> bool:
+        """Whether the name says what some prose is about: in the marked content, or where its heading repeats it."""
+        first = nodes[node.first_text]
+        is_prose = 2 * node.link_chars < node.chars and (has_paragraph or node.chars > _BYLINE_CHARS)
+        is_heading = nodes[first.parent].tag in HEADINGS and words <= _name_words(first.text)
+        return is_prose and (in_content or is_heading) and bool(words - _FURNITURE_WORDS - _LAYOUT_WORDS)
+
     labels = {node.tag} & _FURNITURE_TAGS | {node.attributes.get("role")} & _FURNITURE_ROLES
-    for name in f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if node.tag not in HEADINGS and words.isdisjoint(_STATE_WORDS):
+    for words in map(_name_words, f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}".split()):
+        if node.tag not in HEADINGS and words.isdisjoint(_STATE_WORDS) and not is_topic(words):
             labels |= words & _FURNITURE_WORDS
     # An article's own header holds its title.
     return bool(labels - {"header"} if node.in_article else labels)
@@ -85,7 +101,7 @@ def furniture(nodes: list[Node]) -> list[bool]:
     A label does not count on a wrapper: whatever holds the main element, a form around an article or a title, and a
     ``div`` or ``article`` that holds the title and most of the page's text.
     """
-    mains, articles, titles = (_holders(nodes, tag) for tag in ("main", "article", "h1"))
+    mains, articles, titles, paragraphs = (_holders(nodes, tag) for tag in ("main", "article", "h1", "p"))
 
     def is_wrapper(index: int, node: Node) -> bool:
         if index in mains or (node.tag == "form" and (index in articles or index in titles)):
@@ -95,6 +111,7 @@ def furniture(nodes: list[Node]) -> list[bool]:
 
     comments, in_content, inside = _comments(nodes) - titles - mains, _in_content(nodes), [False] * len(nodes)
     for index, node in enumerate(nodes):
-        is_own = bool(node.tag) and (index in comments or (_is_labelled(node) and not is_wrapper(index, node)))
+        is_labelled = bool(node.tag) and _is_labelled(nodes, node, in_content[node.parent], index in paragraphs)
+        is_own = index in comments or (is_labelled and not is_wrapper(index, node))
         inside[index] = inside[node.parent] or is_own or (not in_content[index] and _is_notice(nodes, node))
     return inside
