@@ -7,6 +7,8 @@ serves any number of benchmarks.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.documents import identified
+from casewright.llm.files import open_file, write_files
 from casewright.llm.postings import Phrases, Segment
 from casewright.llm.spans import SPANS, covered_positions, merged_spans, total_length
-from casewright.llm.tasks import Batches, pieces, share
-from casewright.operators.frames import stacked
+from casewright.llm.tasks import Batches, pieces
 from casewright.operators.keyed import broadcast_if_small
-from casewright.plans.lineage import pinned, pinned_and_measured
+from casewright.plans.lineage import pinned, pinned_and_measured, scratch_folder
 
 WINDOW_WORDS = 10
-# The benchmark is broadcast in blocks of about this many bytes; each block is one pass over the index.
+# The benchmark's windows are stored in blocks from about this many bytes of text; a task reads one at a time.
 BENCHMARK_BLOCK_BYTES = 2 * 2**20
 # A segment is a large row, so Parquet has to check the size of a row group after every one.
 _PARQUET_OPTIONS = {
@@ -71,14 +73,32 @@ def _segment(row: pa.RecordBatch) -> Segment:
     return Segment(terms, counts, positions, row["n_words"].flatten().to_numpy())
 
 
-def _block_matches(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
-    item_ids, texts = (column.combine_chunks() for column in items.select("item_id", "text").toArrow().columns)
-    shared = share(index.sparkSession, Phrases.from_items(item_ids, texts, window))
+def _stored_windows(benchmark: DataFrame, window: int, block_bytes: int) -> list[str]:
+    """Have tasks cut the items into windows and write them to the shared folder. Returns the path of each block."""
+
+    def write(batches: Batches, stream: pa.NativeFile) -> Batches:
+        item_ids, texts = (column.combine_chunks() for column in pa.Table.from_batches(batches).columns)
+        phrases = Phrases.from_items(item_ids, texts, window)
+        phrases.write(stream)
+        yield pa.record_batch({"windows": [len(phrases.items)]})
+
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
+    items, size = pinned_and_measured(items.where("text != ''"), F.sum(F.octet_length(F.concat("item_id", "text"))))
+    blocks, folder = items.repartition((size or 0) // block_bytes + 1), scratch_folder(items.sparkSession, "windows")
+    return [block.path for block in write_files(blocks, folder, ".arrow", write, "windows bigint").collect()]
 
+
+def _search(index: DataFrame, blocks: list[str], slop: int) -> DataFrame:
     def search(batches: Batches) -> Batches:
-        phrases = shared()
+        @lru_cache(maxsize=1)
+        def read(path: str) -> Phrases:
+            with open_file(path) as stream:
+                return Phrases.read(stream)
+
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            for found in _segment(row).matches(phrases, slop):
+            segment = _segment(row)
+            groups = ((phrases, found) for phrases in map(read, blocks) for found in segment.matches(phrases, slop))
+            for phrases, found in groups:
                 found = np.unique(found, axis=0).astype(np.int32)
                 pairs, firsts = np.unique(found[:, :2], axis=0, return_index=True)
                 spans = pa.StructArray.from_arrays([found[:, 2], found[:, 3]], ["start", "end"])
@@ -101,11 +121,7 @@ def _matches(index: DataFrame, benchmark: DataFrame, window: int, slop: int, blo
     """Rows of a document, an item and some of the ``spans`` at which the item's windows occur in the document."""
     if window < 1 or slop < 0:
         raise ValueError("A window needs at least one word, and the slop cannot be negative.")
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
-    items, size = pinned_and_measured(items.where("text != ''"), F.sum(F.octet_length(F.concat("item_id", "text"))))
-    blocks = (size or 0) // block_bytes + 1
-    block = F.pmod(F.hash("item_id", "text"), F.lit(blocks))
-    return stacked(_block_matches(index, items.where(block == number), window, slop) for number in range(blocks))
+    return _search(index, _stored_windows(benchmark, window, block_bytes), slop)
 
 
 def find_matches(

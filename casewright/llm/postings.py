@@ -47,6 +47,21 @@ class Phrases:
         distinct = np.unique(np.column_stack([items, rows]).astype(np.int32), axis=0)
         return cls(words.terms, distinct[:, 1:], distinct[:, 0], item_ids)
 
+    def write(self, stream: pa.NativeFile) -> None:
+        """Store the phrases as one Arrow row with a list for each field."""
+        words = pa.FixedSizeListArray.from_arrays(self.words.ravel(), self.words.shape[1])
+        fields = {"terms": self.terms, "words": words, "items": pa.array(self.items), "item_ids": self.item_ids}
+        row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in fields.items()})
+        with pa.ipc.new_stream(stream, row.schema) as writer:
+            writer.write(row)
+
+    @classmethod
+    def read(cls, stream: pa.NativeFile) -> Phrases:
+        """The phrases that ``write`` stored."""
+        row = pa.ipc.open_stream(stream).read_next_batch()
+        terms, words, items, item_ids = (column.flatten() for column in row.columns)
+        return cls(terms, words.flatten().to_numpy().reshape(-1, words.type.list_size), items.to_numpy(), item_ids)
+
 
 @dataclass(frozen=True)
 class Segment:

@@ -40,6 +40,24 @@ def test_matches_in_texts_of_few_different_words(spark, tmp_path, slop):
     assert tuples(find_matches(index, benchmark, window=4, slop=slop, block_bytes=100)) == ordered(expected)
 
 
+def test_a_benchmark_of_many_blocks_stays_in_tasks_and_takes_one_pass(spark, tmp_path, monkeypatch):
+    texts = [(number, prose(number, 12)) for number in range(20)]
+    index = build_index(frame(spark, texts), str(tmp_path / "index"))
+    benchmark = frame(spark, texts, "item_id bigint, text string")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("the benchmark was collected"))
+        patch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("the benchmark was broadcast"))
+        found = find_matches(index, benchmark, block_bytes=300)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    expected = ((number, str(number), start, start + 10) for number, _ in texts for start in range(3))
+    assert tuples(found) == ordered(expected)
+
+
+def test_a_block_without_words_hits_nothing(spark):
+    benchmark = frame(spark, [(1, "?!")], "item_id bigint, text string")
+    assert find_matches(build_index(frame(spark, [(1, ITEM)])), benchmark).isEmpty()
+
+
 def test_odd_documents_and_items(spark):
     ten, words = ITEM.split()[5:15], ITEM.split()
     items = [(10, ITEM), (10, ITEM), (9, " ".join(ten)), (None, "Ünder ten"), (3, None), (4, "?!"), (5, "echo " * 40)]
