@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casewright.baselines import agent_loop, jobs, stand_ins, trained
 from casewright.baselines.agent_loop import Agent
+from casewright.lookups.terms import DEFAULT_PAGE_ROWS, list_terms
 from casewright.plans.lineage import pinned
 from casewright.review.store import ARTIFACTS
 from casewright.sources.layouts import SourceError
@@ -60,6 +61,23 @@ def test_conversations_end_in_their_own_time_and_way(spark):
     assert actual == [[{"hit": n, "echo": "e:asks"} for n in (1, 2)], [{"status": "unknown_tool"}]]
 
 
+def test_the_browsing_coder_finds_terms_beyond_the_first_page(spark):
+    many = [f"Abscess {number}" for number in range(2 * DEFAULT_PAGE_ROWS)]
+    terms = spark.createDataFrame(list(enumerate([*many, "Asthma"])), "position int, title string").selectExpr(
+        "*", "'e' edition", "'A' letter", "0 depth", "title code", "'' see", "'' see_also", "0 child_count"
+    )
+    tools = {
+        "list_terms": lambda calls: list_terms(calls, terms),
+        "open_code": lambda calls: calls.selectExpr("call_id", "argument as code"),
+    }
+    expected = {"asthma": ["Asthma"], "astma": ["Asthma"], "abscess": many, "unknown": []}
+    cases = spark.createDataFrame([(word, [word]) for word in expected], ["case_id", "listed_diagnoses"])
+    agent = Agent("trial", "Answer.", stand_ins.browsing_coder, tools, edition="e")
+    rows = {row.case_id: row for row in agent.converse(cases, F.struct("listed_diagnoses")).collect()}
+    assert {word: json.loads(row.reply)["predicted_icd_codes"] for word, row in rows.items()} == expected
+    assert rows["asthma"].tool_call_count == 2
+
+
 def test_the_coding_predictor_gets_its_context_and_four_attempts(odd_tables, output):
     tries = []
 
