@@ -61,6 +61,27 @@ def test_conversations_end_in_their_own_time_and_way(spark):
     assert actual == [[{"hit": n, "echo": "e:asks"} for n in (1, 2)], [{"status": "unknown_tool"}]]
 
 
+def test_equal_tool_calls_are_answered_once_for_each_edition(spark):
+    asked = []
+
+    def echo(calls):
+        asked.append(calls.count())
+        return calls.where("argument != 'silent'").selectExpr("call_id", "concat(edition, argument) as echo")
+
+    def turn(conversation):
+        heard = [json.loads(message["content"]) for message in conversation if message["role"] == "tool"]
+        calls = [{"name": "echo", "argument": argument} for argument in ("b", "silent", "a", "b")]
+        return json.dumps(heard) if heard else {"tool_calls": calls}
+
+    cases = spark.range(40).selectExpr("id as case_id", "string(id % 2) as edition")
+    agent = Agent("trial", "Answer.", lambda batch: map(turn, batch), {"echo": echo})
+    replies = {row.case_id: json.loads(row.reply) for row in agent.converse(cases, F.struct("case_id")).collect()}
+    assert asked == [6]
+    assert replies == {
+        n: [[{"echo": f"{n % 2}b"}], [], [{"echo": f"{n % 2}a"}], [{"echo": f"{n % 2}b"}]] for n in range(40)
+    }
+
+
 def test_the_browsing_coder_finds_terms_beyond_the_first_page(spark):
     many = [f"Abscess {number}" for number in range(2 * DEFAULT_PAGE_ROWS)]
     terms = spark.createDataFrame(list(enumerate([*many, "Asthma"])), "position int, title string").selectExpr(

@@ -49,6 +49,30 @@ def test_a_filtered_request_visits_only_the_shards_of_its_year(spark):
     assert max(size for _, size in placed_chunks.groupBy("shard").count().collect()) < 75
 
 
+@pytest.mark.parametrize(("count", "text_length", "shards"), [(50_000, 100, 1), (5_000, 10_000, 3)])
+def test_shards_are_as_few_as_the_size_of_their_texts_allows(spark, count, text_length, shards):
+    scope = ("'i' as index_name", "'ussg' as source_type", "2020 as source_year")
+    chunks = spark.range(count).selectExpr("string(id) as chunk_id", f"repeat('x', {text_length}) as text", *scope)
+    requests = spark.range(1).selectExpr("id as call_id", *scope)
+    visits, _ = tiled(requests, chunks, tile_layouts(requests, chunks))
+    assert visits.count() == shards
+
+
+def test_vector_search_tells_apart_what_single_precision_cannot(spark):
+    chance = np.random.default_rng(3)
+    centre = chance.normal(size=32)
+    crowd = centre + chance.normal(0, 1e-6, (700, 32))
+    points = chance.permutation(np.vstack([crowd, crowd[:300], chance.normal(size=(2001, 32))])).astype(np.float32)
+    queries = np.vstack([centre + chance.normal(size=(300, 32)), chance.normal(size=(300, 32))]).astype(np.float32)
+    chunks = [{"chunk_id": f"{n:04}", "index_name": "i", "content_vector": point} for n, point in enumerate(points)]
+    calls = [{"call_id": n, "index_name": "i", "argument": "q", "query_vector": one} for n, one in enumerate(queries)]
+    requests = valid_requests(table_frame(spark, "service_calls", calls))
+    hits = rank_chunks(requests, table_frame(spark, "search_chunks", chunks), ["vector"]).orderBy("call_id", "rank")
+    queries, points = (side / np.linalg.norm(side.astype(float), axis=1, keepdims=True) for side in (queries, points))
+    expected = np.argsort(-np.floor(queries @ points.T * 1e9 + 0.5), kind="stable")[:, :8]
+    assert [int(hit.chunk_id) for hit in hits.collect()] == expected.ravel().tolist()
+
+
 def test_a_request_with_a_telling_rare_term_visits_only_that_terms_shards(spark):
     chunk = {"index_name": "i", "source_type": "ussg"}
     texts = [(2000 + number // 20, "common rare" if number < 20 else "common filler") for number in range(800)]
@@ -86,6 +110,24 @@ def test_pruned_keyword_search_equals_scoring_every_chunk(spark):
     assert_same_rows(rows_of(hits), expected.to_pylist(), expected.column_names)
 
 
+def test_a_shard_that_is_inverted_in_parts_gives_exact_keyword_hits(spark):
+    chance, words = random.Random(8), [f"w{number}" for number in range(300)]
+
+    def text():
+        return " ".join(chance.choices(words, [1 / rank for rank in range(1, 301)], k=chance.randint(1, 12)))
+
+    chunks = [{"chunk_id": str(n), "index_name": "i", "source_year": n % 2, "text": text()} for n in range(17_000)]
+    call = {"tool": "search", "index_name": "i"}
+    calls = [call | {"call_id": n, "argument": text(), "source_year": (None, 1)[n % 2]} for n in range(60)]
+    with duckdb.connect() as connection:
+        connection.register("search_chunks", arrow_table("search_chunks", chunks))
+        connection.register("service_calls", arrow_table("service_calls", calls))
+        expected = connection.sql(search_sql.KEYWORD_HITS).to_arrow_table()
+    requests = valid_requests(table_frame(spark, "service_calls", calls))
+    hits = rank_chunks(requests, table_frame(spark, "search_chunks", chunks), ["keyword"])
+    assert_same_rows(rows_of(hits), expected.to_pylist(), expected.column_names)
+
+
 def test_copies_of_one_row_are_spread_by_a_salted_lookup_and_all_survive(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) as key")
     table = spark.range(-1, 30_000).selectExpr("int(id) as key", "id as value")
