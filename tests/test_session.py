@@ -1,7 +1,10 @@
 """The library's defaults, which must yield to whatever a session has chosen."""
 
+from pyspark.sql import functions as F
+
+from casewright.operators.plugins import with_plugin_result
 from casewright.plans.audit import physical_plan
-from casewright.session import tune
+from casewright.session import BATCH_SETTINGS, tune, use_small_batches
 from casewright.sources.tables import Tables
 
 
@@ -21,6 +24,24 @@ def test_a_sessions_own_choices_stand(spark):
     assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
 
 
+def test_a_plugins_task_holds_few_rows_at_once_in_an_untuned_session(spark):
+    def rows_held(texts):
+        return [len(texts)] * len(texts)
+
+    rows = spark.newSession().range(2_000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') as text")
+    answered = with_plugin_result(rows, rows_held, F.col("text"), "int", batch_size=2_000)
+    most, count = answered.agg(F.max("result"), F.count("result")).first()
+    assert count == 2_000
+    assert most <= 200
+
+
+def test_a_sessions_own_batch_size_stands(spark):
+    session, (key,) = spark.newSession(), BATCH_SETTINGS
+    session.conf.set(key, "8m")
+    use_small_batches(session)
+    assert session.conf.get(key) == "8m"
+
+
 def test_reading_tables_leaves_the_callers_tuning_alone(spark):
     session = spark.newSession()
     before = session.conf.getAll
