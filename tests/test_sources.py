@@ -45,6 +45,30 @@ def test_all_formats_load_the_same_rows(spark, tmp_path):
         assert_same_rows(rows_of(spark.table("loaded")), expected)
 
 
+def test_a_json_list_is_not_read_again_for_each_integer_and_boolean(spark, tmp_path):
+    def bytes_read():
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    rows = [{"id": number, "text": "t", "flag": number % 2 == 0, "note": None} for number in range(20_000)]
+    path = tmp_path / "many.json"
+    path.write_text(json.dumps(rows, indent=1))
+    before = bytes_read()
+    assert rows_of(load_dataset(spark, str(path), "many", LAYOUT)) == rows
+    assert bytes_read() - before < 4 * path.stat().st_size
+
+
+def test_values_of_a_json_list_keep_their_spelling(spark, tmp_path):
+    (tmp_path / "spelled.json").write_text(
+        '[\n{"code": 250.10, "huge": 123456789012345678901234, "mixed": true,'
+        ' "a.b": {"list": [-1, null], "on": false}},\n{"code": 7, "huge": 1, "mixed": 2}\n]'
+    )
+    nested = {"list": ["-1", None], "on": "false"}
+    assert rows_of(read_file(spark, str(tmp_path / "spelled.json"))) == [
+        {"code": "250.10", "huge": "123456789012345678901234", "mixed": "true", "a.b": nested},
+        {"code": "7", "huge": "1", "mixed": "2", "a.b": None},
+    ]
+
+
 def test_an_empty_json_list_is_an_empty_dataset(spark, tmp_path):
     (tmp_path / "none.json").write_text("[]")
     dataset = load_dataset(spark, str(tmp_path / "none.json"), "none", LAYOUT)
