@@ -13,6 +13,7 @@ from casewright.functions.text import text_lines, tidied
 from casewright.manuals.editions import edition_files
 from casewright.operators.frames import stacked, with_computed_once
 from casewright.operators.keyed import first_per_key
+from casewright.session import use_small_batches
 
 MANUALS = ("coding", "sentencing")
 
@@ -30,6 +31,7 @@ def _sources(files: DataFrame, manual: str) -> DataFrame:
     )
     candidates = edition_files(files, f"{manual}(?:{endings})").withColumn("source", source)
     if manual == "sentencing":
+        use_small_batches(files.sparkSession)
         candidates, pages = with_computed_once(candidates, encoded=pages), entities_decoded("encoded")
     tidy = with_computed_once(candidates, pages=F.transform(pages, lambda page: tidied(page)))
     return tidy.drop("content", "encoded")

@@ -13,6 +13,7 @@ from casewright.manuals.chunking import PATH_SEPARATOR, piecewise_chunks, with_h
 from casewright.manuals.editions import edition_year, position_by, statute_files
 from casewright.operators.frames import with_computed_once
 from casewright.operators.outline import in_force, so_far
+from casewright.session import use_small_batches
 
 _HEADING = r'(?is)<h([1-4]) class="([^"]+)">(.*?)</h\1>'
 _TITLE_CLASS = "usc-title-head"
@@ -34,6 +35,7 @@ def statute_outline(files: DataFrame) -> DataFrame:
     )
     level = F.col("level")
     markup = [F.regexp_extract("division.heading", _HEADING, 3), F.when(level == SECTION, F.col("division.body"))]
+    use_small_batches(divisions.sparkSession)
     decoded = divisions.withColumn("plain", entities_decoded(F.array(*map(without_tags, markup))))
     cleaned = with_computed_once(decoded, heading=tidied(F.col("plain")[0]), text=tidied(F.col("plain")[1]))
     preceding = so_far("edition", "place")

@@ -16,6 +16,7 @@ from casewright.functions.arrays import in_order, page_of
 from casewright.functions.text import TIDY_RULES, WHITE_SPACE, tidied
 from casewright.manuals.editions import edition_file
 from casewright.operators.frames import with_computed_once
+from casewright.session import use_small_batches
 
 _UNTIDY = re.compile("|".join(pattern for pattern, _ in TIDY_RULES))
 _NODE_COLUMNS = (
@@ -66,6 +67,7 @@ def parsed_trees(
     files: DataFrame, name: str, title_path: str, node_columns: str, nodes_of: Callable[[Element], list[Node]]
 ) -> DataFrame:
     """Every edition's XML file of that name as a ``tree``: its ``title`` and ``nodes``, or the ``error`` it gave."""
+    use_small_batches(files.sparkSession)
     tree_type = StructType.fromDDL(f"title string, nodes array<struct<{_NODE_COLUMNS}, {node_columns}>>, error string")
     arrow_type = to_arrow_type(tree_type)
 
