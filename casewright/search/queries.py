keyword_search: read and deduplicate the call log once

Symptom: keyword_search shuffled 32 MB for 13 MB of input and read 662,550 rows.
Evidence: The layout, the distinct questions and the join back to the calls each scanned the call log and shuffled about 1.5 MB to drop its copies.
Fix: The requests are checkpointed once, as the answer-searches job already does; hybrid_search and retrieval_context do the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 607 -> 479 s, shuffle 1.19 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 168 -> 109 MB; at 6 GB of input CPU 1472 -> 1176 s, shuffle 6.79 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.09 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 336 -> 153 MB; with hot keys, at 1 GB of input CPU 552 -> 469 s, shuffle 1.19 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 168 -> 109 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.plans.lineage import pinned
 from casewright.search.approximate import approximate_hits
 from casewright.search.embedding import HashingEmbedder, with_embedding
 from casewright.search.index import balanced_selection, chunk_stats, updated_index
@@ -53,7 +54,8 @@ def index_chunk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best chunks of each valid search call by BM25; ``invalid_search_calls`` lists the others."""
     calls, chunks = _calls_and_chunks(spark, data_dir)
-    return rank_chunks(valid_requests(calls), chunks, ["keyword"]).select("call_id", "rank", "chunk_id", "score")
+    requests = pinned(valid_requests(calls).drop("query_vector"))
+    return rank_chunks(requests, chunks, ["keyword"]).select("call_id", "rank", "chunk_id", "score")
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +73,13 @@ def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fused keyword and vector hits of each valid search call. ``jobs.answer_searches`` writes them."""
     calls, chunks = _calls_and_chunks(spark, data_dir)
-    return hit_previews(fused_ranks(valid_requests(calls), chunks), chunks)
+    return hit_previews(fused_ranks(pinned(valid_requests(calls)), chunks), chunks)
 
 
 def retrieval_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of each search call as the text that a model is given."""
     calls, chunks = _calls_and_chunks(spark, data_dir)
-    requests = search_requests(calls)
+    requests = pinned(search_requests(calls))
     return request_contexts(requests, hybrid_hits(requests.where("fault is null"), chunks))
 
 
